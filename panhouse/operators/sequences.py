@@ -10,7 +10,7 @@ rows of one instant, so no vessel, hour or timestamp can make a slice large.
 import json
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,6 +36,10 @@ class Fold:
     combine: Callable[[Column, Column], Column]
     positional: bool = False
 
+    def only(self, condition: Column) -> "Fold":
+        """The same fold over just the rows that meet the condition."""
+        return replace(self, value=F.when(condition, self.value))
+
     def aggregate(self, value: Column, position: Column, pick: Callable = F.max_by) -> Column:
         """The fold as a `groupBy` aggregate, where rows come in no order but have a position."""
         if self.positional:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INT, LONG, DOUBLE, TEXT = T.IntegerType(), T.LongType(), T.DoubleType(), T.StringType()
+BINARY, BOOLEAN = T.BinaryType(), T.BooleanType()
 DATE, TIMESTAMP = T.DateType(), T.TimestampNTZType()
 
 BLOCK = "db_number"
@@ -49,7 +50,7 @@ def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
 
 _VALUE_TYPES = {name: INT if name == STATE else DOUBLE for name in VALUES}
 
-FRAMES = struct_of(id=LONG, timestamp_utc=TIMESTAMP, db_number=LONG, payload=T.BinaryType())
+FRAMES = struct_of(id=LONG, timestamp_utc=TIMESTAMP, db_number=LONG, payload=BINARY)
 FRAME_REJECTS = struct_of(
     id=LONG, timestamp_utc=TIMESTAMP, db_number=LONG, payload_bytes=INT, reason=TEXT
 )

@@ -27,3 +27,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table, after checking that it has its columns."""
     return read_source(spark, table_path(data_dir, name), TABLES[name], name)
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of a data folder, in the order named."""
+    return [read_table(spark, data_dir, name) for name in names]

@@ -85,6 +85,10 @@ class Table:
         rows = with_types(stored, schema).select(*schema.names, *extras)
         return rows.where(F.isnotnull(self.layout.sort_by[0]))
 
+    def check(self) -> None:
+        """Fail now, before any work is done, if the stored table lacks a required column."""
+        self.read()
+
     def control_file(self, name: str) -> str:
         """The path of a control file that travels with the table and is hidden from readers."""
         return files.join(self.path, "_control", name)
