@@ -17,6 +17,7 @@ _MAD_SCALE = 0.6745
 
 _PHASE = [BLOCK, STATE]
 _SERIES = [BLOCK, STATE, "sensor"]
+_BOUNDS = ("mean", "std", "low", "high")
 
 
 def medians_and_spreads(readings: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def clip_baselines(raw: DataFrame, deviations: float = 3.0, max_passes: int = 5)
     readings = raw.where(F.isnotnull(STATE))
 
     def survivor(sensor: str) -> Column:
-        mean, std, low, high = (F.col(f"{sensor}_{part}") for part in ("mean", "std", "low", "high"))
+        mean, std, low, high = (F.col(f"{sensor}_{part}") for part in _BOUNDS)
         value = F.col(sensor)
         return F.when(value.between(low, high) & (F.abs(value - mean) <= deviations * std), value)
 
@@ -87,7 +88,7 @@ def clip_baselines(raw: DataFrame, deviations: float = 3.0, max_passes: int = 5)
         unsettled = passes[-1].where(has_outlier)
         if unsettled.isEmpty():
             break
-        bounds = column_per_sensor(unsettled, _PHASE, ["mean", "std", "low", "high"])
+        bounds = column_per_sensor(unsettled, _PHASE, _BOUNDS)
         values = readings.join(bounds, _PHASE).withColumns(survivors)
 
     return reduce(DataFrame.unionByName, passes).groupBy(*_SERIES).agg(

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panhouse.functions.clock import micros_between, period_of_micros, seconds_between
+from panhouse.functions.columns import named
 from panhouse.functions.measures import finite, is_finite
+from panhouse.functions.plant import IDLE, WASHING, has_known_state
 from panhouse.operators.batches import complete_batch_readings, find_batches
 from panhouse.operators.percentiles import exact_percentiles
 from panhouse.operators.runs import RunRule, find_runs
@@ -23,13 +25,17 @@ _PHASE_RULE = RunRule([BLOCK], [STATE], lambda earlier, later: earlier[STATE] ==
 _BATCH_ORDER = ["started_at", "first_id"]
 
 
+def _band(label: str) -> dict[str, float]:
+    return {f"{label}_p10": 0.1, f"{label}_p50": 0.5, f"{label}_p90": 0.9}
+
+
 def find_phases(raw: DataFrame) -> DataFrame:
     """Unbroken runs of one batch state. Unknown codes are states too; null ones are skipped."""
     return find_runs(raw.where(F.isnotnull(STATE)), _PHASE_RULE)
 
 
 def describe_phases(phases: DataFrame) -> DataFrame:
-    """Each phase with the state that followed, and its duration up to that change if there is one."""
+    """Each phase with the state that followed, if any, and its duration up to that change."""
     first, last, following = F.col("first"), F.col("last"), F.col("next")
     return phases.select(
         first["id"].alias("first_id"),
@@ -43,6 +49,23 @@ def describe_phases(phases: DataFrame) -> DataFrame:
     )
 
 
+def usual_durations(phases: DataFrame, poll_blocks: DataFrame) -> DataFrame:
+    """Per grade and state, the median minutes of a phase and the band that holds four in five.
+
+    Only phases that handed over to the cycle's next state count; the others were cut short.
+    """
+    key = ["grade", STATE]
+    successor = F.when(F.col(STATE) == WASHING, IDLE).when(has_known_state(), F.col(STATE) + 1)
+    counts = materialize(
+        describe_phases(phases)
+        .where(F.col("next_state") == successor)
+        .join(poll_blocks.where(F.isnotnull("grade")), BLOCK)
+        .groupBy(*key, (F.col("duration_s") / 60).alias("value"))
+        .agg(F.count("*").alias("weight"))
+    )
+    return exact_percentiles(counts, key, _band("minutes")).withColumnRenamed("size", "phases")
+
+
 def count_transitions(phases: DataFrame) -> DataFrame:
     """How often each block moved from one state to another, and that move's share of its exits."""
     exits = F.sum("transitions").over(Window.partitionBy(BLOCK, "from_state"))
@@ -61,6 +84,7 @@ def describe_batches(raw: DataFrame) -> DataFrame:
     averaged = ("pureza", "vazao_vapor")
     sums = {f"{name}_sum": total(finite(name)) for name in averaged}
     counts = {f"{name}_count": total(is_finite(name).cast("int")) for name in averaged}
+    means = {f"{name}_mean": F.try_divide(f"{name}_sum", f"{name}_count") for name in averaged}
     batches = materialize(
         find_batches(raw, final_brix=nearest(finite("brix")), **sums, **counts).select(
             BLOCK,
@@ -70,7 +94,7 @@ def describe_batches(raw: DataFrame) -> DataFrame:
             "is_complete",
             "readings",
             "final_brix",
-            *(F.try_divide(f"{name}_sum", f"{name}_count").alias(f"{name}_mean") for name in averaged),
+            *named(means),
         )
     )
     history = {"earlier": total(F.lit(1)), "previous_end": highest("ended_at")}
@@ -100,8 +124,7 @@ def typical_curves(points: DataFrame, poll_blocks: DataFrame) -> DataFrame:
     key = ["grade", "step_no"]
     graded = points.join(poll_blocks.where(F.isnotnull("grade")), BLOCK)
     counts = materialize(graded.groupBy(*key, "value").agg(F.count("*").alias("weight")))
-    band = exact_percentiles(counts, key, {"brix_p10": 0.1, "brix_p50": 0.5, "brix_p90": 0.9})
-    return band.withColumnRenamed("size", "batches")
+    return exact_percentiles(counts, key, _band("brix")).withColumnRenamed("size", "batches")
 
 
 def warping_distance(curves: Column, others: Column) -> Column:
@@ -125,7 +148,7 @@ def warping_distance(curves: Column, others: Column) -> Column:
 
 
 def compare_with_previous(points: DataFrame) -> DataFrame:
-    """How far each batch's curve is from that of its vessel's batch before, whatever their speed."""
+    """How far each batch's curve is from its vessel's previous one, whatever their speed."""
     # A curve has one point per step of its batch, however many readings lie behind it.
     in_order = F.sort_array(F.collect_list(F.struct("step_no", "value")))
     curves = materialize(points.groupBy(BLOCK, *_BATCH_ORDER).agg(in_order["value"].alias("curve")))
@@ -146,6 +169,12 @@ def state_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_phases(find_phases(read_table(spark, data_dir, "pan_raw")))
 
 
+def phase_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each phase of the cycle usually takes for each grade."""
+    raw, poll_blocks = read_tables(spark, data_dir, "pan_raw", "poll_blocks")
+    return usual_durations(find_phases(raw), poll_blocks)
+
+
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each vessel moves between batch states."""
     return count_transitions(find_phases(read_table(spark, data_dir, "pan_raw")))

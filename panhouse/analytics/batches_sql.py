@@ -14,8 +14,8 @@ _RISING_ROWS = with_run_numbers(
 )
 
 BATCH_ROWS = f"""
-    SELECT *, arg_min(id, place) OVER batch AS first_id, min(timestamp_utc) OVER batch AS started_at,
-        max(timestamp_utc) OVER batch AS ended_at,
+    SELECT *, arg_min(id, place) OVER batch AS first_id,
+        min(timestamp_utc) OVER batch AS started_at, max(timestamp_utc) OVER batch AS ended_at,
         min(estado_batelada) OVER batch = 1 AND max(estado_batelada) OVER batch = 6 AS is_complete
     FROM ({_RISING_ROWS}) WHERE estado_batelada BETWEEN 1 AND 6
     WINDOW batch AS (PARTITION BY db_number, run_no)"""
@@ -27,6 +27,16 @@ PHASES = f"""
         {seconds("started_at", "coalesce(last(next_at ORDER BY place), ended_at)")} AS duration_s
     FROM ({_PHASE_ROWS}) GROUP BY db_number, estado_batelada, run_no"""
 
+USUAL_DURATIONS = f"""
+    SELECT grade, estado_batelada, count(*) AS phases,
+        quantile_cont(duration_s / 60, 0.1) AS minutes_p10,
+        quantile_cont(duration_s / 60, 0.5) AS minutes_p50,
+        quantile_cont(duration_s / 60, 0.9) AS minutes_p90
+    FROM ({PHASES}) JOIN poll_blocks USING (db_number)
+    WHERE grade IS NOT NULL AND estado_batelada BETWEEN 0 AND 7
+        AND next_state = (estado_batelada::BIGINT + 1) % 8
+    GROUP BY grade, estado_batelada"""
+
 TRANSITIONS = f"""
     SELECT db_number, estado_batelada AS from_state, following_state AS to_state,
         count(*) AS transitions,

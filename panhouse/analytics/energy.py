@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from panhouse.functions.clock import HOUR, date_of, floor_time, micros
 from panhouse.functions.measures import finite, is_plausible, plausible
 from panhouse.functions.plant import CHARGING, DISCHARGING, has_known_state, is_boiling, shift_of
+from panhouse.operators.batches import find_batches
+from panhouse.operators.sequences import total, with_slices
 from panhouse.operators.timeline import with_hold
-from panhouse.schemas import BLOCK, STATE, TIME
+from panhouse.schemas import BLOCK, READING_ORDER, STATE, TIME
 from panhouse.sources.dataset import read_table, read_tables
 
 STEAM, FEED, CONDENSATE = "vazao_vapor", "vazao_alimentacao", "condensado"
@@ -28,25 +30,46 @@ def _over_hours_held(rate: Column) -> Column:
     return F.zeroifnull(F.sum(rate * F.col("hold"))) / micros(HOUR)
 
 
-def consumption(raw: DataFrame) -> DataFrame:
-    """Steam, feed and condensate per shift and block. Missing and negative flows add nothing."""
+def _drawn(flow: str) -> Column:
+    """The flow, or 0 where it is missing, broken or negative."""
+    return F.greatest(finite(flow), F.lit(0.0))
 
-    def quantity(flow: str) -> Column:
-        return _over_hours_held(F.greatest(finite(flow), F.lit(0.0)))
 
+def consumption(raw: DataFrame) -> DataFrame:
+    """Steam, feed and condensate per shift and block. Missing and negative flows add nothing."""
     return (
         _with_shift(with_hold(raw), TIME)
         .groupBy(*_SHIFT_KEY)
         .agg(
             _over_hours_held(F.lit(1)).alias("held_hours"),
-            quantity(STEAM).alias("steam_t"),
-            quantity(FEED).alias("feed_m3"),
-            quantity(CONDENSATE).alias("condensate_t"),
+            _over_hours_held(_drawn(STEAM)).alias("steam_t"),
+            _over_hours_held(_drawn(FEED)).alias("feed_m3"),
+            _over_hours_held(_drawn(CONDENSATE)).alias("condensate_t"),
         )
         .withColumn("condensate_return", F.try_divide("condensate_t", "steam_t"))
     )
 
 
+def consumption_per_batch(raw: DataFrame, poll_blocks: DataFrame) -> DataFrame:
+    """Steam and feed of each complete batch, and its steam per cubic metre of the vessel.
+
+    Both steps use the same slices, so the readings are shuffled once.
+    """
+    held = with_hold(with_slices(raw.where(has_known_state()), READING_ORDER))
+    hours = F.col("hold") / micros(HOUR)
+    used = {"steam_t": total(_drawn(STEAM) * hours), "feed_m3": total(_drawn(FEED) * hours)}
+    batches = find_batches(held, **used).where("is_complete")
+    return batches.join(poll_blocks, BLOCK, "left").select(
+        F.col("first.id").alias("first_id"),
+        BLOCK,
+        "grade",
+        F.col("first")[TIME].alias("started_at"),
+        F.col("last")[TIME].alias("ended_at"),
+        *used,
+        F.try_divide("steam_t", "volume_m3").alias("steam_per_m3"),
+    )
+
+
 def rank_by_steam_intensity(raw: DataFrame, poll_blocks: DataFrame) -> DataFrame:
     """Daily steam per unit of feed for each listed vessel, ranked among those of its grade."""
     days = (
@@ -161,6 +184,11 @@ def steam_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption(read_table(spark, data_dir, "pan_raw"))
 
 
+def batch_steam_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steam and feed that each complete batch took."""
+    return consumption_per_batch(*read_tables(spark, data_dir, "pan_raw", "poll_blocks"))
+
+
 def steam_intensity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily ranking of each grade's vessels by steam per unit of feed."""
     return rank_by_steam_intensity(*read_tables(spark, data_dir, "pan_raw", "poll_blocks"))

@@ -1,5 +1,6 @@
 """The steam and feed reports, stated in DuckDB SQL."""
 
+from panhouse.analytics.batches_sql import BATCH_ROWS
 from panhouse.analytics.common_sql import HELD_READINGS, seconds
 from panhouse.plans.plant_sql import SHIFT
 
@@ -23,6 +24,16 @@ CONSUMPTION = f"""
         condensate_t / nullif(steam_t, 0) AS condensate_return
     FROM ({_HOURS_HELD}) GROUP BY data, turno, db_number"""
 
+CONSUMPTION_PER_BATCH = f"""
+    SELECT first_id, db_number, grade, started_at, ended_at, {_used("vazao_vapor")} AS steam_t,
+        {_used("vazao_alimentacao")} AS feed_m3, steam_t / nullif(volume_m3, 0) AS steam_per_m3
+    FROM ({BATCH_ROWS})
+    JOIN (
+        SELECT id, {seconds("timestamp_utc", "held_until")} / 3600 AS hours
+        FROM ({HELD_READINGS} WHERE estado_batelada BETWEEN 0 AND 7)) USING (id)
+    LEFT JOIN poll_blocks USING (db_number)
+    WHERE is_complete GROUP BY first_id, db_number, grade, started_at, ended_at, volume_m3"""
+
 INTENSITY_RANKING = """
     SELECT data, db_number, pan_name, grade, readings, intensity,
         (rank() OVER (PARTITION BY data, grade ORDER BY round(intensity, 6)))::INT AS grade_rank,
@@ -71,7 +82,8 @@ EFFICIENCY = f"""
             feed_m3 / nullif(steam_t, 0) AS feed_per_steam, coalesce(analyses, 0) AS lab_samples,
             coalesce(lab_purity, online_purity) AS purity,
             batch_hours / nullif(observed_hours, 0) AS utilisation,
-            feed_per_steam * sum(steam_t) OVER peers / nullif(sum(feed_m3) OVER peers, 0) AS economy,
+            feed_per_steam * sum(steam_t) OVER peers / nullif(sum(feed_m3) OVER peers, 0)
+                AS economy,
             purity / nullif(avg(purity) OVER peers, 0) AS pureness
         FROM operation LEFT JOIN bench USING (data, turno, db_number)
         LEFT JOIN poll_blocks USING (db_number) WINDOW peers AS (PARTITION BY data, grade))

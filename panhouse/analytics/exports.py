@@ -18,11 +18,12 @@ from panhouse.sources.dataset import read_table
 
 def inventory(lines: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
     """Every object with its landing decision, its lake names, and how many objects share those."""
+    lands = is_landed("object_key", prefix)
     objects = (
         lines.groupBy("object_key")
         .agg(F.count_if(F.col("line_no") > 0).alias("line_count"))
         .withColumn("file_name", base_name("object_key"))
-        .withColumn("silver_name", F.when(is_landed("object_key", prefix), silver_name("file_name")))
+        .withColumn("silver_name", F.when(lands, silver_name("file_name")))
     )
     namesakes = objects.groupBy("silver_name").agg(F.count("*").alias("same_name"))
     return objects.join(namesakes, "silver_name", "left").select(

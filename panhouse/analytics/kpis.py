@@ -66,7 +66,8 @@ def compare_shifts(curated: DataFrame) -> DataFrame:
     shifts = {name.lower(): F.col("turno") == name for name in "ABC"}
 
     def means(label: str, measure: str) -> dict[str, Column]:
-        return {f"{label}_{s}": F.avg(F.when(inside, finite(measure))) for s, inside in shifts.items()}
+        value = finite(measure)
+        return {f"{label}_{name}": F.avg(F.when(inside, value)) for name, inside in shifts.items()}
 
     counts = {f"readings_{suffix}": F.count_if(inside) for suffix, inside in shifts.items()}
     steam = means("vapor", "vazao_vapor")
@@ -104,7 +105,7 @@ def daily_trend(raw: DataFrame, measure: str) -> DataFrame:
 
 
 def _not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose raw id the others lack. Layers overlap little, and only that part is joined."""
+    """The rows whose raw id the others lack. Only the overlap of their id ranges is joined."""
     extent = (F.min("id_raw"), F.max("id_raw"))
     lows, highs = zip(*rows.agg(*extent).union(others.agg(*extent)).collect(), strict=True)
     if None in lows:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panhouse.functions.clock import seconds_between
+from panhouse.functions.clock import DAY, epoch_micros, micros, seconds_between
 from panhouse.functions.measures import finite
 from panhouse.operators.timeline import with_reading_in_force
 from panhouse.schemas import BLOCK, TIME
@@ -13,7 +13,7 @@ _ANALYSED = ("brix", "pureza")
 
 
 def instrument_errors(samples: DataFrame, raw: DataFrame) -> DataFrame:
-    """Every sample, the reading in force when it was drawn, and how far the instruments were off."""
+    """Every sample, the reading in force when it was drawn, and how far that was off."""
     reading = F.col("reading")
     errors = [(finite(reading[m]) - finite(f"{m}_lab")).alias(f"{m}_error") for m in _ANALYSED]
     return with_reading_in_force(samples, raw, _ANALYSED).select(
@@ -26,6 +26,36 @@ def instrument_errors(samples: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def probe_drift(errors: DataFrame, largest_error: float = 10, tolerance: float = 1) -> DataFrame:
+    """Each brix probe's error as a straight line over time, from its `instrument_errors`.
+
+    Differences beyond `largest_error` are mistyped results or probe faults, not drift, and are left
+    out. A probe `needs_calibration` if its line is off by more than `tolerance` at its last sample.
+    Samples of a single instant give no slope, and their mean error stands for the line.
+    """
+    error, day = F.col("brix_error"), F.col("day")
+    lines = (
+        errors.where(F.abs(error) <= largest_error)
+        .withColumn("day", epoch_micros("sampled_at") / micros(DAY))
+        .groupBy(BLOCK)
+        .agg(
+            F.count("*").alias("samples"),
+            F.max("sampled_at").alias("last_sampled_at"),
+            F.avg(error).alias("mean_error"),
+            F.when(F.min(day) < F.max(day), F.regr_slope(error, day)).alias("drift_per_day"),
+            (F.max(day) - F.avg(day)).alias("days_on"),
+        )
+    )
+    latest = F.col("mean_error") + F.zeroifnull("drift_per_day") * F.col("days_on")
+    verdict = {"latest_error": latest, "needs_calibration": F.abs(latest) > tolerance}
+    return lines.withColumns(verdict).drop("days_on")
+
+
 def lab_asof_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each laboratory sample with its online reading."""
     return instrument_errors(*read_tables(spark, data_dir, "lab_samples", "pan_raw"))
+
+
+def brix_probe_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each brix probe drifts away from the laboratory, and which need calibrating."""
+    return probe_drift(lab_asof_match(spark, data_dir))

@@ -8,3 +8,12 @@ INSTRUMENT_ERRORS = f"""
         if(isfinite(brix) AND isfinite(brix_lab), brix - brix_lab, NULL) AS brix_error,
         if(isfinite(pureza) AND isfinite(pureza_lab), pureza - pureza_lab, NULL) AS pureza_error
     FROM ({MATCHED_SAMPLES})"""
+
+PROBE_DRIFT = f"""
+    SELECT db_number, count(*) AS samples, max(sampled_at) AS last_sampled_at,
+        avg(brix_error) AS mean_error,
+        if(min(day) < max(day), regr_slope(brix_error, day), NULL) AS drift_per_day,
+        mean_error + coalesce(drift_per_day, 0) * (max(day) - avg(day)) AS latest_error,
+        abs(latest_error) > 1 AS needs_calibration
+    FROM (SELECT *, epoch_us(sampled_at) / 86400e6 AS day FROM ({INSTRUMENT_ERRORS}))
+    WHERE abs(brix_error) <= 10 GROUP BY db_number"""

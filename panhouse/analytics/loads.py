@@ -117,7 +117,9 @@ def reconcile(raw: DataFrame, curated: DataFrame, differences_path: str) -> Data
     differences = tallies.where(is_difference).withColumnRenamed("differing_id", "id_raw")
     differences.select("id_raw", "data", "status").write.parquet(differences_path)
     return tallies.groupBy("data", "status").agg(
-        F.sum("ids").alias("readings"), F.min("low").alias("first_id"), F.max("high").alias("last_id")
+        F.sum("ids").alias("readings"),
+        F.min("low").alias("first_id"),
+        F.max("high").alias("last_id"),
     )
 
 

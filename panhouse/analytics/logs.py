@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panhouse.functions.clock import date_of, interval, parse_timestamp, seconds_between
 from panhouse.functions.columns import named
 from panhouse.functions.names import ISO_DATE
-from panhouse.operators.sequences import nearest, running, total
+from panhouse.operators.sequences import around, nearest, running, total
 from panhouse.schemas import BLOCK
 from panhouse.sources.dataset import read_table
 from panhouse.sources.scratch import materialize, scratch_path
@@ -18,11 +18,13 @@ CONNECTING, CONNECTED, LOOP_FAILED = "connecting", "connected", "loop failed"
 ROW_STORED, STORE_FAILED = "row stored", "store failed"
 _READ_FAILED = r"\Aread failed DB(\d{1,18})\z"
 _TIMESTAMP = rf"{ISO_DATE}T\d{{2}}:\d{{2}}:\d{{2}}(?:\.\d+)?"
+_ENTRY = """timestamp variant, level variant, message variant,
+    extra struct<db: variant, exception: variant>"""
 
 
-def _member(path: str, kind: str) -> Column:
-    """A value of the parsed line; null unless the JSON itself gives it that type."""
-    member = F.variant_get("parsed", path, "variant")
+def _member(name: str, kind: str) -> Column:
+    """A member of the parsed line; null unless the JSON itself gives it that type."""
+    member = F.col(f"entry.{name}")
     return F.when(F.schema_of_variant(member) == kind, member.cast(kind))
 
 
@@ -33,21 +35,26 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     timestamp. Any other has nulls in those columns and keeps its text in `invalid_text`.
     """
     line = F.col("line_text")
-    # The parser ignores whatever follows a value, so a marker after the line proves it has no tail.
-    marked = F.concat(F.lit("["), line, F.lit(","), F.length(line).cast("string"), F.lit("]"))
+    # The parser ignores whatever follows a value. A marker after the line proves that nothing does.
+    marker = F.octet_length(line)
+    marked = F.concat(F.lit("["), line, F.lit(","), marker.cast("string"), F.lit("]"))
+    unpacked = {
+        "entry": F.try_variant_get("parsed", "$[0]", _ENTRY),
+        "is_whole": F.try_variant_get("parsed", "$[1]", "int").eqNullSafe(marker),
+    }
     members = {
-        "logged_at": _member("$[0].timestamp", "STRING"),
-        "level": _member("$[0].level", "STRING"),
-        "message": _member("$[0].message", "STRING"),
-        BLOCK: _member("$[0].extra.db", "BIGINT"),
-        "exception": _member("$[0].extra.exception", "STRING"),
+        "logged_at": _member("timestamp", "STRING"),
+        "level": _member("level", "STRING"),
+        "message": _member("message", "STRING"),
+        BLOCK: _member("extra.db", "BIGINT"),
+        "exception": _member("extra.exception", "STRING"),
     }
-    is_whole = _member("$[1]", "BIGINT").eqNullSafe(F.length(line))
-    is_valid = is_whole & F.isnotnull("logged_at") & F.isnotnull("level") & F.isnotnull("message")
+    is_valid = F.col("is_whole") & F.least(*map(F.isnotnull, ("logged_at", "level", "message")))
     fields = {name: F.when(F.col("valid"), F.col(name)) for name in members}
     fields["invalid_text"] = F.when(~F.col("valid"), line)
     return (
         logs.withColumn("parsed", F.try_parse_json(marked))
+        .withColumns(unpacked)
         .withColumns(members)
         .withColumn("logged_at", parse_timestamp(F.col("logged_at"), _TIMESTAMP))
         .withColumn("valid", is_valid)
@@ -56,6 +63,11 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     )
 
 
+def lines_mentioning(logs: DataFrame, *messages: str) -> DataFrame:
+    """The lines that can hold one of the messages, spelt out or escaped. Saves parsing the rest."""
+    return logs.where(F.greatest(*map(F.col("line_text").contains, (*messages, "\\u"))))
+
+
 def count_events(events: DataFrame) -> DataFrame:
     """Parsed lines per collector, day, level, event and block; invalid ones are `unparsed`."""
     failed_block = F.regexp_extract("message", _READ_FAILED, 1)
@@ -112,11 +124,13 @@ def find_outages(events: DataFrame) -> DataFrame:
 def find_lost_readings(events: DataFrame, delay: timedelta = timedelta(seconds=10)) -> DataFrame:
     """Every failed insert, and whether the next line nevertheless reports the reading as stored."""
     line = F.struct((F.col("message") == ROW_STORED).alias("stored"), "logged_at", BLOCK)
-    followed = running(events.where("valid"), ["collector"], ["log_id"], after={"next": nearest(line)})
+    fails = F.col("message") == STORE_FAILED
+    failures = around(events.where("valid"), ["collector"], ["log_id"], fails)
+    followed = running(failures, ["collector"], ["log_id"], after={"next": nearest(line)})
     failed_at = F.col("logged_at")
     in_time = F.col("next.logged_at").between(failed_at, failed_at + interval(delay))
     claimed = (F.col("next.stored") & in_time).eqNullSafe(True)
-    return followed.where(F.col("message") == STORE_FAILED).select(
+    return followed.where(fails).select(
         "log_id",
         "collector",
         failed_at.alias("failed_at"),
@@ -126,22 +140,21 @@ def find_lost_readings(events: DataFrame, delay: timedelta = timedelta(seconds=1
     )
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(parse_logs(read_table(spark, data_dir, "collector_logs")))
-
-
 def log_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored readings and failures per collector, day and block. Invalid lines are quarantined."""
-    events = _events(spark, data_dir)
+    events = materialize(parse_logs(read_table(spark, data_dir, "collector_logs")))
     quarantine_invalid_lines(events, scratch_path(spark, "log-quarantine"))
     return count_events(events)
 
 
 def log_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collector's connection outages and reconnect attempts."""
-    return find_outages(_events(spark, data_dir))
+    logs = read_table(spark, data_dir, "collector_logs")
+    relevant = lines_mentioning(logs, CONNECTING, CONNECTED, LOOP_FAILED)
+    return find_outages(materialize(parse_logs(relevant)))
 
 
 def log_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings lost to failed inserts."""
-    return find_lost_readings(_events(spark, data_dir))
+    logs = read_table(spark, data_dir, "collector_logs")
+    return find_lost_readings(materialize(parse_logs(logs)))

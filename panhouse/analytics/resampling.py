@@ -37,9 +37,7 @@ def carry_to_grid(
     Only the newest values of each step can ever be chosen, so only they are carried forward.
     """
     next_tick = period_of_micros(epoch_micros(TIME) - 1, step) + 1
-    newest = [
-        F.max(F.when(is_finite(name), F.struct(*READING_ORDER, name))).alias(name) for name in measures
-    ]
+    newest = [F.max(F.when(is_finite(m), F.struct(*READING_ORDER, m))).alias(m) for m in measures]
     reachable = F.sequence(F.col("tick"), F.col("tick") + max_age // step)
 
     def is_fresh(moment: Column) -> Column:
@@ -108,7 +106,8 @@ def hourly_candles(raw: DataFrame) -> DataFrame:
 
     hours = raw.withColumn("hour_start", floor_time(TIME, HOUR))
     candles = aggregate_per_sensor(hours, [BLOCK, "hour_start"], candle)
-    return candles.where(F.col("readings") > 0).select(BLOCK, "sensor", "hour_start", *candle("brix"))
+    key = [BLOCK, "sensor", "hour_start"]
+    return candles.where(F.col("readings") > 0).select(*key, *candles.drop(*key).columns)
 
 
 def resample_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,8 +102,9 @@ def _moments_by_pattern(readings: DataFrame, sensors: list[str]) -> DataFrame:
     of once per pair. Centring on the pattern's means keeps the products free of cancellation.
     """
     key = [BLOCK, "pattern"]
-    pattern = sum(F.when(is_finite(name), 1 << bit).otherwise(0) for bit, name in enumerate(sensors))
-    values = readings.select(BLOCK, pattern.alias("pattern"), *(finite(s).alias(s) for s in sensors))
+    bits = [F.when(is_finite(name), 1 << bit).otherwise(0) for bit, name in enumerate(sensors)]
+    finite_values = {name: finite(name) for name in sensors}
+    values = readings.select(BLOCK, sum(bits).alias("pattern"), *named(finite_values))
     levels = materialize(
         values.groupBy(*key).agg(
             F.count("*").alias("rows"),
@@ -142,7 +143,8 @@ def correlate(readings: DataFrame) -> DataFrame:
     pair, rows = Window.partitionBy(*key), F.col("rows")
     for side in "ab":
         mean = F.col(f"{side}_mean")
-        parts = parts.withColumn(side, mean - F.sum(rows * mean).over(pair) / F.sum(rows).over(pair))
+        overall_mean = F.sum(rows * mean).over(pair) / F.sum(rows).over(pair)
+        parts = parts.withColumn(side, mean - overall_mean)
 
     def scatter(x: str, y: str) -> Column:
         return F.sum(F.col(x + y) + rows * F.col(x) * F.col(y))

@@ -11,6 +11,7 @@ from panhouse.functions.measures import is_finite, is_plausible
 from panhouse.functions.plant import MAX_SILENCE
 from panhouse.operators.sequences import (
     SLICE,
+    around,
     highest,
     lowest,
     nearest,
@@ -35,14 +36,15 @@ def interpolate(raw: DataFrame, measure: str, widest: timedelta = MAX_SILENCE) -
     The filled value stays null if a neighbour is missing or they are more than `widest` apart.
     """
     good = nearest(F.when(is_finite(measure), F.struct(*READING_ORDER, measure)))
-    readings = raw.select("id", BLOCK, TIME, measure)
-    flanked = running(readings, [BLOCK], READING_ORDER, before={"left": good}, after={"right": good})
+    is_hole = ~is_finite(measure)
+    holes = around(raw.select("id", BLOCK, TIME, measure), [BLOCK], READING_ORDER, is_hole)
+    flanked = running(holes, [BLOCK], READING_ORDER, before={"left": good}, after={"right": good})
     left, right = F.col("left"), F.col("right")
     width = micros_between(left[TIME], right[TIME])
     share = F.zeroifnull(F.try_divide(micros_between(left[TIME], TIME), width))
     on_line = left[measure] + share * (right[measure] - left[measure])
     filled = F.when(share == 1, right[measure]).otherwise(on_line)
-    return flanked.where(~is_finite(measure)).select(
+    return flanked.where(is_hole).select(
         "id",
         BLOCK,
         TIME,
@@ -63,9 +65,10 @@ def trailing_statistics(
     leaves later in it, so two running aggregates give the answer at any polling rate.
     """
     role = F.col("role")
-    moment = epoch_micros(TIME) + F.when(role == _LEAVES, micros(span)).otherwise(0)
+    moment = F.col("moment") + F.when(role == _LEAVES, micros(span)).otherwise(0)
     entries = (
-        raw.withColumn("role", F.explode(F.lit([_ENTERS, _ASKS, _LEAVES])))
+        raw.withColumn("moment", epoch_micros(TIME))
+        .withColumn("role", F.explode(F.lit([_ENTERS, _ASKS, _LEAVES])))
         .where((role == _ASKS) | is_finite(measure))
         .withColumns({"moment": moment, "value": F.when(role != _ASKS, F.col(measure))})
         .withColumn("period", period_of_micros(F.col("moment"), span))
@@ -112,6 +115,8 @@ def smooth(
         with_slices(raw.where(is_plausible(measure)), READING_ORDER)
         .select("id", BLOCK, TIME, measure, SLICE, epoch_micros(TIME).alias("moment"))
         .withColumn("period", period_of_micros(moment, period))
+        # The join below would add this to one side only, and the two could not share a shuffle.
+        .where(F.isnotnull("period"))
     )
 
     def scale(at: Column) -> Column:
@@ -126,8 +131,8 @@ def smooth(
     steps = F.zeroifnull("entry") + F.zeroifnull("inner")
     in_period = Window.partitionBy(BLOCK, "period").orderBy(SLICE)
     earlier_pieces = F.sum(steps).over(in_period.rowsBetween(Window.unboundedPreceding, -1))
-    last_period = F.sum(steps).over(Window.partitionBy(BLOCK).orderBy("period").rangeBetween(-1, -1))
-    inherited = F.zeroifnull(last_period) * math.exp(-_CONSTANTS_PER_PERIOD)
+    last_period = Window.partitionBy(BLOCK).orderBy("period").rangeBetween(-1, -1)
+    inherited = F.zeroifnull(F.sum(steps).over(last_period)) * math.exp(-_CONSTANTS_PER_PERIOD)
     carries = (
         stepped.groupBy(*piece_key)
         .agg(

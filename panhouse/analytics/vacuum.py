@@ -79,8 +79,8 @@ def change_points(points: DataFrame, penalty: float = 0.005) -> DataFrame:
         best_start = np.zeros(len(sums), dtype=int)
         starts = np.array([0])
         for end in range(1, len(sums)):
-            spread = squares[end] - squares[starts] - (sums[end] - sums[starts]) ** 2 / (end - starts)
-            costs = best[starts] + spread
+            explained = (sums[end] - sums[starts]) ** 2 / (end - starts)
+            costs = best[starts] + (squares[end] - squares[starts] - explained)
             best[end], best_start[end] = costs.min() + penalty, starts[costs.argmin()]
             starts = np.append(starts[costs <= best[end]], end)
         opens = np.zeros(len(levels), dtype=np.int32)

@@ -27,7 +27,18 @@ from panhouse.models import (
     steam_baseline,
     steam_forecast,
 )
-from panhouse.plans import audit, bronze, chain, curation, export, gold, ingest, shift_kpis, silver
+from panhouse.plans import (
+    audit,
+    bronze,
+    chain,
+    curation,
+    export,
+    gold,
+    ingest,
+    repair,
+    shift_kpis,
+    silver,
+)
 
 _QUERIES = (
     ingest.frame_ingest,
@@ -36,6 +47,7 @@ _QUERIES = (
     curation.curate_next_batch,
     curation.curate_gap_repair,
     shift_kpis.shift_kpis_rebuild,
+    repair.repaired_shift_kpis,
     audit.load_audit,
     export.daily_csv_export,
     export.export_manifest,
@@ -59,6 +71,7 @@ _QUERIES = (
     kpis.daily_kpi_trend,
     kpis.season_history,
     energy.steam_consumption,
+    energy.batch_steam_usage,
     energy.steam_intensity_ranking,
     energy.line_steam_peaks,
     energy.pan_efficiency,
@@ -86,7 +99,9 @@ _QUERIES = (
     vacuum.vacuum_drift_cusum,
     vacuum.vacuum_change_points,
     laboratory.lab_asof_match,
+    laboratory.brix_probe_drift,
     batches.state_runs,
+    batches.phase_durations,
     batches.state_transitions,
     batches.batch_cycles,
     batches.batch_reference_profile,

@@ -40,7 +40,7 @@ def interval(length: timedelta) -> Column:
 
 def timestamp(moment: datetime | date) -> Column:
     """A timestamp literal without a zone; `lit` would attach the machine's."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -65,7 +65,9 @@ def epoch_micros(moment: ColumnOrName) -> Column:
 
 def period_of_micros(count: Column, length: timedelta) -> Column:
     """Which period a count of microseconds falls in; rounds down for negative counts too."""
-    return F.call_function("div", count - F.pmod(count, micros(length)), F.lit(micros(length)))
+    # Division rounds towards zero, so the count is first made positive by whole periods.
+    periods = (1 << 62) // micros(length)
+    return F.call_function("div", count + periods * micros(length), F.lit(micros(length))) - periods
 
 
 def period_no(moment: ColumnOrName, length: timedelta) -> Column:
@@ -119,6 +121,11 @@ def in_date_range(day: ColumnOrName, start: DateBound = None, end: DateBound = N
     return inside
 
 
+def distinct_days(day: ColumnOrName) -> Column:
+    """Aggregate: the dates that occur, null included. The calendar bounds their number."""
+    return F.collect_set(F.struct(as_column(day).alias("day")))["day"]
+
+
 def on_days(column: str, days: Iterable[date | None]) -> Column:
     """Whether a date column holds one of the days, null included. Prunes partitions."""
     wanted = set(days)

@@ -9,6 +9,8 @@ LANDING_PREFIX = "curated/"
 EXPORT_FOLDER = "curated/pans/"
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 
+# Spark's calendar has a year 0, but no real date lies in it.
+_YEAR_ZERO = r"0000-\d{2}-\d{2}"
 # Characters that lake file names may not hold.
 _UNSAFE = r"[^a-zA-Z0-9_\-\.]"
 
@@ -51,8 +53,7 @@ def mentions_date(name: ColumnOrName) -> Column:
 
 def date_in_name(name: ColumnOrName) -> Column:
     """The first YYYY-MM-DD in a name; null if there is none or that day does not exist."""
-    text = F.regexp_extract(name, ISO_DATE, 0)
-    return F.when(text >= "0001", text.try_cast("date"))
+    return F.regexp_extract(name, f"{_YEAR_ZERO}|({ISO_DATE})", 1).try_cast("date")
 
 
 def silver_name(file_name: ColumnOrName) -> Column:

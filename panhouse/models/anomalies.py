@@ -48,7 +48,7 @@ def _whitening(covariance: str, least_determinant: float) -> Column:
 def fit_normal_operation(
     raw: DataFrame, model_path: str, fewest_readings: int = 30, least_determinant: float = 1e-6
 ) -> None:
-    """Store the `mean`, `covariance` and `whitening` of every block and state with enough variety."""
+    """Store the `mean`, `covariance` and `whitening` of each block and state that varies enough."""
     pairs = {
         frozenset(pair): F.covar_samp(*pair) for pair in combinations_with_replacement(SENSORS, 2)
     }
@@ -73,12 +73,16 @@ def find_anomalies(raw: DataFrame, model_path: str, threshold: float = ANOMALY_S
         for row in range(len(SENSORS))
     ]
     score = sum(component * component for component in whitened)
-    scored = _complete(raw).join(model, _PHASE).withColumn("score", score)
-    return scored.where(F.col("score") > threshold).select("id", *_PHASE, TIME, "group_rows", "score")
+    return (
+        _complete(raw)
+        .join(model, _PHASE)
+        .select("id", *_PHASE, TIME, "group_rows", score.alias("score"))
+        .where(F.col("score") > threshold)
+    )
 
 
 def multivariate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each vessel's normal combination of four measures per state, and list what breaks it."""
+    """Learn each vessel's normal mix of four measures per state, and list what breaks it."""
     raw = read_table(spark, data_dir, "pan_raw")
     model_path = scratch_path(spark, "normal-operation")
     fit_normal_operation(raw, model_path)

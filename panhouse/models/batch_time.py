@@ -25,7 +25,7 @@ _AGE_STEP_MINUTES = 5
 
 
 def batch_progress(raw: DataFrame) -> DataFrame:
-    """The readings of complete batches, with `elapsed_min`, `remaining_min` and the batch's span."""
+    """Readings of complete batches, with `elapsed_min`, `remaining_min` and the batch's span."""
     started_at, ended_at = F.col("first")[TIME], F.col("last")[TIME]
     return complete_batch_readings(raw, _SENSORS).select(
         "id",
@@ -81,7 +81,7 @@ def predict_time_remaining(readings: DataFrame, model_path: str) -> DataFrame:
 def batch_time_remaining(
     spark: SparkSession, data_dir: str, cutoff: date = SEASON_CUTOFF
 ) -> DataFrame:
-    """Train on the batches that end before the cutoff, and predict through those that start later."""
+    """Train on batches that end before the cutoff, and predict through those that start later."""
     progress = materialize(batch_progress(read_table(spark, data_dir, "pan_raw")))
     model_path = scratch_path(spark, "batch-time")
     train_time_remaining(progress.where(F.col("ended_at") < timestamp(cutoff)), model_path)

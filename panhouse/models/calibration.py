@@ -40,7 +40,7 @@ def _line(level: Column, slope: Column) -> Column:
 
 
 def _best_trials(pairs: DataFrame, fits: DataFrame) -> DataFrame:
-    """For each block, its trial line with the least `loss`, and the sums that steer the next step."""
+    """Each block's trial line with the least `loss`, and the sums that steer the next step."""
     x = F.col("online") - F.col("centre")
     residual = F.col("brix_lab") - F.col("level") - F.col("slope") * x
     size = F.abs(residual)
@@ -105,4 +105,5 @@ def fit_huber_lines(pairs: DataFrame, fewest_pairs: int = 5) -> DataFrame:
 
 def robust_brix_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each probe's correction line: laboratory brix = intercept + slope * online brix."""
-    return fit_huber_lines(calibration_pairs(*read_tables(spark, data_dir, "lab_samples", "pan_raw")))
+    samples, raw = read_tables(spark, data_dir, "lab_samples", "pan_raw")
+    return fit_huber_lines(calibration_pairs(samples, raw))

@@ -49,9 +49,10 @@ def fit_steam_baseline(growth: DataFrame, model_path: str, fewest_readings: int
     own_variance = F.col("level_level") - level_by_feed * F.col("feed_level")
     own_covariance = F.col("level_steam") - level_by_feed * F.col("feed_steam")
     is_informative = own_variance > _COLLINEAR * F.col("level_level")
+    per_level = F.when(is_informative, own_covariance / own_variance).otherwise(0.0)
     (
         moments.where(F.col("readings") >= fewest_readings)
-        .withColumn("per_level", F.when(is_informative, own_covariance / own_variance).otherwise(0.0))
+        .withColumn("per_level", per_level)
         .withColumn("per_feed", steam_by_feed - F.col("per_level") * level_by_feed)
         .withColumn("intercept", F.col(_STEAM) - _variable_part())
         .select(BLOCK, "intercept", "per_feed", "per_level")

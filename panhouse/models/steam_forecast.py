@@ -79,7 +79,7 @@ def train_steam_forecast(demand: DataFrame, model_path: str) -> None:
 
 
 def forecast_next_hour(demand: DataFrame, model_path: str) -> DataFrame:
-    """The `baseline` and `forecast` of the hour after each given one, for blocks the model knows."""
+    """The `baseline` and `forecast` of the hour after each given one, for known blocks."""
     coming = _coming_hours(demand, model_path)
     predicted = with_prediction(coming, _inputs(), RandomForestRegressionModel, model_path)
     forecast = F.col("baseline") * F.coalesce("prediction", F.lit(1.0))

@@ -1,4 +1,7 @@
-"""Decoding controller frames into readings. Every frame id becomes one reading or one reject."""
+"""Decoding controller frames into readings.
+
+A frame may be delivered any number of times, unchanged. It becomes one reading or one reject.
+"""
 
 from typing import Literal
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panhouse.functions.binary import as_float32, as_int16, unsigned_word
 from panhouse.functions.plant import LINE_2_OFFSET, line_of, local_number, with_line_offset
-from panhouse.schemas import BLOCK, TIME
+from panhouse.schemas import BLOCK, FRAMES, TIME
 
 FRAME_BYTES = 34
 
@@ -47,7 +50,8 @@ def decode_frames(frames: DataFrame, numbering: Numbering = "plant") -> DataFram
     values = [_DECODERS[kind](F.col(name)).alias(name) for name, _, kind in FRAME_LAYOUT]
     return (
         frames.where(_is_whole())
-        .dropDuplicates(["id"])
+        .select(*FRAMES.names)
+        .distinct()
         .withColumns(words)
         .select("id", TIME, BLOCK, line_of(BLOCK).alias("fluxo"), vessel.alias("cozedor"), *values)
     )
@@ -64,5 +68,5 @@ def failed_reads(frames: DataFrame) -> DataFrame:
     return (
         frames.where(~_is_whole())
         .select("id", TIME, BLOCK, size.alias("payload_bytes"), reason.alias("reason"))
-        .dropDuplicates(["id"])
+        .distinct()
     )

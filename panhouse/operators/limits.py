@@ -13,9 +13,9 @@ def with_limits(readings: DataFrame, limits: DataFrame) -> DataFrame:
 
     The limits are turned into one row per block and state, so the join does not multiply readings.
     """
-    bounds = limits.withColumns({"low": without_nan("low_limit"), "high": without_nan("high_limit")})
-    listed = bounds.withColumn("listed", F.lit(True))
-    by_state = column_per_sensor(listed, [BLOCK, STATE], ["low", "high", "listed"])
+    terms = {side: without_nan(f"{side}_limit") for side in ("low", "high")}
+    terms["listed"] = F.lit(True)
+    by_state = column_per_sensor(limits.withColumns(terms), [BLOCK, STATE], list(terms))
     return readings.join(by_state, [BLOCK, STATE])
 
 

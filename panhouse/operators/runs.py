@@ -51,10 +51,11 @@ class RunRule:
 def _with_pieces(rows: DataFrame, rule: RunRule) -> DataFrame:
     in_slice = Window.partitionBy(*rule.keys, SLICE).orderBy(*READING_ORDER)
     reading = F.struct(*rule.columns)
+    in_order = {"next": F.lead(reading).over(in_slice), _PLACE: F.row_number().over(in_slice)}
     ends_so_far = F.count_if(~rule.links(reading, F.col("next")))
     return (
         with_slices(rows, READING_ORDER)
-        .withColumns({"next": F.lead(reading).over(in_slice), _PLACE: F.row_number().over(in_slice)})
+        .withColumns(in_order)
         .withColumn(_PIECE, ends_so_far.over(in_slice.rowsBetween(Window.unboundedPreceding, -1)))
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panhouse.functions.columns import ColumnOrName, as_column, named
+from panhouse.sources.scratch import materialize
 
 SLICE = "_slice"
 
@@ -122,6 +123,18 @@ def running(
     return joined.select(*rows.columns, *named(results))
 
 
+def around(rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: Column) -> DataFrame:
+    """A stored table of the wanted rows and their direct neighbours, and a few others.
+
+    Where few rows are wanted, a later `running` finds the same neighbours at a fraction of the
+    cost. The rows at the ends of a slice are kept because theirs are out of sight.
+    """
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    follows, precedes = (look(wanted, default=True).over(in_slice) for look in (F.lag, F.lead))
+    marked = with_slices(rows, order).withColumn("_kept", wanted | follows | precedes)
+    return materialize(marked.where("_kept").drop("_kept"))
+
+
 def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 along a unique order."""
     counted = running(rows, [], order, before={name: total(F.lit(1))})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panhouse.functions.clock import is_within, micros, micros_between, period_no
 from panhouse.functions.plant import MAX_SILENCE
-from panhouse.operators.sequences import lowest, nearest, running
+from panhouse.operators.sequences import around, lowest, nearest, running
 from panhouse.schemas import BLOCK, READING_ORDER, TIME
 
 # How old a reading may be and still describe a laboratory sample.
@@ -40,8 +40,7 @@ def with_reading_in_force(
     `reading` is a struct of the id, the time and `columns`, or null if none is recent enough.
     Samples and readings are merged into one sequence, so no pairs of them are ever formed.
     """
-    reading = F.struct(*READING_ORDER, *columns)
-    readings = raw.select(BLOCK, *READING_ORDER, F.lit(False).alias("asks"), reading.alias("offer"))
+    readings = raw.select(BLOCK, *READING_ORDER, F.lit(False).alias("asks"), *columns)
     questions = samples.select(
         BLOCK,
         F.col("sampled_at").alias(TIME),
@@ -49,7 +48,9 @@ def with_reading_in_force(
         F.lit(True).alias("asks"),
         F.struct(*samples.columns).alias("sample"),
     )
-    merged = readings.unionByName(questions, allowMissingColumns=True)
-    answered = running(merged, [BLOCK], [TIME, "asks", "id"], before={"latest": nearest("offer")})
+    asks, order = F.col("asks"), [TIME, "asks", "id"]
+    merged = around(readings.unionByName(questions, allowMissingColumns=True), [BLOCK], order, asks)
+    latest = nearest(F.when(~asks, F.struct(*READING_ORDER, *columns)))
+    answered = running(merged, [BLOCK], order, before={"latest": latest})
     recent = F.when(is_within(F.col("latest")[TIME], TIME, tolerance), F.col("latest"))
-    return answered.where("asks").select("sample.*", recent.alias("reading"))
+    return answered.where(asks).select("sample.*", recent.alias("reading"))

@@ -9,13 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panhouse.functions.clock import DateBound, in_date_range, on_days
+from panhouse.functions.clock import DateBound, distinct_days, in_date_range, on_days
 from panhouse.functions.names import LANDING_PREFIX, base_name, date_in_name, is_landed
 from panhouse.schemas import OBJECT_LINES, conform
 from panhouse.sources import layers
 from panhouse.sources.dataset import read_table
 from panhouse.sources.objects import read_object_lines
-from panhouse.sources.scratch import materialize, scratch_path, scratch_scope
+from panhouse.sources.scratch import materialize_and_measure, scratch_path, scratch_scope
 from panhouse.sources.tables import Table
 
 
@@ -59,15 +59,16 @@ def land_objects(
             store = read_object_lines(spark, store, prefix, start, end)
         lines = bronze_lines(conform(store, OBJECT_LINES, "object line"), prefix)
         lines = lines.where(in_date_range("file_date", start, end))
-        sizes = F.count_if(F.col("line_no") > 0).alias("lines")
-        objects = materialize(lines.groupBy("object_key").agg(sizes))
-        by_day = objects.groupBy(date_in_name(base_name("object_key")).alias("file_date"))
-        days = by_day.agg(F.count("*").alias("objects"), F.sum("lines").alias("lines")).collect()
-        if days:
-            scope = on_days("file_date", (day.file_date for day in days))
+        objects, found = materialize_and_measure(
+            lines.groupBy("object_key").agg(F.count_if(F.col("line_no") > 0).alias("lines")),
+            objects=F.count("*"),
+            lines=F.zeroifnull(F.sum("lines")),
+            days=distinct_days(date_in_name(base_name("object_key"))),
+        )
+        if found.objects:
             table = Table(spark, bronze_path, layers.BRONZE)
-            table.upsert(lines, objects.select("object_key"), scope)
-    return BronzeReport(sum(day.objects for day in days), sum(day.lines for day in days))
+            table.upsert(lines, objects.select("object_key"), on_days("file_date", found.days))
+    return BronzeReport(found.objects, found.lines)
 
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:

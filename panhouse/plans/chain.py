@@ -9,6 +9,7 @@ Every stage can be repeated, so a chain that stopped anywhere is resumed by runn
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panhouse.functions.clock import DateBound, date_of
 from panhouse.functions.columns import named
-from panhouse.functions.names import EXPORT_FOLDER
+from panhouse.functions.names import EXPORT_FOLDER, LANDING_PREFIX
 from panhouse.operators.curation import curate, loadable
 from panhouse.operators.frames import Numbering
 from panhouse.operators.shift_kpis import GROUP_CAP
@@ -49,6 +50,8 @@ class ChainOptions:
     numbering: Numbering = "plant"
     batch_size: int | None = None
     group_cap: int | None = GROUP_CAP
+    processed_at: datetime | None = None
+    prefix: str = LANDING_PREFIX
     start: DateBound = None
     end: DateBound = None
     lookback_days: int = 1
@@ -69,11 +72,13 @@ def run_stage(spark: SparkSession, stage: str, at: Locations, options: ChainOpti
             return load_curated(spark, stored(at.raw, layers.RAW), at.curated, options.batch_size)
         case "shift_kpis":
             curated = stored(at.curated, layers.CURATED)
-            return load_shift_kpis(spark, curated, at.shift_kpis, options.group_cap)
+            return load_shift_kpis(
+                spark, curated, at.shift_kpis, options.group_cap, options.processed_at
+            )
         case "export":
             return export_days(spark, stored(at.curated, layers.CURATED), at.export, **days)
         case "bronze":
-            return land_objects(spark, at.export, at.bronze, **days)
+            return land_objects(spark, at.export, at.bronze, options.prefix, **days)
         case "silver":
             bronze = stored(at.bronze, layers.BRONZE)
             return load_silver(

@@ -7,15 +7,17 @@ table already had and gives a replayed row the same id again.
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panhouse.functions.plant import SHIFTS, ShiftTable
 from panhouse.operators.curation import BATCH_SIZE, curate, high_mark, loadable, next_batch
-from panhouse.schemas import CURATED, RAW, SHIFT_GROUP
+from panhouse.schemas import CURATED, RAW, SHIFT_GROUP, conform, require_columns
 from panhouse.sources import layers
 from panhouse.sources.bookmarks import Bookmark
+from panhouse.sources.database import Database
 from panhouse.sources.dataset import read_table, table_path
 from panhouse.sources.scratch import materialize, scratch_path
 from panhouse.sources.tables import Source, Table, read_source
@@ -30,6 +32,11 @@ class CurationReport:
     batches: int = 0
     rows_inserted: int = 0
 
+    def after_batch(self, mark: int, rows: int) -> Self:
+        """The report once a further batch, which reaches up to the mark, has added its rows."""
+        rows += self.rows_inserted
+        return replace(self, mark_after=mark, batches=self.batches + 1, rows_inserted=rows)
+
 
 @dataclass(frozen=True)
 class RepairReport:
@@ -50,7 +57,7 @@ class CurationTarget:
     id_offset: int
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "CurationTarget":
+    def open(cls, spark: SparkSession, path: str) -> Self:
         """Read the bookmark. A table without one is adopted at its highest ids."""
         table = Table(spark, path, layers.CURATED)
         stored = table.read()
@@ -67,7 +74,7 @@ class CurationTarget:
         if self.bookmark.load() is None:
             self.save_progress(self.last_id)
         rows = curated.withColumn("id", F.col("id_raw") + self.id_offset)
-        return self.table.append_unseen(rows, "id_raw", low, high)
+        return self.table.append_unseen(rows, "id_raw", F.col("id_raw").between(low, high))
 
     def save_progress(self, last_id: int) -> None:
         """Record that all raw rows up to `last_id` have been dealt with."""
@@ -98,18 +105,40 @@ def load_curated(
         if next_mark == mark:
             break
         inserted = target.append(curate(batch, shifts), mark + 1, next_mark)
-        report = replace(
-            report,
-            mark_after=next_mark,
-            batches=report.batches + 1,
-            rows_inserted=report.rows_inserted + inserted,
-        )
+        report = report.after_batch(next_mark, inserted)
         if on_stored:
             on_stored(report)
         target.save_progress(next_mark)
     return report
 
 
+def load_database_curated(
+    database: Database,
+    raw_table: str,
+    curated_table: str,
+    batch_size: int | None = BATCH_SIZE,
+    max_batches: int | None = None,
+    shifts: ShiftTable = SHIFTS,
+) -> CurationReport:
+    """The same load between two tables of a relational database.
+
+    Each batch is one transaction, so the table's highest raw id is a safe bookmark.
+    """
+    require_columns(database.read(curated_table), CURATED.names, curated_table)
+    mark, top_id = (database.extent(curated_table, name)[1] or 0 for name in ("id_raw", "id"))
+    own_id = F.col("id_raw") + (top_id - mark)
+    report = CurationReport(mark_before=mark, mark_after=mark)
+    while report.batches != max_batches:
+        mark = report.mark_after
+        pending = conform(database.read_in_ranges(raw_table, "id", above=mark), RAW, raw_table)
+        batch, next_mark = next_batch(pending, mark, batch_size)
+        if next_mark == mark:
+            break
+        inserted = database.insert(curate(batch, shifts).withColumn("id", own_id), curated_table)
+        report = report.after_batch(next_mark, inserted)
+    return report
+
+
 def repair_gaps(
     spark: SparkSession, raw: Source, curated_path: str, shifts: ShiftTable = SHIFTS
 ) -> RepairReport:

@@ -1,6 +1,5 @@
 """Gold: the silver readings of each new day get their brix KPIs and are stored by calendar day."""
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -12,15 +11,19 @@ from panhouse.functions.clock import DateBound, in_date_range, on_days
 from panhouse.functions.names import date_in_name, mentions_date, silver_path
 from panhouse.operators.gold import GOLD_COLUMNS, SILVER_FILE, brix_kpis, enrich
 from panhouse.operators.sequences import with_row_numbers
+from panhouse.plans.bad_files import report_bad_files
 from panhouse.schemas import require_columns, with_types
 from panhouse.sources import layers
 from panhouse.sources.bookmarks import Bookmark, parse_bookmark
 from panhouse.sources.dataset import read_table, table_path
-from panhouse.sources.scratch import materialize, scratch_path, scratch_scope
+from panhouse.sources.scratch import (
+    materialize,
+    materialize_and_measure,
+    scratch_path,
+    scratch_scope,
+)
 from panhouse.sources.tables import Source, Table
 
-log = logging.getLogger(__name__)
-
 # The bookmark of a lake that has never been loaded.
 BEFORE_ANY_DAY = date(1900, 1, 1)
 
@@ -70,11 +73,7 @@ def _report_impossible_dates(readings: DataFrame, strict: bool) -> int:
     names = readings.where(F.isnull("file_date")).select("source_file").distinct()
     impossible = names.where(mentions_date("source_file"))
     count, example = impossible.agg(F.count("*"), F.min("source_file")).first()
-    if count:
-        message = f"{count} silver files are named for impossible dates, among them {example}"
-        if strict:
-            raise ValueError(message)
-        log.error(message)
+    report_bad_files(count, "are named for impossible dates", example, strict)
     return count
 
 
@@ -83,11 +82,11 @@ def _store_days(
 ) -> tuple[tuple[date, ...], int]:
     file_date = date_in_name("source_file")
     with scratch_scope(gold.spark):
-        kpis = materialize(brix_kpis(readings))
-        days = tuple(sorted(kpis.agg(F.collect_set(file_date)).first()[0]))
+        kpis, found = materialize_and_measure(brix_kpis(readings), days=F.collect_set(file_date))
+        days = tuple(sorted(found.days))
         if not days:
             return days, 0
-        rows = enrich(readings, kpis, (*columns, "file_date"))
+        rows = enrich(readings, kpis.withColumn("file_date", file_date), columns)
         return days, gold.replace(rows, kpis.select("source_file"), on_days("file_date", days))
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panhouse.functions.clock import date_of
+from panhouse.functions.clock import date_of, distinct_days, on_days
 from panhouse.operators.frames import Numbering, decode_frames, failed_reads
 from panhouse.schemas import FRAMES, RAW, TIME
 from panhouse.sources import layers
@@ -32,12 +32,13 @@ def ingest_frames(
 ) -> IngestReport:
     """Store every frame once, however often it is delivered and however often this runs."""
     landed = read_landed(spark, frames, FRAMES, "frame")
-    low, high = landed.agg(F.min("id"), F.max("id")).first()
-    if low is None:
+    low, high, days = landed.agg(F.min("id"), F.max("id"), distinct_days(date_of(TIME))).first()
+    if not days:
         return IngestReport()
+    earlier_copies = F.col("id").between(low, high) & on_days("data", days)
 
     def store(table: Table, rows: DataFrame) -> int:
-        return table.append_unseen(rows.withColumn("data", date_of(TIME)), "id", low, high)
+        return table.append_unseen(rows.withColumn("data", date_of(TIME)), "id", earlier_copies)
 
     return IngestReport(
         readings=store(Table(spark, raw_path, layers.RAW), decode_frames(landed, numbering)),

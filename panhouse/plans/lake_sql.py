@@ -5,7 +5,8 @@ from panhouse.schemas import STATE, VALUES
 
 IS_LANDED = "starts_with(object_key, 'curated/') AND ends_with(object_key, '.csv')"
 FILE_NAME = "regexp_extract(object_key, '[^/]*$')"
-SILVER_NAME = f"replace(regexp_replace({FILE_NAME}, '[^A-Za-z0-9_.-]', '_', 'g'), '.csv', '.parquet')"
+_SAFE_NAME = f"regexp_replace({FILE_NAME}, '[^A-Za-z0-9_.-]', '_', 'g')"
+SILVER_NAME = f"replace({_SAFE_NAME}, '.csv', '.parquet')"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -132,7 +133,8 @@ _SILVER_OF_CURATED = f"""
         day(data)::INT AS dia
     FROM ({EXPORTED_ROWS})"""
 
-GOLD_OF_CURATED = f"SELECT * EXCLUDE (source_file, file_date) FROM ({gold_from(_SILVER_OF_CURATED)})"
+GOLD_OF_CURATED = f"""
+    SELECT * EXCLUDE (source_file, file_date) FROM ({gold_from(_SILVER_OF_CURATED)})"""
 
 LAYER_COUNTS_OF_FRAMES = f"""
     SELECT data, cozedor, count(*) AS raw_rows, count(*) AS curated_rows, count(*) AS kpi_rows,

@@ -17,13 +17,15 @@ def curated_from(raw: str) -> str:
         FROM ({raw})"""
 
 
+def _rounded_mean(measure: str) -> str:
+    """Decimals make halves round exactly. A mean too large for one has no fraction to round."""
+    mean = f"avg({measure}) FILTER (isfinite({measure}))"
+    return f"coalesce(round(try_cast({mean}::VARCHAR AS DECIMAL(38, 22)), 3)::DOUBLE, {mean})"
+
+
 def shift_kpis_from(curated: str) -> str:
-    """SQL for the shift KPIs of another query's rows. Decimals make halves round exactly."""
-    means = {name: f"avg({m}) FILTER (isfinite({m}))" for m, name in KPI_MEANS.items()}
-    rounded = ", ".join(
-        f"coalesce(round(try_cast({mean}::VARCHAR AS DECIMAL(38, 22)), 3)::DOUBLE, {mean}) AS {name}"
-        for name, mean in means.items()
-    )
+    """SQL for the shift KPIs of another query's rows."""
+    rounded = ", ".join(f"{_rounded_mean(m)} AS {name}" for m, name in KPI_MEANS.items())
     return f"""
         SELECT data, turno, fluxo, cozedor, count(*) AS qtd_registros, {rounded},
             max(id_raw) AS ultimo_raw_id
@@ -61,6 +63,9 @@ CURATED_FRAMES = curated_from(f"SELECT * FROM ({DECODED_FRAMES}) WHERE id > 0")
 KPIS_OF_FRAMES = shift_kpis_from(CURATED_FRAMES)
 KPIS_OF_RAW = shift_kpis_from(curated_from("SELECT * FROM pan_raw WHERE id > 0"))
 
+_CURATED_AFTER_REPAIR = f"SELECT * EXCLUDE (id) FROM pan_curated UNION ALL {REPAIRED_ROWS}"
+KPIS_AFTER_REPAIR = f"FROM ({shift_kpis_from(_CURATED_AFTER_REPAIR)}) WHERE ultimo_raw_id > 0"
+
 AUDIT_TRAIL = f"""
     WITH loaded AS (
         SELECT data, turno, fluxo, cozedor, id_raw, 0 AS run FROM pan_curated

@@ -1,23 +1,26 @@
 """Silver: bronze lines become typed readings, stored by vessel and file date."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panhouse.functions.clock import DateBound, in_date_range, on_days
+from panhouse.functions.clock import DateBound, distinct_days, in_date_range, on_days
 from panhouse.operators.silver import accepted_readings, object_headers, parse_lines, rejected_lines
+from panhouse.plans.bad_files import report_bad_files
 from panhouse.plans.bronze import bronze_lines
 from panhouse.schemas import BRONZE, SILVER, SILVER_REJECTS
 from panhouse.sources import layers
 from panhouse.sources.dataset import read_table
 from panhouse.sources.layers import Locations
-from panhouse.sources.scratch import materialize, scratch_path, scratch_scope
+from panhouse.sources.scratch import (
+    materialize,
+    materialize_and_measure,
+    scratch_path,
+    scratch_scope,
+)
 from panhouse.sources.tables import Source, Table, read_source
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class SilverReport:
@@ -28,17 +31,6 @@ class SilverReport:
     files_without_date_column: int = 0
 
 
-def _report_dateless_files(headers: DataFrame, strict: bool) -> int:
-    dateless = headers.where(F.isnull("date_column"))
-    count, example = dateless.agg(F.count("*"), F.min("object_key")).first()
-    if count:
-        message = f"{count} bronze files have no date column, among them {example}"
-        if strict:
-            raise ValueError(message)
-        log.error(message)
-    return count
-
-
 def load_silver(
     spark: SparkSession,
     bronze: Source,
@@ -58,15 +50,20 @@ def load_silver(
     silver = Table(spark, silver_path, layers.SILVER)
     quarantine = Table(spark, quarantine_path, layers.LINE_QUARANTINE)
     with scratch_scope(spark):
-        headers = materialize(object_headers(lines))
-        days = [day for (day,) in headers.select("file_date").distinct().collect()]
-        if not days:
+        dateless = F.when(F.isnull("date_column"), F.col("object_key"))
+        headers, found = materialize_and_measure(
+            object_headers(lines),
+            days=distinct_days("file_date"),
+            dateless=F.count(dateless),
+            example=F.min(dateless),
+        )
+        if not found.days:
             return SilverReport()
-        dateless = _report_dateless_files(headers, strict)
-        parsed, scope = parse_lines(lines, headers), on_days("file_date", days)
+        report_bad_files(found.dateless, "have no date column", found.example, strict)
+        parsed, scope = parse_lines(lines, headers), on_days("file_date", found.days)
         rows = silver.replace(accepted_readings(parsed), headers.select("source_file"), scope)
         rejects = quarantine.replace(rejected_lines(parsed), headers.select("object_key"), scope)
-    return SilverReport(rows, rejects, dateless)
+    return SilverReport(rows, rejects, found.dateless)
 
 
 def silver_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

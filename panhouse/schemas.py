@@ -141,8 +141,8 @@ def with_types(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _aliases_in(rows: DataFrame) -> dict[str, str]:
-    present = set(rows.columns)
-    return {old: new for old, new in COLUMN_ALIASES.items() if old in present and new not in present}
+    names = set(rows.columns)
+    return {old: new for old, new in COLUMN_ALIASES.items() if old in names and new not in names}
 
 
 def conform(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:

@@ -29,7 +29,7 @@ def create_session(
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Apply a SQL setting inside the block and put the earlier value back afterwards."""
     earlier = spark.conf.get(key, None)
     spark.conf.set(key, value)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panhouse.functions.clock import DateBound, in_date_range
+from panhouse.functions.columns import named
 from panhouse.functions.names import ISO_DATE, base_name, daily_object_key, date_in_name
 from panhouse.schemas import OBJECT_LINES
 from panhouse.sources import files
@@ -32,11 +33,14 @@ def _object_key(spark: SparkSession, root: str, file_url: Column) -> Column:
     return F.when(day != "", daily_object_key(folder, day)).otherwise(key)
 
 
-def with_record_numbers(records: DataFrame, root: str, header_lines: int = 0) -> DataFrame:
+def with_record_numbers(
+    records: DataFrame, root: str, header_lines: int = 0, **file_totals: Column
+) -> DataFrame:
     """Add `object_key` and `line_no`, from 1, to the rows of a file scan below `root`.
 
     Where the scan returns headers as rows, those that later parts of an object repeat are left
-    out. The scan is stored first, because Spark may split the files differently the next time.
+    out. Each of `file_totals` is added as its sum over the row's file. The scan is stored first,
+    because Spark may split the files differently the next time.
     """
     scanned = materialize(
         records.select(
@@ -48,32 +52,27 @@ def with_record_numbers(records: DataFrame, root: str, header_lines: int = 0) ->
     )
     # Part numbers outgrow their padding, so a longer name comes later.
     in_object = Window.partitionBy("object_key").orderBy(F.length("_path"), *_SPLIT)
+    in_file = Window.partitionBy("object_key", "_path")
     opens_later_part = (F.col("_start") == 0) & (F.row_number().over(in_object) > 1)
     lines_through = F.sum(F.col("_rows") - F.col("_skipped")).over(in_object)
+    sums = {name: F.sum(value) for name, value in file_totals.items()}
     splits = (
         scanned.groupBy(*_SPLIT)
-        .agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+        .agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"), *named(sums))
         .withColumn("object_key", _object_key(records.sparkSession, root, F.col("_path")))
         .withColumn("_skipped", F.when(opens_later_part, header_lines).otherwise(0))
         .withColumn("_offset", lines_through - F.col("_rows"))
+        .withColumns({name: F.sum(name).over(in_file) for name in file_totals})
     )
     place = F.col("_row") - F.col("_first") + 1
+    line_no = (F.col("_offset") + place).alias("line_no")
     return (
         scanned.join(materialize(splits), list(_SPLIT))
         .where(place > F.col("_skipped"))
-        .select("object_key", (F.col("_offset") + place).alias("line_no"), *records.columns)
+        .select("object_key", line_no, *records.columns, *file_totals)
     )
 
 
-def _objects_with_mark(lines: DataFrame) -> DataFrame:
-    """The objects that begin with a byte-order mark, which Spark's text reader drops.
-
-    The mark's three bytes are then missing from the lines, less one if the last line has no end.
-    """
-    missing = F.max("file_size") - F.sum(F.octet_length("value") + 1)
-    return lines.groupBy("object_key").agg((missing >= 2).alias("has_mark")).where("has_mark")
-
-
 def read_object_lines(
     spark: SparkSession, root: str, prefix: str = "", start: DateBound = None, end: DateBound = None
 ) -> DataFrame:
@@ -82,18 +81,27 @@ def read_object_lines(
     Lines lose their line end and nothing else. With a date range, files named for other days are
     not opened. Like every Spark reader, this skips empty files and names starting with _ or a dot.
     """
-    folder = files.join(root, prefix.rpartition("/")[0])
+    parent, _, stem = prefix.rpartition("/")
+    folder = files.join(root, parent)
     if files.first_entry(spark, folder) is None:
         return no_rows(spark, OBJECT_LINES)
-    key = _object_key(spark, root, F.col("_metadata.file_path"))
-    text = (
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-        .where(key.startswith(prefix) & in_date_range(date_in_name(base_name(key)), start, end))
-        .select("value", "_metadata.file_size")
-    )
-    lines = with_record_numbers(text, root, header_lines=1)
-    mark = F.when(F.col("has_mark") & (F.col("line_no") == 1), _BYTE_ORDER_MARK).otherwise("")
+    lookup = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+    text = spark.read.text(folder, lineSep="\n", **lookup)
+    if stem or start or end:
+        # Decided on the listing, since a filter on the scan would work out a key for every line.
+        url = F.col("_metadata.file_path")
+        key = _object_key(spark, root, url)
+        is_wanted = key.startswith(prefix) & in_date_range(date_in_name(base_name(key)), start, end)
+        listing = spark.read.load(folder, format="binaryFile", **lookup)
+        text = text.where(url.isin([path for (path,) in listing[is_wanted].select(url).collect()]))
+
     value = F.col("value")
+    lines = with_record_numbers(
+        text.select(value, "_metadata.file_size"), root, 1, bytes_read=F.octet_length(value) + 1
+    )
+    # Spark drops a byte-order mark. Its three bytes are then missing from the lines, less one if
+    # the last line has no end.
+    had_mark = (F.col("line_no") == 1) & (F.col("file_size") - F.col("bytes_read") >= 2)
     content = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    marked = lines.join(materialize(_objects_with_mark(lines)), "object_key", "left")
-    return marked.select("object_key", "line_no", F.concat(mark, content).alias("line_text"))
+    restored = F.when(had_mark, F.concat(F.lit(_BYTE_ORDER_MARK), content)).otherwise(content)
+    return lines.select("object_key", "line_no", restored.alias("line_text"))

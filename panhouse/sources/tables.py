@@ -31,7 +31,8 @@ _IS_NEW = "_is_new"
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return with_types(spark.range(0).select(), schema).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def read_source(spark: SparkSession, source: Source, schema: StructType, name: str) -> DataFrame:
@@ -97,20 +98,26 @@ class Table:
         """Add the rows and return their number."""
         return self._write(self._as_new(rows), "append")
 
-    def append_unseen(self, rows: DataFrame, key: str, low: int, high: int) -> int:
-        """Add the rows whose key is not stored yet. Their keys lie from `low` to `high`.
+    def append_unseen(self, rows: DataFrame, key: str, scope: Column) -> int:
+        """Add the rows whose key is not stored yet.
 
-        The range lets Parquet statistics skip the rest of the table's history.
+        `scope` is a filter that any stored copy of the rows passes, such as their range of keys. It
+        lets the scan skip the rest of the history, and what it does read is matched against the
+        new keys where it lies if those are few.
         """
-        seen = self.read().select(key).where(F.col(key).between(low, high))
-        return self.append(rows.join(seen, key, "left_anti").select(*rows.columns))
+        if self.has_data():
+            nearby = self.read().where(scope).select(key)
+            if not nearby.isEmpty():
+                seen = nearby.join(rows.select(key), key, "semi")
+                rows = rows.join(seen, key, "anti").select(*rows.columns)
+        return self.append(rows)
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
         """Make the rows the whole content of the partitions they fall in."""
         return self._write(self._as_new(rows), "overwrite")
 
     def upsert(self, rows: DataFrame, keys: DataFrame, scope: Column) -> int:
-        """Store one row for each of `keys`, in place of any earlier one.
+        """Store the rows in place of the earlier rows of `keys`, each of which must have some.
 
         `scope` is a filter on partition columns that covers all of the rows. Only those
         partitions are read and rewritten, with their other rows kept.
@@ -120,24 +127,31 @@ class Table:
         return self._write(self._merged(self.read().where(scope), rows, keys), "overwrite")
 
     def replace(self, rows: DataFrame, keys: DataFrame, scope: Column) -> int:
-        """Like `upsert`, for keys that may now have any number of rows, or none.
+        """Like `upsert`, for keys whose rows may have moved to other partitions or vanished.
 
         Spark rewrites only partitions that receive a row. One that would end up empty therefore
         gets a single placeholder row of nulls, which `read` leaves out.
         """
-        if not self.has_data():
-            return self.append(rows)
         stored = self.read().where(scope)
+        if stored.isEmpty():
+            return self.append(rows)
         merged = self._merged(stored, rows, keys)
         folders = self.layout.partition_by
-        vacated = stored.select(*folders).distinct().subtract(merged.select(*folders).distinct())
+        vacated = (
+            stored.select(*folders, F.lit(False).alias("filled"))
+            .union(merged.select(*folders, F.lit(True)))
+            .groupBy(*folders)
+            .agg(F.bool_or("filled").alias("filled"))
+            .where("NOT filled")
+            .drop("filled")
+        )
         return self._write(merged.unionByName(vacated, allowMissingColumns=True), "overwrite")
 
     def _as_new(self, rows: DataFrame) -> DataFrame:
         return with_types(rows, self.layout.schema).withColumn(_IS_NEW, F.lit(True))
 
     def _merged(self, stored: DataFrame, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        kept = stored.join(keys, keys.columns, "left_anti")
+        kept = stored.join(keys, keys.columns, "anti")
         return self._as_new(rows).unionByName(kept, allowMissingColumns=True)
 
     def _write(self, rows: DataFrame, mode: str) -> int:

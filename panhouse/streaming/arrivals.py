@@ -23,6 +23,8 @@ from panhouse.sources import files
 from panhouse.sources.scratch import materialize, scratch_scope
 from panhouse.sources.tables import Table
 
+Store = Callable[[DataFrame], object]
+
 
 @dataclass(frozen=True)
 class Cadence:
@@ -62,7 +64,7 @@ def writer_for(stream: DataFrame, table: Table, cadence: Cadence) -> DataStreamW
 
 
 def for_each_delivery(
-    stream: DataFrame, table: Table, cadence: Cadence, store: Callable[[DataFrame], object]
+    stream: DataFrame, table: Table, cadence: Cadence, store: Store
 ) -> StreamingQuery:
     """Hand every micro-batch to `store`, which must tolerate being given the same one twice."""
 
@@ -74,14 +76,14 @@ def for_each_delivery(
 
 
 def _publish(
-    totals: DataFrame, mode: str, table: Table, cadence: Cadence, store: Callable[[DataFrame], object]
+    totals: DataFrame, mode: str, table: Table, cadence: Cadence, store: Store
 ) -> StreamingQuery:
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             store(materialize(batch))
 
     writer = writer_for(totals, table, cadence).outputMode(mode).foreachBatch(handle)
-    with session_setting(table.spark, "spark.sql.shuffle.partitions", str(cadence.state_partitions)):
+    with session_setting(table.spark, "spark.sql.shuffle.partitions", cadence.state_partitions):
         return writer.start()
 
 

@@ -1,4 +1,4 @@
-"""Live views of the raw readings: a board, moving means, alarms, reporting spells and lab checks."""
+"""Live views of the raw readings: a board, moving means, alarms, reporting spells, lab checks."""
 
 from datetime import timedelta
 
