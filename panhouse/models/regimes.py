@@ -16,7 +16,7 @@ from panhouse.functions.measures import is_plausible
 from panhouse.models.store import load_card, save_card
 from panhouse.schemas import BLOCK
 from panhouse.sources.dataset import read_table
-from panhouse.sources.scratch import materialize, scratch_path, scratch_scope
+from panhouse.sources.scratch import materialize_and_measure, scratch_path, scratch_scope
 
 SENSORS = ("temperatura", "pressao_vacuo", "brix", "nivel", "vazao_vapor")
 
@@ -66,7 +66,10 @@ def _cluster_cells(points: DataFrame, count: int) -> list[Point]:
         F.count("*").alias("weight"),
     )
     with scratch_scope(points.sparkSession):
-        stored = materialize(cells.select("centre", "weight").sortWithinPartitions("centre"))
+        arranged = cells.select("centre", "weight").sortWithinPartitions("centre")
+        stored, found = materialize_and_measure(arranged, cells=F.count("*"))
+        if found.cells <= count:
+            return sorted(cell.centre for cell in stored.collect())
         clustering = KMeans(k=count, weightCol="weight", tol=0.01, seed=0)
         model = clustering.fit(stored.withColumn("features", array_to_vector("centre")))
     return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panhouse.operators.curation import BATCH_SIZE, high_mark
 from panhouse.plans.curation import import_curated, load_curated
-from panhouse.plans.shift_kpis import load_shift_kpis
+from panhouse.plans.shift_kpis import load_shift_kpis, refresh_shift_kpis
 from panhouse.schemas import INT, LONG, struct_of
 from panhouse.sources import layers
 from panhouse.sources.dataset import read_table
@@ -57,7 +57,7 @@ def load_audit(spark: SparkSession, data_dir: str, cycles: int = 3) -> DataFrame
     at = Locations.under(scratch_path(spark, "audit"))
     raw = read_table(spark, data_dir, "pan_raw")
     curated = import_curated(spark, read_table(spark, data_dir, "pan_curated"), at.curated).read()
-    load_shift_kpis(spark, curated, at.shift_kpis)
+    refresh_shift_kpis(spark, curated, at.shift_kpis, groups=curated)
     backlog = raw.where(F.col("id") > high_mark(curated, "id_raw")).count()
     for _ in range(cycles + 1):
         run_audited_cycle(spark, raw, at, batch_size=max(math.ceil(backlog / cycles), 1))

@@ -53,7 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Row]:
     """Like `materialize`, with aggregates over the rows that cost no further pass."""
     measured = Observation()
     table = materialize(rows.observe(measured, *named(aggregates)))

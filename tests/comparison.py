@@ -1,14 +1,41 @@
 """Comparing a query's result with its SQL statement, run by DuckDB on the same tables."""
 
 import math
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from panhouse.sources.dataset import TABLES
 
+_QUERIES_AT_ONCE = 6
+
+
+def run_ahead(
+    request: pytest.FixtureRequest, queries: Mapping[str, Callable[[SparkSession, str], DataFrame]]
+) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
+    """Start the query of each selected test of the module that has a `name` and a `folder`.
+
+    A query on small tables mostly waits for one short job after another, so several run at once.
+    """
+    spark = request.getfixturevalue("spark")
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return queries[name](spark, data_dir).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in tests if "folder" in test.fixturenames]
+    pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
+    yield {
+        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+        for name, folder in dict.fromkeys((case["name"], case["folder"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of the SQL, with the data folder's tables as views."""
@@ -46,9 +73,9 @@ def _rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(found: pa.Table, sql: str, data_dir: str) -> None:
     """The same column names, column types and rows as the SQL gives."""
-    found, expected = result.toArrow(), run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types, f"{found.schema} != {expected.schema}"
     assert_same_rows(_rows(found), _rows(expected))
