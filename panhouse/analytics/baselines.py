@@ -1,102 +1,100 @@
-"""What is usual for each vessel, batch state and sensor, in ways that outliers cannot sway."""
+"""What is usual for each vessel, batch state and sensor, in ways that outliers cannot sway.
+
+The readings are first boiled down to how often each value occurs. Every further pass goes over
+those counts.
+"""
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panhouse.functions.measures import finite, row_per_sensor, sample_deviation
+from panhouse.functions.measures import finite, row_per_sensor
 from panhouse.operators.percentiles import exact_percentiles
-from panhouse.operators.sensors import aggregate_per_sensor, column_per_sensor, value_counts
+from panhouse.operators.sensors import column_per_sensor, value_counts
 from panhouse.schemas import BLOCK, MEASURES, STATE
 from panhouse.sources.dataset import read_table
-from panhouse.sources.scratch import materialize
+from panhouse.sources.scratch import materialize, materialize_and_measure
 
 # Scales a median absolute deviation so that, for normal data, scores read as standard deviations.
 _MAD_SCALE = 0.6745
 
 _PHASE = [BLOCK, STATE]
 _SERIES = [BLOCK, STATE, "sensor"]
-_BOUNDS = ("mean", "std", "low", "high")
 
 
-def medians_and_spreads(readings: DataFrame) -> DataFrame:
+def _counts_and_medians(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each series' value counts, and its `size` and exact median (`centre`)."""
+    counts = materialize(value_counts(raw.where(F.isnotnull(STATE)), _PHASE))
+    return counts, materialize(exact_percentiles(counts, _SERIES, {"centre": 0.5}))
+
+
+def medians_and_spreads(raw: DataFrame) -> DataFrame:
     """Each series' exact median (`centre`) and median absolute deviation (`spread`)."""
-    counts = materialize(value_counts(readings, _PHASE))
-    centres = materialize(exact_percentiles(counts, _SERIES, {"centre": 0.5}))
-    deviations = materialize(
-        counts.join(centres, _SERIES)
-        .groupBy(*_SERIES, F.abs(F.col("value") - F.col("centre")).alias("value"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    spreads = exact_percentiles(deviations, _SERIES, {"spread": 0.5})
-    return centres.join(spreads, _SERIES).drop("size")
+    counts, centres = _counts_and_medians(raw)
+    deviation = F.abs(F.col("value") - F.col("centre"))
+    deviations = counts.join(centres.drop("size"), _SERIES).withColumn("value", deviation)
+    return exact_percentiles(deviations, [*_SERIES, "centre"], {"spread": 0.5}).drop("size")
 
 
 def find_outliers(raw: DataFrame, threshold: float = 3.5) -> DataFrame:
     """The values whose modified z-score exceeds the threshold. A series without spread has none."""
-    readings = raw.where(F.isnotnull(STATE))
-    usual = column_per_sensor(medians_and_spreads(readings), _PHASE, ["centre", "spread"])
+    varying = medians_and_spreads(raw).where(F.col("spread") > 0)
+    usual = materialize(column_per_sensor(varying, _PHASE, ["centre", "spread"]))
 
     def scored(sensor: str) -> dict[str, Column]:
         value, centre, spread = finite(sensor), F.col(f"{sensor}_centre"), F.col(f"{sensor}_spread")
         score = F.try_divide(_MAD_SCALE * (value - centre), spread)
         return {"observed": value, "centre": centre, "spread": spread, "score": score}
 
+    scores = {sensor: scored(sensor) for sensor in MEASURES}
+    worst = F.greatest(*(F.abs(columns["score"]) for columns in scores.values()))
     return (
-        readings.join(materialize(usual), _PHASE)
-        .where(F.greatest(*(F.abs(scored(sensor)["score"]) for sensor in MEASURES)) > threshold)
-        .select("id", *_PHASE, row_per_sensor(scored))
+        raw.join(usual, _PHASE)
+        .select("id", *_PHASE, row_per_sensor(scores.get, only_if=worst > threshold))
         .where(F.abs("score") > threshold)
         .select("id", "sensor", *_PHASE, "observed", "centre", "spread", "score")
     )
 
 
-def _moments(value: Column) -> dict[str, Column]:
-    return {
-        "kept": F.count(value),
-        "mean": F.avg(value),
-        "std": sample_deviation(value),
-        "low": F.min(value),
-        "high": F.max(value),
-    }
+def _moments(kept: DataFrame) -> DataFrame:
+    """Each series' `mean` and `std`, from sums around its median that are free of cancellation."""
+    weight, offset = F.col("weight"), F.col("value") - F.col("centre")
+    count, first, second = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
+    low, high = F.min("value"), F.max("value")
+    return kept.groupBy(*_SERIES, "size", "centre").agg(
+        count.alias("kept"),
+        low.alias("low"),
+        high.alias("high"),
+        (F.col("centre") + first / count).alias("mean"),
+        F.sqrt(F.try_divide(second - first * first / count, count - 1)).alias("std"),
+    )
 
 
 def clip_baselines(raw: DataFrame, deviations: float = 3.0, max_passes: int = 5) -> DataFrame:
     """Each series' mean and standard deviation after repeatedly removing its far-out values.
 
-    What is kept is always an interval, so a pass is one scan with a few numbers per series; no
-    reading is shuffled or stored in between.
+    What is kept is always an interval, so a pass hands on only a few numbers per series.
     """
-    readings = raw.where(F.isnotnull(STATE))
-
-    def survivor(sensor: str) -> Column:
-        mean, std, low, high = (F.col(f"{sensor}_{part}") for part in _BOUNDS)
-        value = F.col(sensor)
-        return F.when(value.between(low, high) & (F.abs(value - mean) <= deviations * std), value)
 
-    mean, reach = F.col("mean"), deviations * F.col("std")
-    has_outlier = (reach > 0) & (F.greatest(F.col("high") - mean, mean - F.col("low")) > reach)
-    moments = {sensor: _moments(F.col(sensor)) for sensor in MEASURES}
-    survivors = {sensor: survivor(sensor) for sensor in MEASURES}
+    def is_far(value: str) -> Column:
+        return (F.abs(F.col(value) - F.col("mean")) > deviations * F.col("std")).eqNullSafe(True)
 
-    passes = []
-    values = readings.withColumns({sensor: finite(sensor) for sensor in MEASURES})
+    counts, centres = _counts_and_medians(raw)
+    is_unsettled = is_far("low") | is_far("high")
+    survives = F.col("value").between(F.col("low"), F.col("high")) & ~is_far("value")
+    kept, passes = counts.join(centres, _SERIES), []
     for removals in range(max_passes + 1):
-        measured = aggregate_per_sensor(values, _PHASE, moments.get).where(F.col("kept") > 0)
-        passes.append(materialize(measured).withColumn("rounds", F.lit(removals)))
-        unsettled = passes[-1].where(has_outlier)
-        if unsettled.isEmpty():
+        moments, found = materialize_and_measure(_moments(kept), unsettled=F.count_if(is_unsettled))
+        final = moments if removals == max_passes else moments.where(~is_unsettled)
+        passes.append(final.withColumn("rounds", F.lit(removals)))
+        if not found.unsettled:
             break
-        bounds = column_per_sensor(unsettled, _PHASE, _BOUNDS)
-        values = readings.join(bounds, _PHASE).withColumns(survivors)
-
-    return reduce(DataFrame.unionByName, passes).groupBy(*_SERIES).agg(
-        F.max("kept").alias("readings"),
-        F.max("rounds").alias("rounds"),
-        F.min("kept").alias("kept"),
-        F.max_by("mean", "rounds").alias("baseline_mean"),
-        F.max_by("std", "rounds").alias("baseline_std"),
+        kept = counts.join(moments.where(is_unsettled), _SERIES).where(survives)
+    return (
+        reduce(DataFrame.unionByName, passes)
+        .select(*_SERIES, "size", "rounds", "kept", "mean", "std")
+        .withColumnsRenamed({"size": "readings", "mean": "baseline_mean", "std": "baseline_std"})
     )
 
 

@@ -32,6 +32,7 @@ from panhouse.plans import (
     bronze,
     chain,
     curation,
+    drills,
     export,
     gold,
     ingest,
@@ -48,6 +49,8 @@ _QUERIES = (
     curation.curate_gap_repair,
     shift_kpis.shift_kpis_rebuild,
     repair.repaired_shift_kpis,
+    drills.curate_restart,
+    drills.shift_kpi_restart,
     audit.load_audit,
     export.daily_csv_export,
     export.export_manifest,

@@ -16,6 +16,7 @@ from panhouse.plans.audit import run_audited_cycle
 from panhouse.plans.chain import STAGES, ChainOptions, run_chain
 from panhouse.plans.curation import load_database_curated
 from panhouse.plans.export import export_days
+from panhouse.plans.ingest import ingest_into_database
 from panhouse.plans.repair import repair_plant_tables
 from panhouse.plans.shift_kpis import load_database_kpis
 from panhouse.session import create_session
@@ -84,10 +85,17 @@ def stream(spark: SparkSession, args: Namespace) -> object:
 
 
 def database(spark: SparkSession, args: Namespace) -> object:
-    """Curate, load KPIs and export against relational tables, as far as their targets are given."""
+    """Ingest, curate, load KPIs and export with relational tables, as far as they are named."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     plant_db = Database(spark, args.url, properties, args.connections, args.assigns_ids)
     reports = {}
+    if args.ingest:
+        if not args.raw:
+            raise SystemExit("--ingest needs --raw")
+        frames, quarantine = args.ingest
+        reports["ingest"] = ingest_into_database(
+            plant_db, frames, args.raw, quarantine, args.numbering
+        )
     if args.raw:
         reports["curate"] = load_database_curated(plant_db, args.raw, args.curated, args.batch_size)
     if args.shift_kpis:
@@ -171,6 +179,8 @@ def _parser() -> ArgumentParser:
     options.add_argument("--properties", type=Path, help="JSON file with user, password and so on")
     options.add_argument("--connections", type=int, default=Database.connections)
     options.add_argument("--assigns-ids", action="store_true", help="`id` is an identity column")
+    options.add_argument("--ingest", nargs=2, metavar=("FRAMES", "QUARANTINE"), help="into --raw")
+    options.add_argument("--numbering", **numbering)
     options.add_argument("--curated", required=True, metavar="TABLE")
     options.add_argument("--raw", metavar="TABLE", help="curate this table's new rows")
     options.add_argument("--batch-size", type=int, default=BATCH_SIZE)

@@ -1,7 +1,7 @@
 """Telling usable measurements from missing and faulty ones."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,8 +59,11 @@ def sample_deviation(value: Column) -> Column:
 
 
 def row_per_sensor(
-    columns_of: Callable[[str], Mapping[str, Column]], sensors: Iterable[str] = MEASURES
+    columns_of: Callable[[str], Mapping[str, Column]], only_if: Column | None = None
 ) -> Column:
-    """Generator: one row per sensor, with its name in `sensor` and the columns given for it."""
-    rows = [F.struct(F.lit(name).alias("sensor"), *named(columns_of(name))) for name in sensors]
-    return F.inline(F.array(*rows))
+    """Generator: one row per sensor, with its name in `sensor` and the columns given for it.
+
+    Input rows that fail `only_if` give none.
+    """
+    rows = [F.struct(F.lit(name).alias("sensor"), *named(columns_of(name))) for name in MEASURES]
+    return F.inline(F.array(*rows) if only_if is None else F.when(only_if, F.array(*rows)))

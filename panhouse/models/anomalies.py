@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panhouse.functions.columns import named
 from panhouse.functions.measures import is_finite
 from panhouse.schemas import BLOCK, STATE, TIME
 from panhouse.sources.dataset import read_table
@@ -66,17 +67,19 @@ def fit_normal_operation(
 
 def find_anomalies(raw: DataFrame, model_path: str, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """The readings whose score exceeds the threshold. Scoring is arithmetic on joined columns."""
-    model = raw.sparkSession.read.parquet(model_path).where(F.isnotnull("whitening"))
-    offsets = [F.col(name) - F.col("mean")[index] for index, name in enumerate(SENSORS)]
-    whitened = [
-        sum(F.col("whitening")[row][index] * offsets[index] for index in range(row + 1))
-        for row in range(len(SENSORS))
-    ]
-    score = sum(component * component for component in whitened)
+    terms, squares = {}, []
+    for row, sensor in enumerate(SENSORS):
+        weights = {f"weight_{row}_{name}": name for name in SENSORS[: row + 1]}
+        terms[f"{sensor}_mean"] = F.col("mean")[row]
+        terms |= {weight: F.col("whitening")[row][index] for index, weight in enumerate(weights)}
+        parts = [F.col(w) * (F.col(name) - F.col(f"{name}_mean")) for w, name in weights.items()]
+        squares.append(sum(parts) ** 2)
+    # The arrays are unpacked before the join, once per group rather than once per reading.
+    stored = raw.sparkSession.read.parquet(model_path).where(F.isnotnull("whitening"))
     return (
         _complete(raw)
-        .join(model, _PHASE)
-        .select("id", *_PHASE, TIME, "group_rows", score.alias("score"))
+        .join(stored.select(*_PHASE, "group_rows", *named(terms)), _PHASE)
+        .select("id", *_PHASE, TIME, "group_rows", sum(squares).alias("score"))
         .where(F.col("score") > threshold)
     )
 

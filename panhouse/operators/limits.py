@@ -37,10 +37,10 @@ def limit_alarms(readings: DataFrame, limits: DataFrame) -> DataFrame:
             "limit_value": F.when(value < low, low).otherwise(high),
         }
 
+    worst = F.greatest(*map(excess, MEASURES))
     return (
         with_limits(readings, limits)
-        .where(F.greatest(*map(excess, MEASURES)) > 0)
-        .select("id", BLOCK, TIME, row_per_sensor(alarm))
+        .select("id", BLOCK, TIME, row_per_sensor(alarm, only_if=worst > 0))
         .where(F.isnotnull("side"))
         .select("id", "sensor", BLOCK, TIME, "side", "observed", "limit_value")
     )

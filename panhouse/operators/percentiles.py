@@ -37,8 +37,8 @@ def exact_percentiles(
 ) -> DataFrame:
     """Each group's `size` and its named percentiles, interpolated linearly between neighbours.
 
-    `counts` has one row per group and distinct `value`, with its number of occurrences in
-    `weight`, and no nulls. It is read several times, so it should be a stored table.
+    Each row of `counts` stands for `weight` occurrences of a `value`, which is not null. It is
+    read several times, so it should be a stored table or close to one.
     """
     sliced = with_slices(counts, ["value"])
     group = Window.partitionBy(*keys)
@@ -51,7 +51,8 @@ def exact_percentiles(
         .where(reduce(or_, map(_holds, ranks)))
         .select(*keys, SLICE, "size", (F.col("through") - F.col("weight")).alias("below"))
     )
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy("value")
+    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_slice = so_far.partitionBy(*keys, SLICE).orderBy("value")
     percentiles = {name: _interpolated(fraction) for name, fraction in fractions.items()}
     return (
         sliced.join(materialize(deciding_slices), [*keys, SLICE])

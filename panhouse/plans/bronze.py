@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from panhouse.functions.clock import DateBound, distinct_days, in_date_range, on_days
 from panhouse.functions.names import LANDING_PREFIX, base_name, date_in_name, is_landed
-from panhouse.schemas import OBJECT_LINES, conform
-from panhouse.sources import layers
+from panhouse.schemas import BRONZE, OBJECT_LINES, conform
+from panhouse.sources import files, layers
 from panhouse.sources.dataset import read_table
 from panhouse.sources.objects import read_object_lines
 from panhouse.sources.scratch import materialize_and_measure, scratch_path, scratch_scope
-from panhouse.sources.tables import Table
+from panhouse.sources.tables import Source, Table, read_source
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,20 @@ def bronze_lines(lines: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
     )
 
 
+def read_bronze(
+    spark: SparkSession, bronze: Source, start: DateBound = None, end: DateBound = None
+) -> DataFrame:
+    """The bronze lines of all files, or of those named for a range of days.
+
+    Other tools keep bronze as plain copies of the CSV files. A folder of those is read as well.
+    """
+    entry = None if isinstance(bronze, DataFrame) else files.first_entry(spark, bronze)
+    if entry and not layers.BRONZE.has_folder(entry):
+        return bronze_lines(read_object_lines(spark, bronze, "", start, end), prefix="")
+    lines = read_source(spark, bronze, BRONZE, "bronze")
+    return lines.where(in_date_range("file_date", start, end))
+
+
 def land_objects(
     spark: SparkSession,
     store: str | DataFrame,

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panhouse.functions.clock import date_of, distinct_days, on_days
 from panhouse.operators.frames import Numbering, decode_frames, failed_reads
-from panhouse.schemas import FRAMES, RAW, TIME
+from panhouse.schemas import FRAMES, RAW, TIME, as_found
 from panhouse.sources import layers
+from panhouse.sources.database import Database
 from panhouse.sources.dataset import read_table, table_path
 from panhouse.sources.layers import Locations
 from panhouse.sources.scratch import scratch_path
@@ -23,6 +24,29 @@ class IngestReport:
     rejects: int = 0
 
 
+def _earlier_copies(frames: DataFrame) -> Column:
+    """A filter that every stored copy of the frames passes: their days and their range of ids."""
+    low, high, days = frames.agg(F.min("id"), F.max("id"), distinct_days(date_of(TIME))).first()
+    return F.col("id").between(low, high) & on_days("data", days)
+
+
+def _append_new(table: Table, rows: DataFrame, scope: Column) -> int:
+    return table.append_unseen(rows.withColumn("data", date_of(TIME)), "id", scope)
+
+
+def store_frames(
+    frames: DataFrame, readings: DataFrame, raw_path: str, quarantine_path: str
+) -> IngestReport:
+    """Store the readings decoded from the frames, and their failed reads, unless they are there."""
+    raw = Table(frames.sparkSession, raw_path, layers.RAW)
+    quarantine = Table(frames.sparkSession, quarantine_path, layers.FRAME_QUARANTINE)
+    scope = _earlier_copies(frames) if raw.has_data() or quarantine.has_data() else F.lit(False)
+    return IngestReport(
+        readings=_append_new(raw, readings, scope),
+        rejects=_append_new(quarantine, failed_reads(frames), scope),
+    )
+
+
 def ingest_frames(
     spark: SparkSession,
     frames: Source,
@@ -32,17 +56,30 @@ def ingest_frames(
 ) -> IngestReport:
     """Store every frame once, however often it is delivered and however often this runs."""
     landed = read_landed(spark, frames, FRAMES, "frame")
-    low, high, days = landed.agg(F.min("id"), F.max("id"), distinct_days(date_of(TIME))).first()
-    if not days:
-        return IngestReport()
-    earlier_copies = F.col("id").between(low, high) & on_days("data", days)
+    return store_frames(landed, decode_frames(landed, numbering), raw_path, quarantine_path)
 
-    def store(table: Table, rows: DataFrame) -> int:
-        return table.append_unseen(rows.withColumn("data", date_of(TIME)), "id", earlier_copies)
 
+def ingest_into_database(
+    database: Database,
+    frames: Source,
+    raw_table: str,
+    quarantine_path: str,
+    numbering: Numbering = "plant",
+) -> IngestReport:
+    """The same with a relational raw table, in one transaction. NaN and infinities become null."""
+    if database.assigns_ids:
+        raise ValueError("repeated frames are told by their ids, so the raw table must keep those")
+    landed = read_landed(database.spark, frames, FRAMES, "frame")
+    columns = as_found(RAW, database.read(raw_table), raw_table).names
+    first_id = landed.agg(F.min("id")).first()[0]
+    if first_id is None:
+        return IngestReport()
+    stored = database.read_in_ranges(raw_table, "id", above=first_id - 1)
+    unseen = decode_frames(landed, numbering).join(stored, "id", "anti").toDF(*columns)
+    quarantine = Table(database.spark, quarantine_path, layers.FRAME_QUARANTINE)
     return IngestReport(
-        readings=store(Table(spark, raw_path, layers.RAW), decode_frames(landed, numbering)),
-        rejects=store(Table(spark, quarantine_path, layers.FRAME_QUARANTINE), failed_reads(landed)),
+        readings=database.insert(unseen, raw_table),
+        rejects=_append_new(quarantine, failed_reads(landed), _earlier_copies(landed)),
     )
 
 

@@ -59,9 +59,15 @@ CURATED_AFTER_LOAD = f"SELECT * EXCLUDE (id) FROM pan_curated UNION ALL {curated
 NEXT_CURATION_BATCH = curated_from(f"{PENDING_RAW} ORDER BY id LIMIT 120000")
 REPAIRED_ROWS = curated_from(f"{UNCURATED_RAW} AND id <= {MARK}")
 
+CURATED_SHIFT_COUNTS = f"""
+    SELECT data, turno, count(*) AS row_count, count(DISTINCT id_raw) AS distinct_ids,
+        min(id_raw) AS first_id_raw, max(id_raw) AS last_id_raw
+    FROM ({CURATED_AFTER_LOAD}) GROUP BY data, turno"""
+
 CURATED_FRAMES = curated_from(f"SELECT * FROM ({DECODED_FRAMES}) WHERE id > 0")
 KPIS_OF_FRAMES = shift_kpis_from(CURATED_FRAMES)
 KPIS_OF_RAW = shift_kpis_from(curated_from("SELECT * FROM pan_raw WHERE id > 0"))
+LOADED_KPIS = f"FROM ({shift_kpis_from('FROM pan_curated')}) WHERE ultimo_raw_id > 0"
 
 _CURATED_AFTER_REPAIR = f"SELECT * EXCLUDE (id) FROM pan_curated UNION ALL {REPAIRED_ROWS}"
 KPIS_AFTER_REPAIR = f"FROM ({shift_kpis_from(_CURATED_AFTER_REPAIR)}) WHERE ultimo_raw_id > 0"

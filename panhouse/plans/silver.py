@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panhouse.functions.clock import DateBound, distinct_days, in_date_range, on_days
+from panhouse.functions.clock import DateBound, distinct_days, on_days
 from panhouse.operators.silver import accepted_readings, object_headers, parse_lines, rejected_lines
 from panhouse.plans.bad_files import report_bad_files
-from panhouse.plans.bronze import bronze_lines
-from panhouse.schemas import BRONZE, SILVER, SILVER_REJECTS
+from panhouse.plans.bronze import bronze_lines, read_bronze
+from panhouse.schemas import SILVER, SILVER_REJECTS
 from panhouse.sources import layers
 from panhouse.sources.dataset import read_table
 from panhouse.sources.layers import Locations
@@ -19,7 +19,7 @@ from panhouse.sources.scratch import (
     scratch_path,
     scratch_scope,
 )
-from panhouse.sources.tables import Source, Table, read_source
+from panhouse.sources.tables import Source, Table
 
 
 @dataclass(frozen=True)
@@ -45,11 +45,10 @@ def load_silver(
     A file without a date column is logged as an error and its lines are quarantined, so that one
     bad file does not hold up the lake. With `strict` it fails the run before anything is written.
     """
-    lines = read_source(spark, bronze, BRONZE, "bronze")
-    lines = lines.where(in_date_range("file_date", start, end))
     silver = Table(spark, silver_path, layers.SILVER)
     quarantine = Table(spark, quarantine_path, layers.LINE_QUARANTINE)
     with scratch_scope(spark):
+        lines = read_bronze(spark, bronze, start, end)
         dateless = F.when(F.isnull("date_column"), F.col("object_key"))
         headers, found = materialize_and_measure(
             object_headers(lines),

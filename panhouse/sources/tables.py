@@ -62,6 +62,10 @@ class Layout:
     partition_by: Sequence[str]
     sort_by: Sequence[str]
 
+    def has_folder(self, name: str) -> bool:
+        """Whether the name is that of one of the table's top partition folders."""
+        return name.partition("=")[0] in self.partition_by[:1]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -158,7 +162,7 @@ class Table:
         """Rebalancing splits a large partition over many tasks and gives a small one one file."""
         folders = self.layout.partition_by
         entry = files.first_entry(self.spark, self.path)
-        if entry and folders and not entry.startswith(f"{folders[0]}="):
+        if entry and folders and not self.layout.has_folder(entry):
             raise ValueError(f"{self.path} holds data that is not partitioned by {folders[0]}")
         written = Observation()
         arranged = (

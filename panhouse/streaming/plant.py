@@ -13,11 +13,12 @@ from panhouse.operators.curation import curate, loadable
 from panhouse.operators.frames import Numbering, decode_frames
 from panhouse.operators.shift_kpis import has_null_key, shift_kpis
 from panhouse.plans.curation import CurationTarget
-from panhouse.plans.ingest import ingest_frames
+from panhouse.plans.ingest import ingest_frames, store_frames
 from panhouse.plans.shift_kpis import refresh_shift_kpis
 from panhouse.schemas import CURATED, FRAMES, RAW, SHIFT_GROUP
 from panhouse.sources import layers
 from panhouse.sources.layers import Locations
+from panhouse.sources.scratch import materialize
 from panhouse.sources.tables import Table
 from panhouse.streaming.arrivals import (
     UNTIL_CAUGHT_UP,
@@ -91,8 +92,9 @@ def start_plant_chain(
     kpis.check()
 
     def store(frames: DataFrame) -> None:
-        ingest_frames(spark, frames, at.raw, at.frame_quarantine, numbering)
-        curated = curate(loadable(decode_frames(frames, numbering)))
+        readings = materialize(decode_frames(frames, numbering))
+        store_frames(frames, readings, at.raw, at.frame_quarantine)
+        curated = curate(loadable(readings))
         _append_curated(target, curated)
         refresh_shift_kpis(spark, target.table.read(), kpis.path, groups=curated)
 

@@ -7,7 +7,7 @@ many of them in a single instant. Values are multiples of 1/64, so that sums are
 import json
 import math
 from datetime import datetime, timedelta
-from itertools import count, product
+from itertools import product
 from random import Random
 
 from panhouse.schemas import CURATED, MEASURES, VALUES
@@ -22,7 +22,7 @@ _BLOCK_SIZES = {103: 450, 101: 250, 102: 250, 104: 250, 201: 250, 111: 40, 299:
 
 
 def _series(random: Random, block: int, size: int) -> list[dict]:
-    """One block going through its cycle. All blocks share their steps, so they can fail together."""
+    """One block going through its cycle. Blocks share their steps, so they can fail together."""
     rows, when, state = [], datetime(2026, 8, 30, 20), 0
     steps, measures, frozen_until = Random(0), dict(USUAL_VALUES), dict.fromkeys(MEASURES, 0)
     for index in range(size):
@@ -44,8 +44,8 @@ def _raw(random: Random) -> list[dict]:
     rows += [dict(row) for row in random.sample(rows, 30)]
     rows += [reading(0, datetime.fromisoformat(f"2026-09-01 {edge}"), 202) for edge in _SHIFT_EDGES]
     rows += [reading(0, datetime(1969, 12, 31, 23, 50) + n * 7 * _MINUTE, 102) for n in range(6)]
-    rows += [reading(0, datetime(2026, 3, 8, 2, 30), 201, cozedor=1), reading(0, block=101, fluxo=3)]
-    rows += [reading(0, block=105, **dict.fromkeys(VALUES))]
+    rows += [reading(0, datetime(2026, 3, 8, 2, 30), 201, cozedor=1)]
+    rows += [reading(0, block=101, fluxo=3), reading(0, block=105, **dict.fromkeys(VALUES))]
     delays = [0, 0, 0, 0, 5, 6, 3000]
     rows.sort(key=lambda row: row["timestamp_utc"] + random.choice(delays) * _MINUTE)
     return [row | {"id": (place - 2) ** 3 * 7} for place, row in enumerate(rows)]
@@ -59,7 +59,8 @@ def _curated(random: Random, raw: list[dict]) -> list[dict]:
         content |= {"data": when.date(), "hora": f"{when:%H:%M:%S.%f}", "cozedor": vessel}
         content |= {"turno": "CABC"[(when.hour + 2) // 8]}
         if random.random() < 0.95:
-            rows.append(curated_row(row["id"], **content | random.choice([{}] * 9 + [{"brix": 1.0}])))
+            edit = random.choice([{}] * 9 + [{"brix": 1.0}])
+            rows.append(curated_row(row["id"], **content | edit))
     return [row | {"id": own_id} for own_id, row in enumerate(rows, start=1)]
 
 
@@ -80,7 +81,7 @@ def _export_lines() -> list[dict]:
     dates = ["2026-02-30", "2026-08-12 23:59:59", "2026-08-12 24:00:00", "12/08/2026", "", "2026"]
     vessels = [" 7 ", "+7", "7.0", "2147483648", "-1", "", "x"]
     objects = {
-        "curated/data=2026-08-12/a_2026-08-12.csv": [header, good, good, "", None, header, good[:30]],
+        "curated/day=12/a_2026-08-12.csv": [header, good, good, "", None, header, good[:30]],
         "curated/again/a_2026-08-12.csv": [header, good + ";extra", good.replace(";1;1;", ";1;2;")],
         "curated/dia 1 (2026-08-09) ç😀.csv.csv": [
             '\N{BYTE ORDER MARK}" Data ";COZEDOR;brix;Brix;note',
@@ -143,11 +144,12 @@ def _logs(random: Random) -> list[dict]:
 def _lab_samples(random: Random, raw: list[dict]) -> list[dict]:
     offsets = [0 * _TICK, -_TICK, _MINUTE, 15 * _MINUTE, 15 * _MINUTE + _TICK]
     samples = []
-    for sample_id, row in zip(count(), random.sample(raw, 300)):
+    for sample_id, row in enumerate(random.sample(raw, 300)):
+        read_at = row["timestamp_utc"]
         sample = {
             "sample_id": sample_id,
             "db_number": random.choice([row["db_number"]] * 20 + [None, 999]),
-            "sampled_at": random.choice([row["timestamp_utc"] + random.choice(offsets)] * 20 + [None]),
+            "sampled_at": random.choice([read_at + random.choice(offsets)] * 20 + [None]),
             "brix_lab": random.choice([88.0, 88.5, 89.75] * 8 + [885.0] + _BROKEN),
             "pureza_lab": random.choice([85.0, 86.0] * 4 + _BROKEN),
         }

@@ -53,13 +53,16 @@ def test_streams_cycles_and_repairs_share_their_tables(command, at, tmp_path):
     assert command("repair", "--root", tmp_path) == {"rows_inserted": 1, "groups_refreshed": 1}
 
 
-def test_database_tables_are_curated_summarised_and_exported(spark, command, at):
+def test_frames_go_through_relational_tables_to_the_export(spark, command, at):
     database = Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
-    database.append(table(spark, RAW, [reading(1), reading(2)]), "readings")
+    database.append(table(spark, RAW, [reading(1)]).withColumnRenamed("db_number", "db"), "polled")
     database.append(no_rows(spark, CURATED), "curated")
     database.append(no_rows(spark, SHIFT_KPIS), "kpis")
-    tables = ["--raw", "readings", "--curated", "curated", "--shift-kpis", "kpis"]
-    reports = command("database", "--url", database.url, *tables, "--export", at.export)
+    write_file(f"{at.frames}/a.parquet", FRAMES, [frame(1), frame(2), frame(3, payload=None)])
+    tables = ["--raw", "polled", "--curated", "curated", "--shift-kpis", "kpis"]
+    folders = ["--ingest", at.frames, at.frame_quarantine, "--export", at.export]
+    reports = command("database", "--url", database.url, *tables, *folders)
+    assert reports["ingest"] == {"readings": 1, "rejects": 1}
     assert reports["shift_kpis"]["groups_inserted"] == 1
     assert reports["export"] == {"files": 1, "rows": 2}
 

@@ -56,7 +56,8 @@ def test_calibration_lines_have_the_least_loss(spark, data_dir):
 
 def test_calibration_copes_with_exact_lines_and_mostly_wild_results(spark):
     random, blocks = np.random.default_rng(0), []
-    for block, (size, noise, typos) in enumerate(product((4, 5, 6, 60), (0, 0.5, 50), (0, 0.2, 0.5))):
+    cases = product((4, 5, 6, 60), (0, 0.5, 50), (0, 0.2, 0.5))
+    for block, (size, noise, typos) in enumerate(cases):
         online = random.choice([60.0, 70.0, 70.5, 95.0], size)
         slips = np.where(random.random(size) < typos, random.choice([0.1, 10], size), 1)
         lab = (1.02 * online - 1 + random.normal(0, noise, size)) * slips
@@ -76,7 +77,7 @@ def test_expected_steam_is_the_least_squares_fit(spark, data_dir):
     for block, rows in run_sql(growth, data_dir).to_pandas().groupby(BLOCK):
         design = rows[["one", "vazao_alimentacao", "nivel"]]
         fitted = design @ np.linalg.lstsq(design, rows["vazao_vapor"])[0]
-        expected |= {(block, day): mean for day, mean in fitted.groupby(rows["data"]).mean().items()}
+        expected |= {(block, day): flows.mean() for day, flows in fitted.groupby(rows["data"])}
     found = steam_baseline.steam_baseline_model(spark, data_dir).collect()
     assert expected
     assert {row[:2]: row.expected_mean for row in found} == pytest.approx(expected, rel=1e-9)
@@ -100,7 +101,8 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
     readings, expected = run_sql(f"FROM pan_raw WHERE {complete}", data_dir).to_pandas(), {}
     for _, rows in readings.set_index("id").groupby([BLOCK, STATE]):
         points = rows[list(anomalies.SENSORS)]
-        if len(points) >= 30 and points.nunique().min() > 1 and np.linalg.det(points.corr()) >= 1e-6:
+        is_varied = len(points) >= 30 and points.nunique().min() > 1
+        if is_varied and np.linalg.det(points.corr()) >= 1e-6:
             offsets = points - points.mean()
             scores = (offsets * np.linalg.solve(points.cov(), offsets.T).T).sum(axis=1)
             expected |= scores[scores > anomalies.ANOMALY_SCORE].to_dict()

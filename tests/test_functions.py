@@ -101,6 +101,6 @@ def test_header_names_lose_mark_padding_and_capitals(check):
 
 
 def test_measures_parse_in_plain_notation_only(check):
-    cases = {" 1.5 ": 1.5, "-.5E1": -5.0, "+INF": math.inf, "-infinity": -math.inf, "-nan": math.nan}
-    cases |= dict.fromkeys(["", "1,5", "1f", "2d", "0x1p3", "1 2", None])
+    cases = {" 1.5 ": 1.5, "-.5E1": -5.0, "+INF": math.inf, "-infinity": -math.inf}
+    cases |= {"-nan": math.nan} | dict.fromkeys(["", "1,5", "1f", "2d", "0x1p3", "1 2", None])
     check(lambda given: csv_fields.parse_field(given, DOUBLE), TEXT, cases)

@@ -52,7 +52,8 @@ def test_every_frame_is_stored_once_as_a_reading_or_a_reject(spark, at):
     assert ingest() == IngestReport(readings=1)
     assert values(Table(spark, at.raw, layers.RAW).read(), "id") == [1, 5]
     rejects = Table(spark, at.frame_quarantine, layers.FRAME_QUARANTINE).read()
-    assert values(rejects, "id", "reason") == [(2, "read_failed"), (3, "too_short"), (4, "too_long")]
+    reasons = dict(values(rejects, "id", "reason"))
+    assert reasons == {2: "read_failed", 3: "too_short", 4: "too_long"}
 
 
 def test_landed_files_may_call_the_block_db_and_store_it_narrower(spark, at):

@@ -85,7 +85,8 @@ def test_time_remaining_halves_the_error_of_the_mean(spark, season_dir):
         SELECT id, db_number, {seconds("started_at", "timestamp_utc")} / 60 AS elapsed_min,
             {seconds("timestamp_utc", "ended_at")} / 60 AS remaining_min
         FROM ({BATCH_ROWS}) WHERE is_complete"""
-    usual = single(f"SELECT avg(remaining_min) FROM ({progress} AND ended_at < {CUTOFF})", season_dir)
+    training = f"{progress} AND ended_at < {CUTOFF}"
+    usual = single(f"SELECT avg(remaining_min) FROM ({training})", season_dir)
     result = batch_time.batch_time_remaining(spark, season_dir)
     rows = scored(result, "predicted_min", f"{progress} AND started_at >= {CUTOFF}", season_dir)
     error = (rows["remaining_min"] - rows["predicted_min"]).abs().mean()

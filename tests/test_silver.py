@@ -1,6 +1,7 @@
 """From bronze lines with drifting headers to typed silver readings."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -18,9 +19,7 @@ HEADER = "data;cozedor;brix"
 @pytest.fixture
 def load(spark, at):
     def run(objects: dict[str, list[str]], **options) -> SilverReport:
-        rows = [
-            row for name, lines in objects.items() for row in object_lines(f"curated/{name}", *lines)
-        ]
+        rows = [row for name in objects for row in object_lines(f"curated/{name}", *objects[name])]
         bronze = bronze_lines(table(spark, OBJECT_LINES, rows))
         return load_silver(spark, bronze, at.silver, at.line_quarantine, **options)
 
@@ -91,3 +90,12 @@ def test_undated_files_are_replaced_too(load, silver):
     for _ in range(2):
         load({"undated.csv": [HEADER, ";1;1", ";1;1"]})
     assert silver.read().count() == 2
+
+
+def test_bronze_may_be_a_folder_of_plain_csv_files(spark, at, silver):
+    Path(at.bronze).mkdir()
+    Path(at.bronze, "a 2026-05-01.csv").write_text(f"{HEADER}\n2026-05-01;1;80\n", "utf-8-sig")
+    Path(at.bronze, "b.csv").write_text("brix;cozedor;data\r\n81;2;2026-05-02\r\n")
+    assert load_silver(spark, at.bronze, silver.path, at.line_quarantine) == SilverReport(rows=2)
+    found = values(silver.read(), "source_file", "dia", "brix")
+    assert found == [("a_2026-05-01.parquet", 1, 80.0), ("b.parquet", 2, 81.0)]

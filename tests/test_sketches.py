@@ -38,7 +38,8 @@ def test_reporting_seconds_are_close_daily_and_overall(spark, data_dir):
         SELECT db_number, timestamp_utc::DATE AS data, count(*),
             count(DISTINCT date_trunc('second', timestamp_utc))
         FROM pan_raw GROUP BY db_number, ROLLUP (data)"""
-    counts = {(b, d): rest for b, d, *rest in map(dict.values, run_sql(exact, data_dir).to_pylist())}
+    rows = map(dict.values, run_sql(exact, data_dir).to_pylist())
+    counts = {(block, day): numbers for block, day, *numbers in rows}
     found = sketches.approx_reporting_seconds(spark, data_dir).collect()
     assert {row[:2] for row in found} == counts.keys()
     for row in found:

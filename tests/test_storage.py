@@ -111,8 +111,8 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work"})
-    assert shared_folder(configured) == "hdfs:///work"
+    conf = {"spark.checkpoint.dir": "hdfs:///shared"}
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=conf)) == "hdfs:///shared"
 
 
 def test_a_setting_is_put_back_after_an_error(spark):

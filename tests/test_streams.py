@@ -141,7 +141,8 @@ def test_alarms_are_raised_once_and_only_beyond_a_limit(spark, view, inbox, deli
 def test_a_sample_waits_for_its_online_readings(spark, view, inbox, deliver, tmp_path):
     def compared():
         control_room.start_lab_comparison(spark, inbox, samples, view).awaitTermination()
-        return values(Table(spark, view, control_room.LAB_COMPARISON).read(), "readings", "deviation")
+        comparison = Table(spark, view, control_room.LAB_COMPARISON).read()
+        return values(comparison, "readings", "deviation")
 
     samples = str(tmp_path / "samples")
     sample = {"sample_id": 1, "db_number": 101, "sampled_at": moment("07:05"), "brix_lab": 80.0}
