@@ -1,15 +1,17 @@
 """Operating regimes: k-means clusters of the readings, found without the controller's state codes.
 
-Spark ML clusters a grid of weighted cells, which is small at any polling rate. Those centres are
-then refined on the readings themselves, and a pass or two is normally enough.
+The search runs on a grid of weighted cells, which is small at any polling rate. Its centres are
+then settled on the readings themselves, and two passes are normally enough.
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panhouse.functions.measures import is_plausible
@@ -21,6 +23,7 @@ from panhouse.sources.scratch import materialize_and_measure, scratch_path, scra
 SENSORS = ("temperatura", "pressao_vacuo", "brix", "nivel", "vazao_vapor")
 
 _CELLS_PER_DEVIATION = 5
+_TRIALS_PER_REGIME = 5
 
 Point = Sequence[float]
 
@@ -59,25 +62,57 @@ def _nearest(points: Sequence[Point]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _cluster_cells(points: DataFrame, count: int) -> list[Point]:
+def _clusters(points: DataFrame, regime: Column, *more: Column) -> list[Row]:
+    """The `weight` and `mean` of each `regime` that has points, in order."""
+    weight = F.col("weight")
+    mean = F.array(*(F.sum(weight * F.col(name)) / F.sum(weight) for name in SENSORS))
+    groups = points.groupBy(regime.alias("regime"))
+    return sorted(groups.agg(F.sum(weight).alias("weight"), mean.alias("mean"), *more).collect())
+
+
+def _merged(clusters: list[Row], count: int) -> list[Point]:
+    """Ward's method: join the two clusters that add the least scatter, until `count` are left."""
+
+    def added_scatter(pair: tuple[Row, Row]) -> float:
+        one, other = pair
+        return np.sum(np.subtract(one.mean, other.mean) ** 2) / (1 / one.weight + 1 / other.weight)
+
+    while len(clusters) > count:
+        pair = min(combinations(clusters, 2), key=added_scatter)
+        weights = [cluster.weight for cluster in pair]
+        mean = np.average([cluster.mean for cluster in pair], axis=0, weights=weights).tolist()
+        clusters = [c for c in clusters if c not in pair] + [Row(weight=sum(weights), mean=mean)]
+    return sorted(cluster.mean for cluster in clusters)
+
+
+def _settled(
+    points: DataFrame, centres: Sequence[Point], unsettled: float
+) -> tuple[Sequence[Point], Sequence[Point]]:
+    """Lloyd's method: seeds, and their regimes' centres, which disagree on few of the points."""
+    seeds = None
+    while True:
+        moves = _nearest(centres) != _nearest(seeds) if seeds else F.lit(True)
+        moved = F.sum(F.when(moves, F.col("weight")).otherwise(0)).alias("moved")
+        clusters = _clusters(points, _nearest(centres), moved)
+        if seeds and sum(c.moved for c in clusters) <= unsettled * sum(c.weight for c in clusters):
+            return seeds, centres
+        seeds, centres = [centres[c.regime] for c in clusters], [c.mean for c in clusters]
+
+
+def _centres_of_cells(points: DataFrame, count: int, unsettled: float) -> Sequence[Point]:
+    """Too many clusters are found and then merged, so that stray cells cannot claim a regime."""
     grid = [F.floor(F.col(name) * _CELLS_PER_DEVIATION) for name in SENSORS]
-    cells = points.groupBy(*grid).agg(
-        F.array(*(F.round(F.avg(name), 9) for name in SENSORS)).alias("centre"),
-        F.count("*").alias("weight"),
-    )
+    means = [F.round(F.avg(name), 9).alias(name) for name in SENSORS]
+    grouped = points.groupBy(*grid).agg(*means, F.sum("weight").alias("weight"))
     with scratch_scope(points.sparkSession):
-        arranged = cells.select("centre", "weight").sortWithinPartitions("centre")
-        stored, found = materialize_and_measure(arranged, cells=F.count("*"))
+        arranged = grouped.select(*SENSORS, "weight").sortWithinPartitions(*SENSORS)
+        cells, found = materialize_and_measure(arranged, cells=F.count("*"))
         if found.cells <= count:
-            return sorted(cell.centre for cell in stored.collect())
-        clustering = KMeans(k=count, weightCol="weight", tol=0.01, seed=0)
-        model = clustering.fit(stored.withColumn("features", array_to_vector("centre")))
-    return sorted(centre.tolist() for centre in model.clusterCenters())
-
-
-def _regime_means(points: DataFrame, seeds: Sequence[Point]) -> dict[int, Point]:
-    means = points.groupBy(_nearest(seeds)).agg(*map(F.avg, SENSORS))
-    return {regime: mean for regime, *mean in sorted(means.collect())}
+            return sorted(map(list, cells.select(*SENSORS).collect()))
+        vectors = cells.withColumn("features", array_to_vector(F.array(*SENSORS)))
+        search = KMeans(k=count * _TRIALS_PER_REGIME, weightCol="weight", maxIter=2, seed=0)
+        trials = _clusters(search.fit(vectors).transform(vectors), F.col("prediction"))
+        return _settled(cells, _merged(trials, count), unsettled)[1]
 
 
 def fit_regimes(raw: DataFrame, model_path: str, count: int = 6, unsettled: float = 0.01) -> None:
@@ -88,13 +123,11 @@ def fit_regimes(raw: DataFrame, model_path: str, count: int = 6, unsettled: floa
         F.array(*(F.zeroifnull(F.avg(name)) for name in SENSORS)),
         F.array(*(F.zeroifnull(F.try_divide(F.lit(1), deviation)) for deviation in deviations)),
     ).first()
-    points = _standardised(raw, means, scales)
-    seeds = centres = _cluster_cells(points, count) if size else [[0.0] * len(SENSORS)]
-    moved = size
-    while moved > unsettled * size:
-        found = _regime_means(points, centres)
-        seeds, centres = [centres[regime] for regime in found], list(found.values())
-        moved = points.agg(F.count_if(_nearest(seeds) != _nearest(centres))).first()[0]
+    points = _standardised(raw, means, scales).withColumn("weight", F.lit(1))
+    if size:
+        seeds, centres = _settled(points, _centres_of_cells(points, count, unsettled), unsettled)
+    else:
+        seeds = centres = [[0.0] * len(SENSORS)]
     save_card(raw.sparkSession, model_path, **asdict(Regimes(means, scales, seeds, centres)))
 
 

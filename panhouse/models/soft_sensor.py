@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panhouse.functions.clock import timestamp
+from panhouse.functions.columns import named
 from panhouse.functions.measures import is_finite, plausible
 from panhouse.models.store import SEASON_CUTOFF
 from panhouse.models.trees import fit_trees, with_prediction
@@ -39,7 +40,7 @@ def train_soft_sensor(matched: DataFrame, model_path: str) -> None:
     usual = labelled.select(F.percentile_approx("brix_lab", 0.5)).scalar()
     credible = labelled.where(F.col("brix_lab").between(usual / _TYPO_FACTOR, usual * _TYPO_FACTOR))
     inputs = _inputs()
-    examples = credible.withColumns(inputs).select(*inputs, F.col("brix_lab").alias("label"))
+    examples = credible.select("sample_id", *named(inputs), F.col("brix_lab").alias("label"))
     forest = RandomForestRegressor(
         numTrees=10, maxDepth=7, minInstancesPerNode=3, featureSubsetStrategy="0.7", seed=0
     )

@@ -12,8 +12,9 @@ from panhouse.functions.names import date_in_name, mentions_date, silver_path
 from panhouse.operators.gold import GOLD_COLUMNS, SILVER_FILE, brix_kpis, enrich
 from panhouse.operators.sequences import with_row_numbers
 from panhouse.plans.bad_files import report_bad_files
-from panhouse.schemas import require_columns, with_types
-from panhouse.sources import layers
+from panhouse.schemas import SILVER, extended, require_columns, with_types
+from panhouse.session import session_setting
+from panhouse.sources import files, layers
 from panhouse.sources.bookmarks import Bookmark, parse_bookmark
 from panhouse.sources.dataset import read_table, table_path
 from panhouse.sources.scratch import (
@@ -22,7 +23,7 @@ from panhouse.sources.scratch import (
     scratch_path,
     scratch_scope,
 )
-from panhouse.sources.tables import Source, Table
+from panhouse.sources.tables import Source, Table, no_rows
 
 # The bookmark of a lake that has never been loaded.
 BEFORE_ANY_DAY = date(1900, 1, 1)
@@ -53,16 +54,28 @@ def last_loaded_day(gold: Table) -> date:
     return saved["last_day"] if saved else BEFORE_ANY_DAY
 
 
+def _scan_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Every optional column is declared, so it is read from whichever files have it."""
+    if files.exists(spark, path) and files.first_entry(spark, path) is None:
+        return no_rows(spark, SILVER)
+    # pandas stores `data_ref` in nanoseconds, which Spark has no type for. Gold does not need it.
+    with session_setting(spark, "spark.sql.legacy.parquet.nanosAsLong", "true"):
+        found = spark.read.parquet(path).drop("data_ref").schema
+    settled = {*found.names, *SILVER_FILE, "data_ref"}
+    optional = {field.name: field.dataType for field in SILVER if field.name not in settled}
+    rows = spark.read.schema(extended(found, **optional)).parquet(path)
+    if "source_file" in rows.columns:
+        return rows
+    return rows.withColumn("source_file", F.col("_metadata.file_name"))
+
+
 def read_silver(spark: SparkSession, silver: Source) -> DataFrame:
     """Silver readings with their `source_file` and `file_date`; absent columns read as null.
 
     Other tools store one named file per source, in `cozedor=N` folders, with whatever columns it
-    had. Those files' schemas are merged and their names stand in for `source_file`.
+    had. Those files' names stand in for `source_file`.
     """
-    rows = silver if isinstance(silver, DataFrame) else spark.read.parquet(silver)
-    if "source_file" not in rows.columns and not isinstance(silver, DataFrame):
-        merged = spark.read.parquet(silver, mergeSchema=True)
-        rows = merged.withColumn("source_file", F.col("_metadata.file_name"))
+    rows = silver if isinstance(silver, DataFrame) else _scan_silver(spark, silver)
     require_columns(rows, SILVER_FILE, "silver")
     if "file_date" not in rows.columns:
         rows = rows.withColumn("file_date", date_in_name("source_file"))

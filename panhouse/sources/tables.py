@@ -18,9 +18,12 @@ from panhouse.sources import files
 # The location of a Parquet table, or rows that the caller has read from anywhere else.
 Source = str | DataFrame
 
-# Only the partitions that receive rows are replaced, and a write without rows leaves no file.
 PARTITIONED_WRITE = {
+    # Only the partitions that receive rows are replaced.
     "partitionOverwriteMode": "dynamic",
+    # A task's files stay hidden until the whole job commits.
+    "mapreduce.fileoutputcommitter.algorithm.version": "1",
+    # A write without rows leaves no file.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 

@@ -4,16 +4,17 @@ import json
 import math
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from panhouse.operators.gold import GOLD_COLUMNS, brix_kpis, enrich
 from panhouse.plans.bad_files import BadFilesError
 from panhouse.plans.gold import GoldReport, day_bookmark, last_loaded_day, load_gold, reload_gold
-from panhouse.schemas import SILVER, struct_of
+from panhouse.schemas import SILVER
 from panhouse.sources import layers
 from panhouse.sources.bookmarks import CorruptBookmarkError
 from panhouse.sources.tables import Table
-from tests.rows import Stop, day, silver_row, snapshot, stop, table, values, write_file
+from tests.rows import Stop, day, silver_row, snapshot, stop, table, values
 
 KPIS = ("brix_media_cozedor", "brix_media_turno", "kpi_producao")
 
@@ -97,11 +98,11 @@ def test_impossible_dates_are_reported_and_undated_files_skipped(spark, gold, ca
         load_gold(spark, silver, gold.path, strict=True)
 
 
-def test_named_silver_files_with_differing_columns_are_read(spark, at, gold):
-    for vessel, optional in ((1, "hora"), (2, "turno")):
-        names = ("ano", "mes", "dia", "cozedor", "brix", optional)
-        schema = struct_of(**{name: SILVER[name].dataType for name in names})
-        path = f"{at.silver}/cozedor={vessel}/pans_{day(0)}.parquet"
-        write_file(path, schema, [silver_row(cozedor=vessel)])
+def test_named_files_that_pandas_wrote_with_differing_columns_are_read(spark, at, gold):
+    for vessel, absent in ((1, "turno"), (2, "hora")):
+        folder = Path(at.silver, f"cozedor={vessel}")
+        folder.mkdir(parents=True)
+        rows = pd.DataFrame([silver_row(cozedor=vessel)], index=[7])
+        rows.drop(columns=["source_file", absent]).to_parquet(folder / f"pans_{day(0)}.parquet")
     load_gold(spark, at.silver, gold.path)
     assert values(gold.read(), "cozedor", *KPIS) == [(1, 88.25, None, 1), (2, 88.25, 88.25, 1)]
