@@ -5,7 +5,7 @@ polled, so the methods that must walk through them in order take one vessel per
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,17 +50,17 @@ def control_chart(points: DataFrame) -> DataFrame:
 def drift_cusum(points: DataFrame, slack: float = 0.005, threshold: float = 0.1) -> DataFrame:
     """Sum up vacuum lost beyond `slack`, raise an alarm above `threshold`, and start again."""
 
-    def accumulate(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("hour_start")
-        target = block["vacuum_mean"].mean()
-        sums, carry = [], 0.0
-        for point in block["vacuum_mean"]:
-            sums.append(max(carry + point - target - slack, 0.0))
+    def accumulate(block: pa.Table) -> pa.Table:
+        block = block.sort_by("hour_start")
+        levels = block["vacuum_mean"].to_numpy()
+        target, sums, carry = levels.mean(), [], 0.0
+        for level in levels:
+            sums.append(max(carry + level - target - slack, 0.0))
             carry = 0.0 if sums[-1] > threshold else sums[-1]
-        return block.assign(target=target, cusum=sums)
+        return block.append_column("target", [[target] * len(sums)]).append_column("cusum", [sums])
 
     schema = extended(points.schema, target=DOUBLE, cusum=DOUBLE)
-    summed = points.groupBy(BLOCK).applyInPandas(accumulate, schema)
+    summed = points.groupBy(BLOCK).applyInArrow(accumulate, schema)
     return summed.withColumn("alarm", F.col("cusum") > threshold)
 
 
@@ -71,9 +71,10 @@ def change_points(points: DataFrame, penalty: float = 0.005) -> DataFrame:
     once it can no longer lead to the best cut.
     """
 
-    def number_segments(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("hour_start")
-        levels = (block["vacuum_mean"] - block["vacuum_mean"].mean()).to_numpy()
+    def number_segments(block: pa.Table) -> pa.Table:
+        block = block.sort_by("hour_start")
+        levels = block["vacuum_mean"].to_numpy()
+        levels = levels - levels.mean()
         sums, squares = (np.concatenate([[0.0], np.cumsum(levels**power)]) for power in (1, 2))
         best = np.zeros(len(sums))
         best_start = np.zeros(len(sums), dtype=int)
@@ -83,15 +84,15 @@ def change_points(points: DataFrame, penalty: float = 0.005) -> DataFrame:
             costs = best[starts] + (squares[end] - squares[starts] - explained)
             best[end], best_start[end] = costs.min() + penalty, starts[costs.argmin()]
             starts = np.append(starts[costs <= best[end]], end)
-        opens = np.zeros(len(levels), dtype=np.int32)
+        opens = np.zeros(len(levels), dtype=bool)
         end = len(levels)
         while end:
             end = best_start[end]
-            opens[end] = 1
-        return block.assign(segment_no=opens.cumsum())
+            opens[end] = True
+        return block.append_column("segment_no", [opens.cumsum(dtype=np.int32)])
 
     schema = extended(points.schema, segment_no=INT)
-    numbered = points.groupBy(BLOCK).applyInPandas(number_segments, schema)
+    numbered = points.groupBy(BLOCK).applyInArrow(number_segments, schema)
     return numbered.groupBy(BLOCK, "segment_no").agg(
         F.min("hour_start").alias("first_hour"),
         F.max("hour_start").alias("last_hour"),

@@ -18,6 +18,7 @@ _LONG_STEPS = [15 * _MINUTE, 30 * _MINUTE, 30 * _MINUTE + _TICK, 30 * _MINUTE -
 _STEPS = [0 * _TICK, _MINUTE, 5 * _MINUTE, 10 * _MINUTE] * 16 + _LONG_STEPS + [1500 * _MINUTE]
 _BROKEN = [None, math.nan, math.inf, -math.inf, -999.0, 0.0, -0.0]
 _SHIFT_EDGES = ["05:59:59.999999", "06:00", "14:00", "14:00:00.000001", "14:01", "22:00", "00:00"]
+_FAR_FUTURE = datetime(2999, 1, 1)
 _BLOCK_SIZES = {103: 450, 101: 250, 102: 250, 104: 250, 201: 250, 111: 40, 299: 1}
 
 
@@ -44,7 +45,7 @@ def _raw(random: Random) -> list[dict]:
     rows += [dict(row) for row in random.sample(rows, 30)]
     rows += [reading(0, datetime.fromisoformat(f"2026-09-01 {edge}"), 202) for edge in _SHIFT_EDGES]
     rows += [reading(0, datetime(1969, 12, 31, 23, 50) + n * 7 * _MINUTE, 102) for n in range(6)]
-    rows += [reading(0, datetime(2026, 3, 8, 2, 30), 201, cozedor=1)]
+    rows += [reading(0, datetime(2026, 3, 8, 2, 30), 201, cozedor=1), reading(0, _FAR_FUTURE, 104)]
     rows += [reading(0, block=101, fluxo=3), reading(0, block=105, **dict.fromkeys(VALUES))]
     delays = [0, 0, 0, 0, 5, 6, 3000]
     rows.sort(key=lambda row: row["timestamp_utc"] + random.choice(delays) * _MINUTE)
