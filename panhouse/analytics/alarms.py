@@ -91,10 +91,18 @@ def find_floods(
 
 
 def limit_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-limit values grouped into excursions."""
+    """Out-of-limit values grouped into excursions, with length, depth and recovery.
+
+    One row per vessel, sensor and excursion, so that an hour out of limits reads as one event and
+    not as thousands of alarms.
+    """
     return find_excursions(*read_tables(spark, data_dir, "pan_raw", "sensor_limits"))
 
 
 def alarm_floods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line-wide upsets."""
+    """Line-wide upsets, in which many vessels break the same sensor's limits at once.
+
+    One row per line, sensor and upset. These point to a shared cause, such as the condenser or the
+    steam supply.
+    """
     return find_floods(*read_tables(spark, data_dir, "pan_raw", "sensor_limits"))

@@ -99,10 +99,16 @@ def clip_baselines(raw: DataFrame, deviations: float = 3.0, max_passes: int = 5)
 
 
 def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values far from what is usual for their vessel, batch state and sensor."""
+    """Values far from what is usual for their vessel, batch state and sensor.
+
+    One row per reading and sensor. Medians are used because fault codes would swamp a mean.
+    """
     return find_outliers(read_table(spark, data_dir, "pan_raw"))
 
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's normal level and spread, as a basis for alarm limits."""
+    """Each sensor's normal level and spread, as a basis for alarm limits.
+
+    One row per vessel, batch state and sensor, with the number of passes that removed values.
+    """
     return clip_baselines(read_table(spark, data_dir, "pan_raw"))

@@ -165,7 +165,10 @@ def compare_with_previous(points: DataFrame) -> DataFrame:
 
 
 def state_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vessel's readings compressed into phases."""
+    """Each vessel's readings compressed into phases: unbroken runs of one batch state.
+
+    One row per phase, which is enough to draw a vessel's timeline.
+    """
     return describe_phases(find_phases(read_table(spark, data_dir, "pan_raw")))
 
 
@@ -176,21 +179,34 @@ def phase_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each vessel moves between batch states."""
+    """How each vessel moves between batch states, which shows skipped phases.
+
+    One row per vessel and pair of states.
+    """
     return count_transitions(find_phases(read_table(spark, data_dir, "pan_raw")))
 
 
 def batch_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The telemetry cut into boiling batches."""
+    """The telemetry cut into boiling batches, the unit in which production is judged.
+
+    One row per batch, complete or not, with its span, final brix, purity and steam flow.
+    """
     return describe_batches(read_table(spark, data_dir, "pan_raw"))
 
 
 def batch_reference_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each grade's typical brix curve, with a band to judge running batches by."""
+    """Each grade's typical brix curve, with a band to judge running batches by.
+
+    One row per grade and ten minutes of batch time.
+    """
     raw, poll_blocks = read_tables(spark, data_dir, "pan_raw", "poll_blocks")
     return typical_curves(curve_points(raw), poll_blocks)
 
 
 def batch_shape_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each batch's brix curve differs from the one before it."""
+    """How much each batch's brix curve differs from the one before it.
+
+    One row per complete batch but a vessel's first. A batch that was only slower scores low; one
+    that was boiled differently scores high.
+    """
     return compare_with_previous(curve_points(read_table(spark, data_dir, "pan_raw")))

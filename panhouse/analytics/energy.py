@@ -180,7 +180,10 @@ def efficiency(raw: DataFrame, poll_blocks: DataFrame, samples: DataFrame) -> Da
 
 
 def steam_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantities of steam, feed and condensate per vessel and shift."""
+    """Tonnes of steam and condensate and cubic metres of feed per vessel and shift.
+
+    Each flow counts for as long as its reading held, so the polling rate does not matter.
+    """
     return consumption(read_table(spark, data_dir, "pan_raw"))
 
 
@@ -190,15 +193,24 @@ def batch_steam_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def steam_intensity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily ranking of each grade's vessels by steam per unit of feed."""
+    """The daily ranking of each grade's vessels by steam per unit of feed.
+
+    One row per day and listed vessel. Grades need different amounts, so each is ranked apart.
+    """
     return rank_by_steam_intensity(*read_tables(spark, data_dir, "pan_raw", "poll_blocks"))
 
 
 def line_steam_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's three highest quarter hours of steam demand per day."""
+    """Each line's three highest quarter hours of steam demand per day.
+
+    The number of vessels drawing at once shows whether staggering batches would lower a peak.
+    """
     return steam_peaks(read_table(spark, data_dir, "pan_raw"))
 
 
 def pan_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Utilisation, steam economy and quality per vessel and shift, and their product."""
+    """Utilisation, steam economy and quality per vessel and shift, and their product.
+
+    The product tells management where to look, and the three shares tell why.
+    """
     return efficiency(*read_tables(spark, data_dir, "pan_raw", "poll_blocks", "lab_samples"))

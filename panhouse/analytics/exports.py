@@ -56,10 +56,16 @@ def header_drift(lines: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
 
 
 def export_object_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every object of the export store, with its landing decision and name clashes."""
+    """Every object of the export store, with its landing decision and name clashes.
+
+    It explains why a file is missing from the lake, or why several share one name there.
+    """
     return inventory(read_table(spark, data_dir, "export_lines"))
 
 
 def header_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each exported file's header, checked against the curated columns."""
+    """Each exported file's header, checked against the curated columns.
+
+    Silver reads a missing column as nulls, so this is where drift becomes visible.
+    """
     return header_drift(read_table(spark, data_dir, "export_lines"))

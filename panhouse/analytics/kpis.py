@@ -147,25 +147,37 @@ def weekly_history(silver: DataFrame, curated: DataFrame, raw: DataFrame) -> Dat
 
 
 def production_day_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shift KPIs by local production day."""
+    """Shift KPIs on the plant's local clock, with each night kept whole.
+
+    One row per production day, shift and vessel, which is how the crews know their shifts.
+    """
     return kpis_by_production_day(read_table(spark, data_dir, "pan_raw"))
 
 
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """KPIs at five levels, from the vessel up to the whole period."""
+    """KPIs at five levels, from the vessel up to the whole period.
+
+    `grain` names the level of a row, and the columns rolled away are null.
+    """
     return roll_up(read_table(spark, data_dir, "pan_curated"))
 
 
 def shift_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three shifts side by side on purity and steam flow."""
+    """The three shifts side by side on purity and steam flow, to compare the crews.
+
+    One row per day and vessel.
+    """
     return compare_shifts(read_table(spark, data_dir, "pan_curated"))
 
 
 def daily_kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vessel's purity day by day."""
+    """Each vessel's purity day by day, against the day before, the week and the month."""
     return daily_trend(read_table(spark, data_dir, "pan_raw"), "pureza")
 
 
 def season_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One weekly history per vessel across the lake, the curated table and the raw table."""
+    """One weekly history per vessel across the lake, the curated table and the raw table.
+
+    Each layer holds only part of a season, and a reading held by several counts once.
+    """
     return weekly_history(*read_tables(spark, data_dir, "pan_silver", "pan_curated", "pan_raw"))

@@ -52,7 +52,10 @@ def probe_drift(errors: DataFrame, largest_error: float = 10, tolerance: float =
 
 
 def lab_asof_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each laboratory sample with its online reading."""
+    """Each laboratory sample with the online reading in force when it was drawn.
+
+    One row per sample, with the errors of the brix and purity instruments.
+    """
     return instrument_errors(*read_tables(spark, data_dir, "lab_samples", "pan_raw"))
 
 

@@ -124,7 +124,10 @@ def reconcile(raw: DataFrame, curated: DataFrame, differences_path: str) -> Data
 
 
 def vessel_numbering_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each block's vessel number changes on its way to the curated table."""
+    """How each block's vessel number changes on its way to the curated table.
+
+    Mixed numbering splits a vessel's KPIs or merges two vessels', and this shows where.
+    """
     return audit_vessel_numbers(read_table(spark, data_dir, "pan_raw"))
 
 
@@ -140,6 +143,9 @@ def impacted_groups(spark: SparkSession, data_dir: str, mark: int | None = None)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The differences between the raw and curated tables, counted per day."""
+    """The differences between the raw and curated tables, counted per day.
+
+    One row per day and status. The ids that need attention are written to a side folder.
+    """
     raw, curated = read_tables(spark, data_dir, "pan_raw", "pan_curated")
     return reconcile(raw, curated, scratch_path(spark, "differences"))

@@ -148,13 +148,19 @@ def log_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each collector's connection outages and reconnect attempts."""
+    """Each collector's connection outages, with their length and reconnect attempts.
+
+    One row per outage. They tell a network fault from a vessel that was switched off.
+    """
     logs = read_table(spark, data_dir, "collector_logs")
     relevant = lines_mentioning(logs, CONNECTING, CONNECTED, LOOP_FAILED)
     return find_outages(materialize(parse_logs(relevant)))
 
 
 def log_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings lost to failed inserts."""
+    """Readings lost to failed inserts, which collectors go on to log as stored.
+
+    One row per failed insert. They explain why the log counts more rows than the raw table.
+    """
     logs = read_table(spark, data_dir, "collector_logs")
     return find_lost_readings(materialize(parse_logs(logs)))

@@ -131,20 +131,29 @@ def coverage(raw: DataFrame, poll_blocks: DataFrame) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that reached the raw table well after newer ones."""
+    """Readings that reached the raw table well after newer ones.
+
+    `days_behind` shows how far back gold must look, and which days need exporting again.
+    """
     return find_late_arrivals(read_table(spark, data_dir, "pan_raw"))
 
 
 def deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table with one reading per vessel and instant."""
+    """The raw table with retried inserts collapsed to one reading per vessel and instant."""
     return collapse_retries(read_table(spark, data_dir, "pan_raw"))
 
 
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a vessel sent nothing."""
+    """The stretches in which a vessel sent nothing, and whether the others kept reporting.
+
+    One row per gap. Without other readings, the fault lay with the collector or the plant.
+    """
     return find_gaps(read_table(spark, data_dir, "pan_raw"))
 
 
 def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily data availability per block."""
+    """Daily data availability per block, silent and unlisted blocks included.
+
+    One row per block and day. It tells how much of the day a KPI really rests on.
+    """
     return coverage(*read_tables(spark, data_dir, "pan_raw", "poll_blocks"))

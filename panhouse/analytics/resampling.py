@@ -111,12 +111,18 @@ def hourly_candles(raw: DataFrame) -> DataFrame:
 
 
 def resample_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All vessels aligned on a five-minute grid."""
+    """All vessels aligned on a five-minute grid, so that they can be compared at one time.
+
+    Values are carried forward for half an hour at most and never come from the future.
+    """
     return carry_to_grid(read_table(spark, data_dir, "pan_raw"))
 
 
 def time_weighted_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly means that uneven polling and retries do not bias."""
+    """Hourly means that uneven polling and retries do not bias.
+
+    One row per vessel, hour and sensor, with the seconds that its values cover.
+    """
     return weigh_by_time(read_table(spark, data_dir, "pan_raw"))
 
 

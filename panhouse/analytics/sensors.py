@@ -158,15 +158,22 @@ def correlate(readings: DataFrame) -> DataFrame:
 
 
 def sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The health and spread of every sensor of every vessel."""
+    """The health and spread of every sensor of every vessel, for instrument maintenance."""
     return profile(read_table(spark, data_dir, "pan_raw"))
 
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transmitters that froze on one value for half an hour or more."""
+    """Transmitters that froze on one value for half an hour or more.
+
+    One row per frozen stretch. Such values look plausible, so no limit would catch them.
+    """
     return find_stuck(read_table(spark, data_dir, "pan_raw"))
 
 
 def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each vessel's sensors move together while it boils."""
+    """How each vessel's sensors move together while it boils.
+
+    One row per vessel and pair of sensors. A pair that differs from the other vessels' hints at a
+    faulty instrument.
+    """
     return correlate(read_table(spark, data_dir, "pan_raw").where(is_boiling()))

@@ -153,7 +153,10 @@ def smooth(
 
 
 def interpolate_brix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Short holes in the brix series, filled by linear interpolation in time."""
+    """Short holes in the brix series, filled by linear interpolation in time.
+
+    One row per reading without a usable brix, with the ids of the readings on either side.
+    """
     return interpolate(read_table(spark, data_dir, "pan_raw"), "brix")
 
 
@@ -163,5 +166,5 @@ def rolling_brix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoothed_brix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vessel's brix, smoothed with a time constant of ten minutes."""
+    """Each vessel's brix without probe noise, smoothed with a time constant of ten minutes."""
     return smooth(read_table(spark, data_dir, "pan_raw"), "brix")

@@ -110,7 +110,7 @@ def approx_reporting_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that each sensor returns suspiciously often."""
+    """The values that each sensor returns suspiciously often, such as fault codes."""
     return frequent_values(read_table(spark, data_dir, "pan_raw"))
 
 

@@ -102,12 +102,15 @@ def change_points(points: DataFrame, penalty: float = 0.005) -> DataFrame:
 
 
 def vacuum_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vessel's hourly vacuum against its control limits."""
+    """Each vessel's hourly vacuum against its control limits, with rule breaks flagged."""
     return control_chart(hourly_vacuum(read_table(spark, data_dir, "pan_raw")))
 
 
 def vacuum_drift_cusum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Creeping vacuum loss in each vessel."""
+    """Creeping vacuum loss, too slow for a control chart to notice.
+
+    One row per vessel and boiling hour, with the running sum and its alarms.
+    """
     return drift_cusum(hourly_vacuum(read_table(spark, data_dir, "pan_raw")))
 
 

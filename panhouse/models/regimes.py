@@ -143,7 +143,10 @@ def assign_regimes(raw: DataFrame, model_path: str) -> DataFrame:
 
 
 def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings clustered into six operating regimes."""
+    """The readings clustered into six operating regimes, a check on the state codes.
+
+    One row per plausible reading, with its distance from its regime's centre.
+    """
     raw = read_table(spark, data_dir, "pan_raw")
     model_path = scratch_path(spark, "regimes")
     fit_regimes(raw, model_path)

@@ -55,7 +55,10 @@ def estimate_brix(readings: DataFrame, model_path: str) -> DataFrame:
 
 
 def brix_soft_sensor(spark: SparkSession, data_dir: str, cutoff: date = SEASON_CUTOFF) -> DataFrame:
-    """Train on the samples before the cutoff, and estimate the brix of those from then on."""
+    """Laboratory brix estimated without the brix probe, beside the real result.
+
+    The model learns from the samples before the cutoff and estimates those from then on.
+    """
     matched = materialize(match_samples(*read_tables(spark, data_dir, "lab_samples", "pan_raw")))
     is_earlier = F.col("sampled_at") < timestamp(cutoff)
     model_path = scratch_path(spark, "soft-sensor")

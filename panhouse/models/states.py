@@ -45,7 +45,10 @@ def classify_states(raw: DataFrame, model_path: str) -> DataFrame:
 
 
 def state_classifier(spark: SparkSession, data_dir: str, cutoff: date = SEASON_CUTOFF) -> DataFrame:
-    """Train on the labelled readings before the cutoff, and classify all the others."""
+    """The batch state told from the measures, to fill in missing and invalid codes.
+
+    The model learns from the labelled readings before the cutoff and classifies all others.
+    """
     raw = read_table(spark, data_dir, "pan_raw")
     is_training = has_known_state() & (F.col(TIME) < timestamp(cutoff))
     model_path = scratch_path(spark, "state-classifier")

@@ -89,7 +89,10 @@ def forecast_next_hour(demand: DataFrame, model_path: str) -> DataFrame:
 def steam_demand_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = SEASON_CUTOFF
 ) -> DataFrame:
-    """Train on the hours before the cutoff, and set later forecasts beside what really happened."""
+    """Each vessel's steam flow forecast one hour ahead, beside what really happened.
+
+    The model learns from the hours before the cutoff and forecasts the later ones.
+    """
     demand = materialize(hourly_demand(read_table(spark, data_dir, "pan_raw")))
     is_earlier = F.col("hour_start") < timestamp(cutoff)
     model_path = scratch_path(spark, "steam-forecast")

@@ -57,7 +57,7 @@ def test_shape_distance_is_that_of_the_cheapest_alignment(spark, data_dir):
 
 def test_change_points_cover_every_hour_at_the_least_cost(spark, data_dir):
     hours = run_sql(f"FROM ({CONTROL_CHART}) ORDER BY hour_start", data_dir).to_pandas()
-    found = vacuum_change_points(spark, data_dir).toPandas().sort_values("segment_no")
+    found = vacuum_change_points(spark, data_dir).toArrow().sort_by("segment_no").to_pandas()
     for block, points in hours.groupby("db_number"):
         segments = found[found["db_number"] == block]
         ends = segments["points"].cumsum().to_numpy()
