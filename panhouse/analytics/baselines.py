@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panhouse.functions.measures import finite, row_per_sensor
+from panhouse.operators.lookups import join_lookup
 from panhouse.operators.percentiles import exact_percentiles
 from panhouse.operators.sensors import column_per_sensor, value_counts
 from panhouse.schemas import BLOCK, MEASURES, STATE
@@ -23,17 +24,23 @@ _PHASE = [BLOCK, STATE]
 _SERIES = [BLOCK, STATE, "sensor"]
 
 
-def _counts_and_medians(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each series' value counts, and its `size` and exact median (`centre`)."""
-    counts = materialize(value_counts(raw.where(F.isnotnull(STATE)), _PHASE))
-    return counts, materialize(exact_percentiles(counts, _SERIES, {"centre": 0.5}))
+def _series_counts(raw: DataFrame) -> DataFrame:
+    return materialize(value_counts(raw.where(F.isnotnull(STATE)), _PHASE))
+
+
+def _with_medians(counts: DataFrame) -> DataFrame:
+    """Add each series' number of `readings` and its exact median, `centre`."""
+    medians, found = materialize_and_measure(
+        exact_percentiles(counts, _SERIES, {"centre": 0.5}).withColumnRenamed("size", "readings"),
+        series=F.count("*"),
+    )
+    return join_lookup(counts, medians, _SERIES, spread_by="value", size=found.series)
 
 
 def medians_and_spreads(raw: DataFrame) -> DataFrame:
     """Each series' exact median (`centre`) and median absolute deviation (`spread`)."""
-    counts, centres = _counts_and_medians(raw)
     deviation = F.abs(F.col("value") - F.col("centre"))
-    deviations = counts.join(centres.drop("size"), _SERIES).withColumn("value", deviation)
+    deviations = _with_medians(_series_counts(raw)).withColumn("value", deviation)
     return exact_percentiles(deviations, [*_SERIES, "centre"], {"spread": 0.5}).drop("size")
 
 
@@ -50,7 +57,7 @@ def find_outliers(raw: DataFrame, threshold: float = 3.5) -> DataFrame:
     scores = {sensor: scored(sensor) for sensor in MEASURES}
     worst = F.greatest(*(F.abs(columns["score"]) for columns in scores.values()))
     return (
-        raw.join(usual, _PHASE)
+        join_lookup(raw, usual, _PHASE, spread_by="id")
         .select("id", *_PHASE, row_per_sensor(scores.get, only_if=worst > threshold))
         .where(F.abs("score") > threshold)
         .select("id", "sensor", *_PHASE, "observed", "centre", "spread", "score")
@@ -62,7 +69,7 @@ def _moments(kept: DataFrame) -> DataFrame:
     weight, offset = F.col("weight"), F.col("value") - F.col("centre")
     count, first, second = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
     low, high = F.min("value"), F.max("value")
-    return kept.groupBy(*_SERIES, "size", "centre").agg(
+    return kept.groupBy(*_SERIES, "readings", "centre").agg(
         count.alias("kept"),
         low.alias("low"),
         high.alias("high"),
@@ -80,21 +87,22 @@ def clip_baselines(raw: DataFrame, deviations: float = 3.0, max_passes: int = 5)
     def is_far(value: str) -> Column:
         return (F.abs(F.col(value) - F.col("mean")) > deviations * F.col("std")).eqNullSafe(True)
 
-    counts, centres = _counts_and_medians(raw)
+    counts = _series_counts(raw)
     is_unsettled = is_far("low") | is_far("high")
     survives = F.col("value").between(F.col("low"), F.col("high")) & ~is_far("value")
-    kept, passes = counts.join(centres, _SERIES), []
+    kept, passes = _with_medians(counts), []
     for removals in range(max_passes + 1):
         moments, found = materialize_and_measure(_moments(kept), unsettled=F.count_if(is_unsettled))
         final = moments if removals == max_passes else moments.where(~is_unsettled)
         passes.append(final.withColumn("rounds", F.lit(removals)))
         if not found.unsettled:
             break
-        kept = counts.join(moments.where(is_unsettled), _SERIES).where(survives)
+        bounds = moments.where(is_unsettled)
+        kept = join_lookup(counts, bounds, _SERIES, "value", size=found.unsettled).where(survives)
     return (
         reduce(DataFrame.unionByName, passes)
-        .select(*_SERIES, "size", "rounds", "kept", "mean", "std")
-        .withColumnsRenamed({"size": "readings", "mean": "baseline_mean", "std": "baseline_std"})
+        .select(*_SERIES, "readings", "rounds", "kept", "mean", "std")
+        .withColumnsRenamed({"mean": "baseline_mean", "std": "baseline_std"})
     )
 
 

@@ -125,7 +125,7 @@ def weekly_history(silver: DataFrame, curated: DataFrame, raw: DataFrame) -> Dat
     archived = silver.withColumn("data", date_of("data_ref")).select(*columns)
     archived = archived.dropna(subset=["id_raw", "data"])
     taken = {
-        "silver_rows": _not_among(archived, loaded.union(collected)).distinct(),
+        "silver_rows": _not_among(archived.distinct(), loaded.union(collected)),
         "curated_rows": loaded,
         "raw_rows": _not_among(collected, loaded),
     }

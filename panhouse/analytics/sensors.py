@@ -10,6 +10,7 @@ from panhouse.functions.clock import interval, period_no
 from panhouse.functions.columns import named
 from panhouse.functions.measures import finite, is_finite, sample_deviation
 from panhouse.functions.plant import is_boiling
+from panhouse.operators.lookups import join_lookup
 from panhouse.operators.percentiles import exact_percentiles
 from panhouse.operators.runs import RunRule, find_runs
 from panhouse.operators.sensors import aggregate_per_sensor, value_counts
@@ -104,7 +105,7 @@ def _moments_by_pattern(readings: DataFrame, sensors: list[str]) -> DataFrame:
     key = [BLOCK, "pattern"]
     bits = [F.when(is_finite(name), 1 << bit).otherwise(0) for bit, name in enumerate(sensors)]
     finite_values = {name: finite(name) for name in sensors}
-    values = readings.select(BLOCK, sum(bits).alias("pattern"), *named(finite_values))
+    values = readings.select("id", BLOCK, sum(bits).alias("pattern"), *named(finite_values))
     levels = materialize(
         values.groupBy(*key).agg(
             F.count("*").alias("rows"),
@@ -113,7 +114,7 @@ def _moments_by_pattern(readings: DataFrame, sensors: list[str]) -> DataFrame:
             *(F.max(name).alias(f"{name}_high") for name in sensors),
         )
     )
-    centred = values.join(levels, key).withColumns(
+    centred = join_lookup(values, levels, key, spread_by="id").withColumns(
         {name: F.col(name) - F.col(f"{name}_mean") for name in sensors}
     )
     products = [

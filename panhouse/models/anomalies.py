@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panhouse.functions.columns import named
 from panhouse.functions.measures import is_finite
+from panhouse.operators.lookups import join_lookup
 from panhouse.schemas import BLOCK, STATE, TIME
 from panhouse.sources.dataset import read_table
 from panhouse.sources.scratch import scratch_path
@@ -76,9 +77,9 @@ def find_anomalies(raw: DataFrame, model_path: str, threshold: float = ANOMALY_S
         squares.append(sum(parts) ** 2)
     # The arrays are unpacked before the join, once per group rather than once per reading.
     stored = raw.sparkSession.read.parquet(model_path).where(F.isnotnull("whitening"))
+    model = stored.select(*_PHASE, "group_rows", *named(terms))
     return (
-        _complete(raw)
-        .join(stored.select(*_PHASE, "group_rows", *named(terms)), _PHASE)
+        join_lookup(_complete(raw), model, _PHASE, spread_by="id")
         .select("id", *_PHASE, TIME, "group_rows", sum(squares).alias("score"))
         .where(F.col("score") > threshold)
     )

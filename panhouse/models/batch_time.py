@@ -11,6 +11,7 @@ from panhouse.functions.columns import named
 from panhouse.models.store import SEASON_CUTOFF
 from panhouse.models.trees import coarse, fit_trees, with_prediction
 from panhouse.operators.batches import complete_batch_readings
+from panhouse.operators.lookups import join_lookup
 from panhouse.schemas import BLOCK, STATE, TIME
 from panhouse.sources import files
 from panhouse.sources.dataset import read_table
@@ -50,7 +51,7 @@ def _inputs() -> dict[str, Column]:
 
 def _with_usual_length(readings: DataFrame, model_path: str) -> DataFrame:
     lengths = readings.sparkSession.read.parquet(files.join(model_path, "lengths"))
-    return readings.join(lengths, BLOCK, "left")
+    return join_lookup(readings, lengths, [BLOCK], spread_by="id", how="left")
 
 
 def train_time_remaining(progress: DataFrame, model_path: str) -> None:

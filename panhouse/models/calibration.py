@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from panhouse.functions.columns import named
 from panhouse.functions.measures import is_finite
+from panhouse.operators.lookups import join_lookup
 from panhouse.operators.timeline import with_reading_in_force
 from panhouse.schemas import BLOCK
 from panhouse.sources.dataset import read_tables
-from panhouse.sources.scratch import materialize
+from panhouse.sources.scratch import materialize, materialize_and_measure
 
 # The brix range in which the probes are meant to be accurate.
 PROBE_RANGE = (50, 100)
@@ -30,7 +31,7 @@ _MAX_PASSES = 100
 def calibration_pairs(samples: DataFrame, raw: DataFrame) -> DataFrame:
     """Each sample's `brix_lab`, with the `online` brix in force when it was drawn."""
     matched = with_reading_in_force(samples.where(is_finite("brix_lab")), raw, ["brix"])
-    pairs = matched.select(BLOCK, F.col("reading.brix").alias("online"), "brix_lab")
+    pairs = matched.select("sample_id", BLOCK, F.col("reading.brix").alias("online"), "brix_lab")
     return pairs.where(F.col("online").between(*PROBE_RANGE))
 
 
@@ -39,7 +40,7 @@ def _line(level: Column, slope: Column) -> Column:
     return F.struct(level.alias("level"), slope.alias("slope"))
 
 
-def _best_trials(pairs: DataFrame, fits: DataFrame) -> DataFrame:
+def _best_trials(pairs: DataFrame, fits: DataFrame, blocks: int) -> DataFrame:
     """Each block's trial line with the least `loss`, and the sums that steer the next step."""
     x = F.col("online") - F.col("centre")
     residual = F.col("brix_lab") - F.col("level") - F.col("slope") * x
@@ -51,7 +52,7 @@ def _best_trials(pairs: DataFrame, fits: DataFrame) -> DataFrame:
     terms |= {f"{k}{p}": w * power for k, w in weights.items() for p, power in enumerate(powers)}
     block = fits.drop("trials").columns
     return (
-        pairs.join(fits, BLOCK)
+        join_lookup(pairs, fits, [BLOCK], spread_by="sample_id", size=blocks)
         .select(*block, "online", "brix_lab", F.inline(F.array_distinct("trials")))
         .groupBy(*block, "level", "slope")
         .agg(*named({name: F.sum(term) for name, term in terms.items()}))
@@ -74,7 +75,7 @@ def _stepped_line(damping: Column) -> Column:
 def fit_huber_lines(pairs: DataFrame, fewest_pairs: int = 5) -> DataFrame:
     """The line of least Huber loss for every block with enough pairs and two online values."""
     pairs = materialize(pairs)
-    fits = materialize(
+    first_trials = (
         pairs.groupBy(BLOCK)
         .agg(
             F.count("*").alias("pairs"),
@@ -90,16 +91,19 @@ def fit_huber_lines(pairs: DataFrame, fewest_pairs: int = 5) -> DataFrame:
     trials = F.array_append(
         F.transform(F.lit(list(_DAMPINGS)), _stepped_line), _line(F.col("level"), F.col("slope"))
     )
+    fits, found = materialize_and_measure(first_trials, moving=F.count("*"))
     settled = []
     for _ in range(_MAX_PASSES):
-        best = materialize(_best_trials(pairs, fits))
+        best, found = materialize_and_measure(
+            _best_trials(pairs, fits, found.moving), moving=F.count_if(improved)
+        )
         settled.append(best.where(~improved))
-        moving = best.where(improved).withColumns({"last_loss": F.col("loss"), "trials": trials})
-        fits = moving.select(*fits.columns)
-        if fits.isEmpty():
+        if not found.moving:
             intercept = F.col("level") - F.col("slope") * F.col("centre")
             lines = reduce(DataFrame.unionByName, settled)
             return lines.select(BLOCK, "pairs", "slope", intercept.alias("intercept"), "loss")
+        moving = best.where(improved).withColumns({"last_loss": F.col("loss"), "trials": trials})
+        fits = moving.select(*fits.columns)
     raise ArithmeticError(f"the calibration did not settle in {_MAX_PASSES} passes")
 
 

@@ -16,7 +16,7 @@ from panhouse.sources.scratch import materialize, scratch_scope
 
 # Stands in for an unknown input. It lies below every real one, so a tree can split it off.
 _UNKNOWN = -1e6
-_EXAMPLES_PER_TASK = 25_000
+_EXAMPLES_PER_TASK = 5_000
 _MAX_TASKS = 10_000
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panhouse.functions.measures import finite, row_per_sensor, without_nan
+from panhouse.operators.lookups import join_lookup
 from panhouse.operators.sensors import column_per_sensor
 from panhouse.schemas import BLOCK, MEASURES, STATE, TIME
 
@@ -16,7 +17,7 @@ def with_limits(readings: DataFrame, limits: DataFrame) -> DataFrame:
     terms = {side: without_nan(f"{side}_limit") for side in ("low", "high")}
     terms["listed"] = F.lit(True)
     by_state = column_per_sensor(limits.withColumns(terms), [BLOCK, STATE], list(terms))
-    return readings.join(by_state, [BLOCK, STATE])
+    return join_lookup(readings, by_state, [BLOCK, STATE], spread_by="id")
 
 
 def excess(sensor: str) -> Column:

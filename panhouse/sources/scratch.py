@@ -2,8 +2,7 @@
 
 Writing an intermediate result serves three ends. It is computed once however often it is read, it
 survives the loss of any executor, and Spark learns its true size: a join broadcasts it only if it
-is below `spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles with skew handling. That is
-why the library has no broadcast hints.
+is below `spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles with skew handling.
 """
 
 import tempfile

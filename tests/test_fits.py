@@ -62,8 +62,8 @@ def test_calibration_copes_with_exact_lines_and_mostly_wild_results(spark):
         slips = np.where(random.random(size) < typos, random.choice([0.1, 10], size), 1)
         lab = (1.02 * online - 1 + random.normal(0, noise, size)) * slips
         blocks.append(pd.DataFrame({BLOCK: block, "online": online, "brix_lab": lab}))
-    pairs = pd.concat(blocks)
-    schema = struct_of(db_number=LONG, online=DOUBLE, brix_lab=DOUBLE)
+    pairs = pd.concat(blocks, ignore_index=True).reset_index(names="sample_id")
+    schema = struct_of(sample_id=LONG, db_number=LONG, online=DOUBLE, brix_lab=DOUBLE)
     lines = calibration.fit_huber_lines(table(spark, schema, pairs.to_dict("records")))
     assert_least_loss(lines.collect(), pairs)
 

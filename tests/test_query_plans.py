@@ -57,7 +57,7 @@ def test_a_filter_on_kpi_days_prunes_curated_partitions(spark, at):
 
 
 @pytest.mark.parametrize(
-    "name", ["steam_consumption", "late_arrivals", "state_runs", "rolling_brix", "limit_excursions"]
+    "name", ["steam_consumption", "late_arrivals", "state_runs", "rolling_brix", "lab_asof_match"]
 )
 def test_readings_are_shuffled_by_slice_even_if_nothing_can_be_broadcast(spark, season_dir, name):
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
