@@ -203,8 +203,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
     if args.command is None:
-        for name, function in QUERIES.items():
-            print(f"{name:28}{_summary(function)}")
+        print("\n".join(f"{name:28}{_summary(function)}" for name, function in QUERIES.items()))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -4,7 +4,8 @@ Each table has one writer at a time. A write becomes visible when its Spark job
 executor or a failed job leaves the table as it was.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,8 +28,7 @@ PARTITIONED_WRITE = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
-# Opening a file costs more than filling a small one, so small writes also use several tasks.
-_SMALLEST_WRITE_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+_LARGEST_TASK_MB = 256
 _IS_NEW = "_is_new"
 
 
@@ -56,6 +56,20 @@ def read_landed(spark: SparkSession, source: Source, schema: StructType, name: s
     return declared.parquet(source, recursiveFileLookup=True).toDF(*schema.names)
 
 
+@contextmanager
+def _write_task_sizes(spark: SparkSession) -> Iterator[None]:
+    """Size write tasks to the cluster: a large one makes large files, a small one stays busy.
+
+    Opening a file costs more than filling a small one, so even tiny writes use several tasks.
+    """
+    megabytes = min(spark.sparkContext.defaultParallelism, _LARGEST_TASK_MB)
+    with (
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", f"{megabytes}m"),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"),
+    ):
+        yield
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored. Files are sorted by `sort_by`, whose first column is never null."""
@@ -175,6 +189,6 @@ class Table:
             .sortWithinPartitions(*folders, *self.layout.sort_by)
         )
         writer = arranged.write.mode(mode).options(**PARTITIONED_WRITE).partitionBy(*folders)
-        with session_setting(rows.sparkSession, *_SMALLEST_WRITE_TASK):
+        with _write_task_sizes(rows.sparkSession):
             writer.parquet(self.path)
         return written.get["rows"]

@@ -106,3 +106,11 @@ def test_named_files_that_pandas_wrote_with_differing_columns_are_read(spark, at
         rows.drop(columns=["source_file", absent]).to_parquet(folder / f"pans_{day(0)}.parquet")
     load_gold(spark, at.silver, gold.path)
     assert values(gold.read(), "cozedor", *KPIS) == [(1, 88.25, None, 1), (2, 88.25, 88.25, 1)]
+
+
+def test_a_silver_table_is_read_from_its_location_even_if_nothing_is_dated(spark, at, gold):
+    silver = Table(spark, at.silver, layers.SILVER)
+    silver.append(table(spark, SILVER, [silver_row(source_file="undated.parquet")]))
+    assert load_gold(spark, silver.path, gold.path) == GoldReport()
+    silver.append(table(spark, layers.SILVER.schema, [silver_row(file_date=day(0))]))
+    assert load_gold(spark, silver.path, gold.path) == GoldReport((day(0),), rows=1)
