@@ -5,6 +5,7 @@ expressions work line by line, so one scan can serve any number of different hea
 """
 
 import math
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,12 +29,17 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, ";"))
 
 
+def _column_name(field: Column) -> Column:
+    """Unicode's case tables take each executor seconds to load, so they are the last resort."""
+    trimmed = F.regexp_replace(field, r"(?U)\A\s+|\s+\z", "")
+    ascii_lowered = F.translate(trimmed, ascii_uppercase, ascii_lowercase)
+    return F.when(field.rlike(r"[^\p{ASCII}\p{Ll}]"), F.lower(trimmed)).otherwise(ascii_lowered)
+
+
 def header_names(line: Column) -> Column:
     """A header's names without byte-order mark, padding or capitals; none for a blank header."""
     text = F.regexp_replace(line, r"\A\x{FEFF}", "")
-    names = F.transform(
-        split_fields(text), lambda name: F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", ""))
-    )
+    names = F.transform(split_fields(text), _column_name)
     return F.when(text != "", names).otherwise(F.array().cast("array<string>"))
 
 

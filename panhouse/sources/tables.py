@@ -64,6 +64,8 @@ def _write_task_sizes(spark: SparkSession) -> Iterator[None]:
     """
     megabytes = min(spark.sparkContext.defaultParallelism, _LARGEST_TASK_MB)
     with (
+        # Rebalancing needs adaptive execution, which a stream with state has switched off.
+        session_setting(spark, "spark.sql.adaptive.enabled", "true"),
         session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", f"{megabytes}m"),
         session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"),
     ):
@@ -182,13 +184,13 @@ class Table:
         if entry and folders and not self.layout.has_folder(entry):
             raise ValueError(f"{self.path} holds data that is not partitioned by {folders[0]}")
         written = Observation()
-        arranged = (
-            rows.hint("rebalance", *folders)
-            .observe(written, F.count(_IS_NEW).alias("rows"))
-            .drop(_IS_NEW)
-            .sortWithinPartitions(*folders, *self.layout.sort_by)
-        )
-        writer = arranged.write.mode(mode).options(**PARTITIONED_WRITE).partitionBy(*folders)
         with _write_task_sizes(rows.sparkSession):
-            writer.parquet(self.path)
+            arranged = (
+                rows.hint("rebalance", *folders)
+                .observe(written, F.count(_IS_NEW).alias("rows"))
+                .drop(_IS_NEW)
+                .sortWithinPartitions(*folders, *self.layout.sort_by)
+            )
+            writer = arranged.write.mode(mode).options(**PARTITIONED_WRITE)
+            writer.partitionBy(*folders).parquet(self.path)
         return written.get["rows"]

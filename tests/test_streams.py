@@ -82,6 +82,7 @@ def test_a_replay_does_not_count_rows_twice_in_the_kpis(spark, view, inbox, deli
     plant.start_shift_kpis(spark, inbox, view).awaitTermination()
     kpis = values(read_shift_kpis(spark, view), "turno", "qtd_registros", "brix_medio")
     assert kpis == [("A", 2, 71.0), ("B", 1, 88.25)]
+    assert len(read_shift_kpis(spark, view).inputFiles()) == 1
 
 
 def test_the_chain_finishes_a_delivery_that_only_reached_raw(spark, at, deliver, crash_after):
