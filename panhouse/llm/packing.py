@@ -26,9 +26,6 @@ SEQUENCE_LENGTH = 4096
 # Ids are stored as bytes: unsigned, 32 bits, little-endian.
 ID_TYPE = np.dtype("<u4")
 
-# The larger a slice, the fewer of its words are distinct.
-_SLICE_BYTES = 40 << 20
-
 
 def _tokenize_partitions(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     spark = docs.sparkSession
@@ -38,7 +35,7 @@ def _tokenize_partitions(docs: DataFrame, tokenizer_path: str, end_id: int) -> D
         encoder, part, total = None, TaskContext.get().partitionId(), 0
         for batch in batches:
             encoder, first = encoder or WordEncoder(definition.value), 0
-            for texts in slices(batch["text"], _SLICE_BYTES):
+            for texts in slices(batch["text"]):
                 bounds, ids = encoder.encode(texts)
                 ids = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False)
                 bounds = bounds + np.arange(len(bounds))
@@ -53,7 +50,8 @@ def _tokenize_partitions(docs: DataFrame, tokenizer_path: str, end_id: int) -> D
                     }
                 )
                 first, total = first + len(texts), total + bounds[-1]
-            pa.default_memory_pool().release_unused()
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     schema = "doc_id long, part long, part_offset long, doc_tokens long, ids binary"

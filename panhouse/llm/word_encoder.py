@@ -1,6 +1,6 @@
 """Token ids of many texts at once, at the cost of encoding their distinct words."""
 
-from itertools import chain
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -11,41 +11,52 @@ from panhouse.llm.batches import Words, slices
 
 _BYTES_PER_CALL = 128 << 10
 _WORDS_PER_RUN = 500
-_SPACING_PROBE = " One  word,\tthen\r\nit's 42\x0b\x0cmore. "
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_WORDS_REMEMBERED = 500_000
+_PROBE = " One  wÖrd,\tthen\r\nit's 42\x0b\x0cMORE. "
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+
+
+def _simplified(words: pa.StringArray) -> pa.StringArray:
+    """Plain words in lower case and apart from their final mark; any other word as it is."""
+    plain = pc.utf8_lower(words)
+    for mark in ".,":
+        plain = pc.replace_substring(plain, mark, f" {mark}")
+    return pc.if_else(pc.match_substring_regex(words, f"^{_LETTERS}[.,]?$"), plain, words)
+
+
+def _strung_together(words: Words, ids: pa.ListArray) -> pa.ListArray:
+    """Each text's ids, given those of each distinct word."""
+    in_order = ids.take(words.codes)
+    return pa.ListArray.from_arrays(in_order.offsets.take(words.bounds), in_order.values)
 
 
 class WordEncoder:
     """Gives exactly the ids of a `tokenizers` definition, without added special tokens.
 
-    Words are encoded by themselves only if white space leaves no trace in the tokenizer's ids. Any
-    other tokenizer gets the whole texts.
+    Words are encoded by themselves only if white space and case leave no trace in the tokenizer's
+    ids. Any other tokenizer gets the whole texts. The first words met, which include the frequent
+    ones, are remembered from call to call.
     """
 
     def __init__(self, definition: bytes):
+        # A task has one core, and every further thread would keep a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        whole, *words = self._each(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()])).to_pylist()
-        self.drops_spaces = whole == list(chain.from_iterable(words))
         vocabulary = self.tokenizer.get_vocab()
-        self.ends_pretoken = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
-            endings = [number for token, number in vocabulary.items() if token.endswith(suffix)]
-            self.ends_pretoken[endings] = True
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.known = pa.array([], pa.string())
+        self.known_ids = self._each(self.known)
+        probe = pa.array([_PROBE])
+        self.goes_by_words = self._by_words(probe) == self._each(probe)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids end to end, after the places where each text starts and the last ends."""
-        if not self.drops_spaces:
-            ids = self._each(texts)
-            return ids.offsets.to_numpy(), ids.values.to_numpy()
-        words = Words.of(texts)
-        is_plain = np.asarray(pc.match_substring_regex(words.distinct, _PLAIN_WORD))
-        plain, others = words.distinct.filter(is_plain), words.distinct.filter(~is_plain)
-        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
-        ids = pa.concat_arrays([self._in_runs(plain), self._each(others)]).take(places)
-        ids = ids.take(words.codes)
-        return ids.offsets.to_numpy()[words.bounds], ids.values.to_numpy()
+        ids = self._by_words(texts) if self.goes_by_words else self._each(texts)
+        return ids.offsets.to_numpy(), ids.values.to_numpy()
 
     def _each(self, texts: pa.StringArray) -> pa.ListArray:
         kind = pa.list_(pa.uint32())
@@ -55,16 +66,30 @@ class WordEncoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], kind))
         return pa.concat_arrays(parts)
 
+    def _by_words(self, texts: pa.StringArray) -> pa.ListArray:
+        words = Words.of(texts)
+        parts = Words.of(_simplified(words.distinct))
+        return _strung_together(words, _strung_together(parts, self._looked_up(parts.distinct)))
+
+    def _looked_up(self, words: pa.StringArray) -> pa.ListArray:
+        places = pc.index_in(words, self.known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), f"^{_LETTERS}$"))
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self.known) + np.arange(len(new))
+        table = pa.concat_arrays([self.known_ids, self._in_runs(plain), self._each(others)])
+        self.known = pa.concat_arrays([self.known, plain, others])[:_WORDS_REMEMBERED]
+        self.known_ids = table[:_WORDS_REMEMBERED]
+        return table.take(places)
+
     def _in_runs(self, plain: pa.StringArray) -> pa.ListArray:
-        """Encode plain words as running text, which halves the cost, and part the ids again.
+        """Encode words of letters as running text, which halves the cost, and part the ids again.
 
-        A word's letters are one pre-token and its final mark another. If the ids do not bear that
-        out, the words are encoded one by one.
+        If the ids do not mark one end for each word, the words are encoded one by one.
         """
         cuts = np.append(np.arange(0, len(plain), _WORDS_PER_RUN), len(plain))
         ids = self._each(pc.binary_join(pa.ListArray.from_arrays(cuts, plain), " ")).values
-        ends = np.append(0, np.flatnonzero(self.ends_pretoken[ids.to_numpy()]) + 1)
-        pretokens = np.append(0, np.cumsum(2 - np.asarray(pc.utf8_is_alpha(plain))))
-        if pretokens[-1] != len(ends) - 1:
+        ends = np.flatnonzero(self.ends_word[ids.to_numpy()]) + 1
+        if len(ends) != len(plain):
             return self._each(plain)
-        return pa.ListArray.from_arrays(ends[pretokens], ids)
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
