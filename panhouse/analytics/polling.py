@@ -41,24 +41,17 @@ def find_late_arrivals(raw: DataFrame, grace: timedelta = timedelta(minutes=5))
 def collapse_retries(raw: DataFrame) -> DataFrame:
     """The last-stored reading of each block and instant, its `copies`, and whether they conflict.
 
-    Retried instants are found on two columns first, so only their rows are shuffled whole.
+    It is one aggregation, so a frozen clock's rows are combined where they are read.
     """
     instant = [BLOCK, TIME]
-    retried = materialize(raw.groupBy(*instant).count().where(F.col("count") > 1).drop("count"))
-    alone = raw.join(retried, instant, "anti").select(
-        *raw.columns, F.lit(1).cast("long").alias("copies"), F.lit(False).alias("conflicting")
+    nulls = sum(F.isnull(name).cast("int") * (1 << bit) for bit, name in enumerate(VALUES))
+    varies = [F.min(value) < F.max(value) for value in (nulls, *VALUES)]
+    collapsed = raw.groupBy(*instant).agg(
+        *(F.max_by(name, "id").alias(name) for name in raw.columns if name not in instant),
+        F.count("*").alias("copies"),
+        F.greatest(*varies).alias("conflicting"),
     )
-    values = F.struct(*VALUES)
-    collapsed = (
-        raw.join(retried, instant, "semi")
-        .groupBy(*instant)
-        .agg(
-            F.max_by(F.struct(*raw.columns), "id").alias("winner"),
-            F.count("*").alias("copies"),
-            (F.min(values) != F.max(values)).alias("conflicting"),
-        )
-    )
-    return alone.unionByName(collapsed.select("winner.*", "copies", "conflicting"))
+    return collapsed.select(*raw.columns, "copies", "conflicting")
 
 
 def _readings_up_to(raw: DataFrame, moments: DataFrame) -> DataFrame:

@@ -6,13 +6,12 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panhouse.functions.clock import interval, period_no
+from panhouse.functions.clock import interval, is_within
 from panhouse.functions.columns import named
-from panhouse.functions.measures import finite, is_finite, sample_deviation
-from panhouse.functions.plant import is_boiling
+from panhouse.functions.measures import finite, is_finite, row_per_sensor, sample_deviation
+from panhouse.functions.plant import MAX_SILENCE, is_boiling
 from panhouse.operators.lookups import join_lookup
 from panhouse.operators.percentiles import exact_percentiles
-from panhouse.operators.runs import RunRule, find_runs
 from panhouse.operators.sensors import aggregate_per_sensor, value_counts
 from panhouse.operators.sequences import SLICE, with_slices
 from panhouse.schemas import BLOCK, MEASURES, READING_ORDER, TIME
@@ -43,56 +42,83 @@ def profile(raw: DataFrame) -> DataFrame:
     return described.join(medians, key, "left").select(*leading, "median_value", deviation)
 
 
-def _suspect_periods(readings: DataFrame) -> DataFrame:
-    """The periods in which a sensor may be frozen, numbered by unbroken `stretch`.
+def _repeats(earlier: Column, later: Column) -> Column:
+    is_same = earlier["value"] == later["value"]
+    return (is_same & is_within(earlier[TIME], later[TIME], MAX_SILENCE)).eqNullSafe(True)
 
-    A run as long as two periods covers a whole one, which then shows a single value or none. So
-    only such periods and their neighbours need to be read value by value.
+
+def _constant_pieces(raw: DataFrame) -> DataFrame:
+    """One row per sensor and run of one value inside a slice, with its `first` and `last` reading.
+
+    All sensors are followed side by side through one shuffle, and only the row that ends a piece is
+    unpivoted. A piece `is_outer` if it opens or closes its slice, and so may go on next door.
     """
+    in_slice = Window.partitionBy(BLOCK, SLICE).orderBy(*READING_ORDER)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+
+    def reading(sensor: str) -> Column:
+        return F.when(is_finite(sensor), F.struct(*READING_ORDER, F.col(sensor).alias("value")))
+
+    neighbours, openings = {}, {}
+    for sensor in MEASURES:
+        own, number = F.col(f"{sensor}_own"), F.col(f"{sensor}_number")
+        for side, look in (("before", "lag"), ("after", "lead")):
+            nearest = F.expr(f"{look}({sensor}_own) IGNORE NULLS")
+            neighbours[f"{sensor}_{side}"] = nearest.over(in_slice)
+        neighbours[f"{sensor}_number"] = F.count(own).over(so_far)
+        opening = F.when(
+            own.isNotNull() & ~_repeats(F.col(f"{sensor}_before"), own),
+            F.struct(own.alias("reading"), number.alias("number")),
+        )
+        openings[f"{sensor}_opening"] = F.last(opening, ignorenulls=True).over(so_far)
 
-    def extremes(sensor: str) -> dict[str, Column]:
-        return {"low": F.min(finite(sensor)), "high": F.max(finite(sensor))}
+    def piece(sensor: str) -> dict[str, Column]:
+        own, after, opening = (F.col(f"{sensor}_{part}") for part in ("own", "after", "opening"))
+        return {
+            "first": opening["reading"],
+            "last": F.when(~_repeats(own, after), own),
+            "readings": F.col(f"{sensor}_number") - opening["number"] + 1,
+            "is_outer": (opening["number"] == 1) | after.isNull(),
+        }
 
-    periods = aggregate_per_sensor(readings, [BLOCK, "period"], extremes).where(F.isnotnull("low"))
-    in_order = Window.partitionBy(BLOCK, "sensor").orderBy("period")
-    around = in_order.rangeBetween(-1, 1)
-    is_lively = (F.col("low") < F.col("high")) | (F.col("high") == 0)
     return (
-        periods.withColumn("cleared", F.count_if(is_lively).over(around) == 3)
-        .withColumn("stretch", F.count_if("cleared").over(in_order))
-        .where(~F.col("cleared"))
-        .select(BLOCK, "period", "sensor", "stretch")
+        with_slices(raw, READING_ORDER)
+        .repartition(BLOCK, SLICE)
+        .withColumns({f"{sensor}_own": reading(sensor) for sensor in MEASURES})
+        .withColumns(neighbours)
+        .withColumns(openings)
+        .select(BLOCK, SLICE, row_per_sensor(piece))
+        .where(F.isnotnull("last"))
     )
 
 
-def _is_unchanged(earlier: Column, later: Column) -> Column:
-    return (earlier["value"] == later["value"]) & (earlier["stretch"] == later["stretch"])
-
-
 def find_stuck(
     raw: DataFrame, shortest: timedelta = timedelta(minutes=30), fewest_readings: int = 5
 ) -> DataFrame:
     """Runs in which a sensor repeats one value. Zero does not count, as idle flows rest there."""
-    readings = with_slices(raw, READING_ORDER).withColumn("period", period_no(TIME, shortest // 2))
-    value = F.coalesce(*(F.when(F.col("sensor") == name, finite(name)) for name in MEASURES))
-    values = (
-        readings.join(materialize(_suspect_periods(readings)), [BLOCK, "period"])
-        .select(BLOCK, "sensor", SLICE, *READING_ORDER, "stretch", value.alias("value"))
-        .where(F.isnotnull("value"))
+    first, last = F.col("first"), F.col("last")
+    is_stuck = (F.col("readings") >= fewest_readings) & (first["value"] != 0)
+    is_stuck &= last[TIME] >= first[TIME] + interval(shortest)
+    # Inner pieces are whole runs and stay in their slice's lane. Outer ones share the null lane.
+    lane = Window.partitionBy(BLOCK, "sensor", "lane").orderBy(first)
+    goes_on = (F.lag(SLICE).over(lane) < F.col(SLICE)) & _repeats(F.lag(last).over(lane), first)
+    runs = (
+        _constant_pieces(raw)
+        .where(F.col("is_outer") | is_stuck)
+        .withColumn("lane", F.when(~F.col("is_outer"), F.col(SLICE)))
+        .withColumn("goes_on", goes_on.eqNullSafe(True))
+        .withColumn("run", F.count_if(~F.col("goes_on")).over(lane))
+        .groupBy(BLOCK, "sensor", "lane", "run")
+        .agg(*named({"first": F.min(first), "last": F.max(last), "readings": F.sum("readings")}))
     )
-    runs = find_runs(values, RunRule([BLOCK, "sensor"], ["value", "stretch"], _is_unchanged))
-    return runs.select(
-        F.col("first.id").alias("first_id"),
+    return runs.where(is_stuck).select(
+        first["id"].alias("first_id"),
         "sensor",
         BLOCK,
-        F.col("first")[TIME].alias("started_at"),
-        F.col("last")[TIME].alias("ended_at"),
-        F.col("first.value").alias("stuck_value"),
+        first[TIME].alias("started_at"),
+        last[TIME].alias("ended_at"),
+        first["value"].alias("stuck_value"),
         "readings",
-    ).where(
-        (F.col("stuck_value") != 0)
-        & (F.col("readings") >= fewest_readings)
-        & (F.col("ended_at") >= F.col("started_at") + interval(shortest))
     )
 
 

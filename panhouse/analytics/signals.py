@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from panhouse.functions.clock import epoch_micros, micros, micros_between, period_of_micros
 from panhouse.functions.measures import is_finite, is_plausible
 from panhouse.functions.plant import MAX_SILENCE
+from panhouse.operators.lookups import join_lookup
 from panhouse.operators.sequences import (
+    ROWS_PER_SLICE,
     SLICE,
     around,
     highest,
@@ -21,9 +23,12 @@ from panhouse.operators.sequences import (
 )
 from panhouse.schemas import BLOCK, READING_ORDER, TIME
 from panhouse.sources.dataset import read_table
+from panhouse.sources.scratch import materialize_and_measure
 
 # The parts that a reading plays in trailing statistics, in the order they take at one instant.
 _ENTERS, _ASKS, _LEAVES = range(3)
+# The readings of a stretch's last period are sent to the next stretch as well.
+_PERIODS_PER_STRETCH = 16
 
 # Time constants per smoothing period. e to this power still fits a double with room to spare, and
 # what lies further back weighs less than a double can resolve.
@@ -54,6 +59,20 @@ def interpolate(raw: DataFrame, measure: str, widest: timedelta = MAX_SILENCE) -
     )
 
 
+def _parts(readings: DataFrame, measure: str, span: timedelta) -> DataFrame:
+    """One row for each part that a reading plays in its stretch, at its `moment` and `period`."""
+    role = F.col("role")
+    moment = epoch_micros(TIME) + F.when(role == _LEAVES, micros(span)).otherwise(0)
+    return (
+        readings.withColumn("role", F.explode(F.lit([_ENTERS, _ASKS, _LEAVES])))
+        .where((role == _ASKS) | is_finite(measure))
+        .withColumns({"moment": moment, "value": F.when(role != _ASKS, F.col(measure))})
+        .where(period_of_micros(F.col("moment"), span * _PERIODS_PER_STRETCH) == F.col(SLICE))
+        .withColumn("period", period_of_micros(F.col("moment"), span))
+        .select("id", BLOCK, TIME, SLICE, "period", "moment", "role", "value")
+    )
+
+
 def trailing_statistics(
     raw: DataFrame, measure: str, span: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
@@ -63,30 +82,48 @@ def trailing_statistics(
     periods of one span. A value enters at its own time and leaves one span later, in the next
     period. What is inside a reading's span has either entered earlier in the reading's period or
     leaves later in it, so two running aggregates give the answer at any polling rate.
+
+    A block's readings are shuffled once, in stretches of some periods, and play their parts only
+    after that. A stretch too crowded for one task is cut into slices instead.
     """
-    role = F.col("role")
-    moment = F.col("moment") + F.when(role == _LEAVES, micros(span)).otherwise(0)
-    entries = (
-        raw.withColumn("moment", epoch_micros(TIME))
-        .withColumn("role", F.explode(F.lit([_ENTERS, _ASKS, _LEAVES])))
-        .where((role == _ASKS) | is_finite(measure))
-        .withColumns({"moment": moment, "value": F.when(role != _ASKS, F.col(measure))})
-        .withColumn("period", period_of_micros(F.col("moment"), span))
-        .select("id", BLOCK, TIME, "period", "moment", "role", "value")
+    stretches = [
+        period_of_micros(epoch_micros(TIME) + later, span * _PERIODS_PER_STRETCH)
+        for later in (0, micros(span))
+    ]
+    readings = raw.select(
+        "id", BLOCK, TIME, measure, F.explode(F.array_distinct(F.array(*stretches))).alias(SLICE)
+    )
+    crowded, found = materialize_and_measure(
+        readings.groupBy(BLOCK, SLICE).count().where(F.col("count") > ROWS_PER_SLICE),
+        stretches=F.count("*"),
     )
+    role, order = F.col("role"), ["moment", "role", "id"]
     folds = {
         "count": total((role != _ASKS).cast("int")),
         "sum": total("value"),
         "min": lowest("value"),
         "max": highest("value"),
     }
-    both = running(
-        entries,
-        [BLOCK, "period"],
-        ["moment", "role", "id"],
-        before={f"new_{name}": fold.only(role == _ENTERS) for name, fold in folds.items()},
-        after={f"old_{name}": fold.only(role == _LEAVES) for name, fold in folds.items()},
-    )
+    entered = {f"new_{name}": fold.only(role == _ENTERS) for name, fold in folds.items()}
+    leaving = {f"old_{name}": fold.only(role == _LEAVES) for name, fold in folds.items()}
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        in_period = Window.partitionBy(BLOCK, SLICE, "period")
+        passed = in_period.rowsBetween(Window.unboundedPreceding, -1)
+        totals = {
+            name: fold.reduce(fold.value).over(passed.orderBy(*map(direction, order)))
+            for some, direction in ((entered, F.asc), (leaving, F.desc))
+            for name, fold in some.items()
+        }
+        return _parts(rows.repartition(BLOCK, SLICE), measure, span).withColumns(totals).drop(SLICE)
+
+    if found.stretches:
+        readings = join_lookup(readings, crowded, [BLOCK, SLICE], "id", "left", found.stretches)
+        parts = _parts(readings.where(F.isnotnull("count")), measure, span).drop(SLICE)
+        in_slices = running(parts, [BLOCK, "period"], order, entered, leaving)
+        both = in_one_task(readings.where(F.isnull("count"))).unionByName(in_slices)
+    else:
+        both = in_one_task(readings)
     inside = {n: fold.combine(F.col(f"new_{n}"), F.col(f"old_{n}")) for n, fold in folds.items()}
     return both.where(role == _ASKS).select(
         "id",

@@ -71,3 +71,15 @@ def test_smoothing_shuffles_the_readings_once(spark, season_dir):
     result = QUERIES["smoothed_brix"](spark, season_dir).where(F.col("smoothed") > 0)
     result.collect()
     assert "ReusedExchange" in steps(plan_of(result))
+
+
+def test_deduplication_takes_one_scan_and_one_exchange(spark, season_dir):
+    found = steps(plan_of(QUERIES["deduplicate_readings"](spark, season_dir)))
+    assert found.count("Scan") == found.count("Exchange") == 1 and "Sort" not in found
+
+
+@pytest.mark.parametrize(("name", "exchanges"), [("rolling_brix", 1), ("stuck_sensors", 2)])
+def test_readings_are_multiplied_only_after_their_one_shuffle(spark, season_dir, name, exchanges):
+    found = steps(plan_of(QUERIES[name](spark, season_dir)))
+    assert (found.count("Scan"), found.count("Exchange")) == (1, exchanges)
+    assert "Generate" in found[found.index("Exchange") :]
