@@ -53,11 +53,13 @@ def consumption(raw: DataFrame) -> DataFrame:
 def consumption_per_batch(raw: DataFrame, poll_blocks: DataFrame) -> DataFrame:
     """Steam and feed of each complete batch, and its steam per cubic metre of the vessel.
 
-    Both steps use the same slices, so the readings are shuffled once.
+    A flow beyond its instrument's range counts as none. Both steps use the same slices, so the
+    readings are shuffled once.
     """
     held = with_hold(with_slices(raw.where(has_known_state()), READING_ORDER))
     hours = F.col("hold") / micros(HOUR)
-    used = {"steam_t": total(_drawn(STEAM) * hours), "feed_m3": total(_drawn(FEED) * hours)}
+    flows = {"steam_t": STEAM, "feed_m3": FEED}
+    used = {name: total(F.zeroifnull(plausible(flow)) * hours) for name, flow in flows.items()}
     batches = find_batches(held, **used).where("is_complete")
     return batches.join(poll_blocks, BLOCK, "left").select(
         F.col("first.id").alias("first_id"),

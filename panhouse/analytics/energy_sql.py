@@ -25,8 +25,10 @@ CONSUMPTION = f"""
     FROM ({_HOURS_HELD}) GROUP BY data, turno, db_number"""
 
 CONSUMPTION_PER_BATCH = f"""
-    SELECT first_id, db_number, grade, started_at, ended_at, {_used("vazao_vapor")} AS steam_t,
-        {_used("vazao_alimentacao")} AS feed_m3, steam_t / nullif(volume_m3, 0) AS steam_per_m3
+    SELECT first_id, db_number, grade, started_at, ended_at,
+        {_quantity("vazao_vapor", "vazao_vapor BETWEEN 0 AND 50")} AS steam_t,
+        {_quantity("vazao_alimentacao", "vazao_alimentacao BETWEEN 0 AND 160")} AS feed_m3,
+        steam_t / nullif(volume_m3, 0) AS steam_per_m3
     FROM ({BATCH_ROWS})
     JOIN (
         SELECT id, {seconds("timestamp_utc", "held_until")} / 3600 AS hours

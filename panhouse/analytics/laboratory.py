@@ -11,6 +11,11 @@ from panhouse.sources.dataset import read_tables
 
 _ANALYSED = ("brix", "pureza")
 
+# A slipped decimal point takes any real laboratory result out of the first range. A probe may be
+# far off, but what lies outside the second is a fault code or a spike.
+CREDIBLE_LAB_BRIX = (10.5, 100)
+CREDIBLE_ONLINE_BRIX = (0, 150)
+
 
 def instrument_errors(samples: DataFrame, raw: DataFrame) -> DataFrame:
     """Every sample, the reading in force when it was drawn, and how far that was off."""
@@ -23,23 +28,29 @@ def instrument_errors(samples: DataFrame, raw: DataFrame) -> DataFrame:
         reading["id"].alias("reading_id"),
         seconds_between(reading[TIME], "sampled_at").alias("age_s"),
         *errors,
+        "brix_lab",
     )
 
 
-def probe_drift(errors: DataFrame, largest_error: float = 10, tolerance: float = 1) -> DataFrame:
-    """Each brix probe's error as a straight line over time, from its `instrument_errors`.
+def probe_drift(errors: DataFrame, tolerance: float = 1) -> DataFrame:
+    """Each sampled brix probe's error as a straight line over time, from its `instrument_errors`.
 
-    Differences beyond `largest_error` are mistyped results or probe faults, not drift, and are left
-    out. A probe `needs_calibration` if its line is off by more than `tolerance` at its last sample.
-    Samples of a single instant give no slope, and their mean error stands for the line.
+    A sample is `set_aside` if either of its two values is missing or not credible, never for the
+    size of the error. A probe `needs_calibration` if its line is off by more than `tolerance` at
+    its last sample, which is unknown without usable samples. Those of a single instant give no
+    slope, and their mean error stands for the line.
     """
-    error, day = F.col("brix_error"), F.col("day")
+    error, day, lab = F.col("brix_error"), F.col("day"), F.col("brix_lab")
+    is_usable = lab.between(*CREDIBLE_LAB_BRIX) & (lab + error).between(*CREDIBLE_ONLINE_BRIX)
+    usable = {name: F.when(is_usable, F.col(name)) for name in ("brix_error", "sampled_at")}
     lines = (
-        errors.where(F.abs(error) <= largest_error)
+        errors.where(F.isnotnull(BLOCK))
+        .withColumns(usable)
         .withColumn("day", epoch_micros("sampled_at") / micros(DAY))
         .groupBy(BLOCK)
         .agg(
-            F.count("*").alias("samples"),
+            F.count(error).alias("samples"),
+            F.count_if(error.isNull()).alias("set_aside"),
             F.max("sampled_at").alias("last_sampled_at"),
             F.avg(error).alias("mean_error"),
             F.when(F.min(day) < F.max(day), F.regr_slope(error, day)).alias("drift_per_day"),
@@ -56,9 +67,10 @@ def lab_asof_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per sample, with the errors of the brix and purity instruments.
     """
-    return instrument_errors(*read_tables(spark, data_dir, "lab_samples", "pan_raw"))
+    samples, raw = read_tables(spark, data_dir, "lab_samples", "pan_raw")
+    return instrument_errors(samples, raw).drop("brix_lab")
 
 
 def brix_probe_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each brix probe drifts away from the laboratory, and which need calibrating."""
-    return probe_drift(lab_asof_match(spark, data_dir))
+    return probe_drift(instrument_errors(*read_tables(spark, data_dir, "lab_samples", "pan_raw")))

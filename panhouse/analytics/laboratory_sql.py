@@ -10,10 +10,15 @@ INSTRUMENT_ERRORS = f"""
     FROM ({MATCHED_SAMPLES})"""
 
 PROBE_DRIFT = f"""
-    SELECT db_number, count(*) AS samples, max(sampled_at) AS last_sampled_at,
+    SELECT db_number, count(brix_error) AS samples, count(*) - count(brix_error) AS set_aside,
+        max(sampled_at) FILTER (usable) AS last_sampled_at,
         avg(brix_error) AS mean_error,
         if(min(day) < max(day), regr_slope(brix_error, day), NULL) AS drift_per_day,
         mean_error + coalesce(drift_per_day, 0) * (max(day) - avg(day)) AS latest_error,
         abs(latest_error) > 1 AS needs_calibration
-    FROM (SELECT *, epoch_us(sampled_at) / 86400e6 AS day FROM ({INSTRUMENT_ERRORS}))
-    WHERE abs(brix_error) <= 10 GROUP BY db_number"""
+    FROM (
+        SELECT *, brix_lab BETWEEN 10.5 AND 100 AND brix BETWEEN 0 AND 150 AS usable,
+            if(usable, brix - brix_lab, NULL) AS brix_error,
+            if(usable, epoch_us(sampled_at) / 86400e6, NULL) AS day
+        FROM ({MATCHED_SAMPLES}))
+    WHERE db_number IS NOT NULL GROUP BY db_number"""

@@ -142,10 +142,10 @@ def impacted_groups(spark: SparkSession, data_dir: str, mark: int | None = None)
     return plan_kpi_run(curated, middle_id(curated) if mark is None else mark)
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The differences between the raw and curated tables, counted per day.
 
     One row per day and status. The ids that need attention are written to a side folder.
     """
     raw, curated = read_tables(spark, data_dir, "pan_raw", "pan_curated")
-    return reconcile(raw, curated, scratch_path(spark, "differences"))
+    return reconcile(raw, curated, store or scratch_path(spark, "differences"))

@@ -10,6 +10,7 @@ from panhouse.functions.columns import named
 from panhouse.functions.names import ISO_DATE
 from panhouse.operators.sequences import around, nearest, running, total
 from panhouse.schemas import BLOCK
+from panhouse.session import session_setting
 from panhouse.sources.dataset import read_table
 from panhouse.sources.scratch import materialize, scratch_path
 
@@ -29,7 +30,7 @@ def _member(name: str, kind: str) -> Column:
 
 
 def parse_logs(logs: DataFrame) -> DataFrame:
-    """One row per log id, with `logged_at`, `level`, `message`, `db_number` and `exception`.
+    """A stored row per log id, with `logged_at`, `level`, `message`, `db_number` and `exception`.
 
     A line is valid if it is one whole JSON object with a string level and message and a real
     timestamp. Any other has nulls in those columns and keeps its text in `invalid_text`.
@@ -52,15 +53,17 @@ def parse_logs(logs: DataFrame) -> DataFrame:
     is_valid = F.col("is_whole") & F.least(*map(F.isnotnull, ("logged_at", "level", "message")))
     fields = {name: F.when(F.col("valid"), F.col(name)) for name in members}
     fields["invalid_text"] = F.when(~F.col("valid"), line)
-    return (
-        logs.withColumn("parsed", F.try_parse_json(marked))
-        .withColumns(unpacked)
-        .withColumns(members)
-        .withColumn("logged_at", parse_timestamp(F.col("logged_at"), _TIMESTAMP))
-        .withColumn("valid", is_valid)
-        .select("log_id", "collector", "valid", *named(fields))
-        .distinct()
-    )
+    # JSON allows a key to be repeated; its last value then counts.
+    with session_setting(logs.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return materialize(
+            logs.withColumn("parsed", F.try_parse_json(marked))
+            .withColumns(unpacked)
+            .withColumns(members)
+            .withColumn("logged_at", parse_timestamp(F.col("logged_at"), _TIMESTAMP))
+            .withColumn("valid", is_valid)
+            .select("log_id", "collector", "valid", *named(fields))
+            .distinct()
+        )
 
 
 def lines_mentioning(logs: DataFrame, *messages: str) -> DataFrame:
@@ -140,10 +143,10 @@ def find_lost_readings(events: DataFrame, delay: timedelta = timedelta(seconds=1
     )
 
 
-def log_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_event_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stored readings and failures per collector, day and block. Invalid lines are quarantined."""
-    events = materialize(parse_logs(read_table(spark, data_dir, "collector_logs")))
-    quarantine_invalid_lines(events, scratch_path(spark, "log-quarantine"))
+    events = parse_logs(read_table(spark, data_dir, "collector_logs"))
+    quarantine_invalid_lines(events, store or scratch_path(spark, "log-quarantine"))
     return count_events(events)
 
 
@@ -154,7 +157,7 @@ def log_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     logs = read_table(spark, data_dir, "collector_logs")
     relevant = lines_mentioning(logs, CONNECTING, CONNECTED, LOOP_FAILED)
-    return find_outages(materialize(parse_logs(relevant)))
+    return find_outages(parse_logs(relevant))
 
 
 def log_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,4 +166,4 @@ def log_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per failed insert. They explain why the log counts more rows than the raw table.
     """
     logs = read_table(spark, data_dir, "collector_logs")
-    return find_lost_readings(materialize(parse_logs(logs)))
+    return find_lost_readings(parse_logs(logs))

@@ -103,10 +103,13 @@ def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return operating_ranges(read_table(spark, data_dir, "pan_raw"))
 
 
-def approx_reporting_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reporting_seconds(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Distinct seconds reported per vessel, daily and overall, from stored daily sketches."""
     raw = read_table(spark, data_dir, "pan_raw")
-    return reporting_seconds(store_daily_sketches(raw, scratch_path(spark, "sketches")).read())
+    sketches = store_daily_sketches(raw, store or scratch_path(spark, "sketches"))
+    return reporting_seconds(sketches.read())
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

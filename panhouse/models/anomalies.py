@@ -85,9 +85,11 @@ def find_anomalies(raw: DataFrame, model_path: str, threshold: float = ANOMALY_S
     )
 
 
-def multivariate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def multivariate_anomalies(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Learn each vessel's normal mix of four measures per state, and list what breaks it."""
     raw = read_table(spark, data_dir, "pan_raw")
-    model_path = scratch_path(spark, "normal-operation")
+    model_path = store or scratch_path(spark, "normal-operation")
     fit_normal_operation(raw, model_path)
     return find_anomalies(raw, model_path)

@@ -80,14 +80,14 @@ def predict_time_remaining(readings: DataFrame, model_path: str) -> DataFrame:
 
 
 def batch_time_remaining(
-    spark: SparkSession, data_dir: str, cutoff: date = SEASON_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date = SEASON_CUTOFF, store: str | None = None
 ) -> DataFrame:
     """The minutes that each running batch still needs, predicted at every reading.
 
     The model learns from batches that end before the cutoff and predicts those that start later.
     """
     progress = materialize(batch_progress(read_table(spark, data_dir, "pan_raw")))
-    model_path = scratch_path(spark, "batch-time")
+    model_path = store or scratch_path(spark, "batch-time")
     train_time_remaining(progress.where(F.col("ended_at") < timestamp(cutoff)), model_path)
     later = progress.where(F.col("started_at") >= timestamp(cutoff))
     predicted = predict_time_remaining(later, model_path)

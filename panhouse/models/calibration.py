@@ -25,7 +25,6 @@ PROBE_RANGE = (50, 100)
 # reweighted least squares, which never overshoots; towards 0 it becomes Newton's method.
 _DAMPINGS = (1.0, 0.3, 0.1, 0.03, 0.01, 1e-3, 1e-4, 1e-6, 1e-9)
 _SETTLED = 1e-11
-_MAX_PASSES = 100
 
 
 def calibration_pairs(samples: DataFrame, raw: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def _stepped_line(damping: Column) -> Column:
     )
 
 
-def fit_huber_lines(pairs: DataFrame, fewest_pairs: int = 5) -> DataFrame:
+def fit_huber_lines(pairs: DataFrame, fewest_pairs: int = 5, max_passes: int = 100) -> DataFrame:
     """The line of least Huber loss for every block with enough pairs and two online values."""
     pairs = materialize(pairs)
     first_trials = (
@@ -93,7 +92,7 @@ def fit_huber_lines(pairs: DataFrame, fewest_pairs: int = 5) -> DataFrame:
     )
     fits, found = materialize_and_measure(first_trials, moving=F.count("*"))
     settled = []
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         best, found = materialize_and_measure(
             _best_trials(pairs, fits, found.moving), moving=F.count_if(improved)
         )
@@ -104,7 +103,10 @@ def fit_huber_lines(pairs: DataFrame, fewest_pairs: int = 5) -> DataFrame:
             return lines.select(BLOCK, "pairs", "slope", intercept.alias("intercept"), "loss")
         moving = best.where(improved).withColumns({"last_loss": F.col("loss"), "trials": trials})
         fits = moving.select(*fits.columns)
-    raise ArithmeticError(f"the calibration did not settle in {_MAX_PASSES} passes")
+    blocks = [block for (block,) in fits.select(BLOCK).orderBy(BLOCK).take(20)]
+    raise ArithmeticError(
+        f"{found.moving} blocks did not settle in {max_passes} passes, among them {blocks}"
+    )
 
 
 def robust_brix_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

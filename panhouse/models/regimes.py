@@ -86,20 +86,23 @@ def _merged(clusters: list[Row], count: int) -> list[Point]:
 
 
 def _settled(
-    points: DataFrame, centres: Sequence[Point], unsettled: float
+    points: DataFrame, centres: Sequence[Point], unsettled: float, max_passes: int
 ) -> tuple[Sequence[Point], Sequence[Point]]:
     """Lloyd's method: seeds, and their regimes' centres, which disagree on few of the points."""
     seeds = None
-    while True:
+    for _ in range(max_passes):
         moves = _nearest(centres) != _nearest(seeds) if seeds else F.lit(True)
         moved = F.sum(F.when(moves, F.col("weight")).otherwise(0)).alias("moved")
         clusters = _clusters(points, _nearest(centres), moved)
         if seeds and sum(c.moved for c in clusters) <= unsettled * sum(c.weight for c in clusters):
             return seeds, centres
         seeds, centres = [centres[c.regime] for c in clusters], [c.mean for c in clusters]
+    raise ArithmeticError(f"the regimes did not settle in {max_passes} passes")
 
 
-def _centres_of_cells(points: DataFrame, count: int, unsettled: float) -> Sequence[Point]:
+def _centres_of_cells(
+    points: DataFrame, count: int, unsettled: float, max_passes: int
+) -> Sequence[Point]:
     """Too many clusters are found and then merged, so that stray cells cannot claim a regime."""
     grid = [F.floor(F.col(name) * _CELLS_PER_DEVIATION) for name in SENSORS]
     means = [F.round(F.avg(name), 9).alias(name) for name in SENSORS]
@@ -112,10 +115,12 @@ def _centres_of_cells(points: DataFrame, count: int, unsettled: float) -> Sequen
         vectors = cells.withColumn("features", array_to_vector(F.array(*SENSORS)))
         search = KMeans(k=count * _TRIALS_PER_REGIME, weightCol="weight", maxIter=2, seed=0)
         trials = _clusters(search.fit(vectors).transform(vectors), F.col("prediction"))
-        return _settled(cells, _merged(trials, count), unsettled)[1]
+        return _settled(cells, _merged(trials, count), unsettled, max_passes)[1]
 
 
-def fit_regimes(raw: DataFrame, model_path: str, count: int = 6, unsettled: float = 0.01) -> None:
+def fit_regimes(
+    raw: DataFrame, model_path: str, count: int = 6, unsettled: float = 0.01, max_passes: int = 100
+) -> None:
     """Store regimes in which at most the `unsettled` share of readings is nearer another centre."""
     deviations = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in SENSORS]
     size, means, scales = _usable(raw).agg(
@@ -125,7 +130,8 @@ def fit_regimes(raw: DataFrame, model_path: str, count: int = 6, unsettled: floa
     ).first()
     points = _standardised(raw, means, scales).withColumn("weight", F.lit(1))
     if size:
-        seeds, centres = _settled(points, _centres_of_cells(points, count, unsettled), unsettled)
+        centres = _centres_of_cells(points, count, unsettled, max_passes)
+        seeds, centres = _settled(points, centres, unsettled, max_passes)
     else:
         seeds = centres = [[0.0] * len(SENSORS)]
     save_card(raw.sparkSession, model_path, **asdict(Regimes(means, scales, seeds, centres)))
@@ -142,12 +148,12 @@ def assign_regimes(raw: DataFrame, model_path: str) -> DataFrame:
     )
 
 
-def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def operating_regimes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The readings clustered into six operating regimes, a check on the state codes.
 
     One row per plausible reading, with its distance from its regime's centre.
     """
     raw = read_table(spark, data_dir, "pan_raw")
-    model_path = scratch_path(spark, "regimes")
+    model_path = store or scratch_path(spark, "regimes")
     fit_regimes(raw, model_path)
     return assign_regimes(raw, model_path)

@@ -20,8 +20,6 @@ from panhouse.sources.scratch import materialize, scratch_path
 NOMINAL_BRIX = 80.0
 
 _SENSORS = [name for name in MEASURES if name != "brix"]
-# A slipped decimal point is off by a factor of ten; real results lie well within this one.
-_TYPO_FACTOR = 3
 
 
 def match_samples(samples: DataFrame, raw: DataFrame) -> DataFrame:
@@ -34,13 +32,18 @@ def _inputs() -> dict[str, Column]:
     return {BLOCK: F.col(BLOCK), STATE: F.col(STATE)} | {name: plausible(name) for name in _SENSORS}
 
 
-def train_soft_sensor(matched: DataFrame, model_path: str) -> None:
-    """Fit a random forest to the matched samples' laboratory brix, leaving out mistyped results."""
+def train_soft_sensor(matched: DataFrame, model_path: str, fence: float = 3.0) -> None:
+    """Fit a random forest to every finite laboratory brix of the matched samples.
+
+    A result more than `fence` interquartile ranges outside the quartiles counts as if it lay on
+    that fence, which bounds the pull of a slipped decimal point.
+    """
     labelled = matched.where(is_finite("brix_lab"))
-    usual = labelled.select(F.percentile_approx("brix_lab", 0.5)).scalar()
-    credible = labelled.where(F.col("brix_lab").between(usual / _TYPO_FACTOR, usual * _TYPO_FACTOR))
+    low, high = labelled.select(F.percentile_approx("brix_lab", [0.25, 0.75])).first()[0] or (0, 0)
+    reach = fence * (high - low)
+    label = F.least(F.greatest("brix_lab", F.lit(low - reach)), F.lit(high + reach))
     inputs = _inputs()
-    examples = credible.select("sample_id", *named(inputs), F.col("brix_lab").alias("label"))
+    examples = labelled.select("sample_id", *named(inputs), label.alias("label"))
     forest = RandomForestRegressor(
         numTrees=10, maxDepth=7, minInstancesPerNode=3, featureSubsetStrategy="0.7", seed=0
     )
@@ -54,14 +57,16 @@ def estimate_brix(readings: DataFrame, model_path: str) -> DataFrame:
     return predicted.withColumn("predicted_brix", estimate).drop("prediction")
 
 
-def brix_soft_sensor(spark: SparkSession, data_dir: str, cutoff: date = SEASON_CUTOFF) -> DataFrame:
+def brix_soft_sensor(
+    spark: SparkSession, data_dir: str, cutoff: date = SEASON_CUTOFF, store: str | None = None
+) -> DataFrame:
     """Laboratory brix estimated without the brix probe, beside the real result.
 
     The model learns from the samples before the cutoff and estimates those from then on.
     """
     matched = materialize(match_samples(*read_tables(spark, data_dir, "lab_samples", "pan_raw")))
     is_earlier = F.col("sampled_at") < timestamp(cutoff)
-    model_path = scratch_path(spark, "soft-sensor")
+    model_path = store or scratch_path(spark, "soft-sensor")
     train_soft_sensor(matched.where(is_earlier), model_path)
     return estimate_brix(matched.where(~is_earlier), model_path).select(
         "sample_id", BLOCK, F.col("id").alias("reading_id"), "brix_lab", "predicted_brix"

@@ -44,14 +44,16 @@ def classify_states(raw: DataFrame, model_path: str) -> DataFrame:
     return predicted.select(*raw.columns, F.col("prediction").cast("int").alias("predicted_state"))
 
 
-def state_classifier(spark: SparkSession, data_dir: str, cutoff: date = SEASON_CUTOFF) -> DataFrame:
+def state_classifier(
+    spark: SparkSession, data_dir: str, cutoff: date = SEASON_CUTOFF, store: str | None = None
+) -> DataFrame:
     """The batch state told from the measures, to fill in missing and invalid codes.
 
     The model learns from the labelled readings before the cutoff and classifies all others.
     """
     raw = read_table(spark, data_dir, "pan_raw")
     is_training = has_known_state() & (F.col(TIME) < timestamp(cutoff))
-    model_path = scratch_path(spark, "state-classifier")
+    model_path = store or scratch_path(spark, "state-classifier")
     train_state_classifier(raw.where(is_training), model_path)
     classified = classify_states(raw.where(~is_training), model_path)
     return classified.select("id", BLOCK, STATE, "predicted_state")

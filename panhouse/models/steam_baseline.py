@@ -84,12 +84,12 @@ def compare_with_baseline(growth: DataFrame, model_path: str) -> DataFrame:
     )
 
 
-def steam_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def steam_baseline_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each vessel's daily steam flow against its fitted baseline, to reveal fouling.
 
     One row per vessel and day. The baseline is fitted on all of the vessel's growth readings.
     """
     growth = growth_readings(read_table(spark, data_dir, "pan_raw"))
-    model_path = scratch_path(spark, "steam-baseline")
+    model_path = store or scratch_path(spark, "steam-baseline")
     fit_steam_baseline(growth, model_path)
     return compare_with_baseline(growth, model_path)

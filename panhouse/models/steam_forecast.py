@@ -87,7 +87,7 @@ def forecast_next_hour(demand: DataFrame, model_path: str) -> DataFrame:
 
 
 def steam_demand_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = SEASON_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: date = SEASON_CUTOFF, store: str | None = None
 ) -> DataFrame:
     """Each vessel's steam flow forecast one hour ahead, beside what really happened.
 
@@ -95,7 +95,7 @@ def steam_demand_forecast(
     """
     demand = materialize(hourly_demand(read_table(spark, data_dir, "pan_raw")))
     is_earlier = F.col("hour_start") < timestamp(cutoff)
-    model_path = scratch_path(spark, "steam-forecast")
+    model_path = store or scratch_path(spark, "steam-forecast")
     train_steam_forecast(demand.where(is_earlier), model_path)
     later = demand.where(~is_earlier).drop("closing")
     return later.join(forecast_next_hour(demand, model_path), _HOUR_KEY)

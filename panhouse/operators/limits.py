@@ -1,5 +1,7 @@
 """Checking measures against the alarm limits of their vessel and batch state."""
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,17 @@ from panhouse.operators.sensors import column_per_sensor
 from panhouse.schemas import BLOCK, MEASURES, STATE, TIME
 
 
-def with_limits(readings: DataFrame, limits: DataFrame) -> DataFrame:
-    """The readings that have limits, with SENSOR_low and SENSOR_high columns; null is no limit.
+def with_limits(
+    readings: DataFrame, limits: DataFrame, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """The readings that have limits, or all, with SENSOR_low and SENSOR_high; null is no limit.
 
     The limits are turned into one row per block and state, so the join does not multiply readings.
     """
     terms = {side: without_nan(f"{side}_limit") for side in ("low", "high")}
     terms["listed"] = F.lit(True)
     by_state = column_per_sensor(limits.withColumns(terms), [BLOCK, STATE], list(terms))
-    return join_lookup(readings, by_state, [BLOCK, STATE], spread_by="id")
+    return join_lookup(readings, by_state, [BLOCK, STATE], spread_by="id", how=how)
 
 
 def excess(sensor: str) -> Column:

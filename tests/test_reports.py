@@ -4,10 +4,33 @@ import json
 import math
 from datetime import time, timedelta
 
-from panhouse.analytics import energy, kpis, laboratory, loads, logs, polling, signals
-from panhouse.schemas import COLLECTOR_LOGS, CURATED, LAB_SAMPLES, POLL_BLOCKS, RAW
+import pytest
+
+from panhouse.analytics import (
+    alarms,
+    batches,
+    energy,
+    kpis,
+    laboratory,
+    loads,
+    logs,
+    polling,
+    quality,
+    resampling,
+    signals,
+    vacuum,
+)
+from panhouse.schemas import (
+    COLLECTOR_LOGS,
+    CURATED,
+    LAB_SAMPLES,
+    POLL_BLOCKS,
+    RAW,
+    SENSOR_LIMITS,
+    SILVER,
+)
 from tests.comparison import assert_same_rows
-from tests.rows import curated_row, day, moment, reading, table, values
+from tests.rows import curated_row, day, moment, reading, silver_row, table, values
 
 HALF_HOURS = [moment(clock) for clock in ("07:00", "07:30", "08:00")]
 
@@ -96,3 +119,135 @@ def test_only_whole_json_objects_are_valid_log_lines(spark, tmp_path):
     path = str(tmp_path / "quarantine")
     logs.quarantine_invalid_lines(events, path)
     assert values(spark.read.parquet(path), "log_id", "line_text") == list(enumerate(invalid))
+
+
+def log_lines(spark, *lines: str):
+    rows = [{"log_id": n, "collector": "a", "line_text": line} for n, line in enumerate(lines)]
+    return logs.parse_logs(table(spark, COLLECTOR_LOGS, rows))
+
+
+def test_a_repeated_key_does_not_spoil_a_log_line(spark):
+    line = '{"timestamp":"2026-05-01T07:00:00","level":"info","message":"m",'
+    line += '"extra":{"db":1,"db":2}}'
+    assert values(log_lines(spark, line), "valid", "db_number") == [(True, 2)]
+
+
+def test_an_outage_lasts_from_its_first_failure_to_the_next_connection(spark):
+    messages = ["connecting", "loop failed"] * 2 + ["connected", "loop failed"]
+    lines = [
+        json.dumps({"timestamp": f"2026-05-01T07:00:{n}0", "level": "info", "message": message})
+        for n, message in enumerate(messages)
+    ]
+    found = logs.find_outages(log_lines(spark, *lines))
+    columns = ("first_log_id", "duration_s", "failures", "attempts")
+    assert values(found, *columns) == [(1, 30.0, 2, 1), (5, None, 1, 0)]
+
+
+def test_probes_that_are_always_or_suddenly_far_off_need_calibration(spark):
+    online = {101: [92, 92, 92], 102: [80, 80, 92], 103: [80, 80, 80], 104: [-999] * 3}
+    taken = [(block * 10 + n, block, n) for block in online for n in range(3)]
+    raw = [reading(i, moment(days=n), block, brix=float(online[block][n])) for i, block, n in taken]
+    samples = [
+        {"sample_id": i, "db_number": block, "sampled_at": moment(days=n)}
+        | {"brix_lab": 8.0 if i == 1032 else 80.0}
+        for i, block, n in taken
+    ]
+    tables = table(spark, LAB_SAMPLES, samples), table(spark, RAW, raw)
+    found = laboratory.probe_drift(laboratory.instrument_errors(*tables))
+    assert_same_rows(
+        values(found, "db_number", "set_aside", "latest_error", "needs_calibration"),
+        [(101, 0, 12.0, True), (102, 0, 10.0, True), (103, 1, 0.0, False), (104, 3, None, None)],
+    )
+
+
+@pytest.fixture
+def one_batch(spark):
+    course = [("07:00", 1, 10.0), ("07:30", 2, 20.0), ("07:45", 2, 900.0), ("08:00", 3, 4.0)]
+    course += [("08:15", 6, 0.0), ("08:25", 7, 8.0)]
+    rows = [
+        reading(n, moment(clock), estado_batelada=state, vazao_vapor=steam)
+        for n, (clock, state, steam) in enumerate(course)
+    ]
+    return table(spark, RAW, rows)
+
+
+@pytest.fixture
+def one_pan(spark):
+    return table(spark, POLL_BLOCKS, [{"db_number": 101, "grade": "first", "volume_m3": 44.0}])
+
+
+def test_a_batch_uses_its_flows_for_as_long_as_they_hold_less_spikes(one_batch, one_pan):
+    found = energy.consumption_per_batch(one_batch, one_pan)
+    assert_same_rows(values(found, "steam_t", "feed_m3", "steam_per_m3"), [(11.0, 42.5, 0.25)])
+
+
+def test_only_phases_that_hand_over_to_the_next_state_are_timed(one_batch, one_pan):
+    found = batches.usual_durations(batches.find_phases(one_batch), one_pan)
+    assert values(found, "estado_batelada", "minutes_p50") == [(1, 30.0), (2, 30.0), (6, 10.0)]
+
+
+def test_a_quality_record_has_the_last_result_and_the_broken_limits(spark, one_batch):
+    limit = {"db_number": 101, "estado_batelada": 2, "sensor": "vazao_vapor", "high_limit": 30.0}
+    results = [("07:00", 70.0, 80.0), ("08:15", 91.0, None), ("08:15", None, 90.0)]
+    results += [("08:16", 1.0, 1.0)]
+    samples = [
+        dict(zip(LAB_SAMPLES.names, (n, 101, moment(clock), brix, purity), strict=True))
+        for n, (clock, brix, purity) in enumerate(results)
+    ]
+    (record,) = quality.quality_records(
+        one_batch, table(spark, LAB_SAMPLES, samples), table(spark, SENSOR_LIMITS, [limit])
+    ).collect()
+    assert record[4:] == (True, 3, 91.0, 85.0, 2, 1, "vazao_vapor", "deviating")
+
+
+def test_back_to_back_flooded_intervals_are_one_flood(spark):
+    failing = {"07:00": (101, 102, 103), "07:19": (102, 103, 104), "07:20": (101, 102)}
+    rows = [reading(block, moment(clock), block) for clock in failing for block in failing[clock]]
+    limit = {"estado_batelada": 3, "sensor": "brix", "high_limit": 80.0}
+    limits = table(spark, SENSOR_LIMITS, [limit | {"db_number": n} for n in range(101, 105)])
+    found = alarms.find_floods(table(spark, RAW, rows), limits)
+    assert found.collect() == [(1, "brix", moment("07:00"), moment("07:20"), 3, 4, 6)]
+
+
+def test_the_grid_carries_a_good_value_for_half_an_hour(spark):
+    rows = [reading(1, moment("07:00"), brix=80.0), reading(2, moment("07:06"), brix=math.nan)]
+    grid = values(resampling.carry_to_grid(table(spark, RAW, rows)), "grid_time", "brix")
+    expected = [*((minute, 80.0) for minute in range(0, 31, 5)), (35, None)]
+    assert [(at.minute, brix) for at, brix in grid] == expected
+
+
+def test_a_hold_is_cut_at_the_hour_and_weighs_by_its_length(spark):
+    course = [("07:40", 60.0), ("07:45", 80.0), ("08:10", 99.0)]
+    rows = [reading(n, moment(clock), brix=brix) for n, (clock, brix) in enumerate(course)]
+    found = resampling.weigh_by_time(table(spark, RAW, rows)).where("sensor = 'brix'")
+    assert_same_rows(values(found, "covered_s", "weighted_mean"), [(600.0, 80.0), (1200.0, 75.0)])
+
+
+def test_the_history_takes_each_reading_from_one_layer(spark):
+    silver = [silver_row(-1, id_raw=1, brix=60.0)] * 2 + [silver_row(id_raw=2, brix=0.0)]
+    raw = [reading(2, brix=0.0), reading(3, brix=80.0)]
+    found = kpis.weekly_history(
+        table(spark, SILVER, silver),
+        table(spark, CURATED, [curated_row(2, brix=70.0)]),
+        table(spark, RAW, raw),
+    )
+    assert found.collect() == [(day(-4), 1, 1, 1, 1, 2, 70.0)]
+
+
+def test_the_cumulative_sum_starts_again_after_an_alarm(spark):
+    levels = [-0.81, -0.81, -0.81, -0.69, -0.69, -0.69]
+    rows = [reading(n, moment(f"0{n}:00"), pressao_vacuo=level) for n, level in enumerate(levels)]
+    found = vacuum.drift_cusum(vacuum.hourly_vacuum(table(spark, RAW, rows)))
+    _, sums, alarmed = zip(*values(found, "hour_start", "cusum", "alarm"), strict=True)
+    assert sums == pytest.approx([0, 0, 0, 0.055, 0.11, 0.055])
+    assert alarmed == (False, False, False, False, True, False)
+
+
+@pytest.mark.parametrize("rows_per_task", [1_000, 3])
+def test_trailing_statistics_span_stretches_and_a_frozen_clock(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(signals, "ROWS_PER_SLICE", rows_per_task)
+    course = [("07:40", 10.0), *(("08:10", brix) for brix in (20.0, None, 60.0)), ("08:11", 40.0)]
+    rows = [reading(n, moment(clock), brix=brix) for n, (clock, brix) in enumerate(course)]
+    found = signals.trailing_statistics(table(spark, RAW, rows), "brix")
+    expected = [(0, 1, 10.0), (1, 3, 30.0), (2, 3, 30.0), (3, 3, 30.0), (4, 3, 40.0)]
+    assert values(found, "id", "brix_count", "brix_mean") == expected
