@@ -4,7 +4,7 @@
 times that fall in a daylight-saving gap. These expressions use interval arithmetic instead.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -18,6 +18,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 DateBound = date | str | None
+# Some days, among which None stands for what has no date; or None for no restriction.
+Days = Collection[date | None] | None
 
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
@@ -132,3 +134,9 @@ def on_days(column: str, days: Iterable[date | None]) -> Column:
     literals = ", ".join(f"DATE'{day}'" for day in sorted(wanted - {None}))
     listed = F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
     return listed | F.isnull(column) if None in wanted else listed
+
+
+def is_chosen_day(column: str, start: DateBound, end: DateBound, days: Days) -> Column:
+    """Whether a date column lies in the range and, if days are listed, on one of them."""
+    inside = in_date_range(column, start, end)
+    return inside if days is None else inside & on_days(column, days)

@@ -1,11 +1,11 @@
 """Curation: giving raw readings their date, time, shift and plant-wide vessel number."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from panhouse.functions.clock import date_of, time_of_day
+from panhouse.functions.clock import date_of, distinct_days, time_of_day
 from panhouse.functions.plant import SHIFTS, ShiftTable, shift_of, with_line_offset
-from panhouse.operators.sequences import nth_lowest
+from panhouse.operators.sequences import nth_lowest, with_row_numbers
 from panhouse.schemas import TIME, VALUES
 
 BATCH_SIZE = 120_000
@@ -46,3 +46,25 @@ def next_batch(raw: DataFrame, mark: int, size: int | None) -> tuple[DataFrame,
     last = nth_lowest(pending, "id", size)
     next_mark = mark if last is None else last
     return pending.where(F.col("id") <= next_mark), next_mark
+
+
+def plan_batches(raw: DataFrame, mark: int, size: int | None, most: int | None) -> list[Row]:
+    """The `last_id` and the `days` of each batch above the mark, or of the first `most`, in order.
+
+    All batches are found at once, from the ids and times alone. Each row stands for one write.
+    """
+    if size is not None and size < 1:
+        raise ValueError(f"the batch size must be positive or None, not {size}")
+    if most == 0:
+        return []
+    pending = raw.where(F.col("id") > mark)
+    if size and most:
+        pending, _ = next_batch(raw, mark, size * most)
+    pending = pending.select("id", date_of(TIME).alias("data"))
+    extent = [F.max("id").alias("last_id"), distinct_days("data").alias("days")]
+    whole = pending.agg(*extent, F.count("*").alias("rows")).first()
+    if size is None or whole.rows <= size:
+        return [whole] if whole.rows else []
+    numbered = with_row_numbers(pending, ["id"], "row_no")
+    batches = numbered.groupBy(F.ceil(F.col("row_no") / size)).agg(*extent)
+    return sorted(batches.collect(), key=lambda batch: batch.last_id)

@@ -76,6 +76,13 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def sorted_out(parsed: DataFrame) -> DataFrame:
+    """What is worth keeping of parsed lines: only the rejected ones keep their key and text."""
+    is_rejected = F.isnotnull("reason")
+    evidence = {name: F.when(is_rejected, F.col(name)) for name in SILVER_REJECTS.names}
+    return parsed.select(*SILVER.names, "file_date", *named(evidence))
+
+
 def accepted_readings(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are silver readings, repeats included."""
     return parsed.where(F.isnull("reason")).select(*SILVER.names, "file_date")

@@ -6,16 +6,21 @@ it has no limit on their number or size, and objects that share a name stay apar
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panhouse.functions.clock import DateBound, distinct_days, in_date_range, on_days
+from panhouse.functions.clock import DateBound, Days, distinct_days, is_chosen_day, on_days
 from panhouse.functions.names import LANDING_PREFIX, base_name, date_in_name, is_landed
 from panhouse.schemas import BRONZE, OBJECT_LINES, conform
 from panhouse.sources import files, layers
 from panhouse.sources.dataset import read_table
-from panhouse.sources.objects import read_object_lines
-from panhouse.sources.scratch import materialize_and_measure, scratch_path, scratch_scope
+from panhouse.sources.objects import Objects, open_objects
+from panhouse.sources.scratch import (
+    materialize,
+    materialize_and_measure,
+    scratch_path,
+    scratch_scope,
+)
 from panhouse.sources.tables import Source, Table, read_source
 
 
@@ -41,18 +46,27 @@ def bronze_lines(lines: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
     )
 
 
-def read_bronze(
-    spark: SparkSession, bronze: Source, start: DateBound = None, end: DateBound = None
-) -> DataFrame:
-    """The bronze lines of all files, or of those named for a range of days.
+def read_bronze(spark: SparkSession, bronze: Source, wanted: Column) -> DataFrame:
+    """The bronze lines of the files whose `file_date` is wanted.
 
     Other tools keep bronze as plain copies of the CSV files. A folder of those is read as well.
     """
     entry = None if isinstance(bronze, DataFrame) else files.first_entry(spark, bronze)
     if entry and not layers.BRONZE.has_folder(entry):
-        return bronze_lines(read_object_lines(spark, bronze, "", start, end), prefix="")
-    lines = read_source(spark, bronze, BRONZE, "bronze")
-    return lines.where(in_date_range("file_date", start, end))
+        with open_objects(spark, bronze, "", wanted) as objects:
+            return materialize(bronze_lines(objects.lines, prefix=""))
+    return read_source(spark, bronze, BRONZE, "bronze").where(wanted)
+
+
+def _objects_in_table(store: DataFrame, prefix: str, wanted: Column) -> Objects:
+    lines = bronze_lines(conform(store, OBJECT_LINES, "object line"), prefix).where(wanted)
+    sizes, found = materialize_and_measure(
+        lines.groupBy("object_key").agg(F.count_if(F.col("line_no") > 0).alias("lines")),
+        objects=F.count("*"),
+        lines=F.zeroifnull(F.sum("lines")),
+        days=distinct_days(date_in_name(base_name("object_key"))),
+    )
+    return Objects(lines, sizes.select("object_key"), found.objects, found.lines, found.days)
 
 
 def land_objects(
@@ -62,27 +76,28 @@ def land_objects(
     prefix: str = LANDING_PREFIX,
     start: DateBound = None,
     end: DateBound = None,
+    days: Days = None,
 ) -> BronzeReport:
     """Land the store's CSV objects under the prefix, each in place of its earlier copy.
 
-    The store is a folder of files, or a table of their lines. With a date range, only files named
-    for those days land.
+    The store is a folder of files, or a table of their lines. Empty files land too, as do those
+    whose names start with _ or a dot. With a date range or a list of days, only files named for
+    those days land.
     """
+    wanted = is_chosen_day("file_date", start, end, days)
+    bronze = Table(spark, bronze_path, layers.BRONZE)
+
+    def land(objects: Objects) -> BronzeReport:
+        if objects.count:
+            lines = bronze_lines(objects.lines, prefix)
+            bronze.upsert(lines, objects.keys, on_days("file_date", objects.days))
+        return BronzeReport(objects.count, objects.line_count)
+
     with scratch_scope(spark):
-        if not isinstance(store, DataFrame):
-            store = read_object_lines(spark, store, prefix, start, end)
-        lines = bronze_lines(conform(store, OBJECT_LINES, "object line"), prefix)
-        lines = lines.where(in_date_range("file_date", start, end))
-        objects, found = materialize_and_measure(
-            lines.groupBy("object_key").agg(F.count_if(F.col("line_no") > 0).alias("lines")),
-            objects=F.count("*"),
-            lines=F.zeroifnull(F.sum("lines")),
-            days=distinct_days(date_in_name(base_name("object_key"))),
-        )
-        if found.objects:
-            table = Table(spark, bronze_path, layers.BRONZE)
-            table.upsert(lines, objects.select("object_key"), on_days("file_date", found.days))
-    return BronzeReport(found.objects, found.lines)
+        if isinstance(store, DataFrame):
+            return land(_objects_in_table(store, prefix, wanted))
+        with open_objects(spark, store, prefix, wanted) as objects:
+            return land(objects)
 
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,20 @@
     frames -> raw -> curated -> shift KPIs
                         '-> daily CSV -> bronze -> silver -> gold
 
-Every stage can be repeated, so a chain that stopped anywhere is resumed by running it again.
+Every stage can be repeated, so a chain that stopped anywhere is resumed by running it again. The
+stages after curation each find the days on which their input has changed, and touch no others.
 """
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panhouse.functions.clock import DateBound, date_of
+from panhouse.functions.clock import DateBound, Days, date_of
 from panhouse.functions.columns import named
 from panhouse.functions.names import EXPORT_FOLDER, LANDING_PREFIX
 from panhouse.operators.curation import curate, loadable
@@ -27,14 +28,21 @@ from panhouse.plans.curation import load_curated
 from panhouse.plans.export import export_days
 from panhouse.plans.gold import last_loaded_day, load_gold, reload_gold
 from panhouse.plans.ingest import ingest_frames
-from panhouse.plans.shift_kpis import load_shift_kpis, read_shift_kpis
+from panhouse.plans.shift_kpis import (
+    KpiReport,
+    correct_shift_kpis,
+    load_shift_kpis,
+    read_shift_kpis,
+)
 from panhouse.plans.silver import load_silver
 from panhouse.sources import files, layers
+from panhouse.sources.changes import Versions, changed_days, table_versions, versions_by
 from panhouse.sources.daily_csv import read_daily_csv
 from panhouse.sources.dataset import table_path
 from panhouse.sources.layers import Locations
+from panhouse.sources.objects import list_objects
 from panhouse.sources.scratch import materialize, scratch_path
-from panhouse.sources.tables import Layout, Table
+from panhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -45,51 +53,98 @@ STAGES = PLANT_STAGES + LAKE_STAGES
 
 @dataclass(frozen=True)
 class ChainOptions:
-    """Settings of the stages. With `start` or `end`, the lake stages refresh only those days."""
+    """Settings of the stages.
+
+    `prefix` is the folder of the export store that the export writes and bronze lands. With `start`
+    or `end`, the lake stages write all of those days anew, changed or not.
+    """
 
     numbering: Numbering = "plant"
     batch_size: int | None = None
     group_cap: int | None = GROUP_CAP
     processed_at: datetime | None = None
-    prefix: str = LANDING_PREFIX
+    prefix: str | None = None
     start: DateBound = None
     end: DateBound = None
-    lookback_days: int = 1
     strict: bool = False
 
+    @property
+    def export_folder(self) -> str:
+        """Where in the store the days are exported to."""
+        return f"{self.prefix.strip('/')}/" if self.prefix else EXPORT_FOLDER
+
+    @property
+    def landing_prefix(self) -> str:
+        """The keys that land in bronze. By default these include the export's neighbours."""
+        return self.export_folder if self.prefix else LANDING_PREFIX
+
+
+def _update_kpis(spark: SparkSession, at: Locations, options: ChainOptions) -> KpiReport:
+    """Load the new ids, then count in the rows that a stream or a repair put below the bookmark."""
+    curated = Table(spark, at.curated, layers.CURATED)
+    is_first_load = not Table(spark, at.shift_kpis, layers.SHIFT_KPIS).has_data()
+    with changed_days(spark, at.shift_kpis, table_versions(curated, "data")) as days:
+        rows, stamp = curated.read(), options.processed_at
+        report = load_shift_kpis(spark, rows, at.shift_kpis, options.group_cap, stamp)
+        if days and not is_first_load:
+            report += correct_shift_kpis(spark, rows, at.shift_kpis, days, stamp)
+    return report
+
+
+def _lake_input(
+    spark: SparkSession, stage: str, at: Locations, options: ChainOptions
+) -> tuple[str, Versions]:
+    """The folder that a lake stage writes, and the version of each day that it reads."""
+    match stage:
+        case "export":
+            target = files.join(at.export, options.export_folder)
+            return target, table_versions(Table(spark, at.curated, layers.CURATED), "data")
+        case "bronze":
+            listing = list_objects(spark, at.export, options.landing_prefix)
+            return at.bronze, versions_by(listing, F.col("file_date"))
+        case "silver":
+            return at.silver, table_versions(Table(spark, at.bronze, layers.BRONZE), "file_date")
+    return at.gold, table_versions(Table(spark, at.silver, layers.SILVER), "file_date")
 
-def run_stage(spark: SparkSession, stage: str, at: Locations, options: ChainOptions) -> object:
-    """Run one named stage and return its report."""
-
-    def stored(path: str, layout: Layout) -> DataFrame:
-        return Table(spark, path, layout).read()
 
-    days = {"start": options.start, "end": options.end}
+def _load_lake(
+    spark: SparkSession, stage: str, at: Locations, options: ChainOptions, days: Days
+) -> object:
+    chosen = {"start": options.start, "end": options.end, "days": days}
     match stage:
-        case "ingest":
-            return ingest_frames(spark, at.frames, at.raw, at.frame_quarantine, options.numbering)
-        case "curate":
-            return load_curated(spark, stored(at.raw, layers.RAW), at.curated, options.batch_size)
-        case "shift_kpis":
-            curated = stored(at.curated, layers.CURATED)
-            return load_shift_kpis(
-                spark, curated, at.shift_kpis, options.group_cap, options.processed_at
-            )
         case "export":
-            return export_days(spark, stored(at.curated, layers.CURATED), at.export, **days)
+            curated = Table(spark, at.curated, layers.CURATED).read()
+            return export_days(spark, curated, at.export, folder=options.export_folder, **chosen)
         case "bronze":
-            return land_objects(spark, at.export, at.bronze, options.prefix, **days)
+            return land_objects(spark, at.export, at.bronze, options.landing_prefix, **chosen)
         case "silver":
-            bronze = stored(at.bronze, layers.BRONZE)
+            bronze = Table(spark, at.bronze, layers.BRONZE).read()
             return load_silver(
-                spark, bronze, at.silver, at.line_quarantine, **days, strict=options.strict
+                spark, bronze, at.silver, at.line_quarantine, strict=options.strict, **chosen
             )
-        case "gold" if options.start or options.end:
-            return reload_gold(spark, stored(at.silver, layers.SILVER), at.gold, **days)
-        case "gold":
-            silver = stored(at.silver, layers.SILVER)
-            return load_gold(spark, silver, at.gold, options.lookback_days, strict=options.strict)
-    raise ValueError(f"unknown stage {stage!r}; the stages are {list(STAGES)}")
+    silver = Table(spark, at.silver, layers.SILVER).read()
+    if days is None:
+        return reload_gold(spark, silver, at.gold, options.start, options.end)
+    return load_gold(spark, silver, at.gold, strict=options.strict, changed=days)
+
+
+def run_stage(spark: SparkSession, stage: str, at: Locations, options: ChainOptions) -> dict:
+    """Run one named stage and return its report. A lake stage adds the `days` that it followed."""
+    if stage not in STAGES:
+        raise ValueError(f"unknown stage {stage!r}; the stages are {list(STAGES)}")
+    if stage == "ingest":
+        report = ingest_frames(spark, at.frames, at.raw, at.frame_quarantine, options.numbering)
+        return asdict(report)
+    if stage == "curate":
+        raw = Table(spark, at.raw, layers.RAW).read()
+        return asdict(load_curated(spark, raw, at.curated, options.batch_size))
+    if stage == "shift_kpis":
+        return asdict(_update_kpis(spark, at, options))
+    if options.start or options.end:
+        return asdict(_load_lake(spark, stage, at, options, None))
+    with changed_days(spark, *_lake_input(spark, stage, at, options)) as days:
+        report = asdict(_load_lake(spark, stage, at, options, days)) if days else {}
+    return {"days": days} | report
 
 
 def run_chain(
@@ -97,7 +152,7 @@ def run_chain(
     at: Locations,
     stages: Collection[str] = STAGES,
     options: ChainOptions | None = None,
-) -> dict[str, object]:
+) -> dict[str, dict]:
     """Run the stages one after another, in chain order, and return the report of each."""
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; the stages are {list(STAGES)}")
@@ -108,11 +163,11 @@ def run_chain(
     return reports
 
 
-def layer_counts(spark: SparkSession, at: Locations) -> DataFrame:
+def layer_counts(spark: SparkSession, at: Locations, folder: str = EXPORT_FOLDER) -> DataFrame:
     """Per day and vessel, how many readings each stored layer holds. All seven should agree."""
-    exported = read_daily_csv(spark, files.join(at.export, EXPORT_FOLDER))
+    exported = read_daily_csv(spark, files.join(at.export, folder))
     bronze = Table(spark, at.bronze, layers.BRONZE).read()
-    gold = Table(spark, at.gold, layers.GOLD)
+    kpis, gold = read_shift_kpis(spark, at.shift_kpis), Table(spark, at.gold, layers.GOLD)
     count, day, referenced_day = F.count("*"), F.col("data"), date_of("data_ref")
 
     def per_day(rows: DataFrame, dated_by: Column, **totals: Column) -> DataFrame:
@@ -121,7 +176,7 @@ def layer_counts(spark: SparkSession, at: Locations) -> DataFrame:
     tallies = [
         per_day(curate(loadable(Table(spark, at.raw, layers.RAW).read())), day, raw_rows=count),
         per_day(Table(spark, at.curated, layers.CURATED).read(), day, curated_rows=count),
-        per_day(read_shift_kpis(spark, at.shift_kpis), day, kpi_rows=F.sum("qtd_registros")),
+        per_day(kpis, day, kpi_groups=count, kpi_rows=F.sum("qtd_registros")),
         per_day(exported, day, export_rows=count),
         per_day(
             parse_lines(bronze, materialize(object_headers(bronze))),
@@ -164,4 +219,4 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages on a data folder's frames, in new storage, and count every layer."""
     at = _new_storage(spark, frames=table_path(data_dir, "pan_frames"))
     run_chain(spark, at)
-    return layer_counts(spark, at)
+    return layer_counts(spark, at).drop("kpi_groups")

@@ -12,8 +12,16 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panhouse.functions.clock import Days, is_chosen_day
 from panhouse.functions.plant import SHIFTS, ShiftTable
-from panhouse.operators.curation import BATCH_SIZE, curate, high_mark, loadable, next_batch
+from panhouse.operators.curation import (
+    BATCH_SIZE,
+    curate,
+    high_mark,
+    loadable,
+    next_batch,
+    plan_batches,
+)
 from panhouse.schemas import CURATED, RAW, SHIFT_GROUP, conform, require_columns
 from panhouse.sources import layers
 from panhouse.sources.bookmarks import Bookmark
@@ -68,13 +76,17 @@ class CurationTarget:
         last_id, top_id = stored.agg(*(F.zeroifnull(F.max(c)) for c in ("id_raw", "id"))).first()
         return cls(table, bookmark, last_id, id_offset=top_id - min(last_id, 0))
 
-    def append(self, curated: DataFrame, low: int, high: int) -> int:
-        """Add those of the rows, with raw ids from `low` to `high`, that are not stored yet."""
+    def append(self, curated: DataFrame, low: int, high: int, days: Days = None) -> int:
+        """Add those of the rows, with raw ids from `low` to `high`, that are not stored yet.
+
+        If the rows' `days` are given, only those are searched for stored copies.
+        """
         # Once a write has begun, the table's highest ids no longer tell what is complete.
         if self.bookmark.load() is None:
             self.save_progress(self.last_id)
         rows = curated.withColumn("id", F.col("id_raw") + self.id_offset)
-        return self.table.append_unseen(rows, "id_raw", F.col("id_raw").between(low, high))
+        scope = F.col("id_raw").between(low, high) & is_chosen_day("data", None, None, days)
+        return self.table.append_unseen(rows, "id_raw", scope)
 
     def save_progress(self, last_id: int) -> None:
         """Record that all raw rows up to `last_id` have been dealt with."""
@@ -99,16 +111,13 @@ def load_curated(
     readings = read_source(spark, raw, RAW, "raw")
     target = CurationTarget.open(spark, curated_path)
     report = CurationReport(mark_before=target.last_id, mark_after=target.last_id)
-    while report.batches != max_batches:
-        mark = report.mark_after
-        batch, next_mark = next_batch(readings, mark, batch_size)
-        if next_mark == mark:
-            break
-        inserted = target.append(curate(batch, shifts), mark + 1, next_mark)
-        report = report.after_batch(next_mark, inserted)
+    for batch in plan_batches(readings, target.last_id, batch_size, max_batches):
+        ids = report.mark_after + 1, batch.last_id
+        rows = curate(readings.where(F.col("id").between(*ids)), shifts)
+        report = report.after_batch(batch.last_id, target.append(rows, *ids, batch.days))
         if on_stored:
             on_stored(report)
-        target.save_progress(next_mark)
+        target.save_progress(batch.last_id)
     return report
 
 
@@ -128,14 +137,15 @@ def load_database_curated(
     mark, top_id = (database.extent(curated_table, name)[1] or 0 for name in ("id_raw", "id"))
     own_id = F.col("id_raw") + (top_id - mark)
     report = CurationReport(mark_before=mark, mark_after=mark)
-    while report.batches != max_batches:
-        mark = report.mark_after
-        pending = conform(database.read_in_ranges(raw_table, "id", above=mark), RAW, raw_table)
-        batch, next_mark = next_batch(pending, mark, batch_size)
-        if next_mark == mark:
-            break
-        inserted = database.insert(curate(batch, shifts).withColumn("id", own_id), curated_table)
-        report = report.after_batch(next_mark, inserted)
+
+    def pending() -> DataFrame:
+        rows = database.read_in_ranges(raw_table, "id", above=report.mark_after)
+        return conform(rows, RAW, raw_table)
+
+    for batch in plan_batches(pending(), mark, batch_size, max_batches):
+        rows = curate(pending().where(F.col("id") <= batch.last_id), shifts)
+        inserted = database.insert(rows.withColumn("id", own_id), curated_table)
+        report = report.after_batch(batch.last_id, inserted)
     return report
 
 

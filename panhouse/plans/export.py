@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panhouse.functions.clock import DateBound, in_date_range
+from panhouse.functions.clock import DateBound, Days, in_date_range, is_chosen_day
 from panhouse.functions.names import EXPORT_FOLDER, daily_object_key
 from panhouse.schemas import CURATED
 from panhouse.sources import files
@@ -30,9 +30,11 @@ def export_days(
     start: DateBound = None,
     end: DateBound = None,
     folder: str = EXPORT_FOLDER,
+    days: Days = None,
 ) -> ExportReport:
-    """Write each day from `start` to `end` anew under `folder` in the store; other days stay."""
-    rows = read_source(spark, curated, CURATED, "curated").where(in_date_range("data", start, end))
+    """Write the days in the range, or those listed, anew under `folder`; other days stay."""
+    rows = read_source(spark, curated, CURATED, "curated")
+    rows = rows.where(is_chosen_day("data", start, end, days))
     if rows.isEmpty():
         return ExportReport()
     return ExportReport(*write_daily_csv(rows, files.join(store, folder)))

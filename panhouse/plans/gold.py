@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panhouse.functions.clock import DateBound, in_date_range, on_days
+from panhouse.functions.clock import DateBound, Days, in_date_range, on_days
 from panhouse.functions.names import date_in_name, mentions_date, silver_path
 from panhouse.operators.gold import GOLD_COLUMNS, SILVER_FILE, brix_kpis, enrich
 from panhouse.operators.sequences import with_row_numbers
@@ -91,16 +91,18 @@ def _report_impossible_dates(readings: DataFrame, strict: bool) -> int:
 
 
 def _store_days(
-    gold: Table, readings: DataFrame, columns: Sequence[str]
+    gold: Table, readings: DataFrame, columns: Sequence[str], whole_days: Days = None
 ) -> tuple[tuple[date, ...], int]:
+    """Replace the gold rows of the readings' files, or else all rows of `whole_days`."""
     file_date = date_in_name("source_file")
     with scratch_scope(gold.spark):
         kpis, found = materialize_and_measure(brix_kpis(readings), days=F.collect_set(file_date))
-        days = tuple(sorted(found.days))
+        days = tuple(sorted(whole_days or found.days))
         if not days:
             return days, 0
         rows = enrich(readings, kpis.withColumn("file_date", file_date), columns)
-        return days, gold.replace(rows, kpis.select("source_file"), on_days("file_date", days))
+        keys = None if whole_days else kpis.select("source_file")
+        return days, gold.replace(rows, keys, on_days("file_date", days))
 
 
 def load_gold(
@@ -111,19 +113,26 @@ def load_gold(
     columns: Sequence[str] = GOLD_COLUMNS,
     strict: bool = False,
     on_stored: Callable[[GoldReport], None] | None = None,
+    changed: Days = None,
 ) -> GoldReport:
     """Replace the gold rows of all silver files dated after the bookmark, less the lookback.
 
     The export includes the unfinished current day, so by default the bookmark's own day is loaded
-    again. Undated files never load. Impossible dates are logged as errors, or with `strict` fail
-    the run. `on_stored` is called between the data and the bookmark, which never moves back.
+    again. A caller who knows which file dates have `changed` gets just those loaded, however old.
+
+    Undated files never load. Impossible dates are logged as errors, or with `strict` fail the run.
+    `on_stored` is called between the data and the bookmark, which never moves back.
     """
     gold = Table(spark, gold_path, layers.GOLD)
     last_day = last_loaded_day(gold)
     readings = read_silver(spark, silver)
     impossible = _report_impossible_dates(readings, strict)
-    settled_day = max(last_day - timedelta(days=lookback_days), BEFORE_ANY_DAY)
-    days, rows = _store_days(gold, readings.where(F.col("file_date") > settled_day), columns)
+    if changed is None:
+        due = F.col("file_date") > max(last_day - timedelta(days=lookback_days), BEFORE_ANY_DAY)
+    else:
+        changed = [day for day in changed if day]
+        due = on_days("file_date", changed)
+    days, rows = _store_days(gold, readings.where(due), columns, changed)
     report = GoldReport(days, rows, impossible)
     if days:
         if on_stored:

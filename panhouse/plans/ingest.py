@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from panhouse.functions.clock import date_of, distinct_days, on_days
 from panhouse.operators.frames import Numbering, decode_frames, failed_reads
 from panhouse.schemas import FRAMES, RAW, TIME, as_found
-from panhouse.sources import layers
+from panhouse.sources import files, layers
+from panhouse.sources.changes import oldest_new_file
 from panhouse.sources.database import Database
 from panhouse.sources.dataset import read_table, table_path
 from panhouse.sources.layers import Locations
@@ -54,9 +55,22 @@ def ingest_frames(
     quarantine_path: str,
     numbering: Numbering = "plant",
 ) -> IngestReport:
-    """Store every frame once, however often it is delivered and however often this runs."""
-    landed = read_landed(spark, frames, FRAMES, "frame")
-    return store_frames(landed, decode_frames(landed, numbering), raw_path, quarantine_path)
+    """Store every frame once, however often it is delivered and however often this runs.
+
+    The files of a folder are noted once they are stored, and those older than every new one are
+    not opened again.
+    """
+
+    def store(since: int | None = None) -> IngestReport:
+        landed = read_landed(spark, frames, FRAMES, "frame", since)
+        return store_frames(landed, decode_frames(landed, numbering), raw_path, quarantine_path)
+
+    if isinstance(frames, DataFrame):
+        return store()
+    if not files.exists(spark, frames):
+        raise FileNotFoundError(f"there are no landed frames at {frames}")
+    with oldest_new_file(frames, Table(spark, raw_path, layers.RAW)) as since:
+        return IngestReport() if since is None else store(since)
 
 
 def ingest_into_database(

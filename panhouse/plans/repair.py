@@ -4,9 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panhouse.operators.shift_kpis import miscounted_groups
 from panhouse.plans.curation import import_curated, repair_gaps
-from panhouse.plans.shift_kpis import load_shift_kpis, read_shift_kpis, refresh_shift_kpis
+from panhouse.plans.shift_kpis import correct_shift_kpis, load_shift_kpis, read_shift_kpis
 from panhouse.sources import layers
 from panhouse.sources.dataset import table_path
 from panhouse.sources.layers import Locations
@@ -25,13 +24,12 @@ class PlantRepairReport:
 def repair_plant_tables(spark: SparkSession, raw: Source, at: Locations) -> PlantRepairReport:
     """Fill the curated table's gaps, then recompute every KPI row that disagrees with it.
 
-    Stale rows are found by their counts, so this also finishes a repair that stopped halfway.
+    Stale rows are found by their figures, so this also finishes a repair that stopped halfway.
     """
     with scratch_scope(spark):
         inserted = repair_gaps(spark, raw, at.curated).rows_inserted
     curated = Table(spark, at.curated, layers.CURATED).read()
-    stale = miscounted_groups(curated, read_shift_kpis(spark, at.shift_kpis))
-    refreshed = refresh_shift_kpis(spark, curated, at.shift_kpis, stale)
+    refreshed = correct_shift_kpis(spark, curated, at.shift_kpis)
     return PlantRepairReport(inserted, refreshed.groups_inserted)
 
 

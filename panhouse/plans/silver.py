@@ -5,8 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panhouse.functions.clock import DateBound, distinct_days, on_days
-from panhouse.operators.silver import accepted_readings, object_headers, parse_lines, rejected_lines
+from panhouse.functions.clock import DateBound, Days, distinct_days, is_chosen_day, on_days
+from panhouse.operators.silver import (
+    accepted_readings,
+    object_headers,
+    parse_lines,
+    rejected_lines,
+    sorted_out,
+)
 from panhouse.plans.bad_files import report_bad_files
 from panhouse.plans.bronze import bronze_lines, read_bronze
 from panhouse.schemas import SILVER, SILVER_REJECTS
@@ -39,8 +45,9 @@ def load_silver(
     start: DateBound = None,
     end: DateBound = None,
     strict: bool = False,
+    days: Days = None,
 ) -> SilverReport:
-    """Replace the silver rows and rejects of every bronze file, or of those in a date range.
+    """Replace the silver rows and rejects of every bronze file, or of those of some days.
 
     A file without a date column is logged as an error and its lines are quarantined, so that one
     bad file does not hold up the lake. With `strict` it fails the run before anything is written.
@@ -48,7 +55,7 @@ def load_silver(
     silver = Table(spark, silver_path, layers.SILVER)
     quarantine = Table(spark, quarantine_path, layers.LINE_QUARANTINE)
     with scratch_scope(spark):
-        lines = read_bronze(spark, bronze, start, end)
+        lines = read_bronze(spark, bronze, is_chosen_day("file_date", start, end, days))
         dateless = F.when(F.isnull("date_column"), F.col("object_key"))
         headers, found = materialize_and_measure(
             object_headers(lines),
@@ -59,10 +66,14 @@ def load_silver(
         if not found.days:
             return SilverReport()
         report_bad_files(found.dateless, "have no date column", found.example, strict)
-        parsed, scope = parse_lines(lines, headers), on_days("file_date", found.days)
+        parsed, counted = materialize_and_measure(
+            sorted_out(parse_lines(lines, headers)), rejects=F.count("reason")
+        )
+        scope = on_days("file_date", found.days)
         rows = silver.replace(accepted_readings(parsed), headers.select("source_file"), scope)
-        rejects = quarantine.replace(rejected_lines(parsed), headers.select("object_key"), scope)
-    return SilverReport(rows, rejects, found.dateless)
+        if counted.rejects or quarantine.has_data():
+            quarantine.replace(rejected_lines(parsed), headers.select("object_key"), scope)
+    return SilverReport(rows, counted.rejects, found.dateless)
 
 
 def silver_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """The daily CSV export: one folder per day, holding sorted, semicolon-separated UTF-8 files."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panhouse.functions.clock import without_zero_fraction
 from panhouse.functions.names import base_name
 from panhouse.schemas import CURATED, LONG, TEXT, extended
 from panhouse.sources import files
-from panhouse.sources.objects import DAY_FOLDER, with_record_numbers
+from panhouse.sources.objects import DAY_FOLDER, in_part_order, object_key
 from panhouse.sources.tables import PARTITIONED_WRITE, no_rows
 
 ROW_ORDER = ("fluxo", "cozedor", "hora", "id_raw")
+ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {
     "sep": ";",
@@ -26,7 +27,7 @@ def write_daily_csv(curated: DataFrame, folder: str) -> tuple[int, int]:
     """Replace the files of every day in `curated`; return the numbers of days and rows.
 
     Rows are range-partitioned, so a large day is written by many tasks and its part files, taken
-    in name order, are in row order.
+    in name order, are in row order. No file has more than `ROWS_PER_FILE` rows.
     """
     written = Observation()
     ordered = (
@@ -37,6 +38,7 @@ def write_daily_csv(curated: DataFrame, folder: str) -> tuple[int, int]:
         .withColumn("hora", without_zero_fraction("hora"))
     )
     writer = ordered.write.mode("overwrite").options(**PARTITIONED_WRITE, **_DIALECT)
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE)
     writer.partitionBy(DAY_FOLDER).csv(folder, lineSep="\r\n")
     return written.get["days"], written.get["rows"]
 
@@ -53,6 +55,19 @@ def read_numbered_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The exported rows, each with its day's logical `file_name` and its `row_no` in that day."""
     if files.first_entry(spark, folder) is None:
         return no_rows(spark, extended(CURATED, file_name=TEXT, row_no=LONG))
-    return with_record_numbers(read_daily_csv(spark, folder), folder).select(
-        *CURATED.names, base_name("object_key").alias("file_name"), F.col("line_no").alias("row_no")
+    rows = read_daily_csv(spark, folder).withColumn("url", F.col("_metadata.file_path"))
+    offsets = (
+        rows.groupBy("url")
+        .count()
+        .withColumn("object_key", object_key(spark, folder, F.col("url")))
+        .withColumn("offset", F.sum("count").over(in_part_order()) - F.col("count"))
+    )
+    # A file is bounded and is read whole by one task, so its rows are met in order.
+    place = F.row_number().over(Window.partitionBy("url").orderBy("met"))
+    return (
+        rows.withColumn("met", F.monotonically_increasing_id())
+        .withColumn("place", place)
+        .join(offsets, "url")
+        .withColumns({"file_name": base_name("object_key"), "row_no": F.expr("offset + place")})
+        .select(*CURATED.names, "file_name", "row_no")
     )

@@ -35,6 +35,7 @@ class Locations:
 
     frames: str
     raw: str
+    raw_archive: str
     frame_quarantine: str
     curated: str
     shift_kpis: str

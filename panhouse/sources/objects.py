@@ -4,15 +4,28 @@ Files are read in parallel splits. A line's number is its place in its split plu
 splits before it, so no file passes through a single task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panhouse.functions.clock import DateBound, in_date_range
-from panhouse.functions.columns import named
-from panhouse.functions.names import ISO_DATE, base_name, daily_object_key, date_in_name
+from panhouse.functions.clock import distinct_days
+from panhouse.functions.names import (
+    ISO_DATE,
+    base_name,
+    daily_object_key,
+    date_in_name,
+    is_landed,
+)
+from panhouse.operators.sequences import running, total
 from panhouse.schemas import OBJECT_LINES
+from panhouse.session import session_setting
 from panhouse.sources import files
-from panhouse.sources.scratch import materialize
+from panhouse.sources.listings import list_all_files, read_hidden_lines
+from panhouse.sources.scratch import materialize, materialize_and_measure
 from panhouse.sources.tables import no_rows
 
 # The daily export writes each day as part files in a folder of this name. Together they are one
@@ -21,87 +34,154 @@ DAY_FOLDER = "dt"
 _DAY_PART = rf"\A(.*/|){DAY_FOLDER}=({ISO_DATE})/part-[^/]*\.csv\z"
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_SPLIT = ("_path", "_start")
+_SPLIT = ["url", "split_start"]
+# Spark counts a task's rows in the low bits of its increasing ids.
+_ROWS_PER_TASK = 1 << 33
+
+
+@dataclass(frozen=True)
+class Objects:
+    """Some objects' lines and keys, how many of each there are, and the dates in their names."""
+
+    lines: DataFrame
+    keys: DataFrame
+    count: int = 0
+    line_count: int = 0
+    days: tuple[date | None, ...] = ()
 
 
-def _object_key(spark: SparkSession, root: str, file_url: Column) -> Column:
+def object_key(spark: SparkSession, root: str, url: Column) -> Column:
+    """The key of the object that a file below `root` is, or is a part of."""
     root_path = files.hadoop_path(spark, root)[1].toUri().getPath().rstrip("/")
-    encoded_path = F.regexp_replace(file_url, r"\A[^/]*:(?://[^/]*)?", "")
+    encoded_path = F.regexp_replace(url, r"\A[^/]*:(?://[^/]*)?", "")
     path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
     key = F.substr(path, F.lit(len(root_path) + 2))
     folder, day = (F.regexp_extract(key, _DAY_PART, group) for group in (1, 2))
     return F.when(day != "", daily_object_key(folder, day)).otherwise(key)
 
 
-def with_record_numbers(
-    records: DataFrame, root: str, header_lines: int = 0, **file_totals: Column
-) -> DataFrame:
-    """Add `object_key` and `line_no`, from 1, to the rows of a file scan below `root`.
+def in_part_order(*further: str) -> WindowSpec:
+    """An object's files in order. Part numbers outgrow their padding, so longer comes later."""
+    return Window.partitionBy("object_key").orderBy(F.length("url"), "url", *further)
 
-    Where the scan returns headers as rows, those that later parts of an object repeat are left
-    out. Each of `file_totals` is added as its sum over the row's file. The scan is stored first,
-    because Spark may split the files differently the next time.
-    """
-    scanned = materialize(
-        records.select(
-            "*",
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
+
+def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """The files of all .csv objects whose key, the path below `root`, starts with the prefix."""
+    return (
+        list_all_files(spark, files.join(root, prefix.rpartition("/")[0]), ".csv")
+        .withColumn("object_key", object_key(spark, root, F.col("url")))
+        .withColumn("file_date", date_in_name(base_name("object_key")))
+        .where(is_landed("object_key", prefix))
+    )
+
+
+def _scan(spark: SparkSession, folder: str, days: list[date | None]) -> DataFrame:
+    """The lines of the files that Spark's reader sees. Those of other days are not opened."""
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    url = F.col("_metadata.file_path")
+    if None not in days:
+        dates = F.regexp_extract_all(url, F.lit(f"(?=({ISO_DATE}))"))
+        text = text.where(F.arrays_overlap(dates, F.lit(list(map(str, days)))))
+    return text.select(
+        "value",
+        url.alias("url"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("row"),
+    )
+
+
+def _has_odd_quotes(line: Column) -> Column:
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Rejoin the export's records that a quoted line break has cut. Its quotes always close."""
+    series, order = ["object_key"], ["line_no"]
+    toggles = (F.col("is_export") & _has_odd_quotes(F.col("line_text"))).cast("int")
+    quoted = materialize(running(materialize(lines), series, order, {"toggles": total(toggles)}))
+    opens = (F.col("toggles") % 2 == 0).cast("int")
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    return (
+        running(quoted, series, order, {"records": total(opens)})
+        .groupBy("object_key", (F.col("records") + opens).alias("record_no"))
+        .agg(F.array_join(parts["line_text"], "\n"))
+        .toDF(*OBJECT_LINES.names)
     )
-    # Part numbers outgrow their padding, so a longer name comes later.
-    in_object = Window.partitionBy("object_key").orderBy(F.length("_path"), *_SPLIT)
-    in_file = Window.partitionBy("object_key", "_path")
-    opens_later_part = (F.col("_start") == 0) & (F.row_number().over(in_object) > 1)
-    lines_through = F.sum(F.col("_rows") - F.col("_skipped")).over(in_object)
-    sums = {name: F.sum(value) for name, value in file_totals.items()}
-    splits = (
-        scanned.groupBy(*_SPLIT)
-        .agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"), *named(sums))
-        .withColumn("object_key", _object_key(records.sparkSession, root, F.col("_path")))
-        .withColumn("_skipped", F.when(opens_later_part, header_lines).otherwise(0))
-        .withColumn("_offset", lines_through - F.col("_rows"))
-        .withColumns({name: F.sum(name).over(in_file) for name in file_totals})
+
+
+def _split_summaries(scanned: DataFrame, root: str) -> DataFrame:
+    """Per split, what numbers its lines. The header that a later part repeats is `skipped`."""
+    in_object, value = in_part_order("split_start"), F.col("value")
+    opens_later_part = (F.col("split_start") == 0) & (F.col("split_no") > 1)
+    unread = F.col("size") - F.sum("bytes_read").over(Window.partitionBy("object_key", "url"))
+    return (
+        scanned.groupBy(*_SPLIT, "size")
+        .agg(
+            F.min("row").alias("first_row"),
+            F.count("*").alias("rows"),
+            F.sum(F.octet_length(value) + 1).alias("bytes_read"),
+            F.count_if(_has_odd_quotes(value)).alias("open_quotes"),
+        )
+        .withColumn("object_key", object_key(scanned.sparkSession, root, F.col("url")))
+        .withColumn("is_export", F.col("url").rlike(_DAY_PART))
+        .withColumn("split_no", F.row_number().over(in_object))
+        .withColumn("skipped", opens_later_part.cast("int"))
+        .withColumn("through", F.sum(F.col("rows") - F.col("skipped")).over(in_object))
+        # Spark drops a byte-order mark. Its three bytes are then missing from the lines, less one
+        # if the last line has no end.
+        .withColumn("had_mark", unread >= 2)
+        .drop("size")
     )
-    place = F.col("_row") - F.col("_first") + 1
-    line_no = (F.col("_offset") + place).alias("line_no")
+
+
+def _numbered_lines(scanned: DataFrame, splits: DataFrame) -> DataFrame:
+    value, place = F.col("value"), F.col("row") - F.col("first_row") + 1
+    line_no = F.col("through") - F.col("rows") + place
+    content = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    marked = F.when((line_no == 1) & F.col("had_mark"), F.concat(F.lit(_BYTE_ORDER_MARK), content))
     return (
-        scanned.join(materialize(splits), list(_SPLIT))
-        .where(place > F.col("_skipped"))
-        .select("object_key", line_no, *records.columns, *file_totals)
+        scanned.join(splits, _SPLIT)
+        .where(place > F.col("skipped"))
+        .withColumns({"line_no": line_no, "line_text": marked.otherwise(content)})
+        .select(*OBJECT_LINES.names, "is_export")
     )
 
 
-def read_object_lines(
-    spark: SparkSession, root: str, prefix: str = "", start: DateBound = None, end: DateBound = None
-) -> DataFrame:
-    """The lines of all .csv objects whose key, the path below `root`, starts with the prefix.
+@contextmanager
+def open_objects(spark: SparkSession, root: str, prefix: str, wanted: Column) -> Iterator[Objects]:
+    """The objects of `list_objects` that are `wanted`, to be read inside the block.
 
-    Lines lose their line end and nothing else. With a date range, files named for other days are
-    not opened. Like every Spark reader, this skips empty files and names starting with _ or a dot.
+    Lines lose their line end and nothing else, and an empty object has one row, numbered 0. One
+    scan counts each split's lines and later scans number them, so inside the block Spark is held
+    to one way of splitting the files, however many executors come and go.
     """
-    parent, _, stem = prefix.rpartition("/")
-    folder = files.join(root, parent)
-    if files.first_entry(spark, folder) is None:
-        return no_rows(spark, OBJECT_LINES)
-    lookup = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
-    text = spark.read.text(folder, lineSep="\n", **lookup)
-    if stem or start or end:
-        # Decided on the listing, since a filter on the scan would work out a key for every line.
-        url = F.col("_metadata.file_path")
-        key = _object_key(spark, root, url)
-        is_wanted = key.startswith(prefix) & in_date_range(date_in_name(base_name(key)), start, end)
-        listing = spark.read.load(folder, format="binaryFile", **lookup)
-        text = text.where(url.isin([path for (path,) in listing[is_wanted].select(url).collect()]))
-
-    value = F.col("value")
-    lines = with_record_numbers(
-        text.select(value, "_metadata.file_size"), root, 1, bytes_read=F.octet_length(value) + 1
-    )
-    # Spark drops a byte-order mark. Its three bytes are then missing from the lines, less one if
-    # the last line has no end.
-    had_mark = (F.col("line_no") == 1) & (F.col("file_size") - F.col("bytes_read") >= 2)
-    content = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    restored = F.when(had_mark, F.concat(F.lit(_BYTE_ORDER_MARK), content)).otherwise(content)
-    return lines.select("object_key", "line_no", restored.alias("line_text"))
+    listing = list_objects(spark, root, prefix).withColumn("wanted", wanted.eqNullSafe(True))
+    kinds = listing.groupBy("wanted", "is_hidden").agg(distinct_days("file_date")).collect()
+    days = [day for is_wanted, _, some in kinds if is_wanted for day in some]
+    if not days:
+        nothing = no_rows(spark, OBJECT_LINES)
+        yield Objects(nothing, nothing.select("object_key"))
+        return
+
+    listing = listing.where("wanted")
+    folder = files.join(root, prefix.rpartition("/")[0])
+    scanned = _scan(spark, folder, [None] if all(kind.wanted for kind in kinds) else days)
+    if any(kind.wanted and kind.is_hidden for kind in kinds):
+        scanned = scanned.unionByName(read_hidden_lines(listing.where("is_hidden")))
+    tasks = spark.sparkContext.defaultParallelism
+    with session_setting(spark, "spark.sql.files.minPartitionNum", tasks):
+        keys = listing.select("object_key").distinct()
+        splits, found = materialize_and_measure(
+            keys.join(_split_summaries(scanned, root), "object_key", "left"),
+            objects=F.count_if(F.zeroifnull("split_no") <= 1),
+            empty=F.count_if(F.isnull("url")),
+            lines=F.zeroifnull(F.sum(F.col("rows") - F.col("skipped"))),
+            cut_records=F.count_if(F.col("is_export") & (F.col("open_quotes") > 0)),
+        )
+        lines = _numbered_lines(scanned, splits)
+        lines = _whole_records(lines) if found.cut_records else lines.drop("is_export")
+        if found.empty:
+            empty = splits.where(F.isnull("url")).select("object_key", F.lit(0).alias("line_no"))
+            lines = lines.unionByName(empty, allowMissingColumns=True)
+        yield Objects(lines, splits.select("object_key"), found.objects, found.lines, tuple(days))

@@ -47,13 +47,21 @@ def read_source(spark: SparkSession, source: Source, schema: StructType, name: s
     return conform(spark.read.parquet(source), schema, name)
 
 
-def read_landed(spark: SparkSession, source: Source, schema: StructType, name: str) -> DataFrame:
-    """Files that other systems have landed at any depth, read with their declared schema."""
+def read_landed(
+    spark: SparkSession, source: Source, schema: StructType, name: str, since: int | None = None
+) -> DataFrame:
+    """Files that other systems have landed at any depth, read with their declared schema.
+
+    Files written before `since`, in epoch milliseconds, are not opened.
+    """
     if isinstance(source, DataFrame) or files.first_entry(spark, source) is None:
         return read_source(spark, source, schema, name)
     found = spark.read.parquet(source, recursiveFileLookup=True)
     declared = spark.read.schema(as_found(schema, found, name))
-    return declared.parquet(source, recursiveFileLookup=True).toDF(*schema.names)
+    rows = declared.parquet(source, recursiveFileLookup=True)
+    if since is not None:
+        rows = rows.where(F.unix_millis("_metadata.file_modification_time") >= since)
+    return rows.toDF(*schema.names)
 
 
 @contextmanager
@@ -139,6 +147,14 @@ class Table:
         """Make the rows the whole content of the partitions they fall in."""
         return self._write(self._as_new(rows), "overwrite")
 
+    def overwrite_in_files(self, rows: DataFrame, share: Column, rows_per_file: int) -> None:
+        """The same with one file for each `share` of a partition, unless it has too many rows."""
+        folders = self.layout.partition_by
+        dealt = rows.repartition(*folders, share)
+        writer = dealt.sortWithinPartitions(*folders, *self.layout.sort_by).write.mode("overwrite")
+        writer.options(**PARTITIONED_WRITE, maxRecordsPerFile=rows_per_file)
+        writer.partitionBy(*folders).parquet(self.path)
+
     def upsert(self, rows: DataFrame, keys: DataFrame, scope: Column) -> int:
         """Store the rows in place of the earlier rows of `keys`, each of which must have some.
 
@@ -149,16 +165,17 @@ class Table:
             return self.append(rows)
         return self._write(self._merged(self.read().where(scope), rows, keys), "overwrite")
 
-    def replace(self, rows: DataFrame, keys: DataFrame, scope: Column) -> int:
+    def replace(self, rows: DataFrame, keys: DataFrame | None, scope: Column) -> int:
         """Like `upsert`, for keys whose rows may have moved to other partitions or vanished.
 
-        Spark rewrites only partitions that receive a row. One that would end up empty therefore
-        gets a single placeholder row of nulls, which `read` leaves out.
+        Without keys, the rows replace everything in scope. Spark rewrites only partitions that
+        receive a row. One that would end up empty therefore gets a single placeholder row of
+        nulls, which `read` leaves out.
         """
         stored = self.read().where(scope)
         if stored.isEmpty():
             return self.append(rows)
-        merged = self._merged(stored, rows, keys)
+        merged = self._as_new(rows) if keys is None else self._merged(stored, rows, keys)
         folders = self.layout.partition_by
         vacated = (
             stored.select(*folders, F.lit(False).alias("filled"))

@@ -1,8 +1,11 @@
 """The incremental load of the curated table, its restarts and its repair."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from panhouse.operators import curation
 from panhouse.plans.curation import CurationReport, import_curated, load_curated, repair_gaps
 from panhouse.plans.repair import PlantRepairReport, repair_plant_tables
 from panhouse.plans.shift_kpis import load_shift_kpis, read_shift_kpis
@@ -76,3 +79,21 @@ def test_a_repair_that_stopped_before_the_kpis_is_finished(spark, raw, target, a
     repair_gaps(spark, raw, target.path)
     assert repair_plant_tables(spark, raw, at) == PlantRepairReport(0, groups_refreshed=1)
     assert values(read_shift_kpis(spark, at.shift_kpis), "qtd_registros") == [3]
+
+
+def test_a_repair_corrects_a_mean_whose_count_is_unchanged(spark, target, at):
+    load_shift_kpis(spark, table(spark, CURATED, [curated_row(1, brix=10.0)]), at.shift_kpis)
+    import_curated(spark, table(spark, CURATED, [curated_row(1, brix=90.0)]), target.path)
+    for refreshed in (1, 0):
+        assert repair_plant_tables(spark, table(spark, RAW, []), at).groups_refreshed == refreshed
+    assert values(read_shift_kpis(spark, at.shift_kpis), "brix_medio") == [90.0]
+
+
+def test_the_ends_of_all_batches_are_searched_for_once(spark, raw, target, monkeypatch):
+    searches = [Mock(wraps=getattr(curation, name)) for name in ("with_row_numbers", "nth_lowest")]
+    monkeypatch.setattr(curation, "with_row_numbers", searches[0])
+    monkeypatch.setattr(curation, "nth_lowest", searches[1])
+    reports = []
+    load_curated(spark, raw, target.path, 2, on_stored=reports.append)
+    assert [report.mark_after for report in reports] == [2, 40, 2**40]
+    assert sum(search.call_count for search in searches) == 1

@@ -9,7 +9,7 @@ from panhouse.plans.bronze import BronzeReport, land_objects
 from panhouse.plans.export import ExportReport, export_days, read_export
 from panhouse.schemas import CURATED, MissingColumnsError
 from panhouse.session import session_setting
-from panhouse.sources import layers
+from panhouse.sources import layers, listings
 from panhouse.sources.tables import Table
 from tests.rows import curated_row, day, snapshot, table, values
 
@@ -105,3 +105,23 @@ def test_landing_again_replaces_the_objects_in_range_and_keeps_the_others(spark,
     counts = bronze.read().groupBy("object_key", "line_text").count()
     expected = [(keys[0], "old", 2), (keys[1], "new", 1), (keys[2], "old", 2)]
     assert values(counts, *counts.columns) == expected
+
+
+def test_names_that_spark_hides_land_too_but_staging_folders_do_not(spark, at, bronze, monkeypatch):
+    monkeypatch.setattr(listings, "_SPLIT_BYTES", 4)
+    monkeypatch.setattr(listings, "_FILES_PER_PAGE", 3)
+    landed = [f"curated/{name}" for name in (".c.csv", "_b é%.csv", "_old/d.csv", "a.csv")]
+    staged = ["curated/_temporary/0/e.csv", "curated/.spark-staging-1/f.csv"]
+    lines = ["\N{BYTE ORDER MARK}a;b", "", "123", "a longer line", "é"]
+    put(at.export, dict.fromkeys(landed + staged, "\r\n".join(lines)))
+    assert land_objects(spark, at.export, bronze.path) == BronzeReport(objects=4, lines=20)
+    expected = [(key, *line) for key in landed for line in enumerate(lines, start=1)]
+    assert values(bronze.read(), "object_key", "line_no", "line_text") == expected
+
+
+def test_an_emptied_file_loses_its_lines(spark, at, bronze):
+    for text in ("a\nb\n", ""):
+        put(at.export, {"curated/a.csv": text})
+        report = land_objects(spark, at.export, bronze.path)
+    assert report == BronzeReport(objects=1, lines=0)
+    assert values(bronze.read(), "line_no") == [0]

@@ -1,6 +1,8 @@
 """From controller frames to the raw table."""
 
+import os
 import struct
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -68,3 +70,24 @@ def test_frames_without_a_payload_column_are_refused(spark, at):
     table(spark, FRAMES, [frame(1)]).drop("payload").write.parquet(at.frames)
     with pytest.raises(MissingColumnsError, match="payload"):
         ingest_frames(spark, at.frames, at.raw, at.frame_quarantine)
+
+
+def test_files_that_are_stored_already_are_not_opened_again(spark, at):
+    def ingest() -> IngestReport:
+        return ingest_frames(spark, at.frames, at.raw, at.frame_quarantine)
+
+    stored = Path(write_file(f"{at.frames}/stored.parquet", FRAMES, [frame(1)]))
+    os.utime(stored, (1e9, 1e9))
+    ingest()
+    # Deliberately spoilt for the test, with its size and time kept: reading it would fail.
+    stored.write_bytes(bytes(stored.stat().st_size))
+    os.utime(stored, (1e9, 1e9))
+    assert ingest() == IngestReport()
+    write_file(f"{at.frames}/new.parquet", FRAMES, [frame(1), frame(2)])
+    assert ingest() == IngestReport(readings=1)
+
+
+def test_a_file_that_lands_with_an_old_time_is_not_missed(spark, at):
+    for number, written in ((1, 2e9), (2, 1e9)):
+        os.utime(write_file(f"{at.frames}/{number}.parquet", FRAMES, [frame(number)]), (0, written))
+        assert ingest_frames(spark, at.frames, at.raw, at.frame_quarantine).readings == 1
