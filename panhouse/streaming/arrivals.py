@@ -11,17 +11,18 @@ number of vessels, not with the number of readings.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from panhouse.functions.clock import on_days
+from panhouse.functions.names import ISO_DATE
 from panhouse.schemas import as_found
 from panhouse.session import session_setting
 from panhouse.sources import files
 from panhouse.sources.scratch import materialize, scratch_scope
-from panhouse.sources.tables import Table
+from panhouse.sources.tables import Layout, Table
 
 Store = Callable[[DataFrame], object]
 
@@ -43,17 +44,42 @@ class Cadence:
 UNTIL_CAUGHT_UP = Cadence()
 
 
+def _read_folder(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    folder: str,
+    schema: StructType,
+    name: str,
+) -> DataFrame:
+    """Files at any depth. A table stored by day keeps `data` in its folders' names instead."""
+    declared, entry = schema, files.first_entry(spark, folder)
+    if entry is not None:
+        found = spark.read.parquet(folder, recursiveFileLookup=not entry.startswith("data="))
+        declared = as_found(schema, found, name)
+    rows = reader.schema(declared).parquet(folder, recursiveFileLookup=True)
+    if "data" in schema.names:
+        named_day = F.regexp_extract("_metadata.file_path", f"/data=({ISO_DATE})/[^/]*$", 1)
+        rows = rows.withColumn("data", F.coalesce("data", named_day.try_cast("date")))
+    # A row of nulls only stands in for a day that has been emptied.
+    return rows.toDF(*schema.names).dropna("all", subset=[n for n in schema.names if n != "data"])
+
+
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, name: str, cadence: Cadence
 ) -> DataFrame:
     """The Parquet files that arrive at any depth in a folder. Those present are checked first."""
-    declared = schema
-    if files.first_entry(spark, folder) is not None:
-        declared = as_found(schema, spark.read.parquet(folder, recursiveFileLookup=True), name)
-    reader = spark.readStream.schema(declared).option("recursiveFileLookup", True)
+    reader = spark.readStream
     if cadence.max_files:
         reader = reader.option("maxFilesPerTrigger", cadence.max_files)
-    return reader.parquet(folder).toDF(*schema.names)
+    return _read_folder(spark, reader, folder, schema, name)
+
+
+def read_arrived(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """All rows that have arrived in a folder so far. If it is a stored table, its days prune."""
+    entry = files.first_entry(spark, folder)
+    if entry is None or layout.has_folder(entry):
+        return Table(spark, folder, layout).read()
+    return _read_folder(spark, spark.read, folder, layout.schema, layout.name)
 
 
 def writer_for(stream: DataFrame, table: Table, cadence: Cadence) -> DataStreamWriter:
@@ -87,16 +113,24 @@ def _publish(
         return writer.start()
 
 
-def upsert_changes(
-    totals: DataFrame, key: Sequence[str], table: Table, cadence: Cadence
+def for_each_change(
+    totals: DataFrame, table: Table, cadence: Cadence, store: Store
 ) -> StreamingQuery:
-    """After each delivery, store the aggregate rows that changed. Only their days are rewritten."""
+    """After each delivery, hand the aggregate rows that changed to `store`, as a stored table."""
+    return _publish(totals, "update", table, cadence, store)
 
-    def store(changed: DataFrame) -> None:
-        if days := changed.agg(F.collect_set("data")).first()[0]:
-            table.upsert(changed, changed.select(*key), on_days("data", days))
 
-    return _publish(totals, "update", table, cadence, store)
+def store_by_key(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    """Store the rows in place of those with the same key. Only their days are rewritten."""
+    if days := rows.agg(F.collect_set("data")).first()[0]:
+        table.upsert(rows, rows.select(*key), on_days("data", days))
+
+
+def upsert_changes(
+    totals: DataFrame, key: Sequence[str], table: Table, cadence: Cadence
+) -> StreamingQuery:
+    """After each delivery, store the aggregate rows that changed."""
+    return for_each_change(totals, table, cadence, lambda rows: store_by_key(table, rows, key))
 
 
 def republish(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panhouse.functions.clock import date_of, floor_time, is_within
+from panhouse.functions.clock import date_of, floor_time, in_date_range, is_within, on_days
 from panhouse.functions.columns import named
 from panhouse.functions.measures import finite_mean, is_finite
 from panhouse.functions.plant import MAX_SILENCE, line_of
@@ -29,12 +29,15 @@ from panhouse.schemas import (
     TIMESTAMP,
     struct_of,
 )
+from panhouse.sources.scratch import materialize_and_measure
 from panhouse.sources.tables import Layout, Source, Table, read_source
 from panhouse.streaming.arrivals import (
     UNTIL_CAUGHT_UP,
     Cadence,
+    for_each_change,
     read_arrivals,
     republish,
+    store_by_key,
     upsert_changes,
     writer_for,
 )
@@ -85,10 +88,18 @@ ALARMS = Layout(
 )
 SESSIONS = Layout(
     "session",
-    struct_of(db_number=LONG, started_at=TIMESTAMP, ended_at=TIMESTAMP, readings=LONG, fluxo=INT),
-    partition_by=["fluxo"],
+    struct_of(db_number=LONG, started_at=TIMESTAMP, ended_at=TIMESTAMP, readings=LONG, data=DATE),
+    partition_by=["data"],
     sort_by=[BLOCK, "started_at"],
 )
+_SPANS = Layout(
+    "reporting span",
+    struct_of(
+        db_number=LONG, period=LONG, first_at=TIMESTAMP, last_at=TIMESTAMP, readings=LONG, data=DATE
+    ),
+    partition_by=["data"],
+    sort_by=[BLOCK, "period"],
+)
 LAB_COMPARISON = Layout(
     "lab comparison",
     struct_of(
@@ -178,21 +189,55 @@ def _sessions(spans: DataFrame) -> DataFrame:
             F.max("last_at").alias("ended_at"),
             F.sum("readings").alias("readings"),
         )
-        .withColumn("fluxo", line_of(BLOCK))
+        .withColumn("data", date_of("started_at"))
         .drop("session")
     )
 
 
+def _restitch(sessions: Table, spans: Table, changed: DataFrame) -> None:
+    """Put together again the sessions next to changed spans, and store those that differ."""
+
+    def extent(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(BLOCK).agg(*named({"low": F.min("first_at"), "high": F.max("last_at")}))
+
+    is_next_to = is_within("ended_at", "low", MAX_SILENCE)
+    is_next_to &= is_within("high", "started_at", MAX_SILENCE)
+    old = sessions.read().join(extent(changed), BLOCK).where(is_next_to)[SESSIONS.schema.names]
+    covered = changed[BLOCK, "first_at", "last_at"].union(old[BLOCK, "started_at", "ended_at"])
+    reach, found = materialize_and_measure(
+        extent(covered), start=F.min(date_of("low")), end=F.max(date_of("high"))
+    )
+    if found.start is None:
+        return
+    nearby = spans.read().where(in_date_range("data", found.start, found.end)).join(reach, BLOCK)
+    new = _sessions(nearby.where(F.col("first_at").between(F.col("low"), F.col("high"))))
+    votes = new.withColumn("vote", F.lit(1)).unionByName(old.withColumn("vote", F.lit(-1)))
+    differences, found = materialize_and_measure(
+        votes.groupBy(*SESSIONS.schema.names).agg(F.sum("vote").alias("vote")).where("vote != 0"),
+        days=F.collect_set("data"),
+    )
+    if found.days:
+        added = differences.where("vote > 0").drop("vote")
+        sessions.replace(added, differences[SESSIONS.sort_by], on_days("data", found.days))
+
+
 def start_sessions(
     spark: SparkSession, raw_folder: str, sessions_path: str, cadence: Cadence = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep each vessel's unbroken spells of reporting current; a late row may merge two.
 
     A session window would send all of a vessel's readings to one task. The state here is one row
-    per vessel and half hour, and sessions are put together from those.
+    per vessel and half hour. Sessions are put together from those, and stored by their first day.
     """
-    spans = reporting_spans(read_arrivals(spark, raw_folder, RAW, "raw", cadence))
-    return republish(spans, _sessions, Table(spark, sessions_path, SESSIONS), cadence)
+    sessions = Table(spark, sessions_path, SESSIONS)
+
+    def store(changed: DataFrame) -> None:
+        spans = Table(changed.sparkSession, sessions.control_file("spans"), _SPANS)
+        store_by_key(spans, changed.withColumn("data", date_of("first_at")), _SPANS.sort_by)
+        _restitch(Table(changed.sparkSession, sessions_path, SESSIONS), spans, changed)
+
+    totals = reporting_spans(read_arrivals(spark, raw_folder, RAW, "raw", cadence))
+    return for_each_change(totals, sessions, cadence, store)
 
 
 def start_lab_comparison(

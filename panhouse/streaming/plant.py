@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panhouse.functions.clock import SECOND, period_start
 from panhouse.operators.curation import curate, loadable
 from panhouse.operators.frames import Numbering, decode_frames
-from panhouse.operators.shift_kpis import has_null_key, shift_kpis
 from panhouse.plans.curation import CurationTarget
 from panhouse.plans.ingest import ingest_frames, store_frames
 from panhouse.plans.shift_kpis import refresh_shift_kpis
 from panhouse.schemas import CURATED, FRAMES, RAW, SHIFT_GROUP
-from panhouse.sources import layers
+from panhouse.sources import files, layers
 from panhouse.sources.layers import Locations
 from panhouse.sources.scratch import materialize
 from panhouse.sources.tables import Table
@@ -25,14 +23,18 @@ from panhouse.streaming.arrivals import (
     Cadence,
     for_each_delivery,
     read_arrivals,
-    upsert_changes,
+    read_arrived,
 )
 
 
+class MissingHistoryError(ValueError):
+    """A KPI table counts rows that the stream cannot see, so recomputing would lose them."""
+
+
 def _append_curated(target: CurationTarget, curated: DataFrame) -> None:
     low, high = curated.agg(F.min("id_raw"), F.max("id_raw")).first()
     if low is not None:
-        target.append(curated, low, high)
+        target.append(curated.dropDuplicates(["id_raw"]), low, high)
 
 
 def start_ingest(
@@ -64,16 +66,36 @@ def start_curation(
 
 
 def start_shift_kpis(
-    spark: SparkSession, curated_folder: str, kpi_path: str, cadence: Cadence = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    curated_folder: str,
+    kpi_path: str,
+    cadence: Cadence = UNTIL_CAUGHT_UP,
+    history: str | None = None,
 ) -> StreamingQuery:
-    """Keep the KPIs of all curated rows in the folder current; a late row reopens its shift."""
+    """Recompute each shift that an arriving curated row touches, however late or often it comes.
+
+    A shift's rows are those in the folder, one per raw id. If the KPI table was filled from rows
+    that lie elsewhere, `history` must name that table.
+    """
+
+    def known_rows(session: SparkSession) -> DataFrame:
+        rows = read_arrived(session, curated_folder, layers.CURATED)[CURATED.names]
+        if history:
+            rows = rows.union(read_arrived(session, history, layers.CURATED)[CURATED.names])
+        return rows
+
+    def store(arrived: DataFrame) -> None:
+        once = known_rows(arrived.sparkSession).dropDuplicates([*SHIFT_GROUP, "id_raw"])
+        refresh_shift_kpis(arrived.sparkSession, once, kpi_path, groups=arrived)
+
     table = Table(spark, kpi_path, layers.SHIFT_KPIS)
+    if table.has_data() and not files.exists(spark, table.control_file("checkpoint")):
+        counted = table.read().select(F.col("ultimo_raw_id").alias("id_raw"))
+        if not counted.join(known_rows(spark), "id_raw", "anti").isEmpty():
+            raise MissingHistoryError(f"{kpi_path} counts rows that are not in {curated_folder}")
     table.check()
-    kpis = shift_kpis(read_arrivals(spark, curated_folder, CURATED, "curated", cadence))
-    now = period_start(F.unix_seconds(F.current_timestamp()), SECOND)
-    refusal = F.raise_error(f"a curated row has a null among {list(SHIFT_GROUP)}")
-    stamped = kpis.withColumn("data_processamento", F.when(has_null_key(), refusal).otherwise(now))
-    return upsert_changes(stamped, SHIFT_GROUP, table, cadence)
+    arriving = read_arrivals(spark, curated_folder, CURATED, "curated", cadence)
+    return for_each_delivery(arriving, table, cadence, store)
 
 
 def start_plant_chain(

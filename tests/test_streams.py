@@ -8,12 +8,23 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from panhouse.plans.shift_kpis import read_shift_kpis
+from panhouse.plans.shift_kpis import load_shift_kpis, read_shift_kpis
 from panhouse.schemas import CURATED, FRAMES, LAB_SAMPLES, RAW, SENSOR_LIMITS, MissingColumnsError
 from panhouse.sources import layers
 from panhouse.sources.tables import Table
 from panhouse.streaming import control_room, plant
-from tests.rows import Stop, curated_row, frame, moment, reading, table, values, write_file
+from tests.rows import (
+    Stop,
+    curated_row,
+    day,
+    frame,
+    moment,
+    reading,
+    snapshot,
+    table,
+    values,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -85,6 +96,31 @@ def test_a_replay_does_not_count_rows_twice_in_the_kpis(spark, view, inbox, deli
     assert len(read_shift_kpis(spark, view).inputFiles()) == 1
 
 
+def test_a_delivery_and_its_repeat_in_one_micro_batch_are_curated_once(spark, at, inbox, deliver):
+    for _ in range(2):
+        deliver(RAW, reading(1), reading(2))
+    plant.start_curation(spark, inbox, at.curated).awaitTermination()
+    assert values(Table(spark, at.curated, layers.CURATED).read(), "id_raw") == [1, 2]
+
+
+def test_a_repeated_delivery_changes_no_kpi(spark, view, inbox, deliver):
+    for repeats in (2, 1):
+        for _ in range(repeats):
+            deliver(CURATED, curated_row(1, brix=70.0), curated_row(2, brix=72.0))
+        plant.start_shift_kpis(spark, inbox, view).awaitTermination()
+        assert values(read_shift_kpis(spark, view), "qtd_registros", "brix_medio") == [(2, 71.0)]
+
+
+def test_a_filled_kpi_table_keeps_the_rows_that_it_counted(spark, at, view, inbox, deliver):
+    Table(spark, at.curated, layers.CURATED).append(table(spark, CURATED, [curated_row(1)]))
+    load_shift_kpis(spark, at.curated, view)
+    deliver(CURATED, curated_row(2))
+    with pytest.raises(plant.MissingHistoryError):
+        plant.start_shift_kpis(spark, inbox, view)
+    plant.start_shift_kpis(spark, inbox, view, history=at.curated).awaitTermination()
+    assert values(read_shift_kpis(spark, view), "qtd_registros") == [2]
+
+
 def test_the_chain_finishes_a_delivery_that_only_reached_raw(spark, at, deliver, crash_after):
     deliver(FRAMES, frame(1, block=201), frame(2, block=201), folder=at.frames)
     crash_after("append", lambda: plant.start_plant_chain(spark, at))
@@ -129,6 +165,17 @@ def test_a_late_row_merges_two_sessions(spark, view, inbox, deliver):
     assert sessions_after(reading(3, moment("07:30"))) == [(early, 3)]
 
 
+def test_a_delivery_leaves_the_files_of_other_sessions_untouched(spark, view, inbox, deliver):
+    deliver(RAW, reading(1, moment("00:10")), reading(2, moment(days=3)))
+    control_room.start_sessions(spark, inbox, view).awaitTermination()
+    untouched = snapshot(Path(view, f"data={day(3)}"))
+    deliver(RAW, reading(3, moment("23:50", days=-1)), reading(4, moment(days=9)))
+    control_room.start_sessions(spark, inbox, view).awaitTermination()
+    sessions = values(Table(spark, view, control_room.SESSIONS).read(), "data", "readings")
+    assert sessions == [(day(-1), 2), (day(3), 1), (day(9), 1)]
+    assert untouched and snapshot(Path(view, f"data={day(3)}")) == untouched
+
+
 def test_alarms_are_raised_once_and_only_beyond_a_limit(spark, view, inbox, deliver):
     limit = {"db_number": 101, "estado_batelada": 3, "sensor": "brix"}
     limits = table(spark, SENSOR_LIMITS, [limit | {"low_limit": 80.0, "high_limit": 90.0}])
