@@ -11,6 +11,7 @@ from panhouse.analytics import (
     loads,
     logs,
     polling,
+    quality,
     resampling,
     sensors,
     signals,
@@ -36,9 +37,11 @@ from panhouse.plans import (
     export,
     gold,
     ingest,
+    renumbering,
     repair,
     shift_kpis,
     silver,
+    upkeep,
 )
 
 _QUERIES = (
@@ -62,6 +65,8 @@ _QUERIES = (
     chain.plant_chain_frames_to_kpis,
     chain.lake_chain_curated_to_gold,
     chain.end_to_end_run,
+    renumbering.vessel_renumbering,
+    upkeep.raw_retention,
     loads.vessel_numbering_audit,
     loads.load_backlog,
     loads.impacted_groups,
@@ -109,6 +114,7 @@ _QUERIES = (
     batches.batch_cycles,
     batches.batch_reference_profile,
     batches.batch_shape_distance,
+    quality.batch_quality_record,
     sketches.approx_sensor_quantiles,
     sketches.approx_reporting_seconds,
     sketches.approx_frequent_values,

@@ -6,22 +6,27 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields, is_dataclass, replace
 from datetime import date, datetime
+from inspect import signature
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from panhouse.catalog import QUERIES
+from panhouse.models.scoring import SCORERS
 from panhouse.operators.curation import BATCH_SIZE
 from panhouse.plans.audit import run_audited_cycle
 from panhouse.plans.chain import STAGES, ChainOptions, run_chain
 from panhouse.plans.curation import load_database_curated
 from panhouse.plans.export import export_days
 from panhouse.plans.ingest import ingest_into_database
+from panhouse.plans.renumbering import renumber_vessels
 from panhouse.plans.repair import repair_plant_tables
 from panhouse.plans.shift_kpis import load_database_kpis
+from panhouse.plans.upkeep import ROWS_PER_FILE, archive_raw, compact_curated
 from panhouse.session import create_session
 from panhouse.sources import files, layers
 from panhouse.sources.database import Database
+from panhouse.sources.dataset import read_table
 from panhouse.sources.layers import Locations
 from panhouse.sources.tables import Table
 from panhouse.streaming import control_room, plant
@@ -70,6 +75,21 @@ def repair(spark: SparkSession, args: Namespace) -> object:
     return repair_plant_tables(spark, Table(spark, at.raw, layers.RAW).read(), at)
 
 
+def compact(spark: SparkSession, args: Namespace) -> object:
+    """Merge the small files of the curated table's closed days."""
+    return compact_curated(spark, _locations(args).curated, args.rows_per_file)
+
+
+def archive(spark: SparkSession, args: Namespace) -> object:
+    """Move old raw readings that are safely curated to the archive."""
+    return archive_raw(spark, _locations(args), args.before)
+
+
+def renumber(spark: SparkSession, args: Namespace) -> object:
+    """Undo line 2's doubled vessel offset in every layer from the curated table on."""
+    return renumber_vessels(spark, _locations(args), ChainOptions(prefix=args.prefix))
+
+
 def stream(spark: SparkSession, args: Namespace) -> object:
     """Run a stream until it has caught up, or with --every until it is stopped."""
     at, cadence = _locations(args), Cadence(**_given(args, Cadence))
@@ -106,15 +126,27 @@ def database(spark: SparkSession, args: Namespace) -> object:
     return reports
 
 
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Show the first rows of a named query, or write all of them to a new Parquet folder."""
-    result = QUERIES[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 
 
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Show the first rows of a named query, or write all of them to a new Parquet folder."""
+    kept = {"store": args.store} if args.store else {}
+    if kept.keys() - signature(QUERIES[args.name]).parameters.keys():
+        raise SystemExit(f"{args.name} has no model or side output to store")
+    _deliver(QUERIES[args.name](spark, args.data_dir, **kept), args.output)
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Apply the model that a query has stored to a data folder's raw readings."""
+    raw = read_table(spark, args.data_dir, "pan_raw")
+    _deliver(SCORERS[args.name](raw, args.model), args.output)
+
+
 def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]
 
@@ -141,6 +173,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
     numbering = {"choices": ("plant", "local"), "default": "plant", "help": "of line 2's vessels"}
+    prefix_help = "the folder in the export store that is written and landed"
 
     def add(command: Command) -> ArgumentParser:
         about = _summary(command)
@@ -154,8 +187,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--batch-size", type=int, help="raw rows per write; default: all")
     options.add_argument("--group-cap", type=int, help="shift groups per write")
     options.add_argument("--processed-at", type=datetime.fromisoformat, help="default: now, UTC")
-    options.add_argument("--prefix", help="of the keys that land in bronze")
-    options.add_argument("--lookback-days", type=int, help="loaded days that gold revisits")
+    options.add_argument("--prefix", help=prefix_help)
     options.add_argument("--strict", action="store_true", help="fail on files that cannot be used")
     _add_date_range(options)
     _add_locations(options)
@@ -166,6 +198,18 @@ def _parser() -> ArgumentParser:
 
     _add_locations(add(repair))
 
+    options = add(compact)
+    options.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    _add_locations(options)
+
+    options = add(archive)
+    options.add_argument("--before", type=datetime.fromisoformat, required=True, help="in UTC")
+    _add_locations(options)
+
+    options = add(renumber)
+    options.add_argument("--prefix", help=prefix_help)
+    _add_locations(options)
+
     options = add(stream)
     options.add_argument("name", choices=("plant", *_STREAMS))
     options.add_argument("--every", help='a trigger interval, such as "1 minute"')
@@ -192,6 +236,13 @@ def _parser() -> ArgumentParser:
     options.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     options.add_argument("--data-dir", required=True, help="holds the tables as NAME.parquet")
     options.add_argument("--output", metavar="PATH")
+    options.add_argument("--store", metavar="PATH", help="keep the model or side output here")
+
+    options = add(score)
+    options.add_argument("name", choices=SCORERS)
+    options.add_argument("--model", required=True, metavar="PATH", help="the query's --store")
+    options.add_argument("--data-dir", required=True, help="holds pan_raw.parquet")
+    options.add_argument("--output", metavar="PATH")
     return parser
 
 

@@ -136,9 +136,20 @@ _SILVER_OF_CURATED = f"""
 GOLD_OF_CURATED = f"""
     SELECT * EXCLUDE (source_file, file_date) FROM ({gold_from(_SILVER_OF_CURATED)})"""
 
+LAKE_COUNTS = """
+    count(*) AS export_rows, count(*) AS bronze_rows, count(*) AS silver_rows,
+    count(*) AS gold_rows, count(*) FILTER (NOT isnan(brix)) AS kpi_producao,
+    avg(brix) FILTER (NOT isnan(brix)) AS brix_media_cozedor"""
+
 LAYER_COUNTS_OF_FRAMES = f"""
     SELECT data, cozedor, count(*) AS raw_rows, count(*) AS curated_rows, count(*) AS kpi_rows,
-        count(*) AS export_rows, count(*) AS bronze_rows, count(*) AS silver_rows,
-        count(*) AS gold_rows, count(*) FILTER (NOT isnan(brix)) AS kpi_producao,
-        avg(brix) FILTER (NOT isnan(brix)) AS brix_media_cozedor, max(data) OVER () AS last_day
+        {LAKE_COUNTS}, max(data) OVER () AS last_day
     FROM ({CURATED_FRAMES}) GROUP BY data, cozedor"""
+
+LAYER_COUNTS_AFTER_RENUMBERING = f"""
+    SELECT data, cozedor, count(*) AS curated_rows, count(DISTINCT (turno, fluxo)) AS kpi_groups,
+        count(*) AS kpi_rows, {LAKE_COUNTS}
+    FROM (
+        SELECT * REPLACE (cozedor - if(fluxo = 2 AND cozedor >= 11, 5, 0) AS cozedor)
+        FROM pan_curated)
+    GROUP BY data, cozedor"""

@@ -92,3 +92,9 @@ AUDIT_TRAIL = f"""
         count(*) FILTER (run = run_no) AS grupos_inseridos,
         count(*) FILTER (run = first_run) AS kpi_rows
     FROM range(1, 5) AS runs(run_no) LEFT JOIN touched ON run <= run_no GROUP BY run_no"""
+
+RAW_AFTER_RETENTION = f"""
+    SELECT *, CASE WHEN timestamp_utc >= TIMESTAMP '2026-09-01 12:00:00' THEN 'recent'
+        WHEN id IN (SELECT id_raw FROM ({CURATED_AFTER_LOAD})) THEN 'archived'
+        ELSE 'held_back' END AS status
+    FROM pan_raw"""

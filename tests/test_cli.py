@@ -7,7 +7,9 @@ import pytest
 
 from panhouse.catalog import QUERIES
 from panhouse.cli import main
+from panhouse.models.scoring import SCORERS
 from panhouse.plans.chain import STAGES, layer_counts
+from panhouse.plans.shift_kpis import read_shift_kpis
 from panhouse.schemas import CURATED, FRAMES, RAW, SHIFT_KPIS
 from panhouse.sources.database import Database
 from panhouse.sources.tables import no_rows
@@ -53,6 +55,39 @@ def test_streams_cycles_and_repairs_share_their_tables(command, at, tmp_path):
     assert command("repair", "--root", tmp_path) == {"rows_inserted": 1, "groups_refreshed": 1}
 
 
+def test_three_streams_on_one_root_equal_the_batch_chain(spark, command, at, tmp_path):
+    deliveries = [[frame(1), frame(2, moment(days=2), 201)], [frame(1), frame(3), frame(4)]]
+    for number, frames in enumerate(deliveries):
+        write_file(f"{at.frames}/{number}.parquet", FRAMES, frames)
+        for name in ("ingest", "curate", "shift_kpis"):
+            command("stream", name, "--root", tmp_path)
+    batch = tmp_path / "batch"
+    command("run", "ingest", "curate", "shift_kpis", "--root", batch, "--frames", at.frames)
+    streamed, loaded = (read_shift_kpis(spark, f"{root}/shift_kpis") for root in (tmp_path, batch))
+    assert values(streamed, "qtd_registros") == [1, 3]
+    assert values(streamed, *loaded.columns) == values(loaded, *loaded.columns)
+
+
+def test_upkeep_commands_report_what_they_did(command, at, tmp_path):
+    for number in (1, 2):
+        frames = [frame(10 * number, block=201), frame(10 * number + 1, moment(days=1))]
+        write_file(f"{at.frames}/{number}.parquet", FRAMES, frames)
+        command("run", "ingest", "curate", "--root", tmp_path)
+    (compacted,) = command("compact", "--root", tmp_path)
+    assert compacted == {"day": str(day(0)), "rows": 2, "files_before": 2, "files_after": 1}
+    archived = command("archive", "--root", tmp_path, "--before", day(1))
+    assert archived == {"archived": 2, "held_back": 0}
+    assert command("renumber", "--root", tmp_path)["readings"] == 2
+
+
+@pytest.mark.parametrize("name", SCORERS)
+def test_one_command_stores_a_model_and_another_scores(spark, command, odd_dir, tmp_path, name):
+    data, model = ["--data-dir", odd_dir], tmp_path / "model"
+    command("query", name, *data, "--store", model, "--output", tmp_path / "first")
+    command("score", name, *data, "--model", model, "--output", tmp_path / "later")
+    assert not spark.read.parquet(str(tmp_path / "later")).isEmpty()
+
+
 def test_frames_go_through_relational_tables_to_the_export(spark, command, at):
     database = Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
     database.append(table(spark, RAW, [reading(1)]).withColumnRenamed("db_number", "db"), "polled")
