@@ -17,12 +17,19 @@ from panhouse.llm.documents import private_name, text_or_empty
 
 # Working arrays are some ten times the size of the text that they describe.
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let workers on this machine import the package from a checkout that is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready the session for this package's Python functions.
+
+    Arrow batches are kept to one slice, unless the session has chosen their size itself. Workers
+    on this machine get to import the package from a checkout that is not installed.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
     environment = spark.sparkContext.environment
     root = str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
@@ -43,28 +50,25 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.StringArray
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """`mapInArrow` for a function of this package."""
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 def with_text_results(
-    docs: DataFrame,
-    function: Callable[[pa.StringArray], list[pa.Array]],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    docs: DataFrame, function: Callable[[pa.StringArray], list[pa.Array]], schema: str
 ) -> DataFrame:
     """Add the columns of `schema`, which `function` computes from a slice of texts.
 
     Only the text travels to Python, with null as the empty text, and nothing is shuffled.
     """
-    expose_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     struct = StructType.fromDDL(schema)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in slices(batch, slice_bytes):
+            for texts in slices(batch):
                 yield pa.StructArray.from_arrays(function(texts), struct.names)
-            pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
 
     # Marked so that the optimizer does not run the function again for a filter on its results.
     results = F.arrow_udf(apply, struct).asNondeterministic()(text_or_empty())

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panhouse.llm.batches import expose_package, ranges
+from panhouse.llm.batches import prepare_workers, ranges
 from panhouse.llm.pruned_graph import NO_NODE, as_points, as_queries, beam_search, build_graph
 from panhouse.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def build_index(
         columns = {name: shard[name] for name in ("shard", "vec_id", "vector")}
         return pa.table({**columns, "node": nodes, "edges": _as_lists(edges[nodes])})
 
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shards = max(math.ceil(rows.count() / shard_rows), 1)
     vectors = usable_vectors(rows).distinct()
     dealt = vectors.withColumns({"shard": _dealt(shards), "length": F.size("vector")})
@@ -111,7 +111,7 @@ def _best_in_shard(shard: pa.Table, block: pa.Table, proposer: _Proposer, k: int
 def _search(
     index: DataFrame, queries: DataFrame, proposer: _Proposer, k: int, block_rows: int
 ) -> DataFrame:
-    expose_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     blocks = max(math.ceil(queries.count() / block_rows), 1)
 

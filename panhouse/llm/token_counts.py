@@ -25,8 +25,6 @@ WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_PENALTY = 10.0
 
 _CODE_POINTS = 0x110000
-# Larger slices share more prefixes.
-_SLICE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -163,5 +161,4 @@ def count_tokens(docs: DataFrame, pieces: Mapping[str, float]) -> DataFrame:
         counts, scores = best_cuts(pretokens, vocabulary.value)
         return [*map(pa.array, (np.diff(words.bounds), words.totals(counts), words.totals(scores)))]
 
-    schema = "n_pretokens long, n_tokens long, log_prob double"
-    return with_text_results(docs, count, schema, _SLICE_BYTES)
+    return with_text_results(docs, count, "n_pretokens long, n_tokens long, log_prob double")
