@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, on one pruned graph per shard.
 
 Vectors are dealt into shards by a hash of their ids, so shards are of one size however the vectors
-cluster. Each task builds one shard's graph. Queries are dealt into blocks, each block searches every
-shard, and the shards' best are merged per query. No task holds more than one shard and one block.
+cluster. Each task builds one shard's graph. Queries are dealt into blocks, each block searches
+every shard, and the shards' best are merged per query. No task holds more than one shard and one
+block. As every query visits every shard, shards grow with the table for as long as they fit a task.
 """
 
 import math
@@ -18,13 +19,15 @@ from panhouse.llm.batches import prepare_workers, ranges
 from panhouse.llm.pruned_graph import NO_NODE, as_points, as_queries, beam_search, build_graph
 from panhouse.sources.scratch import materialize
 
-SHARD_ROWS = 10_000
-BLOCK_ROWS = 5_000
 DEGREE = 32
 BUILD_WIDTH = 64
-SEARCH_WIDTH = 128
 SLACK = 1.2
 
+# The beam for a shard of up to so many nodes. It widens with the root of a larger one's size.
+SEARCH_WIDTH, SMALL_SHARD = 128, 10_000
+# The most rows, and the most vector components, that a task holds of the index or of the queries.
+ROWS_PER_TASK, VALUES_PER_TASK = 100_000, 8_000_000
+
 _INDEX_SCHEMA = "shard int, node int, vec_id long, vector array<double>, edges array<int>"
 _FOUND_SCHEMA = "query_id long, vec_id long, score double"
 _QUERIES_AT_ONCE = 256
@@ -34,13 +37,19 @@ _Proposer = Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray], np.ndarray
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """`vec_id` and `vector` of the rows with an id and an `embedding` that is finite and not zero."""
+    """`vec_id` and `vector` of the rows with an id and a finite `embedding` other than zero."""
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     is_usable = F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda value: value != 0)
     return rows.where(is_usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
+def _extent(rows: DataFrame) -> tuple[int, int]:
+    """How many rows there are, and how many of them fit a task."""
+    count, length = rows.agg(F.count("*"), F.avg(F.size("embedding"))).first()
+    return count, min(ROWS_PER_TASK, math.ceil(VALUES_PER_TASK / max(length or 1, 1)))
+
+
 def _dealt(count: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
 
@@ -55,7 +64,7 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
 
 def build_index(
     rows: DataFrame,
-    shard_rows: int = SHARD_ROWS,
+    shard_rows: int | None = None,
     degree: int = DEGREE,
     width: int = BUILD_WIDTH,
     slack: float = SLACK,
@@ -75,7 +84,9 @@ def build_index(
         return pa.table({**columns, "node": nodes, "edges": _as_lists(edges[nodes])})
 
     prepare_workers(rows.sparkSession)
-    shards = max(math.ceil(rows.count() / shard_rows), 1)
+    count, fitting = _extent(rows)
+    shard_rows = shard_rows or min(max(SMALL_SHARD, 40 * math.isqrt(count)), fitting)
+    shards = max(math.ceil(count / shard_rows), 1)
     vectors = usable_vectors(rows).distinct()
     dealt = vectors.withColumns({"shard": _dealt(shards), "length": F.size("vector")})
     graphs = dealt.repartitionById(shards, "shard").groupBy("shard", "length")
@@ -109,11 +120,12 @@ def _best_in_shard(shard: pa.Table, block: pa.Table, proposer: _Proposer, k: int
 
 
 def _search(
-    index: DataFrame, queries: DataFrame, proposer: _Proposer, k: int, block_rows: int
+    index: DataFrame, queries: DataFrame, proposer: _Proposer, k: int, block_rows: int | None
 ) -> DataFrame:
     prepare_workers(index.sparkSession)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
+    count, fitting = _extent(queries)
+    blocks = max(math.ceil(count / (block_rows or fitting)), 1)
 
     def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
@@ -136,26 +148,27 @@ def nearest_neighbours(
     index: DataFrame,
     queries: DataFrame,
     k: int,
-    width: int = SEARCH_WIDTH,
-    block_rows: int = BLOCK_ROWS,
+    width: int | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Each query's `k` nearest found, as `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Queries have a `vec_id` and an `embedding`. The score is the exact inner product in double
-    precision, and ties go to the smaller id. A query never finds its own id, nor a vector of another
-    length, and gets fewer rows only if there are fewer candidates. Unusable queries get none, and
-    repeated ones are answered once. A wider beam finds more and costs more.
+    precision, and ties go to the smaller id. A query never finds its own id, nor a vector of
+    another length, and gets fewer rows only if there are fewer candidates. Unusable queries get
+    none, and repeated ones are answered once. A wider beam finds more and costs more.
     """
 
     def on_graph(vectors: np.ndarray, edges: np.ndarray) -> Callable:
         points = as_points(vectors)
-        return lambda asked: beam_search(points, edges, as_queries(asked), max(width, k + 1))
+        beam = width or round(SEARCH_WIDTH * math.sqrt(max(len(points) / SMALL_SHARD, 1)))
+        return lambda asked: beam_search(points, edges, as_queries(asked), max(beam, k + 1))
 
     return _search(index, queries, on_graph, k, block_rows)
 
 
 def exact_neighbours(
-    index: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS
+    index: DataFrame, queries: DataFrame, k: int, block_rows: int | None = None
 ) -> DataFrame:
     """Like `nearest_neighbours`, by brute force: every query is scored against every vector."""
 

@@ -1,6 +1,7 @@
 """Nearest neighbours against a full matrix product."""
 
 import math
+from heapq import nlargest
 
 import numpy as np
 import pytest
@@ -85,7 +86,7 @@ def test_query_has_exact_scores_and_high_recall(spark, season_dir):
         (query, other)
         for query in vectors
         if query % 20 == 0
-        for other in sorted(vectors.keys() - {query}, key=lambda i: -vectors[i] @ vectors[query])[:20]
+        for other in nlargest(20, vectors.keys() - {query}, lambda i: vectors[i] @ vectors[query])
     }
     found = embedding_neighbours(spark, season_dir).collect()
     assert len(found) == len(expected)
