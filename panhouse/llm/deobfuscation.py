@@ -2,7 +2,7 @@
 
 The channel may swap a letter for a look-alike, repeat it, or put a separator after it. Undoing each
 in every possible way gives a lattice of spellings. Viterbi decoding picks the one with the highest
-joint probability under the channel and a character language model, which Spark counts on the corpus.
+joint probability under the channel and a character language model counted on the corpus.
 """
 
 import math
@@ -63,7 +63,9 @@ _GLYPH = f"[{_LETTERS}0-9!$+@]"
 _TRIPLE = "|".join(letter * 3 for letter in _LETTERS)
 _SPACED = "|".join(rf"(?:{_GLYPH}{re.escape(gap)}){{2,}}{_GLYPH}" for gap in SEPARATORS)
 _OUTSIDE = f"[^{_GLYPH[1:]}"
-_SIGNS = rf"{_FAKE}{_LETTER}|{_LETTER}[0-9$+@]|{_TRIPLE}|(?:^|{_OUTSIDE})(?:{_SPACED})(?:$|{_OUTSIDE})"
+_SIGNS = (
+    rf"{_FAKE}{_LETTER}|{_LETTER}[0-9$+@]|{_TRIPLE}|(?:^|{_OUTSIDE})(?:{_SPACED})(?:$|{_OUTSIDE})"
+)
 
 _WORD = f"[{_GLYPH[1:-1]}*|]"
 _DISGUISED = re.compile(
@@ -134,14 +136,13 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
     return CharacterModel.of(counts)
 
 
-def lattice(written: str) -> list[list[tuple[str, float]]]:
+def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
     """For each written character, what it may have been and what the channel charges for that."""
     is_spaced = len(set(written[1::2])) == 1 and written[1] in SEPARATORS
     last_letter = len(written.rstrip("!*|"))
-    columns = []
     for place, character in enumerate(written):
         if is_spaced and place % 2:
-            columns.append([(character, 0.0), ("", _GAP_COST)])
+            yield [(character, 0.0), ("", _GAP_COST)]
             continue
         # At the end of a word, these are punctuation far more often than not.
         letters = LOOK_ALIKES.get(character, "") if place < last_letter else ""
@@ -151,8 +152,7 @@ def lattice(written: str) -> list[list[tuple[str, float]]]:
             in_long_run = character * 3 in written[max(place - 2, 0) : place + 2]
             column.append(("", _REPEAT_COST if in_long_run or letters else _UNDOUBLE_COST))
             column[0] = (character, 0.0)
-        columns.append(column)
-    return columns
+        yield column
 
 
 def decode(written: str, model: CharacterModel) -> str:
@@ -166,7 +166,7 @@ def decode(written: str, model: CharacterModel) -> str:
                 after, surprise = model.step(history, _symbol(meant)) if meant else (history, 0.0)
                 total = cost + charge + surprise
                 if after not in reached or total < reached[after][0]:
-                    reached[after] = total, (trail, meant)
+                    reached[after] = total, (trail, meant) if meant else trail
         best = reached
     final = min(best, key=lambda history: best[history][0] + model.step(history, _BOUNDARY)[1])
     trail, letters = best[final][1], []

@@ -43,7 +43,7 @@ def from_base64(written: str) -> bytes:
 
 
 def _der_items(data: bytes, depth: int = 0) -> list[tuple[int, bytes | list]]:
-    """The tags and contents that fill `data` exactly. Raises ValueError if a length does not fit."""
+    """The tags and contents that fill `data` exactly. Raises ValueError if they do not."""
     items, at = [], 0
     while at < len(data):
         tag, length = data[at : at + 2]
@@ -122,7 +122,7 @@ def _is_openpgp_key(data: bytes) -> bool:
 
 
 def private_key_kind(data: bytes) -> str | None:
-    """"rsa", "dsa", "ec", "pkcs" (PKCS #8), "openssh" or "openpgp"; None for anything else."""
+    """One of rsa, dsa, ec, pkcs (for PKCS #8), openssh and openpgp; None for anything else."""
     if _is_openssh_key(data):
         return "openssh"
     return "openpgp" if _is_openpgp_key(data) else _der_key_kind(data)

@@ -69,7 +69,7 @@ class PersonalDataModel:
 
 
 def _suspect_lines(texts: pa.StringArray) -> Iterator[tuple[int, int, str]]:
-    """Lines that may hold a span, with their text's place and their start. No span leaves a line."""
+    """Lines that may hold a span, with their text's place and their start. No span spans lines."""
     lines = pc.split_pattern(texts, "\n")
     firsts = lines.offsets.to_pylist()
     starts = np.append(0, np.cumsum(pc.utf8_length(lines.values).to_numpy() + 1))

@@ -67,7 +67,7 @@ def _fill(form: str, words: Sequence[str], chance: random.Random) -> str:
 def made_up_examples(
     words: Sequence[str], count: int, seed: int = 0
 ) -> Iterator[tuple[str, list[Span]]]:
-    """Sentences of the lower-case `words`, each with the span of its personal data, if it has any."""
+    """Sentences of the lower-case `words`, each with the span of its personal data, if any."""
     chance = random.Random(seed)
     for _ in range(count):
         forms = chance.choice([_EVIDENT_FORMS, _AMBIGUOUS_FORMS, _AMBIGUOUS_FORMS])

@@ -105,7 +105,7 @@ SIGNS = (
 
 
 def base_spans(text: str) -> Iterator[Span]:
-    """The matches of the fixed rules: leftmost and disjoint per kind, and those that fail left out."""
+    """The matches of the fixed rules: leftmost and disjoint per kind, less those that fail."""
     for kind, (pattern, passes) in _BASE_RULES.items():
         for found in pattern.finditer(text):
             if passes(found[0]):

@@ -83,7 +83,8 @@ def _link_buckets(rows: np.ndarray, distance: int) -> pa.RecordBatch:
     left = np.flatnonzero(followers)
     for gap in range(1, followers.max(initial=0) + 1):
         left = left[followers[left] >= gap]
-        near = chain_survivors(fingerprints[left] ^ fingerprints[left + gap], left, chains, distance)
+        differences = fingerprints[left] ^ fingerprints[left + gap]
+        near = chain_survivors(differences, left, chains, distance)
         unite(roots, near, near + gap)
     return star_links(rows[:, 0], roots)
 
@@ -93,7 +94,8 @@ def _compare(members: DataFrame, distance: int) -> DataFrame:
         held = np.empty((0, distance + 3), np.int64)
         for batch in batches:
             rings = batch["ring"].flatten().to_numpy().reshape(-1, distance + 1)
-            rows = np.vstack([held, np.column_stack([batch["fingerprint"], batch["shared"], rings])])
+            rows = np.column_stack([batch["fingerprint"], batch["shared"], rings])
+            rows = np.vstack([held, rows])
             # The last bucket may go on in the next batch.
             whole = np.append(0, _bucket_ends(rows))[-2]
             held = rows[whole:]

@@ -34,7 +34,9 @@ _ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]{1,40})-----((?:[^-]|-(?!----))*+)
 _ARMOUR_NOTES = re.compile(r"^[\w-]+: .*$|^=[A-Za-z0-9+/]{4}$", re.MULTILINE)
 _RUN = re.compile(rf"{_BASE64}{{40,}}+(?:{_BREAK}(?!-----){_BASE64}++)*+={{0,2}}")
 _LINE = re.compile(rf"(?:{_BREAK})?({_BASE64}++={{0,2}})")
-_TOKEN = re.compile(rf"(?<!{_URL_SAFE})(?=({_URL_SAFE}{{12,}}+\.{_URL_SAFE}++\.{_URL_SAFE}{{43,}}))")
+_TOKEN = re.compile(
+    rf"(?<!{_URL_SAFE})(?=({_URL_SAFE}{{12,}}+\.{_URL_SAFE}++\.{_URL_SAFE}{{43,}}))"
+)
 _LOGIN = re.compile(r"\b[Bb]asic ([A-Za-z0-9+/]{8,}={0,2})")
 _HEX = re.compile(r"(?:0x)?((?:[0-9A-Fa-f]{2})++)")
 

@@ -60,7 +60,7 @@ def find_near_copies(
     max_distance: int = MAX_DISTANCE,
     bucket_limit: int = BUCKET_LIMIT,
 ) -> DataFrame:
-    """For every row, its identity, its `fingerprint`, and its component's `root` and `component_id`.
+    """For every row, its identity and `fingerprint`, and its component's `root` and `component_id`.
 
     Fingerprints link at `max_distance` differing bits or fewer. `root` is the smallest fingerprint
     that links reach, and `component_id` the smallest `doc_id`.

@@ -25,6 +25,8 @@ WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_PENALTY = 10.0
 
 _CODE_POINTS = 0x110000
+# Deeper than this, a level of the trie holds too few nodes to be worth whole-array steps.
+_DEEPEST_LEVEL = 128
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,7 @@ class UnigramVocabulary:
     edges: np.ndarray
     scores: np.ndarray
     unknown_score: float
+    states: dict[str, int]
 
     @classmethod
     def of(cls, pieces: Mapping[str, float]) -> Self:
@@ -49,7 +52,7 @@ class UnigramVocabulary:
         state = {prefix: place for place, prefix in enumerate(ordered)}
         edges = [state[prefix[:-1]] * _CODE_POINTS + ord(prefix[-1]) for prefix in ordered[1:]]
         scores = [pieces.get(prefix, -np.inf) for prefix in ordered]
-        return cls(np.array(edges), np.array(scores), min(pieces.values()) - UNKNOWN_PENALTY)
+        return cls(np.array(edges), np.array(scores), min(pieces.values()) - UNKNOWN_PENALTY, state)
 
     def step(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
         """The states after one more character; 0 where no piece goes on that way."""
@@ -78,8 +81,9 @@ def read_pieces(spark: SparkSession, path: str) -> dict[str, float]:
 class _Level:
     """The trie's nodes of one depth, and the pieces that are under way at each.
 
-    `score` and `count` describe the best cut of a node's prefix. Node `n` has `widths[n]` unfinished
-    pieces, stored together: their vocabulary states, and the score and count before each began.
+    `score` and `count` describe the best cut of a node's prefix. Node `n` has `widths[n]`
+    unfinished pieces, stored together: their vocabulary states, and the score and count before
+    each began.
     """
 
     score: np.ndarray
@@ -120,6 +124,20 @@ class _Level:
         return _Level(score, count, widths, states[live], score_before[live], count_before[live])
 
 
+def _cut_alone(pretoken: str, pieces: UnigramVocabulary) -> tuple[int, float]:
+    """The same recurrence along the single branch of a very long pre-token."""
+    score, count, under_way = 0.0, 0, []
+    for character in pretoken:
+        longer = [(text + character, s, n) for text, s, n in [*under_way, ("", score, count)]]
+        under_way = [piece for piece in longer if piece[0] in pieces.states]
+        ends = [(s + pieces.scores.item(pieces.states[text]), -n - 1) for text, s, n in under_way]
+        if pieces.scores[pieces.states.get(character, 0)] == -np.inf:
+            ends.append((score + pieces.unknown_score, -count - len(character.encode())))
+        score, fewest = max(ends)
+        count = -fewest
+    return count, score
+
+
 def best_cuts(
     pretokens: pa.StringArray, pieces: UnigramVocabulary
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +149,9 @@ def best_cuts(
     starts = np.cumsum(lengths) - lengths
     characters = np.frombuffer(utf8_of(pretokens)[1].decode().encode("utf-32-le"), "<u4")
     counts, scores = np.zeros(len(lengths), np.int64), np.zeros(len(lengths))
-    descending = np.flatnonzero(lengths)
+    for place in np.flatnonzero(lengths > _DEEPEST_LEVEL):
+        counts[place], scores[place] = _cut_alone(pretokens[place].as_py(), pieces)
+    descending = np.flatnonzero((lengths > 0) & (lengths <= _DEEPEST_LEVEL))
     nodes, level, depth = np.zeros(len(descending), np.int64), _Level.root(), 0
     while len(descending):
         edges = nodes * _CODE_POINTS + characters[starts[descending] + depth]

@@ -199,7 +199,7 @@ def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
 
 
 def render_turns(turns: Column) -> Column:
-    """Turns as canonical chat text. Turn marks inside a text lose their bars, and so their power."""
+    """Turns as canonical chat text. Turn marks inside a text lose their bars."""
 
     def rendered(turn: Column) -> Column:
         said = F.regexp_replace(turn["text"], r"<\|(im_start|im_end)\|>", "<$1>")

@@ -50,7 +50,8 @@ def test_odd_rows_come_back_as_one_stream(spark, ids_of):
     sequences = assemble_sequences(pieces, 1000, pad_id=7).orderBy("sequence_id").collect()
     stream = [token for _, text in ODD_ROWS for token in ids_of(text)]
     padding = [7] * (-len(stream) % 1000)
-    assert np.frombuffer(b"".join(row.ids for row in sequences), ID_TYPE).tolist() == stream + padding
+    packed = np.frombuffer(b"".join(row.ids for row in sequences), ID_TYPE)
+    assert packed.tolist() == stream + padding
     openings = [piece.doc_id for row in sequences for piece in row.boundaries if piece.start == 0]
     assert openings == [doc_id for doc_id, _ in ODD_ROWS]
 

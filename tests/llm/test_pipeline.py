@@ -1,5 +1,8 @@
 """The stages in a row, on documents with made-up cases planted among them."""
 
+from itertools import islice, product
+from string import ascii_lowercase
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +13,8 @@ from tests.llm.corpus import documents, odd_documents
 
 
 def neutral(words, seed):
-    return " ".join(f"wort{chr(97 + seed)}{chr(97 + n % 26)}{chr(97 + n // 26)}" for n in range(words))
+    endings = islice(product(ascii_lowercase[seed], ascii_lowercase, ascii_lowercase), words)
+    return " ".join("wort" + "".join(ending) for ending in endings)
 
 
 def after_each_stage(spark, docs, data_dir):
@@ -32,7 +36,8 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, season_dir):
         neutral(50, 3) + " nobody@example.org",
     ]
     results = after_each_stage(spark, documents(spark, texts), season_dir)
-    assert {name: sorted({row.doc_id for row in rows.collect()}) for name, rows in results.items()} == {
+    kept = {name: sorted({row.doc_id for row in rows.collect()}) for name, rows in results.items()}
+    assert kept == {
         "toxicity": [0, 2, 3, 4],
         "near_copies": [0, 3, 4],
         "decontamination": [0, 4],

@@ -50,7 +50,8 @@ def test_links_connect_what_all_pairs_connect(spark, distance, bucket_limit):
     values = clustered_fingerprints(distance)
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 37):
-        roots = dict(connected_components(link_fingerprints(table, distance, bucket_limit)).collect())
+        links = link_fingerprints(table, distance, bucket_limit)
+        roots = dict(connected_components(links).collect())
     expected = plain_components(values, values, distance)
     assert [roots.get(value, value) for value in values] == expected
 
@@ -65,8 +66,8 @@ def test_components_of_a_path_and_a_hub_spread_over_tasks(spark):
     path = random.Random(0).sample(range(200), 200)
     links = [*zip(path, path[1:], strict=False), *((2000, leaf) for leaf in range(1000, 1300))]
     table = spark.createDataFrame([*links, *links[:9], (7, 7), (None, 5)], "a long, b long")
-    expected = {**dict.fromkeys(range(1, 200), 0), **dict.fromkeys([*range(1001, 1300), 2000], 1000)}
-    assert sorted(connected_components(table, links_per_task=70).collect()) == sorted(expected.items())
+    expected = [(n, 0) for n in range(1, 200)] + [(n, 1000) for n in (*range(1001, 1300), 2000)]
+    assert sorted(connected_components(table, links_per_task=70).collect()) == expected
 
 
 @pytest.mark.parametrize("broadcast_documents", [1_000, 0])
@@ -86,7 +87,8 @@ def test_odd_rows(spark, monkeypatch, broadcast_documents):
 
 def test_a_light_edit_of_a_long_text_goes_and_other_texts_stay(spark):
     docs = documents(spark, [prose(3000, 1), prose(3000, 2), prose(3000, 1) + " PS"])
-    assert [row.doc_id for row in drop_near_copies(docs, find_near_copies(docs)).collect()] == [0, 1]
+    kept = drop_near_copies(docs, find_near_copies(docs))
+    assert [row.doc_id for row in kept.collect()] == [0, 1]
 
 
 def test_no_documents(spark):

@@ -52,8 +52,9 @@ def test_hand_worked_text(spark):
 
 
 def test_one_very_long_word_is_counted_whole(spark):
-    (row,) = count_tokens(documents(spark, ["an" * 5_000]), PIECES).collect()
-    assert row.n_tokens == 5_001
+    word = "thaned😀" * 30_000
+    (row,) = count_tokens(documents(spark, [word]), PIECES).collect()
+    assert (row.n_tokens, row.log_prob) == best_cut(WORD_MARK + word, PIECES)
 
 
 def test_odd_rows(spark):

@@ -3,6 +3,7 @@
 import itertools
 import random
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ def test_viterbi_finds_the_cheapest_path(model, written):
     def cost(path):
         history, total = (0,), sum(charge for _, charge in path)
         for letter in "".join(meant for meant, _ in path) + " ":
-            history, surprise = model.characters.step(history, (ord(letter) - 96) * letter.isalpha())
+            history, surprise = model.characters.step(history, ascii_lowercase.find(letter) + 1)
             total += surprise
         return total
 

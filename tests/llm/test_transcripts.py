@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from panhouse.llm.transcripts import fit_transcript_model, format_chats, viterbi
+from panhouse.llm.transcripts import ROLES, fit_transcript_model, format_chats, viterbi
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
 LABELLED = "text string, turns array<struct<role string, lines int>>"
@@ -16,7 +16,7 @@ CASTS = [("User", "Assistant"), ("Q", "A"), ("Noor", "Pip"), ("Ilse", "Bot")]
 def transcript(seed):
     """A text, its labels, and the turns that it was made of."""
     chance = random.Random(seed)
-    names = dict(zip(("system", "user", "assistant"), ("System", *chance.choice(CASTS)), strict=True))
+    names = dict(zip(ROLES, ("System", *chance.choice(CASTS)), strict=True))
     style, gap = chance.choice(["{}: ", "### {}\n", "[{}] "]), chance.choice(["", "\n"])
     roles = ["system"] * chance.randrange(2) + ["user", "assistant"] * chance.randint(1, 4)
     turns = [(role, prose(chance.randint(3, 40), chance.random()).strip()) for role in roles]
@@ -54,8 +54,8 @@ def test_held_out_transcripts_come_back_exactly(model):
 @pytest.mark.parametrize(
     ("text", "said"),
     [
-        ("Zed: hello there\r\nYara: good day\r\nZed: bye now", ["hello there", "good day", "bye now"]),
-        ("User: one thing\n\nlost its marker\n\nUser: more", ["one thing", "lost its marker", "more"]),
+        ("Zed: hi there\r\nYara: good day\r\nZed: bye now", ["hi there", "good day", "bye now"]),
+        ("User: a thing\n\nlost its marker\n\nUser: more", ["a thing", "lost its marker", "more"]),
         ("User: see\n```\nAssistant: no\n```\nAI: yes", ["see\n```\nAssistant: no\n```", "yes"]),
         ("[User] see\nNote: aside\n[AI] yes", ["see\nNote: aside", "yes"]),
     ],

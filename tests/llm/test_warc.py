@@ -55,7 +55,12 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "content",
-    [gzip.compress(record(b"x" * 99)[:-20]), gzip.compress(b"<html>"), gzip.compress(record(b""))[:-9]],
+    [
+        gzip.compress(record(b"x" * 99)[:-20]),
+        gzip.compress(b"<html>"),
+        gzip.compress(record(b""))[:-9],
+    ],
+    ids=["short record", "no record", "short stream"],
 )
 def test_broken_archive_fails_by_name_and_leaves_no_file(spark, tmp_path, content):
     (tmp_path / "bad.warc.gz").write_bytes(content)
