@@ -22,9 +22,9 @@ def private_name(label: str) -> str:
     return f"_{label}_{uuid.uuid4().hex[:8]}"
 
 
-def text_or_empty(name: str = "text") -> Column:
-    """The text column, with null read as the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+def text_or_empty() -> Column:
+    """The text, with null read as the empty text and broken UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def identity() -> list[Column]:

@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product, on one pruned graph per shard.
 
-Vectors are dealt into shards by a hash of their ids, so shards are of one size however the vectors
+Vectors are dealt into shards by a hash of each row, so shards are of one size however the vectors
 cluster. Each task builds one shard's graph. Queries are dealt into blocks, each block searches
 every shard, and the shards' best are merged per query. No task holds more than one shard and one
 block. As every query visits every shard, shards grow with the table for as long as they fit a task.
@@ -51,7 +51,7 @@ def _extent(rows: DataFrame) -> tuple[int, int]:
 
 
 def _dealt(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count)).cast("int")
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

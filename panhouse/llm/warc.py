@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panhouse.llm.batches import map_batches
-from panhouse.llm.documents import BROADCAST_DOCUMENTS, text_or_empty
+from panhouse.llm.documents import BROADCAST_DOCUMENTS
 from panhouse.llm.warc_records import (
     CHUNK_BYTES,
     RECORD_END,
@@ -145,7 +145,7 @@ def write_archives(
                 output.write(deflater.flush())
             yield pa.record_batch({"path": [path]})
 
-    payload = text_or_empty("html").cast("binary").alias("payload")
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     pages = _with_originals(pages.select("page_id", "url", payload), smallest_revisit)
     return materialize(map_batches(pages, write, "path string"))
 

@@ -56,6 +56,13 @@ def test_odd_rows_pass_through_all_stages(spark, season_dir, is_empty):
     assert packed == (set() if is_empty else {1, 5, 7, None, -(2**63)})
 
 
+def test_broken_utf8_stops_no_stage(spark, season_dir):
+    # Deliberately corrupted bytes, made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, 'a@b.co ' || string(X'FF61C3') AS text")
+    redacted = after_each_stage(spark, docs, season_dir)["personal_data"]
+    assert redacted.collect() == [(1, "[EMAIL] \ufffda\ufffd")]
+
+
 def test_run_fills_every_sequence_but_the_last(spark, season_dir):
     pieces = corpus_pipeline.run(spark, season_dir)
     sizes = pieces.groupBy("sequence_id").sum("length").orderBy("sequence_id").collect()
