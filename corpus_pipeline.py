@@ -18,7 +18,7 @@ from panhouse.llm.queries import corpus_table, packed_pieces, toxicity_model
 from panhouse.llm.simhash import drop_near_copies, find_near_copies
 from panhouse.llm.toxicity import drop_toxic
 from panhouse.session import create_session
-from panhouse.sources.scratch import materialize
+from panhouse.sources.scratch import scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +59,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents and return the packed pieces."""
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
