@@ -57,7 +57,8 @@ def object_key(spark: SparkSession, root: str, url: Column) -> Column:
     path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
     key = F.substr(path, F.lit(len(root_path) + 2))
     folder, day = (F.regexp_extract(key, _DAY_PART, group) for group in (1, 2))
-    return F.when(day != "", daily_object_key(folder, day)).otherwise(key)
+    # Known not to be null, or a join on it would have Spark work out the key of every line.
+    return F.coalesce(F.when(day != "", daily_object_key(folder, day)), key, F.lit(""))
 
 
 def in_part_order(*further: str) -> WindowSpec:
