@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from panhouse.llm.batches import Words, slices
 
 _BYTES_PER_CALL = 128 << 10
-_WORDS_PER_RUN = 500
 _WORDS_REMEMBERED = 500_000
 _PROBE = " One  wÖrd,\tthen\r\nit's 42\x0b\x0cMORE. "
 _LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
@@ -33,9 +33,9 @@ def _strung_together(words: Words, ids: pa.ListArray) -> pa.ListArray:
 class WordEncoder:
     """Gives exactly the ids of a `tokenizers` definition, without added special tokens.
 
-    Words are encoded by themselves only if white space and case leave no trace in the tokenizer's
-    ids. Any other tokenizer gets the whole texts. The first words met, which include the frequent
-    ones, are remembered from call to call.
+    Words are encoded by themselves only if a probe shows a byte-level tokenizer in whose ids white
+    space and case leave no trace. Any other gets the whole texts. The first words met, which
+    include the frequent ones, are remembered from call to call.
     """
 
     def __init__(self, definition: bytes):
@@ -44,10 +44,6 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
-            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.known = pa.array([], pa.string())
         self.known_ids = self._each(self.known)
         probe = pa.array([_PROBE])
@@ -77,19 +73,19 @@ class WordEncoder:
         is_plain = np.asarray(pc.match_substring_regex(words.take(new), f"^{_LETTERS}$"))
         plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
         places[np.append(new[is_plain], new[~is_plain])] = len(self.known) + np.arange(len(new))
-        table = pa.concat_arrays([self.known_ids, self._in_runs(plain), self._each(others)])
+        table = pa.concat_arrays([self.known_ids, self._by_model(plain), self._each(others)])
         self.known = pa.concat_arrays([self.known, plain, others])[:_WORDS_REMEMBERED]
         self.known_ids = table[:_WORDS_REMEMBERED]
         return table.take(places)
 
-    def _in_runs(self, plain: pa.StringArray) -> pa.ListArray:
-        """Encode words of letters as running text, which halves the cost, and part the ids again.
-
-        If the ids do not mark one end for each word, the words are encoded one by one.
-        """
-        cuts = np.append(np.arange(0, len(plain), _WORDS_PER_RUN), len(plain))
-        ids = self._each(pc.binary_join(pa.ListArray.from_arrays(cuts, plain), " ")).values
-        ends = np.flatnonzero(self.ends_word[ids.to_numpy()]) + 1
-        if len(ends) != len(plain):
-            return self._each(plain)
-        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+    def _by_model(self, plain: pa.StringArray) -> pa.ListArray:
+        """A lower-case word of letters is one pre-token already, and goes straight to the model."""
+        byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+        tokenize, ids, ends = self.tokenizer.model.tokenize, [], [0]
+        for part in slices(plain, _BYTES_PER_CALL):
+            ((spelled, _),) = byte_level.pre_tokenize_str(" " + " ".join(part.to_pylist()))
+            space = spelled[0]
+            for word in spelled[1:].split(space):
+                ids += [token.id for token in tokenize(word)]
+                ends.append(len(ids))
+        return pa.ListArray.from_arrays(ends, pa.array(ids, pa.uint32()))
