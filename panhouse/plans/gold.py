@@ -126,7 +126,8 @@ def load_gold(
     gold = Table(spark, gold_path, layers.GOLD)
     last_day = last_loaded_day(gold)
     readings = read_silver(spark, silver)
-    impossible = _report_impossible_dates(readings, strict)
+    has_undated = changed is None or None in changed
+    impossible = _report_impossible_dates(readings, strict) if has_undated else 0
     if changed is None:
         due = F.col("file_date") > max(last_day - timedelta(days=lookback_days), BEFORE_ANY_DAY)
     else:

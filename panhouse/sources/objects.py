@@ -57,8 +57,7 @@ def object_key(spark: SparkSession, root: str, url: Column) -> Column:
     path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
     key = F.substr(path, F.lit(len(root_path) + 2))
     folder, day = (F.regexp_extract(key, _DAY_PART, group) for group in (1, 2))
-    # Known not to be null, or a join on it would have Spark work out the key of every line.
-    return F.coalesce(F.when(day != "", daily_object_key(folder, day)), key, F.lit(""))
+    return F.when(day != "", daily_object_key(folder, day)).otherwise(key)
 
 
 def in_part_order(*further: str) -> WindowSpec:
@@ -111,9 +110,16 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _split_summaries(scanned: DataFrame, root: str) -> DataFrame:
-    """Per split, what numbers its lines. The header that a later part repeats is `skipped`."""
+def _split_summaries(scanned: DataFrame, root: str, keys: DataFrame) -> DataFrame:
+    """What numbers the lines of each split of the objects `keys`; a row of nulls for an empty one.
+
+    The header that a later part repeats is `skipped`. The keys meet the splits in a window, since
+    after a join Spark would push their filter down and work out a key for every line.
+    """
     in_object, value = in_part_order("split_start"), F.col("value")
+    whole_object = Window.partitionBy("object_key")
+    is_listed = F.bool_or(F.isnull("url")).over(whole_object)
+    is_empty = F.count("url").over(whole_object) == 0
     opens_later_part = (F.col("split_start") == 0) & (F.col("split_no") > 1)
     unread = F.col("size") - F.sum("bytes_read").over(Window.partitionBy("object_key", "url"))
     return (
@@ -125,6 +131,9 @@ def _split_summaries(scanned: DataFrame, root: str) -> DataFrame:
             F.count_if(_has_odd_quotes(value)).alias("open_quotes"),
         )
         .withColumn("object_key", object_key(scanned.sparkSession, root, F.col("url")))
+        .unionByName(keys, allowMissingColumns=True)
+        .withColumn("is_kept", is_listed & (F.isnotnull("url") | is_empty))
+        .where("is_kept")
         .withColumn("is_export", F.col("url").rlike(_DAY_PART))
         .withColumn("split_no", F.row_number().over(in_object))
         .withColumn("skipped", opens_later_part.cast("int"))
@@ -132,7 +141,7 @@ def _split_summaries(scanned: DataFrame, root: str) -> DataFrame:
         # Spark drops a byte-order mark. Its three bytes are then missing from the lines, less one
         # if the last line has no end.
         .withColumn("had_mark", unread >= 2)
-        .drop("size")
+        .drop("size", "is_kept")
     )
 
 
@@ -172,9 +181,8 @@ def open_objects(spark: SparkSession, root: str, prefix: str, wanted: Column) ->
         scanned = scanned.unionByName(read_hidden_lines(listing.where("is_hidden")))
     tasks = spark.sparkContext.defaultParallelism
     with session_setting(spark, "spark.sql.files.minPartitionNum", tasks):
-        keys = listing.select("object_key").distinct()
         splits, found = materialize_and_measure(
-            keys.join(_split_summaries(scanned, root), "object_key", "left"),
+            _split_summaries(scanned, root, listing.select("object_key").distinct()),
             objects=F.count_if(F.zeroifnull("split_no") <= 1),
             empty=F.count_if(F.isnull("url")),
             lines=F.zeroifnull(F.sum(F.col("rows") - F.col("skipped"))),

@@ -172,8 +172,7 @@ class Table:
         receive a row. One that would end up empty therefore gets a single placeholder row of
         nulls, which `read` leaves out.
         """
-        stored = self.read().where(scope)
-        if stored.isEmpty():
+        if not self.has_data() or (stored := self.read().where(scope)).isEmpty():
             return self.append(rows)
         merged = self._as_new(rows) if keys is None else self._merged(stored, rows, keys)
         folders = self.layout.partition_by
