@@ -53,25 +53,17 @@ _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 # What each of the channel's changes costs, in nats. A look-alike that is taken at face value while
 # it touches a letter costs too, since plain writing seldom has one there.
 _SWAP_COST, _REPEAT_COST, _GAP_COST, _FACE_VALUE_COST = 1.0, 1.0, 0.3, 6.0
-# A double letter is far more often meant than a longer run.
+# A double letter is far more often meant than a longer run, and only these ever raise suspicion.
 _UNDOUBLE_COST = 6.0
+_UNUSUAL_DOUBLES = "ahijkquvwxy"
 
 # These patterns are written in what RE2 and Python have in common.
 _LETTERS = ascii_lowercase + "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
 _LETTER, _FAKE = f"[{_LETTERS}]", f"[{re.escape(''.join(LOOK_ALIKES))}]"
 _GLYPH = f"[{_LETTERS}0-9!$+@]"
-_TRIPLE = "|".join(letter * 3 for letter in _LETTERS)
+_OUTSIDE, _IN_WORD = f"[^{_GLYPH[1:]}", f"[*|{_GLYPH[1:]}"
 _SPACED = "|".join(rf"(?:{_GLYPH}{re.escape(gap)}){{2,}}{_GLYPH}" for gap in SEPARATORS)
-_OUTSIDE = f"[^{_GLYPH[1:]}"
-_SIGNS = (
-    rf"{_FAKE}{_LETTER}|{_LETTER}[0-9$+@]|{_TRIPLE}|(?:^|{_OUTSIDE})(?:{_SPACED})(?:$|{_OUTSIDE})"
-)
-
-_WORD = f"[{_GLYPH[1:-1]}*|]"
-_DISGUISED = re.compile(
-    rf"(?<!{_GLYPH})(?:(?={_GLYPH}{_OUTSIDE})(?:{_SPACED})(?!{_GLYPH})"
-    rf"|(?<![*|])(?={_WORD}*?(?:{_FAKE}{_LETTER}|({_LETTER})(?:[0-9$+@]|\1\1))){_WORD}+)"
-)
+_SWAPPED = f"{_FAKE}{_LETTER}|{_LETTER}[0-9$+@]"
 
 _History = tuple[int, ...]
 
@@ -98,6 +90,11 @@ class CharacterModel:
             costs.append(-np.log(chances).astype(np.float32))
         return cls(tuple(costs))
 
+    def seldom_doubled(self) -> str:
+        """The letters whose double is so rare that the channel explains it better."""
+        doubles = self.costs[1].diagonal()
+        return "".join(x for x in _UNUSUAL_DOUBLES if doubles[_symbol(x)] > _UNDOUBLE_COST)
+
     def step(self, history: _History, symbol: int) -> tuple[_History, float]:
         """The history after one more symbol, and its cost. Each word starts afresh."""
         if symbol != _BOUNDARY:
@@ -139,12 +136,13 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
 def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
     """For each written character, what it may have been and what the channel charges for that."""
     is_spaced = len(set(written[1::2])) == 1 and written[1] in SEPARATORS
-    last_letter = len(written.rstrip("!*|"))
+    # At the end of a word, these marks and any run of three are punctuation more often than not.
+    closing = "!*|" + written[-1] * written.endswith(written[-1] * 3)
+    last_letter = len(written.rstrip(closing))
     for place, character in enumerate(written):
         if is_spaced and place % 2:
             yield [(character, 0.0), ("", _GAP_COST)]
             continue
-        # At the end of a word, these are punctuation far more often than not.
         letters = LOOK_ALIKES.get(character, "") if place < last_letter else ""
         column = [(character, _FACE_VALUE_COST if letters else 0.0)]
         column += [(letter, _SWAP_COST + math.log(len(letters))) for letter in letters]
@@ -176,17 +174,29 @@ def decode(written: str, model: CharacterModel) -> str:
     return "".join(reversed(letters))
 
 
+@cache
+def _patterns(seldom_doubled: str) -> tuple[str, re.Pattern]:
+    """What a line with a disguised stretch contains, and what such a stretch is."""
+    repeated = "|".join(letter * (2 if letter in seldom_doubled else 3) for letter in _LETTERS)
+    signs = f"{_SWAPPED}|{repeated}|(?:^|{_OUTSIDE})(?:{_SPACED})(?:$|{_OUTSIDE})"
+    spaced_word = f"(?={_GLYPH}{_OUTSIDE})(?:{_SPACED})(?!{_GLYPH})"
+    run = rf"({_LETTER})\1(?:\1|(?<=[{seldom_doubled} ]))"
+    altered_word = f"(?<![*|])(?={_IN_WORD}*?(?:{_SWAPPED}|{run})){_IN_WORD}+"
+    return signs, re.compile(f"(?<!{_GLYPH})(?:{spaced_word}|{altered_word})")
+
+
 def restore(texts: pa.StringArray, model: CharacterModel) -> pa.StringArray:
     """The texts in lower case, with every stretch decoded that shows a sign of the channel.
 
-    Signs are a look-alike beside a letter, a letter three times in a row, and three or more single
-    characters between like separators. Text without any is its own most likely source.
+    Signs are a look-alike beside a letter, a triple or seldom doubled letter, and three or more
+    single characters between like separators. Text without any is its own most likely source.
     """
+    signs, disguised = _patterns(model.seldom_doubled())
     decoded = cache(lambda written: decode(written, model))
     lines = pc.split_pattern(pc.utf8_lower(texts), "\n")
-    is_suspect = pc.match_substring_regex(lines.values, _SIGNS)
+    is_suspect = pc.match_substring_regex(lines.values, signs)
     mended = [
-        _DISGUISED.sub(lambda found: decoded(found[0]), line)
+        disguised.sub(lambda found: decoded(found[0]), line)
         for line in lines.values.filter(is_suspect).to_pylist()
     ]
     restored = pc.replace_with_mask(lines.values, is_suspect, pa.array(mended, pa.string()))

@@ -54,7 +54,7 @@ def _occurrences(
     stems = pc.binary_join_element_wise(
         pc.utf8_slice_codeunits(words.distinct, 0, STEM_LENGTH), "-", ""
     )
-    stems = pc.if_else(pc.greater(pc.utf8_length(words.distinct), STEM_LENGTH), stems, None)
+    stems = pc.if_else(pc.less(pc.utf8_length(words.distinct), STEM_LENGTH), None, stems)
     forms = pa.concat_arrays([words.distinct, stems])
     terms = forms.drop_null().unique() if terms is None else terms
     places = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(2, -1)[:, words.codes]

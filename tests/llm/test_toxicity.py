@@ -20,6 +20,8 @@ DISGUISES = {
     "I D I O T": "idiot",
     "i.d.1.o.t": "idiot",
     "idiooooot": "idiot",
+    "stuupiid": "stupid",
+    "loser$$$": "loser$$$",
     "$tup!d": "stupid",
     "st*pid": "stupid",
     "l-o-s-e-r": "loser",
