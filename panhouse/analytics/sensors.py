@@ -6,9 +6,9 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panhouse.functions.clock import interval, is_within
+from panhouse.functions.clock import interval, is_within, period_no
 from panhouse.functions.columns import named
-from panhouse.functions.measures import finite, is_finite, row_per_sensor, sample_deviation
+from panhouse.functions.measures import finite, is_finite, sample_deviation
 from panhouse.functions.plant import MAX_SILENCE, is_boiling
 from panhouse.operators.lookups import join_lookup
 from panhouse.operators.percentiles import exact_percentiles
@@ -42,53 +42,64 @@ def profile(raw: DataFrame) -> DataFrame:
     return described.join(medians, key, "left").select(*leading, "median_value", deviation)
 
 
+def _suspect_periods(readings: DataFrame) -> DataFrame:
+    """One row per block and period in which some sensor may be frozen.
+
+    A run as long as two periods covers a whole one, which then shows a single value or none. So
+    only such periods and their neighbours need to be read value by value. `stretches` numbers, for
+    each suspect sensor, the unbroken stretch of such periods; it is null for the others.
+    """
+    in_order = Window.partitionBy(BLOCK).orderBy("period")
+    lively, cleared, stretches = {}, {}, []
+    for sensor in MEASURES:
+        low, high = F.min(finite(sensor)), F.max(finite(sensor))
+        lively[sensor] = (low < high) | (high == 0)
+        cleared[sensor] = F.count_if(sensor).over(in_order.rangeBetween(-1, 1)) == 3
+        stretches.append(F.when(~F.col(sensor), F.count_if(sensor).over(in_order)))
+    return (
+        readings.groupBy(BLOCK, "period")
+        .agg(*named(lively))
+        .withColumns(cleared)
+        .withColumn("stretches", F.array(*stretches))
+        .where(~F.least(*MEASURES))
+        .select(BLOCK, "period", "stretches")
+    )
+
+
 def _repeats(earlier: Column, later: Column) -> Column:
-    is_same = earlier["value"] == later["value"]
+    is_same = (earlier["value"] == later["value"]) & (earlier["stretch"] == later["stretch"])
     return (is_same & is_within(earlier[TIME], later[TIME], MAX_SILENCE)).eqNullSafe(True)
 
 
-def _constant_pieces(raw: DataFrame) -> DataFrame:
+def _constant_pieces(suspects: DataFrame) -> DataFrame:
     """One row per sensor and run of one value inside a slice, with its `first` and `last` reading.
 
-    All sensors are followed side by side through one shuffle, and only the row that ends a piece is
-    unpivoted. A piece `is_outer` if it opens or closes its slice, and so may go on next door.
+    Readings become one row per sensor only after their shuffle. A piece `is_outer` if it opens or
+    closes its slice, and so may go on next door.
     """
-    in_slice = Window.partitionBy(BLOCK, SLICE).orderBy(*READING_ORDER)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-
-    def reading(sensor: str) -> Column:
-        return F.when(is_finite(sensor), F.struct(*READING_ORDER, F.col(sensor).alias("value")))
-
-    neighbours, openings = {}, {}
-    for sensor in MEASURES:
-        own, number = F.col(f"{sensor}_own"), F.col(f"{sensor}_number")
-        for side, look in (("before", "lag"), ("after", "lead")):
-            nearest = F.expr(f"{look}({sensor}_own) IGNORE NULLS")
-            neighbours[f"{sensor}_{side}"] = nearest.over(in_slice)
-        neighbours[f"{sensor}_number"] = F.count(own).over(so_far)
-        opening = F.when(
-            own.isNotNull() & ~_repeats(F.col(f"{sensor}_before"), own),
-            F.struct(own.alias("reading"), number.alias("number")),
-        )
-        openings[f"{sensor}_opening"] = F.last(opening, ignorenulls=True).over(so_far)
-
-    def piece(sensor: str) -> dict[str, Column]:
-        own, after, opening = (F.col(f"{sensor}_{part}") for part in ("own", "after", "opening"))
-        return {
-            "first": opening["reading"],
-            "last": F.when(~_repeats(own, after), own),
-            "readings": F.col(f"{sensor}_number") - opening["number"] + 1,
-            "is_outer": (opening["number"] == 1) | after.isNull(),
-        }
+    in_slice = Window.partitionBy(BLOCK, SLICE, "sensor").orderBy(*READING_ORDER)
+    reading, place = F.struct(*READING_ORDER, "value", "stretch"), F.col("place")
+    marks = {
+        "opens": ~_repeats(F.lag(reading).over(in_slice), reading),
+        "closes": ~_repeats(reading, F.lead(reading).over(in_slice)),
+        "closes_slice": F.lead("id").over(in_slice).isNull(),
+        "place": F.row_number().over(in_slice),
+    }
+
+    def at_opening(value: Column) -> Column:
+        return F.when(F.col("opens"), value).otherwise(F.lag(value).over(in_slice))
 
     return (
-        with_slices(raw, READING_ORDER)
-        .repartition(BLOCK, SLICE)
-        .withColumns({f"{sensor}_own": reading(sensor) for sensor in MEASURES})
-        .withColumns(neighbours)
-        .withColumns(openings)
-        .select(BLOCK, SLICE, row_per_sensor(piece))
-        .where(F.isnotnull("last"))
+        suspects.repartition(BLOCK, SLICE)
+        .select("*", F.posexplode("stretches").alias("sensor", "stretch"))
+        .withColumn("value", F.array(*map(finite, MEASURES))[F.col("sensor")])
+        .dropna(subset=["stretch", "value"])
+        .withColumns(marks)
+        .where("opens OR closes")
+        .withColumns({"first": at_opening(reading), "readings": place - at_opening(place) + 1})
+        .where("closes")
+        .withColumn("is_outer", (F.col("readings") == place) | F.col("closes_slice"))
+        .select(BLOCK, SLICE, "sensor", "first", reading.alias("last"), "readings", "is_outer")
     )
 
 
@@ -96,6 +107,8 @@ def find_stuck(
     raw: DataFrame, shortest: timedelta = timedelta(minutes=30), fewest_readings: int = 5
 ) -> DataFrame:
     """Runs in which a sensor repeats one value. Zero does not count, as idle flows rest there."""
+    readings = with_slices(raw, READING_ORDER).withColumn("period", period_no(TIME, shortest // 2))
+    suspects = readings.join(materialize(_suspect_periods(readings)), [BLOCK, "period"])
     first, last = F.col("first"), F.col("last")
     is_stuck = (F.col("readings") >= fewest_readings) & (first["value"] != 0)
     is_stuck &= last[TIME] >= first[TIME] + interval(shortest)
@@ -103,7 +116,7 @@ def find_stuck(
     lane = Window.partitionBy(BLOCK, "sensor", "lane").orderBy(first)
     goes_on = (F.lag(SLICE).over(lane) < F.col(SLICE)) & _repeats(F.lag(last).over(lane), first)
     runs = (
-        _constant_pieces(raw)
+        _constant_pieces(suspects)
         .where(F.col("is_outer") | is_stuck)
         .withColumn("lane", F.when(~F.col("is_outer"), F.col(SLICE)))
         .withColumn("goes_on", goes_on.eqNullSafe(True))
@@ -113,7 +126,7 @@ def find_stuck(
     )
     return runs.where(is_stuck).select(
         first["id"].alias("first_id"),
-        "sensor",
+        F.lit(list(MEASURES))[F.col("sensor")].alias("sensor"),
         BLOCK,
         first[TIME].alias("started_at"),
         last[TIME].alias("ended_at"),

@@ -79,7 +79,7 @@ def test_deduplication_takes_one_scan_and_one_exchange(spark, season_dir):
 
 
 @pytest.mark.parametrize(("name", "exchanges"), [("rolling_brix", 1), ("stuck_sensors", 2)])
-def test_readings_are_multiplied_only_after_their_one_shuffle(spark, season_dir, name, exchanges):
+def test_readings_are_multiplied_only_after_their_shuffle(spark, season_dir, name, exchanges):
     found = steps(plan_of(QUERIES[name](spark, season_dir)))
-    assert (found.count("Scan"), found.count("Exchange")) == (1, exchanges)
-    assert "Generate" in found[found.index("Exchange") :]
+    assert found.count("Exchange") == exchanges
+    assert "Generate" in found[found.index("Exchange") : found.index("Window")]
