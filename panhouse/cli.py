@@ -93,13 +93,15 @@ def renumber(spark: SparkSession, args: Namespace) -> object:
 def stream(spark: SparkSession, args: Namespace) -> object:
     """Run a stream until it has caught up, or with --every until it is stopped."""
     at, cadence = _locations(args), Cadence(**_given(args, Cadence))
-    decoding = {"numbering": args.numbering} if args.name in ("plant", "ingest") else {}
+    settings = {"numbering": args.numbering} if args.name in ("plant", "ingest") else {}
+    if args.name == "shift_kpis":
+        settings = {"history": args.history}
     if args.name == "plant":
-        running = plant.start_plant_chain(spark, at, cadence, **decoding)
+        running = plant.start_plant_chain(spark, at, cadence, **settings)
     else:
         start, names = _STREAMS[args.name]
         paths = [getattr(args, name, None) or files.join(args.root, name) for name in names]
-        running = start(spark, *paths, cadence, **decoding)
+        running = start(spark, *paths, cadence, **settings)
     running.awaitTermination()
     return {"micro_batches": sum(progress.numInputRows > 0 for progress in running.recentProgress)}
 
@@ -216,6 +218,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--max-files", type=int, help="per micro-batch")
     options.add_argument("--state-partitions", type=int, help="fixed at the first start")
     options.add_argument("--numbering", **numbering)
+    options.add_argument("--history", metavar="PATH", help="earlier curated rows, for shift_kpis")
     _add_locations(options, "sensor_limits", "lab_samples")
 
     options = add(database)
