@@ -1,86 +1,46 @@
 """Connected components of a graph that is held as a table of links.
 
-Each round first shrinks the links inside every task to stars, and then joins stars across tasks
-with the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-Beyond" (2014). A hub's links are combined before each aggregation and split in each join.
+Rounds alternate the large-star and small-star steps of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (2014), and the number of links never grows. A hub's links are combined before
+each aggregation and split in each join.
 """
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panhouse.llm.batches import map_batches
 from panhouse.sources.scratch import materialize, materialize_and_measure
 
-LINKS_PER_TASK = 1_000_000
-
-# A link leads from a node to a smaller one.
-LINK_SCHEMA = "node long, root long"
-
-
-def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets of each pair of places. `roots` gives every place the smallest of its set."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(above := roots[roots], roots):
-            roots[:] = above
-
-
-def star_links(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
-    """A link from every node to the root of its set, given as a place among the nodes."""
-    is_leaf = nodes != nodes[roots]
-    return pa.record_batch({"node": nodes[is_leaf], "root": nodes[roots[is_leaf]]})
 
+def _lowest_roots(links: DataFrame) -> tuple[DataFrame, int]:
+    """Each node's `lowest` root, and how many nodes have more than one.
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([batch["node"], batch["root"]]) for batch in batches]
-    if ends:
-        nodes, places = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
-        roots = np.arange(len(nodes))
-        unite(roots, places[0::2], places[1::2])
-        yield star_links(nodes, roots)
-
-
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every node has one root, and no root has a root of its own."""
-    ends = links.select("node", F.lit(1).alias("up")).union(links.select("root", F.lit(0)))
-    roles = ends.groupBy("node").agg(F.sum("up").alias("roots"), F.min("up").alias("is_leaf"))
-    return roles.where("roots > is_leaf").count() == 0
-
-
-def _merge_stars(links: DataFrame) -> DataFrame:
-    def lowest_roots(rows: DataFrame) -> DataFrame:
-        # Stored, because Spark splits a skewed join only between two plain shuffles.
-        return materialize(rows.groupBy("node").agg(F.min("root").alias("lowest")))
-
-    above = lowest_roots(links).withColumnRenamed("node", "root")
-    lifted = materialize(
-        links.join(above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    Stored, because Spark splits a skewed join only between two plain shuffles.
+    """
+    is_torn = (F.min("root") < F.max("root")).alias("is_torn")
+    roots, found = materialize_and_measure(
+        links.groupBy("node").agg(F.min("root").alias("lowest"), is_torn),
+        torn=F.count_if("is_torn"),
     )
-    lowest = lowest_roots(lifted)
-    rivals = lifted.join(lowest, "node").where("root != lowest").select("root", "lowest")
-    return lowest.union(rivals).toDF("node", "root").distinct()
+    return roots.drop("is_torn"), found.torn
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` with its `root`, the smallest of its component. Roots have no row.
 
     `links` has two columns of node numbers. Loops, repeats and links with a null end add nothing.
     """
     ends = [F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")]
-    links = links.select(*ends).where("node != root")
+    links = materialize(links.select(*ends).where("node != root"))
     while True:
-        links, found = materialize_and_measure(links, links=F.count("*"))
-        if not found.links:
-            return links
-        # Ranges keep neighbouring links together and still cut a hub's links into equal shares.
-        shares = links.repartitionByRange(math.ceil(found.links / links_per_task), "root", "node")
-        links = materialize(map_batches(shares, _contract, LINK_SCHEMA))
-        if _is_settled(links):
-            return links
-        links = _merge_stars(links)
+        lowest, torn = _lowest_roots(links)
+        stepped, found = materialize_and_measure(
+            links.join(lowest.withColumnRenamed("node", "root"), "root", "left"),
+            lifted=F.count("lowest"),
+        )
+        if not torn and not found.lifted:
+            return lowest.toDF("node", "root")
+        links = stepped.select("node", F.coalesce("lowest", "root").alias("root"))
+        if torn:
+            lowest, _ = _lowest_roots(links)
+            rivals = links.join(lowest, "node").where("root != lowest").select("root", "lowest")
+            links = materialize(lowest.union(rivals).toDF("node", "root"))

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panhouse.llm.batches import map_batches
-from panhouse.llm.components import LINK_SCHEMA, star_links, unite
 from panhouse.sources.scratch import materialize, materialize_and_measure
 
 BITS = 64
@@ -68,6 +67,15 @@ def chain_survivors(
     return rows[np.bitwise_count(differences) <= distance]
 
 
+def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the sets of each pair of places. `roots` gives every place the smallest of its set."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots[:] = above
+
+
 def _bucket_ends(rows: np.ndarray) -> np.ndarray:
     changes = np.flatnonzero((rows[1:, 1:] != rows[:-1, 1:]).any(axis=1))
     return np.append(changes + 1, len(rows))
@@ -85,8 +93,9 @@ def _link_buckets(rows: np.ndarray, distance: int) -> pa.RecordBatch:
         left = left[followers[left] >= gap]
         differences = fingerprints[left] ^ fingerprints[left + gap]
         near = chain_survivors(differences, left, chains, distance)
-        unite(roots, near, near + gap)
-    return star_links(rows[:, 0], roots)
+        _unite(roots, near, near + gap)
+    leaves = np.flatnonzero(roots != np.arange(len(rows)))
+    return pa.record_batch({"node": rows[leaves, 0], "root": rows[roots[leaves], 0]})
 
 
 def _compare(members: DataFrame, distance: int) -> DataFrame:
@@ -103,7 +112,7 @@ def _compare(members: DataFrame, distance: int) -> DataFrame:
         yield _link_buckets(held, distance)
 
     ordered = members.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET, "fingerprint")
-    return map_batches(ordered, link, LINK_SCHEMA)
+    return map_batches(ordered, link, "node long, root long")
 
 
 def link_fingerprints(

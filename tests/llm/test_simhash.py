@@ -67,7 +67,7 @@ def test_components_of_a_path_and_a_hub_spread_over_tasks(spark):
     links = [*zip(path, path[1:], strict=False), *((2000, leaf) for leaf in range(1000, 1300))]
     table = spark.createDataFrame([*links, *links[:9], (7, 7), (None, 5)], "a long, b long")
     expected = [(n, 0) for n in range(1, 200)] + [(n, 1000) for n in (*range(1001, 1300), 2000)]
-    assert sorted(connected_components(table, links_per_task=70).collect()) == expected
+    assert sorted(connected_components(table).collect()) == expected
 
 
 @pytest.mark.parametrize("broadcast_documents", [1_000, 0])
