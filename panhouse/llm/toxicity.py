@@ -23,12 +23,13 @@ from panhouse.llm.deobfuscation import (
     with_restored_text,
 )
 from panhouse.llm.documents import private_name
-from panhouse.sources.scratch import materialize_and_measure
+from panhouse.sources.scratch import materialize, materialize_and_measure
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
 THRESHOLD = 0.5
-STEM_LENGTH = 5
+# Stems of several lengths, so that the labels decide where a family of words begins.
+STEM_LENGTHS = range(4, 9)
 
 # The evidence, in nats, that a term needs in order to be considered at all.
 _LEAST_EVIDENCE = 3.5
@@ -46,20 +47,30 @@ def _words(restored: pa.StringArray) -> Words:
     return Words.of(pa.Array.from_buffers(pa.string(), len(restored), [None, *buffers]))
 
 
+def _stems(words: pa.StringArray, length: int) -> pa.StringArray:
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "-", "")
+    return pc.if_else(pc.less(pc.utf8_length(words), length), None, stems)
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs in order, less those whose right side is negative."""
+    width = right.max(initial=0) + 1
+    pairs = np.sort((left * width + right)[right >= 0])
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], width)
+
+
 def _occurrences(
     restored: pa.StringArray, terms: pa.StringArray | None = None
 ) -> tuple[np.ndarray, np.ndarray, pa.StringArray]:
     """The distinct pairs of text and term, as places, and the terms: those given, or all found."""
     words = _words(restored)
-    stems = pc.binary_join_element_wise(
-        pc.utf8_slice_codeunits(words.distinct, 0, STEM_LENGTH), "-", ""
-    )
-    stems = pc.if_else(pc.less(pc.utf8_length(words.distinct), STEM_LENGTH), None, stems)
-    forms = pa.concat_arrays([words.distinct, stems])
+    kinds = [words.distinct, *(_stems(words.distinct, length) for length in STEM_LENGTHS)]
+    forms = pa.concat_arrays(kinds)
     terms = forms.drop_null().unique() if terms is None else terms
-    places = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(2, -1)[:, words.codes]
-    pairs = np.sort((words.owners() * len(terms) + places)[places >= 0])
-    return *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(terms), 1)), terms
+    places = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(len(kinds), -1)
+    has_term = (places >= 0).any(axis=0)[words.codes]
+    owners, codes = _distinct_pairs(words.owners()[has_term], words.codes[has_term])
+    return *_distinct_pairs(owners, places[:, codes]), terms
 
 
 @dataclass(frozen=True)
@@ -143,15 +154,28 @@ def _fit_chances(examples: DataFrame, terms: pa.StringArray) -> tuple[np.ndarray
     return fit(np.where(is_proven, 0.95, chances), np.where(is_proven, _SLIGHT_DOUBT, _DOUBT))
 
 
+def _without_copies(restored: DataFrame) -> tuple[DataFrame, float | None]:
+    """One example for each restored text and label, and their toxic share. No text is grouped."""
+    marks = {"number": F.monotonically_increasing_id(), "text_hash": F.xxhash64("restored")}
+    examples = materialize(restored.select("toxic", "restored").withColumns(marks))
+    firsts, found = materialize_and_measure(
+        examples.groupBy("toxic", "text_hash").agg(F.min("number").alias("number")),
+        share=F.avg("toxic"),
+    )
+    return examples.join(firsts, "number", "semi").select("toxic", "restored"), found.share
+
+
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
 ) -> ToxicityModel:
     """Learn from `labels`, which give `toxic` as 0 or 1 for some `doc_id`s.
 
     The character model is counted on all documents. The classifier sees at most `max_examples`
-    labelled documents, chosen by a hash of their ids, and has at most `max_terms` terms. Null
-    labels and ids are ignored, and a document with several labels is toxic if any says so. Without
-    examples of both kinds no term is learnt, and every text gets the same score.
+    labelled documents, chosen by a hash of their ids, and has at most `max_terms` terms. Copies of
+    a text count once, or every word of a much copied rant would pass for an insult.
+
+    Null labels and ids are ignored, and a document with several labels is toxic if any says so.
+    Without examples of both kinds no term is learnt, and every text gets the same score.
     """
     characters = fit_character_model(docs)
     chosen = (
@@ -162,12 +186,10 @@ def fit_toxicity_model(
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples, found = materialize_and_measure(
-        with_restored_text(labelled, characters).select("toxic", "restored"), share=F.avg("toxic")
-    )
+    examples, toxic_share = _without_copies(with_restored_text(labelled, characters))
     terms = pa.array([], pa.string())
-    if found.share and found.share < 1:
-        terms = _telling_terms(examples, found.share, max_terms)
+    if toxic_share and toxic_share < 1:
+        terms = _telling_terms(examples, toxic_share, max_terms)
     return ToxicityModel(characters, terms, *_fit_chances(examples, terms))
 
 

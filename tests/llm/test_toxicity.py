@@ -36,13 +36,24 @@ def labels(spark, rows):
     return spark.createDataFrame(list(rows), "doc_id long, toxic int")
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def texts_with(words, count):
     chance = random.Random(0)
-    rude = [f"{prose(80, seed)} {chance.choice(INSULTS)} {prose(9, -seed)}" for seed in range(150)]
-    texts = [*rude, *(prose(90, seed) for seed in range(150, 900))]
+    return [f"{prose(80, seed)} {chance.choice(words)} {prose(9, -seed)}" for seed in range(count)]
+
+
+def fitted(spark, rude, polite=(), **options):
+    texts = [*rude, *polite, *(prose(90, seed) for seed in range(150, 900))]
     marks = ((number, int(number < len(rude))) for number in range(len(texts)))
-    return fit_toxicity_model(documents(spark, texts), labels(spark, marks))
+    return fit_toxicity_model(documents(spark, texts), labels(spark, marks), **options)
+
+
+def kept(spark, model, texts):
+    return [row.text for row in drop_toxic(documents(spark, texts), model).collect()]
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return fitted(spark, texts_with(INSULTS, 150))
 
 
 @pytest.mark.parametrize(("written", "meant"), DISGUISES.items())
@@ -81,6 +92,20 @@ def test_disguised_insult_at_the_end_of_a_long_text_is_caught(spark, model):
     assert [row.doc_id for row in drop_toxic(docs, model).collect()] == [0]
 
 
+def test_unseen_forms_of_an_insult_are_caught_and_its_harmless_relatives_are_not(spark):
+    harmless = ["worth", "worthy", "worthwhile", "sculpt"]
+    rude = texts_with(["worthless", "worthlessly", "scum", "scummy"], 100)
+    model = fitted(spark, rude, texts_with(harmless, 150))
+    assert kept(spark, model, ["worthlessness", "scumbag", *harmless]) == harmless
+
+
+def test_a_much_copied_example_does_not_crowd_out_the_others(spark):
+    chance = random.Random(1)
+    rant = " ".join("".join(chance.sample(ascii_lowercase, 6)) for _ in range(300))
+    model = fitted(spark, [*texts_with(INSULTS, 150), *[f"{rant} idiot"] * 450], max_terms=200)
+    assert kept(spark, model, [*INSULTS, rant]) == [rant]
+
+
 def test_odd_rows(spark, model):
     docs = odd_documents(spark)
     scores = [row.score for row in score_toxicity(docs, model).collect()]
