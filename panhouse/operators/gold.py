@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panhouse.functions.columns import named
 from panhouse.functions.measures import without_nan
+from panhouse.operators.lookups import KEY_ROWS, join_summaries
 
 # The silver columns that gold keeps, where present. Exports call their pressure `pressao_vacuo`,
 # so it reaches gold only if a caller lists it.
@@ -41,21 +42,31 @@ def brix_kpis(silver: DataFrame) -> DataFrame:
     keys = _cell_keys(silver)
     brix = without_nan("brix")
     cells = silver.groupBy(*keys).agg(
-        F.sum(brix).alias("brix_sum"), F.count(brix).alias("brix_count")
+        F.count("*").alias(KEY_ROWS),
+        F.sum(brix).alias("brix_sum"),
+        F.count(brix).alias("brix_count"),
     )
     kpis = {"brix_media_cozedor": _file_mean()}
     if "turno" in keys:
         kpis["brix_media_turno"] = F.when(F.isnotnull("turno"), _file_mean("turno"))
     is_dated = F.isnotnull("ano") & F.isnotnull("mes") & F.isnotnull("dia")
     kpis["kpi_producao"] = F.when(is_dated, _file_total("brix_count", *_CALENDAR))
-    return cells.select(*keys, *named(kpis))
+    return cells.select(*keys, KEY_ROWS, *named(kpis))
 
 
-def enrich(silver: DataFrame, kpis: DataFrame, columns: Sequence[str] = GOLD_COLUMNS) -> DataFrame:
-    """Every silver row, cut down to those of `columns` that exist, with its KPIs and its file."""
+def enrich(
+    silver: DataFrame,
+    kpis: DataFrame,
+    columns: Sequence[str] = GOLD_COLUMNS,
+    size: int | None = None,
+) -> DataFrame:
+    """Every silver row, cut down to those of `columns` that exist, with its KPIs and its file.
+
+    A very large file is spread over many tasks. `size` is the number of rows, if it is known.
+    """
     keys = _cell_keys(silver)
-    same_cell = [F.col(f"reading.{key}").eqNullSafe(F.col(f"kpi.{key}")) for key in keys]
-    kept = [f"reading.{name}" for name in columns if name in silver.columns]
-    added = [f"kpi.{name}" for name in kpis.columns if name not in keys]
-    joined = silver.alias("reading").join(kpis.alias("kpi"), same_cell)
-    return joined.select(*kept, *added, "reading.source_file")
+    kept = [name for name in columns if name in silver.columns]
+    added = kpis.drop(*keys, KEY_ROWS).columns
+    varying = [name for name in (*keys, *kept, "id_raw") if name in silver.columns]
+    joined = join_summaries(silver.drop(*added), kpis, keys, varying, size)
+    return joined.select(*kept, *added, "source_file")

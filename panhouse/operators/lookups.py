@@ -1,8 +1,9 @@
-"""Joining per-vessel facts, such as limits or fitted parameters, to the readings.
+"""Joining facts about a vessel or a file, such as its limits or its header, to the readings.
 
 A plain shuffle join on such a key would send all of the busiest vessel's readings to one task.
 """
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
@@ -13,7 +14,12 @@ from pyspark.sql import functions as F
 BROADCAST_CELLS = 2_000_000
 SALTS = 256
 
-_SALT = "_salt"
+# The column in which a summary says how many rows its key has.
+KEY_ROWS = "key_rows"
+ROWS_PER_SHARE = 1_000_000
+MAX_HOT_KEYS = 1 << 15
+
+_SALT, _SHARES = "_salt", "_shares"
 
 
 def join_lookup(
@@ -35,3 +41,37 @@ def join_lookup(
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), SALTS))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def _join_null_safely(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    twins = {key: f"_their_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return rows.join(facts.withColumnsRenamed(twins), same, how).drop(*twins.values())
+
+
+def join_summaries(
+    rows: DataFrame,
+    summaries: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    size: int | None = None,
+    rows_per_share: int = ROWS_PER_SHARE,
+) -> DataFrame:
+    """Give each row the summary of its key, where there may be any number of keys. Nulls match.
+
+    A key with more `KEY_ROWS` than one share is hot. Its rows are dealt into shares by the columns
+    `spread_by`, and its summary is copied to each; other summaries are not copied. Shares grow with
+    the table so that at most `MAX_HOT_KEYS` keys are hot, and only those keys are broadcast. `size`
+    is the sum of `KEY_ROWS`, which is worked out unless the caller knows it.
+    """
+    size = summaries.agg(F.zeroifnull(F.sum(KEY_ROWS))).first()[0] if size is None else size
+    if size <= rows_per_share:
+        return _join_null_safely(rows, summaries.drop(KEY_ROWS), keys)
+    shares = F.ceil(F.col(KEY_ROWS) / max(rows_per_share, math.ceil(size / MAX_HOT_KEYS)))
+    hot = F.broadcast(summaries.where(shares > 1).select(*keys, shares.alias(_SHARES)))
+    salt = F.zeroifnull(F.pmod(F.xxhash64(*spread_by), _SHARES))
+    salted = _join_null_safely(rows, hot, keys, "left").withColumn(_SALT, salt)
+    copies = summaries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return _join_null_safely(salted, copies, [*keys, _SALT]).drop(_SALT, _SHARES, KEY_ROWS)

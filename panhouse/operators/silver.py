@@ -7,6 +7,7 @@ from panhouse.functions.clock import parse_timestamp
 from panhouse.functions.columns import named
 from panhouse.functions.csv_fields import header_names, parse_field, split_fields
 from panhouse.functions.names import ISO_DATE, base_name, date_in_name, silver_name
+from panhouse.operators.lookups import KEY_ROWS, join_summaries
 from panhouse.schemas import SILVER, SILVER_REJECTS, VALUES
 
 # Names of the date column, the preferred one first.
@@ -17,7 +18,7 @@ _BOUND_BY_NAME = ("hora", "turno", "fluxo", "cozedor", *VALUES, "id_raw")
 
 
 def object_headers(lines: DataFrame) -> DataFrame:
-    """One row per object, with its header's `names`, its `date_column` and its silver identity.
+    """One row per object, with its header's `names`, `date_column`, silver identity and size.
 
     The date column is chosen per file, not per row: `data_ref` wins even where it is empty.
     """
@@ -26,10 +27,11 @@ def object_headers(lines: DataFrame) -> DataFrame:
     )
     present = [F.when(F.array_contains("names", name), name) for name in DATE_COLUMNS]
     return (
-        firsts.distinct()
+        firsts.groupBy("object_key", "header")
+        .count()
         .groupBy("object_key")
-        .agg(F.max("header").alias("header"))
-        .select("object_key", header_names(F.col("header")).alias("names"))
+        .agg(F.max("header").alias("header"), F.sum("count").alias(KEY_ROWS))
+        .select("object_key", KEY_ROWS, header_names(F.col("header")).alias("names"))
         .withColumns(
             {
                 "date_column": F.coalesce(*present),
@@ -45,14 +47,18 @@ def _field_index(name: Column) -> Column:
     return (F.array_position("names", name) - 1).cast("int")
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every non-empty data line with its silver columns, and a `reason` if it must be rejected."""
+def parse_lines(lines: DataFrame, headers: DataFrame, size: int | None = None) -> DataFrame:
+    """Every non-empty data line with its silver columns, and a `reason` if it must be rejected.
+
+    A very long object is spread over many tasks. `size` is the number of lines, if it is known.
+    """
     indexes = {name: _field_index(F.lit(name)) for name in _BOUND_BY_NAME}
     indexes["data_ref"] = _field_index(F.col("date_column"))
     bindings = headers.select(
         "object_key",
         "source_file",
         "file_date",
+        KEY_ROWS,
         F.size("names").alias("width"),
         F.struct(*named(indexes)).alias("index"),
     )
@@ -66,11 +72,13 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(F.isnull("cozedor"), "bad_vessel")
     )
     calendar = {"ano": F.year("data_ref"), "mes": F.month("data_ref"), "dia": F.day("data_ref")}
-    return (
+    split = (
         lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
         .select("object_key", "line_no", "line_text")
         .withColumn("fields", split_fields(F.col("line_text")))
-        .join(bindings, "object_key")
+    )
+    return (
+        join_summaries(split, bindings, ["object_key"], ["line_no"], size)
         .withColumns(typed)
         .withColumns({**calendar, "reason": reason})
     )

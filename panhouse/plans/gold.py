@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panhouse.functions.clock import DateBound, Days, in_date_range, on_days
 from panhouse.functions.names import date_in_name, mentions_date, silver_path
 from panhouse.operators.gold import GOLD_COLUMNS, SILVER_FILE, brix_kpis, enrich
+from panhouse.operators.lookups import KEY_ROWS
 from panhouse.operators.sequences import with_row_numbers
 from panhouse.plans.bad_files import report_bad_files
 from panhouse.schemas import SILVER, extended, require_columns, with_types
@@ -96,11 +97,13 @@ def _store_days(
     """Replace the gold rows of the readings' files, or else all rows of `whole_days`."""
     file_date = date_in_name("source_file")
     with scratch_scope(gold.spark):
-        kpis, found = materialize_and_measure(brix_kpis(readings), days=F.collect_set(file_date))
+        kpis, found = materialize_and_measure(
+            brix_kpis(readings), days=F.collect_set(file_date), rows=F.zeroifnull(F.sum(KEY_ROWS))
+        )
         days = tuple(sorted(whole_days or found.days))
         if not days:
             return days, 0
-        rows = enrich(readings, kpis.withColumn("file_date", file_date), columns)
+        rows = enrich(readings, kpis.withColumn("file_date", file_date), columns, found.rows)
         keys = None if whole_days else kpis.select("source_file")
         return days, gold.replace(rows, keys, on_days("file_date", days))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panhouse.functions.clock import DateBound, Days, distinct_days, is_chosen_day, on_days
+from panhouse.operators.lookups import KEY_ROWS
 from panhouse.operators.silver import (
     accepted_readings,
     object_headers,
@@ -60,6 +61,7 @@ def load_silver(
         headers, found = materialize_and_measure(
             object_headers(lines),
             days=distinct_days("file_date"),
+            lines=F.sum(KEY_ROWS),
             dateless=F.count(dateless),
             example=F.min(dateless),
         )
@@ -67,7 +69,7 @@ def load_silver(
             return SilverReport()
         report_bad_files(found.dateless, "have no date column", found.example, strict)
         parsed, counted = materialize_and_measure(
-            sorted_out(parse_lines(lines, headers)), rejects=F.count("reason")
+            sorted_out(parse_lines(lines, headers, found.lines)), rejects=F.count("reason")
         )
         scope = on_days("file_date", found.days)
         rows = silver.replace(accepted_readings(parsed), headers.select("source_file"), scope)

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panhouse.operators.gold import GOLD_COLUMNS, brix_kpis, enrich
+from panhouse.operators.lookups import KEY_ROWS, ROWS_PER_SHARE
 from panhouse.plans.bad_files import BadFilesError
 from panhouse.plans.gold import GoldReport, day_bookmark, last_loaded_day, load_gold, reload_gold
 from panhouse.schemas import SILVER
@@ -49,6 +51,13 @@ def test_only_columns_that_exist_reach_gold(three_days):
     assert not {"pressao", "hora", "turno", "brix_media_turno"} & set(columns)
 
 
+def test_a_file_that_is_spread_over_tasks_keeps_its_kpis(spark):
+    readings = [silver_row(turno=None, brix=float(brix), id_raw=brix) for brix in range(41)]
+    silver = table(spark, SILVER, readings)
+    as_if_huge = brix_kpis(silver).withColumn(KEY_ROWS, F.lit(5 * ROWS_PER_SHARE))
+    assert values(enrich(silver, as_if_huge), *KPIS) == [(20.0, None, 41)] * 41
+
+
 @pytest.mark.parametrize(("lookback_days", "handled"), [(0, (day(2),)), (1, (day(1), day(2)))])
 def test_days_after_the_bookmark_less_the_lookback_load(
     spark, gold, three_days, lookback_days, handled

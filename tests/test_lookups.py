@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from panhouse.operators.lookups import BROADCAST_CELLS, join_lookup
+from panhouse.operators.lookups import BROADCAST_CELLS, KEY_ROWS, join_lookup, join_summaries
 from panhouse.session import session_setting
 from tests.rows import values
 
@@ -39,3 +39,27 @@ def test_a_large_lookup_spreads_the_hot_key_over_all_tasks(spark, rows, lookup):
         tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
         sizes = values(tasks, "count")
     assert max(sizes) < 1.5 * sum(sizes) / 8
+
+
+@pytest.fixture
+def summaries(rows):
+    return rows.groupBy("key").agg(F.count("*").alias(KEY_ROWS), F.max("id").alias("fact"))
+
+
+@pytest.mark.parametrize("rows_per_share", [7, 100, 6000])
+def test_every_row_gets_its_summary_once_however_keys_are_split(rows, summaries, rows_per_share):
+    found = join_summaries(rows, summaries, ["key"], ["id"], rows_per_share=rows_per_share)
+    given = values(rows, "id", "key")
+    highest = {key: number for number, key in sorted(given)}
+    assert sorted(found.collect()) == [(*row, highest[row[1]]) for row in sorted(given)]
+
+
+def test_a_hot_key_is_spread_when_summaries_cannot_be_broadcast(spark, rows, summaries):
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        session_setting(spark, "spark.sql.shuffle.partitions", 64),
+    ):
+        joined = join_summaries(rows, summaries, ["key"], ["id"], rows_per_share=100)
+        sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 6000 and max(sizes) < 6000 / 8

@@ -4,7 +4,10 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from panhouse.operators.lookups import KEY_ROWS, ROWS_PER_SHARE
+from panhouse.operators.silver import object_headers, parse_lines
 from panhouse.plans.bad_files import BadFilesError
 from panhouse.plans.bronze import bronze_lines
 from panhouse.plans.silver import SilverReport, load_silver
@@ -36,6 +39,13 @@ def quarantine(spark, at) -> Table:
     return Table(spark, at.line_quarantine, layers.LINE_QUARANTINE)
 
 
+def test_a_file_that_is_spread_over_tasks_keeps_its_header(spark):
+    texts = [HEADER, *(f"2026-05-01;1;{brix}" for brix in range(40))]
+    lines = bronze_lines(table(spark, OBJECT_LINES, object_lines("curated/a.csv", *texts)))
+    as_if_huge = object_headers(lines).withColumn(KEY_ROWS, F.lit(5 * ROWS_PER_SHARE))
+    assert sorted(values(parse_lines(lines, as_if_huge), "brix")) == list(range(40))
+
+
 def test_each_file_is_read_by_its_own_header(load, silver):
     load(
         {
