@@ -23,6 +23,7 @@ from panhouse.llm.deobfuscation import (
     with_restored_text,
 )
 from panhouse.llm.documents import private_name
+from panhouse.operators.lookups import join_lookup
 from panhouse.sources.scratch import materialize, materialize_and_measure
 
 MAX_EXAMPLES = 50_000
@@ -155,14 +156,16 @@ def _fit_chances(examples: DataFrame, terms: pa.StringArray) -> tuple[np.ndarray
 
 
 def _without_copies(restored: DataFrame) -> tuple[DataFrame, float | None]:
-    """One example for each restored text and label, and their toxic share. No text is grouped."""
+    """One example for each restored text and label, and their toxic share. Texts stay in place."""
     marks = {"number": F.monotonically_increasing_id(), "text_hash": F.xxhash64("restored")}
     examples = materialize(restored.select("toxic", "restored").withColumns(marks))
     firsts, found = materialize_and_measure(
         examples.groupBy("toxic", "text_hash").agg(F.min("number").alias("number")),
         share=F.avg("toxic"),
+        texts=F.count("*"),
     )
-    return examples.join(firsts, "number", "semi").select("toxic", "restored"), found.share
+    kept = join_lookup(examples, firsts.select("number"), ["number"], "number", size=found.texts)
+    return kept.select("toxic", "restored"), found.share
 
 
 def fit_toxicity_model(
