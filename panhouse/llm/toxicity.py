@@ -6,6 +6,7 @@ them by label to find the telling ones, and their chances are then fitted togeth
 which only ever appears beside a real insult is explained away.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,7 @@ MAX_TERMS = 5_000
 THRESHOLD = 0.5
 # Stems of several lengths, so that the labels decide where a family of words begins.
 STEM_LENGTHS = range(4, 9)
+SMALLEST_FAMILY = 3
 
 # The evidence, in nats, that a term needs in order to be considered at all.
 _LEAST_EVIDENCE = 3.5
@@ -100,6 +102,20 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": terms, "texts": np.bincount(places, None, len(terms))})
 
 
+def _without_loose_stems(terms: list[str]) -> list[str]:
+    """The terms, less the shortest stems that may just be how one insult happens to begin.
+
+    Such a stem stays if it is a telling word itself, or if telling stems go on from it in
+    `SMALLEST_FAMILY` different ways.
+    """
+    shortest, known = STEM_LENGTHS[0], set(terms)
+    stems = [term[:-1] for term in terms if term.endswith("-")]
+    ways = Counter(stem[:-1] for stem in stems)
+    short = (stem for stem in stems if len(stem) == shortest and stem not in known)
+    loose = {f"{stem}-" for stem in short if ways[stem] < SMALLEST_FAMILY}
+    return [term for term in terms if term not in loose]
+
+
 def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> pa.StringArray:
     """The terms whose texts are mostly toxic, ranked by how unlikely that is by chance."""
 
@@ -122,7 +138,7 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> p
         .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
     )
-    return pa.array([row.term for row in ranked.collect()], pa.string())
+    return pa.array(_without_loose_stems([row.term for row in ranked.collect()]), pa.string())
 
 
 def _fit_chances(examples: DataFrame, terms: pa.StringArray) -> tuple[np.ndarray, float]:

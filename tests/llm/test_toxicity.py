@@ -99,6 +99,11 @@ def test_unseen_forms_of_an_insult_are_caught_and_its_harmless_relatives_are_not
     assert kept(spark, model, ["worthlessness", "scumbag", *harmless]) == harmless
 
 
+def test_unseen_words_that_begin_like_an_insult_are_harmless(spark, model):
+    harmless = ["Wort", "idiom", "Morocco", "lose"]
+    assert kept(spark, model, harmless) == harmless
+
+
 def test_a_much_copied_example_does_not_crowd_out_the_others(spark):
     chance = random.Random(1)
     rant = " ".join("".join(chance.sample(ascii_lowercase, 6)) for _ in range(300))
