@@ -24,11 +24,11 @@ from panhouse.llm.deobfuscation import (
     with_restored_text,
 )
 from panhouse.llm.documents import private_name
+from panhouse.llm.resemblance import near_copy_groups, sketch
 from panhouse.operators.lookups import join_lookup
-from panhouse.sources.scratch import materialize, materialize_and_measure
+from panhouse.sources.scratch import materialize
 
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 5_000
 THRESHOLD = 0.5
 # Stems of several lengths, so that the labels decide where a family of words begins.
 STEM_LENGTHS = range(4, 9)
@@ -116,8 +116,8 @@ def _without_loose_stems(terms: list[str]) -> list[str]:
     return [term for term in terms if term not in loose]
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> pa.StringArray:
-    """The terms whose texts are mostly toxic, ranked by how unlikely that is by chance."""
+def _telling_terms(examples: DataFrame, toxic_share: float) -> pa.StringArray:
+    """Every term whose texts are mostly toxic, if that is unlikely enough to be chance."""
 
     def texts_per_term(label: int) -> DataFrame:
         texts = examples.where(F.col("toxic") == label).select("restored")
@@ -128,17 +128,17 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> p
         return F.when(count > 0, count * F.log(count / F.col("texts") / share)).otherwise(0.0)
 
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
-    ranked = (
+    telling = (
         texts_per_term(1)
         .union(texts_per_term(0))
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .withColumn("evidence", surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share))
         .where((toxic > clean) & (F.col("evidence") >= _LEAST_EVIDENCE))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
+        .select("term")
+        .toArrow()
     )
-    return pa.array(_without_loose_stems([row.term for row in ranked.collect()]), pa.string())
+    return pa.array(_without_loose_stems(sorted(telling["term"].to_pylist())), pa.string())
 
 
 def _fit_chances(examples: DataFrame, terms: pa.StringArray) -> tuple[np.ndarray, float]:
@@ -171,27 +171,42 @@ def _fit_chances(examples: DataFrame, terms: pa.StringArray) -> tuple[np.ndarray
     return fit(np.where(is_proven, 0.95, chances), np.where(is_proven, _SLIGHT_DOUBT, _DOUBT))
 
 
-def _without_copies(restored: DataFrame) -> tuple[DataFrame, float | None]:
-    """One example for each restored text and label, and their toxic share. Texts stay in place."""
-    marks = {"number": F.monotonically_increasing_id(), "text_hash": F.xxhash64("restored")}
-    examples = materialize(restored.select("toxic", "restored").withColumns(marks))
-    firsts, found = materialize_and_measure(
-        examples.groupBy("toxic", "text_hash").agg(F.min("number").alias("number")),
-        share=F.avg("toxic"),
-        texts=F.count("*"),
+def _merge_copies(restored: DataFrame) -> tuple[DataFrame, float | None]:
+    """One example for each group of near copies and label, and their toxic share.
+
+    A group's example has every word of its members, so no term is lost. Other texts stay in place.
+    """
+    texts = restored.select("toxic", F.col("restored").alias("text"))
+    sketched = with_text_results(texts, lambda some: [sketch(some)], "sketch binary")
+    examples = materialize(sketched.withColumn("kind", F.xxhash64("toxic", "sketch")))
+    kinds = examples.groupBy("kind", "toxic", "sketch").count().toArrow()
+    if not len(kinds):
+        return examples.select("toxic", F.col("text").alias("restored")), None
+    groups = 2 * near_copy_groups(kinds["sketch"].to_pylist()) + kinds["toxic"].to_numpy()
+    is_copied = np.bincount(groups, kinds["count"].to_numpy())[groups] > 1
+    copied = pa.table({"kind": kinds["kind"].to_numpy()[is_copied], "group": groups[is_copied]})
+    lookup = restored.sparkSession.createDataFrame(copied)
+    grouped = join_lookup(examples, lookup, ["kind"], "text", "left", size=len(copied))
+    merged = materialize(
+        grouped.where(F.isnotnull("group"))
+        .select("toxic", "group", F.explode(F.split("text", r"\s+")).alias("word"))
+        .distinct()
+        .groupBy("toxic", "group")
+        .agg(F.array_join(F.collect_list("word"), " ").alias("restored"))
+        .drop("group")
     )
-    kept = join_lookup(examples, firsts.select("number"), ["number"], "number", size=found.texts)
-    return kept.select("toxic", "restored"), found.share
+    single = grouped.where(F.isnull("group")).select("toxic", F.col("text").alias("restored"))
+    return single.union(merged), float(np.mean(np.unique(groups) % 2))
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Learn from `labels`, which give `toxic` as 0 or 1 for some `doc_id`s.
 
     The character model is counted on all documents. The classifier sees at most `max_examples`
-    labelled documents, chosen by a hash of their ids, and has at most `max_terms` terms. Copies of
-    a text count once, or every word of a much copied rant would pass for an insult.
+    labelled documents, chosen by a hash of their ids, and fits every telling term. Exact and near
+    copies of a text count once, or every word of a much copied rant would pass for an insult.
 
     Null labels and ids are ignored, and a document with several labels is toxic if any says so.
     Without examples of both kinds no term is learnt, and every text gets the same score.
@@ -205,10 +220,10 @@ def fit_toxicity_model(
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples, toxic_share = _without_copies(with_restored_text(labelled, characters))
+    examples, toxic_share = _merge_copies(with_restored_text(labelled, characters))
     terms = pa.array([], pa.string())
     if toxic_share and toxic_share < 1:
-        terms = _telling_terms(examples, toxic_share, max_terms)
+        terms = _telling_terms(examples, toxic_share)
     return ToxicityModel(characters, terms, *_fit_chances(examples, terms))
 
 

@@ -41,6 +41,10 @@ def texts_with(words, count):
     return [f"{prose(80, seed)} {chance.choice(words)} {prose(9, -seed)}" for seed in range(count)]
 
 
+def gibberish(count, chance):
+    return ["".join(chance.sample(ascii_lowercase, 8)) for _ in range(count)]
+
+
 def fitted(spark, rude, polite=(), **options):
     texts = [*rude, *polite, *(prose(90, seed) for seed in range(150, 900))]
     marks = ((number, int(number < len(rude))) for number in range(len(texts)))
@@ -107,10 +111,40 @@ def test_unseen_words_that_begin_like_an_insult_are_harmless(spark, model):
 def test_a_much_copied_example_does_not_crowd_out_the_others(spark):
     chance = random.Random(1)
     rant = " ".join("".join(chance.sample(ascii_lowercase, 6)) for _ in range(300))
-    model = fitted(spark, [*texts_with(INSULTS, 150), *[f"{rant} idiot"] * 450], max_terms=200)
+    model = fitted(spark, [*texts_with(INSULTS, 150), *[f"{rant} idiot"] * 450])
+    assert len(model.terms) <= 200
     assert kept(spark, model, [*INSULTS, rant]) == [rant]
 
 
+@pytest.mark.parametrize("edits", [1, 40])
+def test_near_copies_of_a_long_toxic_text_count_once(spark, edits):
+    # A made-up rant, edited at random. Its copies are a third of the labelled rows.
+    chance = random.Random(2)
+    rant, copies = gibberish(2_000, chance), []
+    for _ in range(450):
+        swaps = dict(zip(chance.sample(range(2_000), edits), gibberish(edits, chance), strict=True))
+        copies.append(" ".join(swaps.get(*word) for word in enumerate([*rant, "idiot"])))
+    model = fitted(spark, [*texts_with(INSULTS, 150), *copies])
+    assert kept(spark, model, [*INSULTS, copies[0], " ".join(rant)]) == [" ".join(rant)]
+    assert set(rant).isdisjoint(model.terms.to_pylist())
+
+
+def test_every_telling_term_is_fitted(spark):
+    # Made-up words, each in three toxic texts that share no order.
+    chance = random.Random(3)
+    words = gibberish(6_000, chance)
+    rude = [" ".join(chance.sample(words, len(words))) for _ in range(3)]
+    model = fitted(spark, [*texts_with(INSULTS, 150), *rude])
+    assert {*words, *INSULTS} <= set(model.terms.to_pylist())
+
+
+def test_near_copies_keep_their_own_words_and_labels(spark):
+    hosts = [prose(200, seed) for seed in range(1_000, 1_005)]
+    model = fitted(spark, [f"{host} {insult}" for host in hosts for insult in INSULTS], hosts)
+    assert set(INSULTS) <= set(model.terms.to_pylist())
+    assert kept(spark, model, hosts) == hosts
+
+
 def test_odd_rows(spark, model):
     docs = odd_documents(spark)
     scores = [row.score for row in score_toxicity(docs, model).collect()]
