@@ -7,9 +7,9 @@ joint probability under the channel and a character language model counted on th
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 from string import ascii_lowercase
 from typing import Self
 
@@ -53,9 +53,8 @@ _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 # What each of the channel's changes costs, in nats. A look-alike that is taken at face value while
 # it touches a letter costs too, since plain writing seldom has one there.
 _SWAP_COST, _REPEAT_COST, _GAP_COST, _FACE_VALUE_COST = 1.0, 1.0, 0.3, 6.0
-# A double letter is far more often meant than a longer run, and only these ever raise suspicion.
+# A double letter is far more often meant than a longer run.
 _UNDOUBLE_COST = 6.0
-_UNUSUAL_DOUBLES = "ahijkquvwxy"
 
 # These patterns are written in what RE2 and Python have in common.
 _LETTERS = ascii_lowercase + "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
@@ -64,6 +63,16 @@ _GLYPH = f"[{_LETTERS}0-9!$+@]"
 _OUTSIDE, _IN_WORD = f"[^{_GLYPH[1:]}", f"[*|{_GLYPH[1:]}"
 _SPACED = "|".join(rf"(?:{_GLYPH}{re.escape(gap)}){{2,}}{_GLYPH}" for gap in SEPARATORS)
 _SWAPPED = f"{_FAKE}{_LETTER}|{_LETTER}[0-9$+@]"
+_DOUBLED, _TRIPLED = ("|".join(letter * times for letter in _LETTERS) for times in (2, 3))
+_CLEAR_SIGNS = f"{_SWAPPED}|{_TRIPLED}|(?:^|{_OUTSIDE})(?:{_SPACED})(?:$|{_OUTSIDE})"
+
+# A stretch with a clear sign of the channel, and a word whose only sign is a doubled letter.
+_SPACED_WORD = f"(?={_GLYPH}{_OUTSIDE})(?:{_SPACED})(?!{_GLYPH})"
+_ALTERED = rf"{_IN_WORD}*?(?:{_SWAPPED}|({_LETTER})\1\1)"
+_DISGUISED = re.compile(f"(?<!{_GLYPH})(?:{_SPACED_WORD}|(?<![*|])(?={_ALTERED}){_IN_WORD}+)")
+_ONLY_DOUBLED = re.compile(
+    rf"(?<!{_IN_WORD})(?!{_ALTERED})(?={_IN_WORD}*?({_LETTER})\2){_IN_WORD}+"
+)
 
 _History = tuple[int, ...]
 
@@ -72,7 +81,7 @@ def _symbol(character: str) -> int:
     return _SYMBOL_OF_BYTE[min(ord(character), 0xFF)]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class CharacterModel:
     """`costs[k]` gives a symbol's surprise in nats after each history of k symbols."""
 
@@ -90,10 +99,15 @@ class CharacterModel:
             costs.append(-np.log(chances).astype(np.float32))
         return cls(tuple(costs))
 
-    def seldom_doubled(self) -> str:
-        """The letters whose double is so rare that the channel explains it better."""
-        doubles = self.costs[1].diagonal()
-        return "".join(x for x in _UNUSUAL_DOUBLES if doubles[_symbol(x)] > _UNDOUBLE_COST)
+    def knows(self, word: str) -> bool:
+        """Whether the word is likelier under the model than as symbols drawn at random."""
+        history, total = (_BOUNDARY,), 0.0
+        for character in f"{word} ":
+            after, surprise = self.step(history, _symbol(character))
+            if not after == history == (_BOUNDARY,):
+                total += surprise - math.log(_SYMBOLS)
+            history = after
+        return total < 0
 
     def step(self, history: _History, symbol: int) -> tuple[_History, float]:
         """The history after one more symbol, and its cost. Each word starts afresh."""
@@ -174,33 +188,41 @@ def decode(written: str, model: CharacterModel) -> str:
     return "".join(reversed(letters))
 
 
-@cache
-def _patterns(seldom_doubled: str) -> tuple[str, re.Pattern]:
-    """What a line with a disguised stretch contains, and what such a stretch is."""
-    repeated = "|".join(letter * (2 if letter in seldom_doubled else 3) for letter in _LETTERS)
-    signs = f"{_SWAPPED}|{repeated}|(?:^|{_OUTSIDE})(?:{_SPACED})(?:$|{_OUTSIDE})"
-    spaced_word = f"(?={_GLYPH}{_OUTSIDE})(?:{_SPACED})(?!{_GLYPH})"
-    run = rf"({_LETTER})\1(?:\1|(?<=[{seldom_doubled} ]))"
-    altered_word = f"(?<![*|])(?={_IN_WORD}*?(?:{_SWAPPED}|{run})){_IN_WORD}+"
-    return signs, re.compile(f"(?<!{_GLYPH})(?:{spaced_word}|{altered_word})")
+# The same plain words come up in slice after slice. One that is forgotten is decoded again.
+@lru_cache(maxsize=1 << 17)
+def _undouble(written: str, model: CharacterModel) -> str:
+    """Decode a word, unless its reading is unknown too: any strange word is cheaper if shorter."""
+    meant = decode(written, model)
+    return meant if meant != written and model.knows(meant) else written
+
+
+def _mend(
+    texts: pa.StringArray, gap: str, signs: str, stretch: re.Pattern, read: Callable[[str], str]
+) -> pa.StringArray:
+    """Cut the texts at `gap`, and read the stretches of every distinct piece that has a sign."""
+    read = cache(read)
+    pieces = pc.split_pattern(texts, gap)
+    encoded = pieces.values.dictionary_encode()
+    is_suspect = pc.match_substring_regex(encoded.dictionary, signs)
+    mended = [
+        stretch.sub(lambda found: read(found[0]), piece)
+        for piece in encoded.dictionary.filter(is_suspect).to_pylist()
+    ]
+    distinct = pc.replace_with_mask(encoded.dictionary, is_suspect, pa.array(mended, pa.string()))
+    restored = pa.ListArray.from_arrays(pieces.offsets, distinct.take(encoded.indices))
+    return pc.binary_join(restored, gap)
 
 
 def restore(texts: pa.StringArray, model: CharacterModel) -> pa.StringArray:
     """The texts in lower case, with every stretch decoded that shows a sign of the channel.
 
-    Signs are a look-alike beside a letter, a triple or seldom doubled letter, and three or more
-    single characters between like separators. Text without any is its own most likely source.
+    Signs are a look-alike beside a letter, any repeated letter, and three or more single characters
+    between like separators. Text without any is its own most likely source.
     """
-    signs, disguised = _patterns(model.seldom_doubled())
-    decoded = cache(lambda written: decode(written, model))
-    lines = pc.split_pattern(pc.utf8_lower(texts), "\n")
-    is_suspect = pc.match_substring_regex(lines.values, signs)
-    mended = [
-        disguised.sub(lambda found: decoded(found[0]), line)
-        for line in lines.values.filter(is_suspect).to_pylist()
-    ]
-    restored = pc.replace_with_mask(lines.values, is_suspect, pa.array(mended, pa.string()))
-    return pc.binary_join(pa.ListArray.from_arrays(lines.offsets, restored), "\n")
+    lowered = pc.utf8_lower(texts)
+    # Nearly every line has a doubled letter, so those are looked for word by word.
+    undoubled = _mend(lowered, " ", _DOUBLED, _ONLY_DOUBLED, lambda word: _undouble(word, model))
+    return _mend(undoubled, "\n", _CLEAR_SIGNS, _DISGUISED, lambda word: decode(word, model))
 
 
 def with_restored_text(docs: DataFrame, model: CharacterModel) -> DataFrame:

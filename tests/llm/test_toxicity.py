@@ -21,6 +21,10 @@ DISGUISES = {
     "i.d.1.o.t": "idiot",
     "idiooooot": "idiot",
     "stuupiid": "stupid",
+    "iddiot": "idiot",
+    "morron": "moron",
+    "stuppid": "stupid",
+    "wortthless": "worthless",
     "loser$$$": "loser$$$",
     "$tup!d": "stupid",
     "st*pid": "stupid",
@@ -66,6 +70,11 @@ def test_disguise_is_undone(model, written, meant):
     assert restored.to_pylist() == [f"fine.\nyou {meant}, go"]
 
 
+def test_any_doubled_letter_of_an_insult_is_undone(model):
+    meant = {word[: at + 1] + word[at:]: word for word in INSULTS for at in range(len(word))}
+    assert restore(pa.array(list(meant)), model.characters).to_pylist() == list(meant.values())
+
+
 def test_plain_text_is_only_lower_cased(model):
     plain = "Well!! Room 101 costs 3.50, see page 1 2 3 or A to B.\n"
     assert restore(pa.array([plain, ""]), model.characters).to_pylist() == [plain.lower(), ""]
