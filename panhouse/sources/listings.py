@@ -4,9 +4,10 @@ import io
 from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from panhouse.sources.scratch import materialize
 from panhouse.sources.tables import no_rows
 
 LISTING = struct_of(url=TEXT, size=LONG, modified=LONG)
+_ALL_FILES = extended(LISTING, is_hidden=BOOLEAN)
 
 # Where Spark's writers keep the files of a job that has not committed.
 _STAGING = ("_temporary", ".spark-staging-")
@@ -44,20 +46,78 @@ def _walk(file_system, folder, suffix: str, is_hidden: bool = False) -> Iterator
             yield from _walk(file_system, path, suffix, hides)
 
 
+def _list_in_pages(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    found, pages = _walk(*files.hadoop_path(spark, folder), suffix), []
+    while page := list(islice(found, _FILES_PER_PAGE)):
+        columns = pa.table(list(map(list, zip(*page, strict=True))), _ALL_FILES.names)
+        rows = spark.createDataFrame(columns, _ALL_FILES).coalesce(1)
+        pages.append(materialize(rows) if len(page) == _FILES_PER_PAGE else rows)
+    return reduce(DataFrame.union, pages) if pages else no_rows(spark, _ALL_FILES)
+
+
+def _arrow_reaches(url: str) -> bool:
+    try:
+        file_system, path = FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
+        return file_system.get_file_info(path).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _open_folders(entries: DataFrame, suffix: str, recursive: bool) -> DataFrame:
+    """Let tasks replace each folder, an entry without a size, by what it holds."""
+    names, staging, page_size = _ALL_FILES.names, _STAGING, _FILES_PER_PAGE
+    schema = pa.schema(zip(names, [pa.string(), pa.int64(), pa.int64(), pa.bool_()], strict=True))
+
+    def walk(file_system: FileSystem, path: str, url: str, is_hidden: bool) -> Iterator[tuple]:
+        for info in file_system.get_file_info(FileSelector(path)):
+            name = info.base_name
+            hides = is_hidden or name.startswith(".") or (name.startswith("_") and "=" not in name)
+            below = url.removesuffix("/") + "/" + quote(name, safe="!$&'()*+,:;=@")
+            if info.type != FileType.Directory:
+                if info.is_file and name.endswith(suffix):
+                    yield below, info.size, info.mtime_ns // 1_000_000, hides
+            elif name.startswith(staging):
+                continue
+            elif recursive:
+                yield from walk(file_system, info.path, below, hides)
+            else:
+                yield below, None, None, hides
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            if entry["size"] is not None:
+                yield entry
+                continue
+            store = FileSystem.from_uri(entry["url"].replace("s3a://", "s3://", 1))
+            for found in walk(*store, entry["url"], entry["is_hidden"]):
+                yield dict(zip(names, found, strict=True))
+
+    def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = contents(batches)
+        while page := list(islice(found, page_size)):
+            yield pa.RecordBatch.from_pylist(page, schema)
+
+    return entries.mapInArrow(pages, _ALL_FILES)
+
+
 def list_all_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """Every committed file with the suffix, and whether it `is_hidden` from Spark's readers.
 
-    Those skip empty files and names that start with _ or a dot, so this asks the file system, one
-    page of files at a time.
+    Those skip empty files and names that start with _ or a dot, so tasks walk the folders through
+    Arrow. A store that Arrow cannot reach is walked by the session, one page of files at a time.
     """
-    schema = extended(LISTING, is_hidden=BOOLEAN)
-    found = _walk(*files.hadoop_path(spark, folder), suffix) if files.exists(spark, folder) else ()
-    pages = []
-    while page := list(islice(found, _FILES_PER_PAGE)):
-        columns = pa.table(list(map(list, zip(*page, strict=True))), schema.names)
-        rows = spark.createDataFrame(columns, schema).coalesce(1)
-        pages.append(materialize(rows) if len(page) == _FILES_PER_PAGE else rows)
-    return reduce(DataFrame.union, pages) if pages else no_rows(spark, schema)
+    if not files.exists(spark, folder):
+        return no_rows(spark, _ALL_FILES)
+    url = files.hadoop_path(spark, folder)[1].toUri().toASCIIString()
+    if not _arrow_reaches(url):
+        return _list_in_pages(spark, folder, suffix)
+    root = pa.table([[url], [None], [None], [False]], _ALL_FILES.names)
+    entries = spark.createDataFrame(root, _ALL_FILES)
+    # Day folders lie one or two levels down, so both levels are dealt out before the full walk.
+    for _ in range(2):
+        entries = _open_folders(entries, suffix, recursive=False)
+        entries = entries.repartition(spark.sparkContext.defaultParallelism)
+    return materialize(_open_folders(entries, suffix, recursive=True))
 
 
 def read_hidden_lines(listing: DataFrame) -> DataFrame:

@@ -119,6 +119,24 @@ def test_names_that_spark_hides_land_too_but_staging_folders_do_not(spark, at, b
     assert values(bronze.read(), "object_key", "line_no", "line_text") == expected
 
 
+def test_tasks_list_the_same_files_as_hadoop(spark, at, monkeypatch):
+    monkeypatch.setattr(listings, "_FILES_PER_PAGE", 3)
+    folders = ["", "a é%20+#?/", "a/dt=2026-01-01/", "a/_b=1/c/d/", "a/b/_old/c/"]
+    keys = [folder + name for folder in folders for name in ("x [1];é+%41.csv", ".y.csv")]
+    put(at.export, dict.fromkeys([*keys, "a/b/_temporary/z.csv", "a/z.txt"], "a") | {"e.csv": ""})
+    expected = sorted(listings._list_in_pages(spark, at.export, ".csv").collect())
+    monkeypatch.setattr(listings, "_walk", lambda *_: pytest.fail("walked outside the tasks"))
+    assert sorted(listings.list_all_files(spark, at.export, ".csv").collect()) == expected
+    assert len(expected) == len(keys) + 1
+
+
+def test_a_store_that_only_hadoop_reaches_is_listed(spark, at):
+    put(at.export, {"a/b.csv": "abc", "a/_c.csv": ""})
+    with session_setting(spark, "fs.viewfs.mounttable.lake.link./in", Path(at.export).as_uri()):
+        listing = listings.list_all_files(spark, "viewfs://lake/in", ".csv")
+        assert values(listing, "size", "is_hidden") == [(0, True), (3, False)]
+
+
 def test_an_emptied_file_loses_its_lines(spark, at, bronze):
     for text in ("a\nb\n", ""):
         put(at.export, {"curated/a.csv": text})
