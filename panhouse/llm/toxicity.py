@@ -17,12 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panhouse.llm.batches import Words, map_batches, slices, utf8_of, with_text_results
-from panhouse.llm.deobfuscation import (
-    CharacterModel,
-    fit_character_model,
-    restore,
-    with_restored_text,
-)
+from panhouse.llm.deobfuscation import CharacterModel, fit_character_model, restore
 from panhouse.llm.documents import private_name
 from panhouse.llm.resemblance import near_copy_groups, sketch
 from panhouse.operators.lookups import join_lookup
@@ -100,6 +95,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for restored in slices(batch["restored"]):
             _, places, terms = _occurrences(restored)
             yield pa.record_batch({"term": terms, "texts": np.bincount(places, None, len(terms))})
+            pa.default_memory_pool().release_unused()
 
 
 def _without_loose_stems(terms: list[str]) -> list[str]:
@@ -171,13 +167,27 @@ def _fit_chances(examples: DataFrame, terms: pa.StringArray) -> tuple[np.ndarray
     return fit(np.where(is_proven, 0.95, chances), np.where(is_proven, _SLIGHT_DOUBT, _DOUBT))
 
 
-def _merge_copies(restored: DataFrame) -> tuple[DataFrame, float | None]:
+def _restore_and_sketch(labelled: DataFrame, characters: CharacterModel) -> DataFrame:
+    """Each example's label, restored `text` and `sketch`.
+
+    One function does both, since every further one in a task is another Python process, which
+    keeps its memory for as long as the executor has Python work.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast(characters)
+
+    def prepare(texts: pa.StringArray) -> list[pa.Array]:
+        restored = restore(texts, shared.value)
+        return [restored, sketch(restored)]
+
+    prepared = with_text_results(labelled, prepare, "text string, sketch binary")
+    return prepared.select("toxic", "text", "sketch")
+
+
+def _merge_copies(sketched: DataFrame) -> tuple[DataFrame, float | None]:
     """One example for each group of near copies and label, and their toxic share.
 
     A group's example has every word of its members, so no term is lost. Other texts stay in place.
     """
-    texts = restored.select("toxic", F.col("restored").alias("text"))
-    sketched = with_text_results(texts, lambda some: [sketch(some)], "sketch binary")
     examples = materialize(sketched.withColumn("kind", F.xxhash64("toxic", "sketch")))
     kinds = examples.groupBy("kind", "toxic", "sketch").count().toArrow()
     if not len(kinds):
@@ -185,7 +195,7 @@ def _merge_copies(restored: DataFrame) -> tuple[DataFrame, float | None]:
     groups = 2 * near_copy_groups(kinds["sketch"].to_pylist()) + kinds["toxic"].to_numpy()
     is_copied = np.bincount(groups, kinds["count"].to_numpy())[groups] > 1
     copied = pa.table({"kind": kinds["kind"].to_numpy()[is_copied], "group": groups[is_copied]})
-    lookup = restored.sparkSession.createDataFrame(copied)
+    lookup = sketched.sparkSession.createDataFrame(copied)
     grouped = join_lookup(examples, lookup, ["kind"], "text", "left", size=len(copied))
     merged = materialize(
         grouped.where(F.isnotnull("group"))
@@ -220,7 +230,7 @@ def fit_toxicity_model(
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples, toxic_share = _merge_copies(with_restored_text(labelled, characters))
+    examples, toxic_share = _merge_copies(_restore_and_sketch(labelled, characters))
     terms = pa.array([], pa.string())
     if toxic_share and toxic_share < 1:
         terms = _telling_terms(examples, toxic_share)

@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from panhouse.llm import toxicity
 from panhouse.llm.deobfuscation import decode, fit_character_model, lattice, restore
 from panhouse.llm.queries import corpus_table, is_held_out, toxicity_scores
 from panhouse.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
+from panhouse.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, with_clashing_columns
 
 INSULTS = ["idiot", "stupid", "loser", "worthless", "moron"]
@@ -154,6 +156,17 @@ def test_near_copies_keep_their_own_words_and_labels(spark):
     assert kept(spark, model, hosts) == hosts
 
 
+def test_examples_are_prepared_by_one_python_process_per_task(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(toxicity, "materialize", explained)
+    model = fitted(spark, texts_with(INSULTS, 150))
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert kept(spark, model, ["1d10t", "fine"]) == ["fine"]
+
+
 def test_odd_rows(spark, model):
     docs = odd_documents(spark)
     scores = [row.score for row in score_toxicity(docs, model).collect()]
