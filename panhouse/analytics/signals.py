@@ -29,6 +29,8 @@ from panhouse.sources.scratch import materialize_and_measure
 _ENTERS, _ASKS, _LEAVES = range(3)
 # The readings of a stretch's last period are sent to the next stretch as well.
 _PERIODS_PER_STRETCH = 16
+# A reading's three parts are sorted in both directions, which takes nearly a kilobyte.
+READINGS_PER_TASK = 100_000
 
 # Time constants per smoothing period. e to this power still fits a double with room to spare, and
 # what lies further back weighs less than a double can resolve.
@@ -84,7 +86,8 @@ def trailing_statistics(
     leaves later in it, so two running aggregates give the answer at any polling rate.
 
     A block's readings are shuffled once, in stretches of some periods, and play their parts only
-    after that. A stretch too crowded for one task is cut into slices instead.
+    after that. A stretch too crowded for one task is cut into slices instead. The number of tasks
+    follows the number of readings: sized by shuffled bytes, a task would get far too many to sort.
     """
     stretches = [
         period_of_micros(epoch_micros(TIME) + later, span * _PERIODS_PER_STRETCH)
@@ -93,9 +96,12 @@ def trailing_statistics(
     readings = raw.select(
         "id", BLOCK, TIME, measure, F.explode(F.array_distinct(F.array(*stretches))).alias(SLICE)
     )
-    crowded, found = materialize_and_measure(
-        readings.groupBy(BLOCK, SLICE).count().where(F.col("count") > ROWS_PER_SLICE),
-        stretches=F.count("*"),
+    is_crowded = F.col("count") > ROWS_PER_SLICE
+    sizes, found = materialize_and_measure(
+        readings.groupBy(BLOCK, SLICE).count(),
+        stretches=F.count_if(is_crowded),
+        in_crowded=F.sum(F.when(is_crowded, F.col("count"))),
+        in_others=F.sum(F.when(~is_crowded, F.col("count"))),
     )
     role, order = F.col("role"), ["moment", "role", "id"]
     folds = {
@@ -107,6 +113,10 @@ def trailing_statistics(
     entered = {f"new_{name}": fold.only(role == _ENTERS) for name, fold in folds.items()}
     leaving = {f"old_{name}": fold.only(role == _LEAVES) for name, fold in folds.items()}
 
+    def tasks_for(count: int | None) -> int:
+        cores = raw.sparkSession.sparkContext.defaultParallelism
+        return max(cores, math.ceil((count or 0) / READINGS_PER_TASK))
+
     def in_one_task(rows: DataFrame) -> DataFrame:
         in_period = Window.partitionBy(BLOCK, SLICE, "period")
         passed = in_period.rowsBetween(Window.unboundedPreceding, -1)
@@ -115,12 +125,15 @@ def trailing_statistics(
             for some, direction in ((entered, F.asc), (leaving, F.desc))
             for name, fold in some.items()
         }
-        return _parts(rows.repartition(BLOCK, SLICE), measure, span).withColumns(totals).drop(SLICE)
+        dealt = rows.repartition(tasks_for(found.in_others), BLOCK, SLICE)
+        return _parts(dealt, measure, span).withColumns(totals).drop(SLICE)
 
     if found.stretches:
+        crowded = sizes.where(is_crowded)
         readings = join_lookup(readings, crowded, [BLOCK, SLICE], "id", "left", found.stretches)
         parts = _parts(readings.where(F.isnotnull("count")), measure, span).drop(SLICE)
-        in_slices = running(parts, [BLOCK, "period"], order, entered, leaving)
+        tasks = tasks_for(found.in_crowded)
+        in_slices = running(parts, [BLOCK, "period"], order, entered, leaving, tasks)
         both = in_one_task(readings.where(F.isnull("count"))).unionByName(in_slices)
     else:
         both = in_one_task(readings)

@@ -100,10 +100,12 @@ def running(
     order: Sequence[str],
     before: Mapping[str, Fold] | None = None,
     after: Mapping[str, Fold] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add folds over all the rows of the same series strictly before, or strictly after, each row.
 
-    `keys` name the series and `order` must be unique within it. The rows are shuffled once.
+    `keys` name the series and `order` must be unique within it. The rows are shuffled once, to so
+    many `tasks` or else to as many as the session chooses.
     """
     sliced = with_slices(rows, order)
     position = F.struct(*order)
@@ -119,7 +121,8 @@ def running(
             local[near] = fold.reduce(fold.value).over(in_slice)
             results[name] = fold.combine(F.col(near), F.col(far))
     carries = sliced.groupBy(*keys, SLICE).agg(*named(summaries)).withColumns(carried)
-    joined = sliced.withColumns(local).join(carries, [*keys, SLICE], "left")
+    dealt = sliced.repartition(tasks, *keys, SLICE) if tasks else sliced
+    joined = dealt.withColumns(local).join(carries, [*keys, SLICE], "left")
     return joined.select(*rows.columns, *named(results))
 
 

@@ -251,3 +251,14 @@ def test_trailing_statistics_span_stretches_and_a_frozen_clock(spark, monkeypatc
     found = signals.trailing_statistics(table(spark, RAW, rows), "brix")
     expected = [(0, 1, 10.0), (1, 3, 30.0), (2, 3, 30.0), (3, 3, 30.0), (4, 3, 40.0)]
     assert values(found, "id", "brix_count", "brix_mean") == expected
+
+
+@pytest.mark.parametrize("rows_per_stretch", [1_000, 3])
+def test_trailing_statistics_take_more_tasks_for_more_rows(spark, monkeypatch, rows_per_stretch):
+    monkeypatch.setattr(signals, "ROWS_PER_SLICE", rows_per_stretch)
+    monkeypatch.setattr(signals, "READINGS_PER_TASK", 25, raising=False)
+    rows = [reading(n, moment(days=n // 5)) for n in range(1_000)]
+    found = signals.trailing_statistics(table(spark, RAW, rows), "brix")
+    placed = found.selectExpr("brix_count", "spark_partition_id() AS task").toPandas()
+    assert list(placed.brix_count) == [5] * 1_000
+    assert placed.task.value_counts().max() <= 75
