@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panhouse.functions.clock import date_of, on_days, timestamp
 from panhouse.functions.names import date_in_name
+from panhouse.operators.lookups import BROADCAST_CELLS
 from panhouse.plans.curation import import_curated, load_curated
 from panhouse.plans.drills import stop_after
 from panhouse.schemas import RAW, TIME
@@ -18,7 +19,7 @@ from panhouse.sources.dataset import read_tables
 from panhouse.sources.layers import Locations
 from panhouse.sources.listings import list_data_files
 from panhouse.sources.safety import restore_lost_rows, safety_copy
-from panhouse.sources.scratch import materialize, scratch_path
+from panhouse.sources.scratch import materialize, scratch_path, scratch_scope
 from panhouse.sources.tables import Table
 
 ROWS_PER_FILE = 1_000_000
@@ -104,6 +105,29 @@ def rows_by_file(table: Table) -> DataFrame:
     return rows.join(materialize(numbered), "_file").drop("_file")
 
 
+def _split_by_id(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `id` is among `ids`, and the others.
+
+    Ids alone are compared, and those of the smaller part are joined back. The rows themselves are
+    shuffled only if both parts are too large to broadcast.
+    """
+    if ids.isEmpty():
+        return rows.limit(0), rows
+
+    def compared(how: str) -> tuple[DataFrame, int]:
+        stored = materialize(rows.select("id").join(ids, "id", how))
+        return stored, stored.count()
+
+    (listed, size), joins = compared("anti"), ("anti", "semi")
+    if not size:
+        return rows, rows.limit(0)
+    if size > BROADCAST_CELLS and 2 * size > rows.count():
+        (listed, size), joins = compared("semi"), ("semi", "anti")
+    listed = F.broadcast(listed) if size <= BROADCAST_CELLS else listed
+    among, others = (rows.join(listed, "id", how) for how in joins)
+    return among, others
+
+
 def archive_raw(
     spark: SparkSession,
     at: Locations,
@@ -122,16 +146,23 @@ def archive_raw(
     old = raw.read().where(is_old)
     count, low, high = old.agg(F.count("*"), F.min("id"), F.max("id")).first()
     in_range = F.col("id").between(low, high)
-    moving = old.join(curated_ids.where(in_range), "id", "semi")
-    days = dict(moving.groupBy("data").count().collect())
-    report = RetentionReport(sum(days.values()), count - sum(days.values()))
-    if days:
+    with scratch_scope(spark):
+        moving, _ = _split_by_id(old, curated_ids.where(in_range))
+        days = dict(moving.groupBy("data").count().collect())
+        report = RetentionReport(sum(days.values()), count - sum(days.values()))
+        if not days:
+            return report
         scope = on_days("data", days)
-        archive.append_unseen(moving, "id", scope & in_range)
-        if on_stored:
-            on_stored(report)
-        staying = raw.read().where(scope).join(archive.read().where(scope & is_old), "id", "anti")
-        with safety_copy(raw, staying) as copy:
+        _, unseen = _split_by_id(moving, archive.read().where(scope & in_range).select("id"))
+        if not unseen.isEmpty():
+            archive.append(unseen)
+    if on_stored:
+        on_stored(report)
+    with scratch_scope(spark):
+        archived_ids = archive.read().where(scope & is_old).select("id")
+        _, held_back = _split_by_id(raw.read().where(scope & is_old), archived_ids)
+        recent = raw.read().where(scope & ~is_old.eqNullSafe(True))
+        with safety_copy(raw, held_back.unionByName(recent)) as copy:
             raw.replace(copy, None, scope)
     return report
 

@@ -1,10 +1,13 @@
 """Compaction, retention and renumbering, each with a commit that breaks and loses a day."""
 
+import re
 import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from panhouse.plans import upkeep
 from panhouse.plans.chain import LAKE_STAGES, layer_counts, run_chain
 from panhouse.plans.renumbering import RenumberingReport, renumber_vessels
 from panhouse.plans.shift_kpis import read_shift_kpis
@@ -16,6 +19,7 @@ from panhouse.plans.upkeep import (
     rows_by_file,
 )
 from panhouse.schemas import CURATED
+from panhouse.session import session_setting
 from panhouse.sources import layers
 from panhouse.sources.tables import Table
 from tests.rows import Stop, curated_row, day, moment, reading, snapshot, stop, table, values
@@ -88,6 +92,44 @@ def test_retention_moves_only_curated_rows_and_survives_stops(spark, at, curated
     assert snapshot(at.raw) | snapshot(at.raw_archive) == before
 
 
+def store_ten_old_readings_and_a_recent_one(at, curated: Table, ids: range) -> tuple[Table, Table]:
+    spark = curated.spark
+    raw, archive = (Table(spark, path, layers.RAW) for path in (at.raw, at.raw_archive))
+    rows = [reading(n, moment("11:00" if n < 10 else "12:00"), data=day(0)) for n in range(11)]
+    raw.append(table(spark, layers.RAW.schema, rows))
+    curated.append(table(spark, CURATED, map(curated_row, ids)))
+    return raw, archive
+
+
+def test_retention_compares_ids_without_shuffling_readings(spark, at, curated, monkeypatch, capsys):
+    raw, archive = store_ten_old_readings_and_a_recent_one(at, curated, range(1, 11))
+    write = DataFrameWriter.parquet
+
+    def explained(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        with pytest.raises(Stop):
+            archive_raw(spark, at, moment("12:00"), on_stored=stop)
+        assert archive_raw(spark, at, moment("12:00")) == RetentionReport(archived=9, held_back=1)
+    by_id = re.findall(r"Input (.*)\nArguments: hashpartitioning\(id#", capsys.readouterr().out)
+    assert by_id and not any("brix" in columns for columns in by_id)
+    assert (values(archive.read(), "id"), values(raw.read(), "id")) == ([*range(1, 10)], [0, 10])
+
+
+@pytest.mark.parametrize("ready", [1, 4, 7])
+def test_retention_catches_up_with_a_long_backlog(spark, at, curated, monkeypatch, ready):
+    monkeypatch.setattr(upkeep, "BROADCAST_CELLS", 2, raising=False)
+    raw, archive = store_ten_old_readings_and_a_recent_one(at, curated, range(ready))
+    assert archive_raw(spark, at, moment("12:00")) == RetentionReport(ready, 10 - ready)
+    assert values(raw.read(), "id") == [*range(ready, 11)]
+    curated.append(table(spark, CURATED, map(curated_row, range(ready, 11))))
+    assert archive_raw(spark, at, moment("12:00")) == RetentionReport(10 - ready, 0)
+    assert (values(archive.read(), "id"), values(raw.read(), "id")) == ([*range(10)], [10])
+
+
 def test_renumbering_merges_vessels_and_lowers_no_number_twice(spark, at, curated, break_commit):
     vessels = [(2, 6, 10.0), (2, 11, 40.0), (2, 11, 40.0), (2, 16, 70.0), (1, 12, 80.0)]
     rows = [
